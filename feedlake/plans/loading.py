@@ -1,0 +1,31 @@
+"""How each kind of fact takes a run's rows. Every rule is safe to repeat: the second time it changes nothing."""
+
+from collections.abc import Callable
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from feedlake.operators.incremental import above_high_water_mark, not_yet_stored
+from feedlake.sources.table import Table
+
+LoadRule = Callable[[Table, DataFrame, int | None], None]
+
+# The high-water mark of a table that holds no value in the column yet.
+EMPTY_MARKS = {"date": date(1900, 1, 1), "date_source": "1900-01-01_0"}
+
+
+def insert_new(table: Table, rows: DataFrame, step: int | None = None) -> None:
+    """Add the rows whose key is new. Stored rows are never refreshed."""
+    table.append(not_yet_stored(table.read(), rows, table.key), step)
+
+
+def insert_above_mark(table: Table, rows: DataFrame, step: int | None = None) -> None:
+    """Store all rows the first time, and from then on only those beyond the greatest stored key.
+
+    Such rows match no stored key, so appending them is the whole merge. A loaded day is thereby frozen, and
+    late articles for it are lost; ``feedlake.plans.refresh`` keeps them.
+    """
+    (column,) = table.key
+    if table.version() > 0:
+        rows = above_high_water_mark(table.read(), rows, column, EMPTY_MARKS[column])
+    table.append(rows, step)

@@ -1,0 +1,176 @@
+"""The incremental loads, replayed over the staged history as a series of runs on one table.
+
+Run 1 sees the deliveries loaded before the first cut-off, run 2 those before the second, and the last run
+sees all. Each stored row notes the run that wrote it, which shows what each load rule keeps and loses.
+A replay that is stopped and started again in the same folder goes on after its last committed run.
+"""
+
+from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedlake import datasets, schemas
+from feedlake.functions.labels import COUNT_COLUMNS
+from feedlake.models.facts import enrich
+from feedlake.models.rollups import headline_labels_by_day, headline_labels_by_source
+from feedlake.operators.incremental import not_yet_stored
+from feedlake.operators.joins import join_null_safe
+from feedlake.plans.loading import insert_above_mark, insert_new
+from feedlake.plans.refresh import RefreshedTrends
+from feedlake.session import materialize, output_folder
+from feedlake.sources.inputs import read_staging
+from feedlake.sources.table import Table
+
+CUTOFFS = (datetime(2024, 2, 1, tzinfo=UTC), datetime(2024, 3, 1, tzinfo=UTC))
+
+SCORED = {"event_id": "string", "source_id": "string", "date_key": "int", **schemas.SCORES}
+
+
+class Replay:
+    """The runs over one staged history, and the tables that they load."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, cutoffs: Sequence[datetime]):
+        folder = output_folder(spark, output_dir)
+
+        def table(name: str, schema: schemas.Schema, run_column: str, key: str) -> Table:
+            return Table(spark, f"{folder}/replayed_{name}", schema | {run_column: "int"}, [key])
+
+        self.events = table("events", schemas.EVENTS, "last_run", "event_id")
+        self.enriched = table("enriched", schemas.ENRICHED, "first_run", "event_id")
+        self.scored = table("scores", SCORED, "scored_in_run", "event_id")
+        self.trends = table("daily_trends", schemas.DAILY_TRENDS, "stored_in_run", "date")
+        self.source_daily = table("source_daily", schemas.SOURCE_DAILY, "stored_in_run", "date_source")
+        self.last_run = len(cutoffs) + 1
+        self._staging, self._cutoffs = read_staging(spark, data_dir), sorted(cutoffs)
+
+    def runs(self) -> Iterator[tuple[int, DataFrame]]:
+        """Each run's number and the staged rows that it sees."""
+        for run, cutoff in enumerate(self._cutoffs, start=1):
+            yield run, self._staging.where(F.col("load_timestamp") < cutoff)
+        yield self.last_run, self._staging
+
+    def merge_events(self, run: int, staging: DataFrame) -> None:
+        self.events.patch(datasets.events_of(staging).withColumn("last_run", F.lit(run)), run)
+
+    def add_enriched(self, run: int, staging: DataFrame) -> None:
+        self.merge_events(run, staging)
+        insert_new(self.enriched, enrich(self.events.read()).withColumn("first_run", F.lit(run)), run)
+
+
+def upsert_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = CUTOFFS
+) -> DataFrame:
+    """Keep the event fact current by merging each run's events on their key."""
+    replay = Replay(spark, data_dir, output_dir, cutoffs)
+    for run, staging in replay.runs():
+        replay.merge_events(run, staging)
+    return replay.events.read()
+
+
+def append_enriched(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = CUTOFFS
+) -> DataFrame:
+    """Grow the enriched fact by each run's new events, never refreshing a stored one."""
+    replay = Replay(spark, data_dir, output_dir, cutoffs)
+    for run, staging in replay.runs():
+        replay.add_enriched(run, staging)
+    return replay.enriched.read()
+
+
+def score_new_articles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = CUTOFFS
+) -> DataFrame:
+    """Keep the scores current by scoring only the enriched rows that have none yet."""
+    replay, scorer = Replay(spark, data_dir, output_dir, cutoffs), datasets.lexicon_scorer(spark, data_dir)
+    for run, staging in replay.runs():
+        replay.add_enriched(run, staging)
+        unscored = not_yet_stored(replay.scored.read(), replay.enriched.read(), replay.scored.key)
+        replay.scored.append(scorer.score(unscored).withColumn("scored_in_run", F.lit(run)), run)
+    return replay.scored.read()
+
+
+def daily_trends_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = CUTOFFS
+) -> DataFrame:
+    """Load the daily trend fact above a high-water mark on its date, so that a loaded day is frozen."""
+    replay, scorer = Replay(spark, data_dir, output_dir, cutoffs), datasets.lexicon_scorer(spark, data_dir)
+    for run, staging in replay.runs():
+        days = headline_labels_by_day(scorer.score(datasets.events_of(staging)))
+        insert_above_mark(replay.trends, days.withColumn("stored_in_run", F.lit(run)), run)
+    return replay.trends.read()
+
+
+def source_daily_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = CUTOFFS
+) -> DataFrame:
+    """Load the daily source fact above a high-water mark on its text key."""
+    replay, scorer = Replay(spark, data_dir, output_dir, cutoffs), datasets.lexicon_scorer(spark, data_dir)
+    for run, staging in replay.runs():
+        groups = headline_labels_by_source(scorer.score(datasets.events_of(staging)))
+        insert_above_mark(replay.source_daily, groups.withColumn("stored_in_run", F.lit(run)), run)
+    return replay.source_daily.read()
+
+
+def daily_trends_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Sequence[datetime] = CUTOFFS
+) -> DataFrame:
+    """Keep the daily trend fact right despite late and edited articles, by rewriting just the days they touch."""
+    folder = output_folder(spark, output_dir)
+    trends = RefreshedTrends(spark, folder, datasets.lexicon_scorer(spark, data_dir))
+    for run, staging in Replay(spark, data_dir, folder, cutoffs).runs():
+        trends.refresh(staging, run)
+    return trends.read()
+
+
+def late_article_loss(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = CUTOFFS) -> DataFrame:
+    """Show, day by day, how far the frozen trend table has drifted from a full rebuild."""
+    replay, scorer = Replay(spark, data_dir, None, cutoffs), datasets.lexicon_scorer(spark, data_dir)
+    for run, staging in replay.runs():
+        rebuilt = headline_labels_by_day(scorer.score(datasets.events_of(staging)))
+        if run == replay.last_run:
+            rebuilt = materialize(rebuilt)
+        insert_above_mark(replay.trends, rebuilt.withColumn("stored_in_run", F.lit(run)), run)
+    return trend_drift(replay.trends.read(), rebuilt)
+
+
+def trend_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Compare two versions of the daily trend fact. A day is 'equal', 'stale', 'absent' from the first or 'extra'."""
+
+    def side(trends: DataFrame, name: str) -> DataFrame:
+        return trends.select("date", F.struct(*COUNT_COLUMNS).alias(name), F.col("negative_pct").alias(f"{name}_pct"))
+
+    was, now = F.col("stored"), F.col("rebuilt")
+    stored_count, true_count = (F.coalesce(counts["total_count"], F.lit(0)) for counts in (was, now))
+    status = F.when(was.isNull(), "absent").when(now.isNull(), "extra").when(was == now, "equal").otherwise("stale")
+    days = side(stored, "stored").join(side(rebuilt, "rebuilt"), "date", "full")
+    return days.select(
+        "date",
+        stored_count.alias("stored_count"),
+        true_count.alias("true_count"),
+        (true_count - stored_count).alias("missing_count"),
+        F.col("stored_pct").alias("stored_negative_pct"),
+        F.col("rebuilt_pct").alias("true_negative_pct"),
+        status.alias("status"),
+    )
+
+
+def stale_events(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = CUTOFFS) -> DataFrame:
+    """List the stored events that another publication time of the same link has superseded, and why.
+
+    The last run brings exactly the current events, so both sides come from the merged table.
+    """
+    events = upsert_events(spark, data_dir, cutoffs=cutoffs)
+    is_current = F.col("last_run") == len(cutoffs) + 1
+    fell_back = F.col("published_at") == F.col("load_timestamp")
+    current = events.where(is_current).select(
+        "link",
+        F.col("event_id").alias("current_event_id"),
+        F.col("published_at").alias("current_published_at"),
+        fell_back.alias("current_fell_back"),
+    )
+    cause = F.when(fell_back | F.col("current_fell_back"), "load_time_fallback").otherwise("republished")
+    return join_null_safe(events.where(~is_current), current, ["link"], "left").select(
+        "event_id", "link", "published_at", "last_run", "current_event_id", "current_published_at", cause.alias("cause")
+    )
