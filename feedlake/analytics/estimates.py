@@ -9,7 +9,7 @@ from feedlake import datasets
 from feedlake.analytics.keywords import mentions
 from feedlake.functions.labels import LABELS
 from feedlake.functions.text import full_text
-from feedlake.functions.timestamps import month_name, publication_date, utc_date
+from feedlake.functions.timestamps import year_month, publication_date, utc_date
 from feedlake.operators.bloom import BLOOM_FILTER, build_bloom_filter, certainly_absent
 from feedlake.scoring.classifier import Classifier, predict
 from feedlake.session import materialize, output_folder
@@ -46,7 +46,7 @@ def daily_link_sketches(deliveries: DataFrame) -> DataFrame:
 
 def links_by_source_and_month(sketches: DataFrame) -> DataFrame:
     merged = [F.sum("delivery_count").alias("delivery_count"), F.hll_union_agg("sketch").alias("sketch")]
-    months = sketches.groupBy("source", month_name(F.col("load_date")).alias("month")).agg(*merged)
+    months = sketches.groupBy("source", year_month(F.col("load_date")).alias("month")).agg(*merged)
     totals = months.cube("source", "month").agg(*merged).fillna("all", ["month"])
     return totals.select("source", "month", "delivery_count", F.hll_sketch_estimate("sketch").alias("approx_links"))
 
@@ -115,7 +115,7 @@ def sampled_shares(articles: DataFrame, model: Classifier, rate: float = 0.1) ->
     """The sample is drawn by the article's key, a hash, so it is the same in any row order and on any retry."""
     is_sampled = F.conv(F.substring("event_id", 1, 8), 16, 10).cast("bigint") < rate * 16**8
     texts = (F.when(is_sampled, F.col(text)).alias(text) for text in ("title", "summary"))
-    drawn = materialize(articles.select(month_name(publication_date()).alias("month"), is_sampled.alias("is_sampled"), *texts))
+    drawn = materialize(articles.select(year_month(publication_date()).alias("month"), is_sampled.alias("is_sampled"), *texts))
     shares = (
         predict(drawn.where("is_sampled"), model)
         .groupBy("month")

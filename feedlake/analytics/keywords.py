@@ -34,7 +34,7 @@ def mentions(articles: DataFrame, text: Column | str, stop_words: DataFrame, rep
 
 def keyword_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the headlines lean among the articles that mention each keyword."""
-    return labels_by_keyword(datasets.scored(spark, data_dir), read_input(spark, data_dir, "stop_words"))
+    return labels_by_keyword(datasets.scored_titles(spark, data_dir), read_input(spark, data_dir, "stop_words"))
 
 
 def labels_by_keyword(scored: DataFrame, stop_words: DataFrame, min_articles: int = 5) -> DataFrame:

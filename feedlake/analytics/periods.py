@@ -6,24 +6,24 @@ from pyspark.sql import functions as F
 from feedlake import datasets
 from feedlake.functions.exact import percent
 from feedlake.functions.labels import label_counts, summed_label_counts, title_label, title_tone, total_of, with_label_shares
-from feedlake.functions.timestamps import is_weekend, month_name, publication_date
+from feedlake.functions.timestamps import is_weekend, year_month, publication_date
 from feedlake.scoring.classifier import predict
 
 
 def sentiment_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the headline labels by month, quarter, year and overall, for each source and for all sources."""
-    return calendar_rollup(datasets.scored(spark, data_dir))
+    return calendar_rollup(datasets.scored_titles(spark, data_dir))
 
 
 def calendar_rollup(scored: DataFrame) -> DataFrame:
     """Articles are counted once, by source and month; the eight levels are sums of those counts."""
     months = scored.groupBy("source", F.trunc(publication_date(), "month").alias("month")).agg(*label_counts(title_label()))
-    year = F.substring(month_name(F.col("month")), 1, 4)
+    year = F.substring(year_month(F.col("month")), 1, 4)
     periods = {
         "all": F.lit("all"),
         "year": year,
         "quarter": F.concat_ws("-Q", year, F.quarter("month")),
-        "month": month_name(F.col("month")),
+        "month": year_month(F.col("month")),
     }
     by_level = F.map_from_arrays(F.lit(list(periods)), F.array(*periods.values()))
     totals = (
@@ -37,12 +37,13 @@ def calendar_rollup(scored: DataFrame) -> DataFrame:
 
 def publishing_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when articles appear and in what mood, on a full grid of weekday by hour."""
-    return heatmap(datasets.scored(spark, data_dir))
+    return heatmap(datasets.scored_titles(spark, data_dir))
 
 
 def heatmap(scored: DataFrame) -> DataFrame:
     """All 168 hours of the week, with a null mean tone for an hour without articles."""
-    by_source = scored.groupBy(F.dayofweek(publication_date()).alias("day_of_week"), "published_hour", "source_id").agg(
+    cell = [F.dayofweek(publication_date()).alias("day_of_week"), F.hour("published_local").alias("published_hour")]
+    by_source = scored.groupBy(*cell, "source_id").agg(
         F.count("*").alias("articles"), F.sum(title_tone()).alias("tone")
     )
     empty_grid = scored.sparkSession.range(7 * 24, numPartitions=1).selectExpr(

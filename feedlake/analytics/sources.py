@@ -73,7 +73,7 @@ def tone_gaps(scored: DataFrame) -> DataFrame:
 
 def source_mood_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which of the 50 largest sources move together in daily sentiment."""
-    return mood_correlations(datasets.scored(spark, data_dir))
+    return mood_correlations(datasets.scored_titles(spark, data_dir))
 
 
 def mood_correlations(scored: DataFrame, largest: int = 50, min_days: int = 10) -> DataFrame:

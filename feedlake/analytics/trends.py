@@ -30,7 +30,7 @@ def daily_tone(scored: DataFrame, source: str = "source_id") -> DataFrame:
 
 def rolling_source_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each source's mean tone over the last seven days, and its change against the seven days before."""
-    return rolling_weeks(daily_tone(datasets.scored(spark, data_dir)))
+    return rolling_weeks(daily_tone(datasets.scored_titles(spark, data_dir)))
 
 
 def rolling_weeks(days: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def rolling_weeks(days: DataFrame) -> DataFrame:
 
 def sentiment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag days on which tone spikes or drops against the two weeks before, overall and for each source."""
-    return anomalies(daily_tone(datasets.scored(spark, data_dir)))
+    return anomalies(daily_tone(datasets.scored_titles(spark, data_dir)))
 
 
 def anomalies(
@@ -83,7 +83,7 @@ def anomalies(
 
 def source_sentiment_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the date on which each source's tone changed the most."""
-    return strongest_shifts(daily_tone(datasets.scored(spark, data_dir)))
+    return strongest_shifts(daily_tone(datasets.scored_titles(spark, data_dir)))
 
 
 def strongest_shifts(days: DataFrame, min_articles: int = 10) -> DataFrame:
@@ -115,7 +115,7 @@ def strongest_shifts(days: DataFrame, min_articles: int = 10) -> DataFrame:
 
 def smoothed_source_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each source an exponentially smoothed line of its tone, which fades with the days that pass."""
-    return smooth(daily_tone(datasets.scored(spark, data_dir)))
+    return smooth(daily_tone(datasets.scored_titles(spark, data_dir)))
 
 
 def smooth(days: DataFrame, daily_decay: float = 0.8) -> DataFrame:
@@ -149,7 +149,7 @@ def smooth(days: DataFrame, daily_decay: float = 0.8) -> DataFrame:
 def forecast_source_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each source's tone over the four weeks up to the latest load, and project it over the coming week."""
     today = read_input(spark, data_dir, "feed_staging").agg(utc_date(F.max("load_timestamp"))).first()[0]
-    return forecast(daily_tone(datasets.scored(spark, data_dir)), F.lit(today).cast("date"))
+    return forecast(daily_tone(datasets.scored_titles(spark, data_dir)), F.lit(today).cast("date"))
 
 
 def forecast(

@@ -14,7 +14,7 @@ from feedlake.sources.inputs import read_input
 
 def watched_topic_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each watched topic's weekly headline labels, and its share of all the week's articles."""
-    return topic_weeks(datasets.scored(spark, data_dir), read_input(spark, data_dir, "watch_terms"))
+    return topic_weeks(datasets.scored_titles(spark, data_dir), read_input(spark, data_dir, "watch_terms"))
 
 
 def with_watched_topics(articles: DataFrame, terms: DataFrame) -> DataFrame:

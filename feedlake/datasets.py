@@ -13,8 +13,8 @@ from feedlake.scoring.lexicon import LexiconScorer, ModifierScorer
 from feedlake.sources.inputs import read_input, read_staging
 
 
-def events_of(staging: DataFrame) -> DataFrame:
-    return as_events(derive_dimension_keys(latest_articles(type_deliveries(staging))))
+def events_of(deliveries: DataFrame) -> DataFrame:
+    return as_events(derive_dimension_keys(latest_articles(deliveries)))
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events_of(read_staging(spark, data_dir))
+    return events_of(deliveries(spark, data_dir))
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,11 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon_scorer(spark, data_dir).score(enriched(spark, data_dir))
 
 
+def scored_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events with their title's score alone: a smaller plan for the many reports that count headlines."""
+    return lexicon_scorer(spark, data_dir).score_titles(events(spark, data_dir))
+
+
 def lexicon_scorer(spark: SparkSession, data_dir: str) -> LexiconScorer:
     return LexiconScorer(read_input(spark, data_dir, "polarity_lexicon"))
 

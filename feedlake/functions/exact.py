@@ -1,5 +1,7 @@
 """Arithmetic on counts in which floating-point error must not decide a rounding or an order."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ def wide(count: Column) -> Column:
     return count.cast("decimal(38,0)")
 
 
-def percent(part: Column, whole: Column) -> Column:
-    """100 * part / whole, rounded half up to two decimals; null if the whole is 0."""
-    hundredths = F.call_function("div", part * 20_000 + whole, F.nullif(whole * 2, F.lit(0)))
-    return (hundredths.cast("decimal(19,0)") / 100).cast("decimal(23,2)")
+def percent(part: Column, whole: Column | str) -> Column:
+    """100 * part / whole, rounded half up to two decimals; null if the whole is 0.
+
+    The decimal quotient has 14 places, which decide the rounding exactly for any whole below 10**12.
+    """
+    return F.round(F.try_divide(part * F.lit(Decimal(100)), whole), 2).cast("decimal(23,2)")
 
 
 def fraction_order(numerator: Column, denominator: Column) -> Column:

@@ -10,24 +10,28 @@ from pyspark.sql import functions as F
 from feedlake.schemas import ENTRY, ddl
 
 ENTRY_TYPE = f"struct<{ddl(ENTRY)}>"
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+MESSAGE_TYPE = f"struct<msg_id: string, rss_entry: {ENTRY_TYPE}>"
+STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# JSON allows an object to repeat a key. Without this setting a variant does not, and the text would pass for broken.
+VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-def parse_whole(text: Column | str, data_type: str) -> Column:
+
+def parse_whole(column: str, data_type: str) -> Column:
     """The value of a text that is, as a whole, one JSON value of the given type; null for any other text."""
-    # Spark stops reading after the first value. Inside a two-element array, trailing text is an error.
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{data_type}>", STANDARD_JSON)
-    return F.explode_outer(F.transform(F.array(pair), lambda values: F.when(F.size(values) == 2, values[0])))
+    # Spark stops reading after the first value. Inside an array that must end in null, trailing text is an error.
+    pair = f"from_json(concat('[', {column}, ',null]'), 'array<{data_type}>', {STANDARD_JSON})"
+    return F.expr(f"explode_outer(transform(array({pair}), p -> if(size(p) = 2 AND p[1] IS NULL, p[0], NULL)))")
 
 
-def parse_entry(text: Column | str) -> Column:
+def parse_entry(column: str) -> Column:
     """The five fields of an entry as text, with other JSON values in compact form; null if it is no object."""
-    return parse_whole(text, ENTRY_TYPE)
+    return parse_whole(column, ENTRY_TYPE)
 
 
-def parse_array(text: Column | str) -> Column:
-    """The elements of a JSON array as variants; null if the text is no array."""
-    return parse_whole(text, "array<variant>")
+def parse_array(column: str) -> Column:
+    """The elements of a JSON array as variants; null if the text is no array. Run it with ``VARIANT_SETTINGS``."""
+    return parse_whole(column, "array<variant>")
 
 
 def variant_json(value: Column) -> Column:

@@ -14,15 +14,15 @@ def source_key(name: Column | str) -> Column:
     return F.md5(name)
 
 
-def date_key(date: Column | str) -> Column:
-    """A date as the integer YYYYMMDD."""
-    return F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
+def date_key(column: str) -> Column:
+    """The day of a date or a clock time as the integer YYYYMMDD."""
+    return F.expr(f"year({column}) * 10000 + month({column}) * 100 + day({column})")
 
 
 def event_key(link: Column | str, published_at: Column | str) -> Column:
     """The hash of a link and its publication time in UTC, cut to milliseconds."""
-    seconds = F.substring_index(utc_clock(published_at).cast("string"), ".", 1)
-    millis = F.lpad(F.pmod(F.unix_millis(published_at), F.lit(1000)).cast("string"), 3, "0")
+    seconds = F.substring_index(utc_clock(published_at), ".", 1)
+    millis = F.lpad(F.pmod(F.unix_millis(published_at), F.lit(1000)), 3, "0")
     return F.md5(F.concat(F.coalesce(link, F.lit("")), F.lit("-"), seconds, F.lit("."), millis))
 
 

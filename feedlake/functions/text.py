@@ -14,18 +14,20 @@ KELVIN_SIGN = "\u212a"
 
 def strip_tags(html: Column | str) -> Column:
     """Remove HTML tags in one pass. Entities and the text of scripts stay."""
-    # The second branch keeps, in one step, a tail in which no tag closes; many '<' would else take quadratic time.
-    return F.regexp_replace(html, rf"{HTML_TAG}|(<[^>]*+\z)", "$1")
+    # Every '<' that is never closed would make the plain pattern scan the rest of the text again.
+    has_open_tail = F.contains(F.substring_index(html, ">", -1), F.lit("<"))
+    skipping_the_tail = F.regexp_replace(html, rf"{HTML_TAG}|(<[^>]*+\z)", "$1")
+    return F.when(has_open_tail, skipping_the_tail).otherwise(F.regexp_replace(html, HTML_TAG, ""))
 
 
-def words_between_white_space(text: Column | str) -> Column:
+def words_between_white_space(column: str) -> Column:
     """The event fact's word count: one more than the runs of ASCII white space, and 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\s+")) + 1, F.lit(0))
+    return F.expr(rf"coalesce(regexp_count({column}, r'\s+') + 1, 0)")
 
 
-def words_between_spaces(text: Column | str) -> Column:
+def words_between_spaces(column: str) -> Column:
     """The enriched fact's word count: one more than the space characters, and null for null."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + 1
+    return F.expr(f"octet_length({column}) - octet_length(replace({column}, ' ')) + 1")
 
 
 def tokens(text: Column | str, min_length: int = 1) -> Column:

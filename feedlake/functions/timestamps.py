@@ -1,6 +1,6 @@
-"""Publication times as feeds write them, and calendar arithmetic that ignores the session time zone."""
+"""Calendar arithmetic that ignores the session time zone."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Lengths of time in microseconds.
@@ -9,35 +9,12 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# Names and fixed zone offsets of the RFC 822 date format, which RSS uses.
-WEEKDAYS = "Mon|Tue|Wed|Thu|Fri|Sat|Sun"
-MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
-ZONE_OFFSETS = {
-    "GMT": "+0000",
-    "UTC": "+0000",
-    "EST": "-0500",
-    "EDT": "-0400",
-    "CST": "-0600",
-    "CDT": "-0500",
-    "MST": "-0700",
-    "MDT": "-0600",
-    "PST": "-0800",
-    "PDT": "-0700",
-}
-
-_YEAR = r"(?!0000)\d{4}"
-_TIME = r"\d\d:\d\d:\d\d"
-_OFFSET_HOURS = r"[+-](?:[01]\d|2[0-3])"
-_ZONE = rf"(?:{_OFFSET_HOURS}[0-5]\d|{'|'.join(ZONE_OFFSETS)})"
-RFC_822 = rf"\A(?:(?:{WEEKDAYS}), )?\d\d? (?:{MONTHS}) {_YEAR} {_TIME} {_ZONE}\z"
-ISO_8601 = rf"\A({_YEAR}-\d\d-\d\d(?:\z|T{_TIME}(?:\.\d+)?))(?:Z|{_OFFSET_HOURS}:[0-5]\d)?\z"
-
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+EPOCH_CLOCK = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def utc_clock(instant: Column | str) -> Column:
     """What a clock in UTC shows at an instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH_CLOCK))
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -62,7 +39,7 @@ def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def publication_date() -> Column:
     """The day on the publisher's own calendar, by which all daily facts count."""
-    return F.col("published_local").cast("date")
+    return F.expr("CAST(published_local AS date)")
 
 
 def week_start(date: Column) -> Column:
@@ -70,7 +47,7 @@ def week_start(date: Column) -> Column:
     return F.date_sub(date, F.weekday(date))
 
 
-def month_name(date: Column) -> Column:
+def year_month(date: Column) -> Column:
     """A date's month as ``YYYY-MM``."""
     return F.substring(date.cast("string"), 1, 7)
 
@@ -78,32 +55,3 @@ def month_name(date: Column) -> Column:
 def is_weekend(day_of_week: Column) -> Column:
     """Days of the week run from 1 for Sunday to 7 for Saturday."""
     return day_of_week.isin(1, 7)
-
-
-def with_stated_time(rows: DataFrame, column: str = "published") -> DataFrame:
-    """Add ``stated_at`` and ``stated_local``: the instant and the clock time that a feed's date text gives.
-
-    RFC 822 and ISO 8601 are read, the latter as UTC where it names no zone. Both columns are null for any
-    other text and for impossible dates. Each step is its own projection so that no pattern runs twice.
-    """
-    text, fields = F.trim(column), F.col("_fields")
-    day, month, year, time, zone = (fields[index] for index in range(5))
-    month_number = F.array_position(F.split(F.lit(MONTHS), r"\|"), month)
-    named_offsets = F.str_to_map(F.lit(",".join(f"{name}:{offset}" for name, offset in ZONE_OFFSETS.items())))
-
-    rfc_clock = F.concat_ws(" ", F.concat_ws("-", year, month_number, day), time)
-    rfc_offset = F.coalesce(F.try_element_at(named_offsets, zone), zone)
-    iso_offset = F.replace(F.regexp_extract(text, r"[+-]\d\d:\d\d\z", 0), F.lit(":"))
-    clock = F.when(fields.isNotNull(), rfc_clock).otherwise(F.regexp_extract(text, ISO_8601, 1))
-    offset = F.when(fields.isNotNull(), rfc_offset).otherwise(iso_offset)
-
-    local = F.when(F.col("_clock") != "", F.col("_clock").try_cast("timestamp_ntz"))
-    hhmm = F.when(F.col("_offset") != "", F.col("_offset").cast("int")).otherwise(0)
-    offset_seconds = (F.col("_hhmm") / 100).cast("int") * 3600 + F.col("_hhmm") % 100 * 60
-    local_seconds = (F.col("stated_local") - F.expr(_EPOCH)).cast("decimal(18,6)")
-    return (
-        rows.withColumn("_fields", F.when(text.rlike(RFC_822), F.split(F.substring_index(text, ", ", -1), " ")))
-        .withColumns({"_clock": clock, "_offset": offset})
-        .withColumns({"stated_local": local, "_hhmm": hhmm})
-        .select(*rows.columns, "stated_local", F.timestamp_seconds(local_seconds - offset_seconds).alias("stated_at"))
-    )

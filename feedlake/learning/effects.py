@@ -10,7 +10,7 @@ from feedlake.session import cached, materialize
 
 def source_and_day_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate each source's own slant from the mood of the days on which it happened to publish."""
-    return fit_effects(daily_tone(datasets.scored(spark, data_dir)))
+    return fit_effects(daily_tone(datasets.scored_titles(spark, data_dir)))
 
 
 def fit_effects(days: DataFrame, iterations: int = 10, shrinkage: int = 10) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions.feed_dates import with_stated_time
 from feedlake.functions.json_text import parse_entry
 from feedlake.functions.keys import link_key
 from feedlake.functions.text import strip_tags
-from feedlake.functions.timestamps import utc_clock, with_stated_time
+from feedlake.functions.timestamps import utc_clock
 from feedlake.operators.ranking import first_per_group
 
 # Deliveries of a link rank by these columns, null lowest. All but the first only make ties deterministic.
@@ -46,7 +47,9 @@ def as_articles(deliveries: DataFrame) -> DataFrame:
 
 def latest_articles(deliveries: DataFrame) -> DataFrame:
     """One article per link of the typed deliveries. All null links count as one."""
-    return as_articles(first_per_group(deliveries, ["link"], [F.desc(column) for column in DELIVERY_RANK]))
+    # Links all begin alike. With their hash in front, Spark's sort rarely has to compare more than eight bytes.
+    same_link = [F.xxhash64("link"), "link"]
+    return as_articles(first_per_group(deliveries, same_link, [F.desc(column) for column in DELIVERY_RANK]))
 
 
 def split_faulty(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -38,14 +38,14 @@ def date_dimension(articles: DataFrame) -> DataFrame:
     """One row per day from the first to the last publication day, with or without articles."""
     span = articles.agg(F.min(publication_date()).alias("first"), F.max(publication_date()).alias("last"))
     days = span.select("first", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))).alias("offset"))
-    date = F.date_add("first", "offset")
-    return days.select(
-        date_key(date).alias("date_key"),
-        date.alias("full_date"),
-        F.year(date).alias("year"),
-        F.month(date).alias("month"),
-        F.dayofmonth(date).alias("day"),
-        F.quarter(date).alias("quarter"),
-        F.dayofweek(date).alias("day_of_week"),
-        is_weekend(F.dayofweek(date)).alias("is_weekend"),
+    return days.select(F.date_add("first", "offset").alias("full_date")).withColumns(
+        {
+            "date_key": date_key("full_date"),
+            "year": F.year("full_date"),
+            "month": F.month("full_date"),
+            "day": F.dayofmonth("full_date"),
+            "quarter": F.quarter("full_date"),
+            "day_of_week": F.dayofweek("full_date"),
+            "is_weekend": is_weekend(F.dayofweek("full_date")),
+        }
     )

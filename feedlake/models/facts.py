@@ -24,7 +24,7 @@ def join_dimension_keys(articles: DataFrame, sources: DataFrame, dates: DataFram
 
 def derive_dimension_keys(articles: DataFrame) -> DataFrame:
     """Add the keys that dimensions built from these articles would give, without building or joining them."""
-    return articles.withColumns({"source_id": source_key("source"), "date_key": date_key(publication_date())})
+    return articles.withColumns({"source_id": source_key("source"), "date_key": date_key("published_local")})
 
 
 def as_events(keyed_articles: DataFrame) -> DataFrame:
@@ -43,10 +43,5 @@ def enrich(events: DataFrame) -> DataFrame:
     counted = events.withColumns(
         {"title_word_count": words_between_spaces("title"), "summary_word_count": words_between_spaces("summary")}
     )
-    words = F.col("title_word_count") + F.col("summary_word_count")
-    return counted.withColumns(
-        {
-            "engagement_score": (words.cast("decimal(12,0)") / 100).cast("decimal(16,6)"),
-            "published_hour": F.hour("published_local"),
-        }
-    )
+    engagement = F.expr("CAST((title_word_count + summary_word_count) * 0.01 AS decimal(16,6))")
+    return counted.withColumns({"engagement_score": engagement, "published_hour": F.hour("published_local")})

@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+Columns = Sequence[Column | str]
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+
+def top_per_group(rows: DataFrame, keys: Columns, order: Columns, count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``position``.
 
     Spark plans this as a group limit on both sides of the shuffle, so each task sends at most ``count``
     rows of a group, however large the group is.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+    return rows.withColumn("position", position).where(f"position <= {count}")
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     return top_per_group(rows, keys, order, 1).drop("position")

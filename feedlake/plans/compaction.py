@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.functions.json_text import VARIANT_SETTINGS
 from feedlake.functions.labels import total_of
 from feedlake.functions.timestamps import utc_date
-from feedlake.session import materialize, output_folder
+from feedlake.session import default_settings, materialize, output_folder
 from feedlake.sources.inputs import read_for_parsing
 from feedlake.sources.landing import messages_of, parse_files
 
@@ -27,7 +28,9 @@ def compact(files: DataFrame, path: str, messages_per_file: int = MESSAGES_PER_C
     A day that is compacted again has its folder replaced; other days stay. Adaptive rebalancing gives a
     quiet day to one task and splits a busy one among many.
     """
-    parsed = materialize(parse_files(files.dropDuplicates(["file_path"])).withColumn("load_date", utc_date("landed_at")))
+    distinct = files.dropDuplicates(["file_path"]).withColumn("load_date", utc_date("landed_at"))
+    with default_settings(files.sparkSession, VARIANT_SETTINGS):
+        parsed = materialize(parse_files(distinct))
     lines = messages_of(parsed).select("load_date", F.coalesce(F.to_json("message"), F.lit("null")).alias("value"))
     writer = lines.hint("rebalance", "load_date").write.partitionBy("load_date").mode("overwrite")
     writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=messages_per_file).text(path)

@@ -16,7 +16,7 @@ from feedlake.models import rollups
 from feedlake.models.deliveries import latest_articles, split_faulty, type_deliveries
 from feedlake.models.dimensions import date_dimension, source_dimension
 from feedlake.models.facts import as_events, enrich, join_dimension_keys
-from feedlake.plans.loading import LoadRule, insert_above_mark, insert_new
+from feedlake.plans.load_rules import LoadRule, insert_above_mark, insert_new
 from feedlake.plans.warehouse import Warehouse
 from feedlake.schemas import Schema, conform
 from feedlake.scoring.lexicon import LexiconScorer
@@ -79,13 +79,18 @@ class Cycle:
         read = self.warehouse.read
 
         def load(rule: LoadRule, model: Callable[[], DataFrame]) -> Callable[[str], None]:
-            return lambda stage: rule(self.warehouse.table(stage), model(), number)
+            def build(stage: str) -> None:
+                table = self.warehouse.table(stage)
+                if not table.has_reached(number):
+                    rule(table, model(), number)
+
+            return build
 
         def keyed_articles() -> DataFrame:
             return join_dimension_keys(read("build_clean"), read("build_source_dim"), read("build_date_dim"))
 
         return {
-            "build_base": load(Table.replace, lambda: self._usable(type_deliveries(staging), number)),
+            "build_base": load(Table.replace, lambda: self._usable(type_deliveries(staging))),
             "build_clean": load(Table.replace, lambda: latest_articles(read("build_base"))),
             "build_source_dim": load(Table.merge, lambda: source_dimension(read("build_clean"), read("build_base"))),
             "build_date_dim": load(Table.merge, lambda: date_dimension(read("build_clean"))),
@@ -98,12 +103,11 @@ class Cycle:
             "overall_daily": load(insert_above_mark, lambda: rollups.overall_labels_by_source(read("score_sentiment"))),
         }
 
-    def _usable(self, deliveries: DataFrame, number: int) -> DataFrame:
+    def _usable(self, deliveries: DataFrame) -> DataFrame:
         if not self.quarantine:
             return deliveries
         usable, faulty = split_faulty(deliveries)
-        if not self.warehouse.table("build_base").has_reached(number):
-            self.warehouse.table("quarantine_deliveries").replace(faulty)
+        self.warehouse.table("quarantine_deliveries").replace(faulty)
         return usable
 
 

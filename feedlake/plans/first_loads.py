@@ -12,7 +12,7 @@ from feedlake.models.deliveries import split_faulty
 from feedlake.models.dimensions import date_dimension, source_dimension
 from feedlake.models.facts import as_events, join_dimension_keys
 from feedlake.models.history import REVISIONS, revisions
-from feedlake.plans.loading import LoadRule, insert_above_mark
+from feedlake.plans.load_rules import LoadRule, insert_above_mark
 from feedlake.plans.warehouse import Warehouse
 from feedlake.quality.checks import checks_on
 from feedlake.schemas import INPUTS, PROVENANCE, PUBLICATION_TIME
@@ -60,12 +60,13 @@ def build_enriched(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def daily_trends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the daily trend fact: counts and shares of positive, neutral and negative headlines."""
-    return _store("daily_trends", rollups.headline_labels_by_day(datasets.scored(spark, data_dir)), output_dir)
+    return _store("daily_trends", rollups.headline_labels_by_day(datasets.scored_titles(spark, data_dir)), output_dir)
 
 
 def source_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the daily fact by source: counts and shares of the headline labels."""
-    return _store("source_daily", rollups.headline_labels_by_source(datasets.scored(spark, data_dir)), output_dir)
+    rows = rollups.headline_labels_by_source(datasets.scored_titles(spark, data_dir))
+    return _store("source_daily", rows, output_dir)
 
 
 def overall_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,7 +114,7 @@ def _store(name: str, rows: DataFrame, output_dir: str | None, load: LoadRule =
 def _publish_views(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
     warehouse = Warehouse(spark, output_folder(spark, output_dir))
     columns = ["source", "source_id", *PUBLICATION_TIME, "load_timestamp", "feed_url", "title_sentiment_label"]
-    scored = materialize(datasets.scored(spark, data_dir).select(*columns))
+    scored = materialize(datasets.scored_titles(spark, data_dir).select(*columns))
     warehouse.table("build_source_dim").replace(source_dimension(scored, scored))
     warehouse.table("source_daily").replace(rollups.headline_labels_by_source(scored))
     warehouse.publish_views()

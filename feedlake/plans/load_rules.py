@@ -23,7 +23,7 @@ def insert_above_mark(table: Table, rows: DataFrame, step: int | None = None) ->
     """Store all rows the first time, and from then on only those beyond the greatest stored key.
 
     Such rows match no stored key, so appending them is the whole merge. A loaded day is thereby frozen, and
-    late articles for it are lost; ``feedlake.plans.refresh`` keeps them.
+    late articles for it are lost; a ``LabelTally`` keeps them.
     """
     (column,) = table.key
     if table.version() > 0:

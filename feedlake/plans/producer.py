@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.json_text import ENTRY_TYPE, parse_whole
+from feedlake.functions.json_text import MESSAGE_TYPE, parse_whole
 from feedlake.operators.joins import join_null_safe
 from feedlake.schemas import ENTRY_FIELDS, INPUTS
 from feedlake.session import materialize, output_folder
@@ -79,7 +79,6 @@ def produce_feed_messages(spark: SparkSession, data_dir: str, output_dir: str |
     """Do one polling run and return the messages it sent. A second run in the same folder sends nothing."""
     producer = Producer(spark, output_folder(spark, output_dir), read_input(spark, data_dir, "seen_links"))
     sent = producer.run(read_for_parsing(spark, data_dir, "feed_polls"))
-    message = parse_whole("body", f"struct<msg_id: string, rss_entry: {ENTRY_TYPE}>")
-    return sent.select("*", message.alias("message")).select(
+    return sent.select("*", parse_whole("body", MESSAGE_TYPE).alias("message")).select(
         "poll_id", "position", "polled_at", "message.msg_id", "message.rss_entry.*"
     )

@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake import datasets
 from feedlake.functions.labels import COUNT_COLUMNS, label_counts, title_label, with_label_shares
 from feedlake.functions.timestamps import publication_date
 from feedlake.operators.joins import join_null_safe
-from feedlake.schemas import DAILY_TRENDS, conform
-from feedlake.scoring.lexicon import LexiconScorer
+from feedlake.schemas import conform
 from feedlake.session import cached
 from feedlake.sources.table import Table
 
@@ -32,6 +30,8 @@ class LabelTally:
         """
         labelled = scored.withColumns({"date": publication_date(), "label": title_label()})
         with cached(conform(labelled, self.counted.schema)) as arriving:
+            # A stream commits its state only when the rows are read, which must happen even if both tables skip them.
+            arriving.count()
             # The fact comes first: if the step is repeated after a stop, the fact skips it and the links catch up.
             changed = with_label_shares(self._changed_groups(arriving)).withColumns(notes)
             self.fact.patch(changed, step, removed=F.col("total_count") == 0)
@@ -49,31 +49,3 @@ class LabelTally:
         stored = self.fact.read().select(*self.fact.key, F.struct(*COUNT_COLUMNS).alias("stored"))
         totals = {column: F.col(column) + F.coalesce(f"stored.{column}", F.lit(0)) for column in COUNT_COLUMNS}
         return join_null_safe(differences, stored, self.fact.key, "left").withColumns(totals)
-
-
-class RefreshedTrends:
-    """The daily trend fact, refreshed from the deliveries loaded since the last run.
-
-    The step of each write is the latest load time that it covers, in microseconds. Loads must reach staging
-    whole and in time order; for deliveries in any order there is ``stream_source_daily``.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, scorer: LexiconScorer):
-        fact = Table(spark, f"{folder}/refreshed_daily_trends", DAILY_TRENDS | {"changed_in_run": "int"}, ["date"])
-        self._tally, self._scorer = LabelTally(fact), scorer
-
-    def read(self) -> DataFrame:
-        return self._tally.fact.read()
-
-    def refresh(self, staging: DataFrame, run: int) -> None:
-        # A refresh that was stopped between its two writes is finished first, over the same deliveries.
-        self._advance(staging, self._tally.fact.last_step(), run)
-        self._advance(staging, staging.agg(F.unix_micros(F.max("load_timestamp"))).first()[0], run)
-
-    def _advance(self, staging: DataFrame, until: int | None, run: int) -> None:
-        if until is None or self._tally.counted.has_reached(until):
-            return
-        new = staging.where(F.col("load_timestamp") <= F.timestamp_micros(F.lit(until)))
-        if (since := self._tally.counted.last_step()) is not None:
-            new = new.where(F.col("load_timestamp") > F.timestamp_micros(F.lit(since)))
-        self._tally.apply(self._scorer.score(datasets.events_of(new), ("title",)), until, changed_in_run=F.lit(run))

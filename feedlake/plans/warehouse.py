@@ -4,6 +4,7 @@ Tables and views go by the name of the job that builds them.
 """
 
 import logging
+import zlib
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,8 @@ class Warehouse:
         if self.database:
             self._define_view(name, table.as_sql())
         else:
+            # Temporary views are shared by all warehouses of the session, so the name includes the folder.
+            name = f"{name}_{zlib.crc32(table.folder.path.encode()):08x}"
             table.read().createOrReplaceTempView(name)
         return self._qualified(name)
 

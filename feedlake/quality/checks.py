@@ -1,14 +1,13 @@
 """Declared checks on table columns: not null, unique, and present in a parent table."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.labels import total_of
-
 NOT_NULL, UNIQUE, RELATIONSHIPS = "not_null", "unique", "relationships"
 
 
@@ -58,52 +57,50 @@ def checks_on(table: str | None, checks: Iterable[Check] = WAREHOUSE_CHECKS) ->
 
 
 def run_checks(checks: Sequence[Check], read: Callable[[str], DataFrame]) -> DataFrame:
-    """One row per check with its ``failures``, the table's ``row_count`` and the least offending value.
+    """One row per check with its ``failures``, the table's ``row_count`` and an ``example``, the least bad value.
 
-    All not-null checks of a table share one scan. The other checks count each value before they shuffle,
-    so a value that fills much of the table costs no more than a rare one.
+    However many checks there are, each table is scanned once and there is no join: the checked values and
+    those of their parents are counted in one aggregate. Tasks count before they shuffle, so a value that
+    fills much of a table costs no more than a rare one.
     """
     if not checks:
         raise ValueError("there are no checks to run")
-    reports = []
-    for table in dict.fromkeys(check.table for check in checks):
-        rows, own = read(table), checks_on(table, checks)
-        if null_checks := [check for check in own if check.kind == NOT_NULL]:
-            reports.append(_count_nulls(rows, null_checks))
-        reports += [_count_repeats(rows, check) for check in own if check.kind == UNIQUE]
-        reports += [_count_orphans(rows, read(check.parent), check) for check in own if check.kind == RELATIONSHIPS]
-    return reduce(DataFrame.union, reports)
-
-
-def _count_nulls(rows: DataFrame, checks: list[Check]) -> DataFrame:
-    nothing = F.lit(None)
-    results = (F.struct(*_result(c, F.count_if(F.col(c.column).isNull()), F.count("*"), nothing)) for c in checks)
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-
-def _count_repeats(rows: DataFrame, check: Check) -> DataFrame:
-    repeated = F.when(F.col("count") > 1, F.col("value"))
-    return _value_counts(rows, check).agg(*_result(check, F.count(repeated), total_of("count"), F.min(repeated)))
-
-
-def _count_orphans(rows: DataFrame, parent: DataFrame, check: Check) -> DataFrame:
-    known = parent.select(F.col(check.column).alias("known")).distinct()
-    values = _value_counts(rows, check).join(known, F.col("value") == F.col("known"), "left")
-    is_orphan = F.col("value").isNotNull() & F.col("known").isNull()
-    failures = total_of(F.when(is_orphan, F.col("count")))
-    return values.agg(*_result(check, failures, total_of("count"), F.min(F.when(is_orphan, F.col("value")))))
-
-
-def _value_counts(rows: DataFrame, check: Check) -> DataFrame:
-    return rows.groupBy(F.col(check.column).alias("value")).count()
-
-
-def _result(check: Check, failures: Column, row_count: Column, example: Column) -> list[Column]:
-    return [
-        F.lit(check.table).alias("table_name"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.kind).alias("check_name"),
-        failures.alias("failures"),
-        row_count.alias("row_count"),
-        example.cast("string").alias("example"),
+    table, column, kind = (
+        f"elt(check_no, {', '.join(repr(getattr(check, field)) for check in checks)})"
+        for field in ("table", "column", "kind")
+    )
+    failures = f"""
+        CASE WHEN value IS NULL THEN if({kind} = '{NOT_NULL}', copies, 0)
+             WHEN {kind} = '{UNIQUE}' AND copies > 1 THEN 1
+             WHEN {kind} = '{RELATIONSHIPS}' AND NOT in_parent THEN copies
+             ELSE 0
+        END"""
+    return (
+        _checked_values(checks, read)
+        .groupBy("check_no", "value")
+        .agg(F.expr("sum(copies) AS copies"), F.expr("bool_or(in_parent) AS in_parent"))
+        .selectExpr("*", f"{failures} AS failures")
+        # The sound values are added up first, because a minimum over text makes Spark sort what it is given.
+        .groupBy("check_no", F.expr("if(failures > 0, value, NULL) AS bad_value"))
+        .agg(F.expr("sum(failures) AS failures"), F.expr("sum(copies) AS copies"))
+        .groupBy("check_no")
+        .agg(*map(F.expr, ["sum(failures) AS failures", "sum(copies) AS row_count", "min(bad_value) AS example"]))
+        .selectExpr(f"{table} AS table_name", f"{column} AS column_name", f"{kind} AS check_name", "* EXCEPT (check_no)")
+    )
+
+
+def _checked_values(checks: Sequence[Check], read: Callable[[str], DataFrame]) -> DataFrame:
+    """One row of ``check_no``, ``value``, ``copies`` and ``in_parent`` for each check and each row that it reads."""
+    cells = defaultdict(list)
+    for number, check in enumerate(checks, start=1):
+        value = f"if({check.column} IS NULL, NULL, '')" if check.kind == NOT_NULL else f"string({check.column})"
+        cells[check.table].append(f"{number}, {value}, 1, false")
+        if check.parent:
+            cells[check.parent].append(f"{number}, {value}, 0, true")
+    tables = [
+        read(table).selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (check_no, value, copies, in_parent)")
+        for table, rows in cells.items()
     ]
+    # A row that weighs nothing gives the checks of an empty table their result.
+    numbers = tables[0].sparkSession.range(1, len(checks) + 1, numPartitions=1)
+    return reduce(DataFrame.union, tables).union(numbers.selectExpr("int(id)", "NULL", "0", "false"))

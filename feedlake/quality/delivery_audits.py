@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from feedlake import datasets
 from feedlake.functions.exact import percent
-from feedlake.functions.json_text import json_type, parse_whole
+from feedlake.functions.json_text import VARIANT_SETTINGS, json_type, parse_whole
 from feedlake.functions.labels import total_of
 from feedlake.functions.text import content_digest
 from feedlake.functions.timestamps import DAY, micros_between, utc_date, whole_seconds_between
 from feedlake.operators.joins import join_null_safe
 from feedlake.operators.ordered import with_total_below
 from feedlake.schemas import ENTRY_FIELDS
-from feedlake.session import materialize
+from feedlake.session import default_settings, materialize
 from feedlake.sources.inputs import read_staging
 
 LAG_PERCENTILES = (50, 90, 99)
@@ -23,20 +23,23 @@ def entry_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = read_staging(spark, data_dir).select(
         "load_timestamp", parse_whole("rss_entry", "map<string, variant>").alias("entry")
     )
-    fields = F.transform(
-        F.map_entries("entry"), lambda item: F.struct(item["key"].alias("field"), json_type(item["value"]).alias("json_type"))
-    )
+
+    def typed(item: Column) -> Column:
+        return F.struct(item["key"].alias("field"), json_type(item["value"]).alias("json_type"))
+
     # Each entry also gives one row without a field, so that the same pass counts the entries.
-    counts = materialize(
-        entries.where(F.col("entry").isNotNull())
-        .select("load_timestamp", F.inline(F.concat(F.array_distinct(fields), F.array(F.lit(None)))))
-        .groupBy("field", "json_type")
-        .agg(
-            F.count("*").alias("delivery_count"),
-            F.min("load_timestamp").alias("first_loaded"),
-            F.max("load_timestamp").alias("last_loaded"),
+    fields = F.concat(F.array_distinct(F.transform(F.map_entries("entry"), typed)), F.array(F.lit(None)))
+    with default_settings(spark, VARIANT_SETTINGS):
+        counts = materialize(
+            entries.where(F.col("entry").isNotNull())
+            .select("load_timestamp", F.inline(fields))
+            .groupBy("field", "json_type")
+            .agg(
+                F.count("*").alias("delivery_count"),
+                F.min("load_timestamp").alias("first_loaded"),
+                F.max("load_timestamp").alias("last_loaded"),
+            )
         )
-    )
     entry_count = counts.where(F.col("field").isNull()).select("delivery_count").scalar()
     return counts.where(F.col("field").isNotNull()).select(
         "field",

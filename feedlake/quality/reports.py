@@ -26,10 +26,10 @@ INPUT_CHECKS = (
 def quality_report(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Run the warehouse checks, of one table or of all, on what a first load of the staged rows would hold."""
     keys = ["clean_id", "link", "event_id", "source", "source_id", "date_key"]
-    labels = ["title_sentiment_label", "summary_sentiment_label"]
-    scored = materialize(
-        datasets.scored(spark, data_dir).select(*keys, *PUBLICATION_TIME, *labels, "title", "load_timestamp", "feed_url")
-    )
+    details = [*PUBLICATION_TIME, "title", "title_sentiment_label", "load_timestamp", "feed_url"]
+    # The scorer labels every title, so no check can depend on a summary's label and summaries need no scoring.
+    scored = materialize(datasets.scored_titles(spark, data_dir).select(*keys, *details))
+    scored = scored.withColumn("summary_sentiment_label", F.lit(None))
     tables = {
         "build_clean": scored,
         "build_source_dim": source_dimension(scored, scored),
@@ -45,6 +45,5 @@ def quality_report(spark: SparkSession, data_dir: str, table: str | None = None)
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw inputs before any model is built, with an example of each kind of failure."""
     tables = {name: read_input(spark, data_dir, name) for name in ("landing_files", "article_reviews", "seen_links")}
-    deliveries = with_entry_fields(read_staging(spark, data_dir))
-    tables["deliveries"] = materialize(deliveries.select("id", "link", "title", "source"))
+    tables["deliveries"] = with_entry_fields(read_staging(spark, data_dir))
     return run_checks(INPUT_CHECKS, tables.__getitem__)

@@ -28,7 +28,7 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the lexicon's title label with the classifier's, for each source and for all, with Cohen's kappa."""
-    both = predict(datasets.scored(spark, data_dir), datasets.classifier(spark, data_dir))
+    both = predict(datasets.scored_titles(spark, data_dir), datasets.classifier(spark, data_dir))
     lexicon, classifier, count = F.col("lexicon"), F.col("classifier"), F.col("count")
     confusion = both.groupBy(
         "source_id",
@@ -59,8 +59,8 @@ def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure precision and recall of the lexicon, the lexicon with modifiers and the classifier against verdicts."""
     judged = predict(judged_articles(spark, data_dir), datasets.classifier(spark, data_dir))
-    judged = datasets.lexicon_scorer(spark, data_dir).score(judged, ("title",)).withColumn("lexicon", title_label())
-    judged = datasets.modifier_scorer(spark, data_dir).score(judged, ("title",)).withColumn("modifiers", title_label())
+    judged = datasets.lexicon_scorer(spark, data_dir).score_titles(judged).withColumn("lexicon", title_label())
+    judged = datasets.modifier_scorer(spark, data_dir).score_titles(judged).withColumn("modifiers", title_label())
     scorers = ["lexicon", "modifiers", "classifier"]
     confusion = judged.withColumn("classifier", F.lower("predicted_sentiment")).groupBy("verdict", *scorers).count()
 
@@ -98,7 +98,7 @@ def confidence_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -
 
 def label_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try neutral bands from 0 to 0.5 in steps of 0.05, and mark the one that agrees best with the verdicts."""
-    judged = datasets.lexicon_scorer(spark, data_dir).score(judged_articles(spark, data_dir), ("title",))
+    judged = datasets.lexicon_scorer(spark, data_dir).score_titles(judged_articles(spark, data_dir))
     scores = judged.groupBy("title_sentiment_score", "verdict").count()
     # A row that weighs nothing gives every threshold its result even without judged articles.
     scores = scores.unionByName(spark.range(1).select(F.lit(0).alias("count")), allowMissingColumns=True)

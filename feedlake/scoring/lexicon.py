@@ -4,10 +4,9 @@ Polarities are summed as integers and divided once. The score is therefore the d
 mean: equal means give equal scores, and a mean of exactly 0.1 is never taken for a positive one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.exact import clamp
 from feedlake.functions.labels import label_of
 from feedlake.functions.text import tokens
 from feedlake.operators.word_lookup import MAX_INLINE_WORDS, WordLookup
@@ -32,23 +31,27 @@ class LexiconScorer:
         Columns are found in any letter case. A text that is null or has no known word scores 0.
         """
         words = {f"_{text}_values": tokens(_find_column(rows, text)) for text in texts}
-        matches = {f"_{text}_matches": self._polarities(F.col(f"_{text}_values")) for text in texts}
-        measures = {}
+        matches, measures = [], {}
         for text in texts:
-            found = F.col(f"_{text}_matches")
-            total = F.aggregate(found, F.lit(0).cast("bigint"), lambda so_far, polarity: so_far + polarity)
-            measures[f"{text}_sentiment_score"] = total / (F.greatest(F.size(found), F.lit(1)) * float(self.unit))
-            measures[f"{text}_token_count"] = F.size(f"_{text}_values")
+            values, found = f"_{text}_values", f"_{text}_matches"
+            matches.append(f"array_compact({self._polarities(values)}) AS {found}")
+            total = f"aggregate({found}, 0L, (so_far, polarity) -> so_far + polarity)"
+            measures[f"{text}_sentiment_score"] = F.expr(f"{total} / (greatest(size({found}), 1) * {self.unit}D)")
+            measures[f"{text}_token_count"] = F.size(values)
             measures[f"{text}_match_count"] = F.size(found)
         labels = {f"{text}_sentiment_label": label_of(F.col(f"{text}_sentiment_score")) for text in texts}
-        scored = self._words.attach(rows, **words).withColumns(matches).withColumns(measures)
-        return scored.withColumns(labels).drop(*words, *matches)
+        scored = self._words.attach(rows, **words).selectExpr("*", *matches).withColumns(measures)
+        return scored.withColumns(labels).drop(*words, *(f"_{text}_matches" for text in texts))
+
+    def score_titles(self, rows: DataFrame) -> DataFrame:
+        return self.score(rows, ("title",))
 
     def _word_table(self, lexicon: DataFrame) -> DataFrame:
-        return lexicon.where(F.col("polarity").isNotNull()).select("word", _in_units("polarity").alias("value"))
+        return lexicon.where("polarity IS NOT NULL").selectExpr("word", f"{_in_units('polarity')} AS value")
 
-    def _polarities(self, values: Column) -> Column:
-        return F.array_compact(values)
+    def _polarities(self, values: str) -> str:
+        """SQL for the polarity of each word, null where it has none, given the words' values in the table."""
+        return values
 
 
 class ModifierScorer(LexiconScorer):
@@ -60,19 +63,17 @@ class ModifierScorer(LexiconScorer):
     unit = UNIT * UNIT
 
     def _word_table(self, lexicon: DataFrame) -> DataFrame:
-        value = F.struct(_in_units("polarity").alias("polarity"), _in_units("modifier").alias("modifier"))
-        return lexicon.select("word", value.alias("value"))
-
-    def _polarities(self, values: Column) -> Column:
-        def modified(word: Column, index: Column) -> Column:
-            factor = F.coalesce(F.get(values, index - 1)["modifier"], F.lit(UNIT))
-            return clamp(word["polarity"] * factor, self.unit)
+        value = f"struct({_in_units('polarity')} AS polarity, {_in_units('modifier')} AS modifier)"
+        return lexicon.selectExpr("word", f"{value} AS value")
 
-        return F.array_compact(F.transform(values, modified))
+    def _polarities(self, values: str) -> str:
+        product = f"word.polarity * coalesce(get({values}, index - 1).modifier, {UNIT})"
+        limited = f"greatest(-{self.unit}, least({self.unit}, {product}))"
+        return f"transform({values}, (word, index) -> if(word.polarity IS NULL, NULL, {limited}))"
 
 
-def _in_units(column: str) -> Column:
-    return F.round(F.col(column) * UNIT).cast("bigint")
+def _in_units(column: str) -> str:
+    return f"bigint(round({column} * {UNIT}))"
 
 
 def _find_column(rows: DataFrame, name: str) -> str:

@@ -14,9 +14,9 @@ from feedlake import datasets
 from feedlake.models.deliveries import DELIVERY_RANK, as_articles, type_deliveries, with_entry_fields
 from feedlake.models.facts import derive_dimension_keys
 from feedlake.operators.joins import join_null_safe
-from feedlake.plans.refresh import LabelTally
+from feedlake.plans.tally import LabelTally
 from feedlake.schemas import LABEL_SHARES
-from feedlake.session import cached, output_folder
+from feedlake.session import output_folder
 from feedlake.sources.inputs import read_input, stream_input
 from feedlake.sources.table import Table
 from feedlake.streaming.runner import AppendSink, patch_sink, run_streams
@@ -71,10 +71,7 @@ def stream_source_daily(
     tally = LabelTally(Table(spark, f"{folder}/live_source_daily", LIVE_SOURCE_DAILY, ["date", "source_id"]))
 
     def count_batch(batch: DataFrame, number: int) -> None:
-        with cached(batch) as articles:
-            # Spark commits a micro-batch's state only when its rows are read, also if the tables skip them.
-            articles.count()
-            tally.apply(scorer.score(articles, ("title",)), number)
+        tally.apply(scorer.score_titles(batch), number)
 
     changes = derive_dimension_keys(article_changes(stream_input(spark, data_dir, "feed_staging")))
     writer = changes.select("link", "source_id", "published_local", "title").writeStream.outputMode("update")

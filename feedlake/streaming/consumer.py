@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.json_text import parse_whole
+from feedlake.functions.json_text import MESSAGE_TYPE, parse_whole
 from feedlake.functions.timestamps import utc_date
-from feedlake.schemas import ENTRY_FIELDS, INPUTS
+from feedlake.schemas import INPUTS
 from feedlake.session import output_folder
 from feedlake.sources.inputs import stream_input
-from feedlake.sources.landing import MESSAGES_PER_FILE, folder_date, messages_of, pack_messages, parse_files, read_landing_folder
+from feedlake.sources.landing import MESSAGES_PER_FILE, folder_date, pack_messages, read_landing_folder
 from feedlake.streaming.runner import AppendSink, run_streams
 
 FLUSH_INTERVAL = "15 minutes"
@@ -47,9 +47,11 @@ def land_queue_batches(
     """Drain the queue into JSON array files of at most 100 messages, and return the messages as read back."""
     consumer = Consumer(spark, output_folder(spark, output_dir))
     consumer.run(stream_input(spark, data_dir, "queue_messages"), keep_running)
-    return messages_of(parse_files(consumer.landed_files())).select(
+    files = consumer.landed_files().select("file_path", parse_whole("file_text", "array<string>").alias("bodies"))
+    bodies = files.select("file_path", F.explode("bodies").alias("body"))
+    return bodies.select("file_path", parse_whole("body", MESSAGE_TYPE).alias("message")).select(
         folder_date("file_path").alias("load_date"),
         F.substring_index("file_path", "/", -1).alias("file_name"),
-        F.try_variant_get("message", "$.msg_id", "string").alias("msg_id"),
-        *(F.try_variant_get("message", f"$.rss_entry.{field}", "string").alias(field) for field in ENTRY_FIELDS),
+        "message.msg_id",
+        "message.rss_entry.*",
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import datasets
+from feedlake.functions.feed_dates import with_stated_time
 from feedlake.functions.json_text import ENTRY_TYPE, parse_whole
 from feedlake.functions.text import strip_tags
-from feedlake.functions.timestamps import with_stated_time
 from feedlake.models.deliveries import REQUIRED_FIELDS
 from feedlake.schemas import INPUTS, SCORES
 from feedlake.scoring.classifier import predict

@@ -55,7 +55,7 @@ def stream_negative_alerts(
     total, negative = F.col("delivery_count"), F.col("negative_count")
     windows = (
         datasets.lexicon_scorer(spark, data_dir)
-        .score(deliveries, ("title",))
+        .score_titles(deliveries)
         .groupBy("source", F.window("load_timestamp", ALERT_WINDOW, ALERT_SLIDE))
         .agg(F.count("*").alias("delivery_count"), F.count_if(title_label() == "negative").alias("negative_count"))
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
@@ -80,7 +80,7 @@ def stream_hourly_volume(
     )
     hours = (
         datasets.lexicon_scorer(spark, data_dir)
-        .score(deliveries, ("title",))
+        .score_titles(deliveries)
         .groupBy(floor_time("published_at", HOUR).alias("hour_start"))
         .agg(
             *label_counts(title_label(), weight=timing.isNull().cast("int")),

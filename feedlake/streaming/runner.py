@@ -1,12 +1,13 @@
 """Starting, draining and stopping streaming queries."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from feedlake.functions.json_text import VARIANT_SETTINGS
 from feedlake.schemas import Schema, conform, ddl, no_rows
+from feedlake.session import default_settings
 from feedlake.sources.files import Folder
 from feedlake.sources.table import Table
 
@@ -19,7 +20,9 @@ STATE_SETTINGS = {
 }
 
 
-def run_streams(spark: SparkSession, writers: dict[str, DataStreamWriter], folder: str, every: str | None = None) -> None:
+def run_streams(
+    spark: SparkSession, writers: dict[str, DataStreamWriter], folder: str, every: str | None = None
+) -> None:
     """Run named queries side by side, each resuming from its checkpoint under ``folder``.
 
     Without ``every`` they process what has arrived and end. With an interval such as '15 minutes' they
@@ -57,7 +60,7 @@ class AppendSink:
 def _run(spark: SparkSession, writers: dict[str, DataStreamWriter], folder: str, trigger: dict) -> None:
     queries = []
     try:
-        with _state_settings(spark):
+        with default_settings(spark, STATE_SETTINGS | VARIANT_SETTINGS):
             for name, writer in writers.items():
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoints/{name}"))
         # Waiting in turns lets a failure of any one query end them all.
@@ -66,15 +69,3 @@ def _run(spark: SparkSession, writers: dict[str, DataStreamWriter], folder: str,
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
