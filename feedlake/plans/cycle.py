@@ -72,7 +72,8 @@ class Cycle:
             results.append(StageResult(number, position, stage, status, row_count, failed_checks))
             if stage == stop_after and status == PASSED:
                 return results
-        self._journal.write_text(f"{number:08d}.json", "\n".join(json.dumps(result._asdict()) for result in results))
+        lines = "\n".join(json.dumps(result._asdict()) for result in results)
+        self._journal.write(f"{number:08d}.json", lines.encode())
         return results
 
     def _stages(self, staging: DataFrame, number: int) -> dict[str, Callable[[str], None]]:
@@ -117,10 +118,8 @@ def raise_on_failure(results: Iterable[StageResult]) -> None:
             raise QualityError(f"{result.stage} failed its checks: {'; '.join(result.failed_checks)}")
 
 
-def hourly_cycle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run one cycle with no delivery set aside, and return the status of each stage."""
-    warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    results = Cycle(warehouse, datasets.lexicon_scorer(spark, data_dir)).run(read_staging(spark, data_dir))
+def stage_report(spark: SparkSession, results: Iterable[StageResult]) -> DataFrame:
+    """One row per stage with its status, its rows and the number of its checks that failed."""
     rows = [
         result._asdict() | {"failed_checks": None if result.status == SKIPPED else len(result.failed_checks)}
         for result in results
@@ -128,6 +127,13 @@ def hourly_cycle(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return _report(spark, rows, STAGE_REPORT | {"failed_checks": "int"})
 
 
+def hourly_cycle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run one cycle with no delivery set aside, and return the status of each stage."""
+    warehouse = Warehouse(spark, output_folder(spark, output_dir))
+    results = Cycle(warehouse, datasets.lexicon_scorer(spark, data_dir)).run(read_staging(spark, data_dir))
+    return stage_report(spark, results)
+
+
 def hourly_cycle_rerun(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, second_from: datetime = SECOND_CYCLE_FROM
 ) -> DataFrame:

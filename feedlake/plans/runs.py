@@ -51,4 +51,4 @@ class RunLog:
 
     def _plan(self, end: int) -> None:
         self._ends.append(max([end, *self._ends[-1:]]))
-        self._notes.write_text(f"{len(self._ends):08d}_{self._ends[-1]}", "")
+        self._notes.write(f"{len(self._ends):08d}_{self._ends[-1]}")

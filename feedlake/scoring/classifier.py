@@ -31,6 +31,19 @@ def predict(articles: DataFrame, model: Classifier) -> DataFrame:
     ).drop("predicted_class")
 
 
+def with_most_likely_class(rows: DataFrame, scores: Column, classes: list[str]) -> DataFrame:
+    """Add ``predicted_class``, the first class with the greatest score, and its softmax ``confidence``."""
+    winner = F.element_at(F.lit(classes), F.expr("int(array_position(_scores, _best))"))
+    # Subtracting the best score keeps the exponentials from overflowing.
+    confidence = F.expr("1 / aggregate(_scores, 0D, (odds, score) -> odds + exp(score - _best))")
+    return (
+        rows.withColumn("_scores", scores)
+        .withColumn("_best", F.array_max("_scores"))
+        .withColumns({"predicted_class": winner, "confidence": confidence})
+        .drop("_scores", "_best")
+    )
+
+
 class LinearClassifier:
     """A bag-of-words softmax model given as rows of ``token``, ``class_name`` and ``weight``. It runs in the JVM.
 
@@ -51,19 +64,11 @@ class LinearClassifier:
         self._input_words = input_words
 
     def classify(self, rows: DataFrame, words: Column) -> DataFrame:
-        def class_total(index: int, bias: int) -> Column:
-            return F.aggregate("_weights", F.lit(bias).cast("bigint"), lambda total, word: total + word[index])
-
         model_input = F.slice(words, 1, self._input_words) if self._input_words else words
-        totals = F.array(*(class_total(index, bias) for index, bias in enumerate(self._biases.values())))
-        best = F.col("_best")
-        # Classes are in name order, so a tie goes to the first name. Subtracting the best total avoids overflow.
-        winner = F.element_at(F.lit(list(self._biases)), F.array_position("_totals", best).cast("int"))
-        odds = F.aggregate("_totals", F.lit(0.0), lambda so_far, total: so_far + F.exp((total - best) / UNIT))
-        return (
-            self._weights.attach(rows, _weights=model_input)
-            .withColumn("_weights", F.array_compact("_weights"))
-            .withColumn("_totals", totals)
-            .withColumn("_best", F.array_max("_totals"))
-            .select(*rows.columns, winner.alias("predicted_class"), (1 / odds).alias("confidence"))
+        weighed = self._weights.attach(rows, _weights=model_input).withColumn("_weights", F.array_compact("_weights"))
+        totals = (
+            F.expr(f"aggregate(_weights, {bias}L, (total, word) -> total + word[{index}]) / {UNIT}")
+            for index, bias in enumerate(self._biases.values())
         )
+        # Classes are in name order, so a tie goes to the first name.
+        return with_most_likely_class(weighed, F.array(*totals), list(self._biases)).drop("_weights")

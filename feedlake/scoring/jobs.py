@@ -9,6 +9,7 @@ from feedlake.functions.text import full_text, model_words
 from feedlake.plans.warehouse import Warehouse
 from feedlake.schemas import CLASSIFIER_INPUT, SCORES
 from feedlake.scoring.classifier import Classifier, predict
+from feedlake.scoring.neural import LanguageModel, NeuralClassifier
 from feedlake.session import output_folder
 
 SAMPLE_SIZE = 5_000
@@ -23,7 +24,7 @@ def score_sentiment(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def score_with_modifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every article with regard to negation and intensity, and show where that changes the title's label."""
-    plain = datasets.scored(spark, data_dir).select("event_id", "title", "summary", title_label().alias("plain_label"))
+    plain = datasets.scored_titles(spark, data_dir).withColumn("plain_label", title_label())
     modified = datasets.modifier_scorer(spark, data_dir).score(plain)
     return modified.select("event_id", *SCORES, (title_label() != F.col("plain_label")).alias("title_label_changed"))
 
@@ -37,6 +38,13 @@ def predict_sentiment(
     return table.read()
 
 
+def predict_with_transformer(
+    spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Classify every article's cleaned text with a pretrained language model, and replace the predictions table."""
+    return predict_sentiment(spark, data_dir, output_dir, NeuralClassifier(LanguageModel(spark, model_dir)))
+
+
 def model_input_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the cleaned text of each article as a classifier reads it."""
     words = datasets.enriched(spark, data_dir).select("event_id", model_words(full_text()).alias("words"))
@@ -44,8 +52,14 @@ def model_input_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_sample(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE) -> DataFrame:
-    """Draw a bounded set of articles for a costly model: those with the smallest keys.
+    """Draw a bounded set of articles for a costly model, the same set each time."""
+    return draw_sample(datasets.events(spark, data_dir), size)
+
+
+def draw_sample(articles: DataFrame, size: int) -> DataFrame:
+    """The articles with the smallest keys. Keys are hashes, so the draw is even and contained in any larger one.
 
-    The keys are hashes, so the draw is even, repeatable, and contained in any larger draw.
+    Each task keeps its own best rows. The result is dealt out again, so that a model can use every core.
     """
-    return datasets.enriched(spark, data_dir).select(*CLASSIFIER_INPUT).orderBy("event_id").limit(size)
+    smallest = articles.select(*CLASSIFIER_INPUT).orderBy("event_id").limit(size)
+    return smallest.repartition(articles.sparkSession.sparkContext.defaultParallelism)

@@ -45,11 +45,11 @@ class Folder:
         if not renamed or self.contains(f"{new_name}/{name}"):
             raise FileExistsError(self.child(new_name))
 
-    def write_text(self, name: str, text: str) -> None:
+    def write(self, name: str, content: bytes = b"") -> None:
         """Write a small new file."""
         stream = self._fs.create(self._resolve(name), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
