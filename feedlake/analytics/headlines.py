@@ -7,6 +7,7 @@ from feedlake import datasets
 from feedlake.functions.labels import label_counts, summed_label_counts, title_label, title_tone, with_label_shares
 from feedlake.functions.text import tokens
 from feedlake.functions.timestamps import publication_date, whole_seconds_between
+from feedlake.operators.filters import where_computed
 from feedlake.operators.ordered import with_total_below
 from feedlake.operators.ranking import top_per_group
 from feedlake.scoring.lexicon import LexiconScorer
@@ -14,15 +15,16 @@ from feedlake.scoring.lexicon import LexiconScorer
 
 def strongest_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five most positive and the five most negative headlines of each day."""
-    return strongest_per_day(datasets.scored(spark, data_dir))
+    return strongest_per_day(datasets.events(spark, data_dir), datasets.lexicon_scorer(spark, data_dir))
 
 
-def strongest_per_day(scored: DataFrame, count: int = 5) -> DataFrame:
-    """Rank by the title's score, then by the summary's, both in the direction of the title's label."""
+def strongest_per_day(events: DataFrame, scorer: LexiconScorer, count: int = 5) -> DataFrame:
+    """Rank by the title's score, then by the summary's. Summaries below a neutral title are not scored."""
     direction = title_tone()
+    polar = scorer.score(where_computed(scorer.score_titles(events), direction != 0), ("summary",))
     order = [(direction * F.col(f"{text}_sentiment_score")).desc() for text in ("title", "summary")]
-    labelled = scored.withColumns({"date": publication_date(), "label": title_label()})
-    return top_per_group(labelled.where("label != 'neutral'"), ["date", "label"], [*order, "event_id"], count).select(
+    labelled = polar.withColumns({"date": publication_date(), "label": title_label()})
+    return top_per_group(labelled, ["date", "label"], [*order, "event_id"], count).select(
         "date", "label", "position", "event_id", "source_id", "title", "title_sentiment_score"
     )
 

@@ -133,6 +133,7 @@ OPTIONS = {
     "quarantine": {"action": "store_true", "help": "set aside the deliveries that would fail a check"},
     "table": {"help": "the one table to check, by the name of the job that builds it"},
     "every": {"help": "keep running, with a micro-batch at an interval such as '5 minutes'"},
+    "close_after": {"help": "delay, such as '7 days', after which a window is final and leaves the state"},
     "keep_running": {"action": "store_true", "help": "keep running, and flush every 15 minutes"},
     "cutoffs": {"type": instant, "nargs": "*", "help": "load times at which to cut the history into runs"},
     "restart_at": {"type": instant, "help": "poll time at which the first run ends"},

@@ -3,7 +3,6 @@
 import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +13,7 @@ from feedlake.analytics.keywords import MIN_KEYWORD_LETTERS
 from feedlake.functions.exact import percent
 from feedlake.functions.text import full_text, tokens
 from feedlake.functions.timestamps import publication_date, week_start
-from feedlake.learning.topics import SEED, name_topics
+from feedlake.learning.topics import k_means, name_topics
 from feedlake.scoring.neural import LanguageModel
 from feedlake.session import materialize, output_folder
 from feedlake.sources.table import Table
@@ -54,7 +53,7 @@ def embed(articles: DataFrame, model: LanguageModel) -> DataFrame:
 
 def fit_clusters(points: DataFrame, topic_count: int) -> PipelineModel:
     """Fit k-means to the directions of the vectors in ``embedding``."""
-    stages = [Normalizer(inputCol="embedding", outputCol="features"), KMeans(k=topic_count, seed=SEED, maxIter=20)]
+    stages = [Normalizer(inputCol="embedding", outputCol="features"), k_means(topic_count)]
     return Pipeline(stages=stages).fit(points)
 
 
@@ -66,14 +65,14 @@ def weekly_topic_shares(
     A topic is emerging if its share has grown by ``min_growth``, and it and the baseline have ``min_articles``.
     The windows run over counts by topic and week, so their size is bounded by the calendar.
     """
-    articles, week = F.col("article_count"), F.unix_date("week_start")
-    earlier = (-7 * baseline_weeks, -1)
+    articles, all_topics = F.col("article_count"), Window.orderBy(F.unix_date("week_start"))
+    before = all_topics.rangeBetween(-7 * baseline_weeks, -1)
     counts = (
         assigned.groupBy("topic", "week_start")
         .agg(F.count("*").alias("article_count"))
-        .withColumn("own_before", F.sum(articles).over(Window.partitionBy("topic").orderBy(week).rangeBetween(*earlier)))
-        .withColumn("all_before", F.sum(articles).over(Window.orderBy(week).rangeBetween(*earlier)))
-        .withColumn("all_now", F.sum(articles).over(Window.orderBy(week).rangeBetween(0, 0)))
+        .withColumn("own_before", F.sum(articles).over(before.partitionBy("topic")))
+        .withColumn("all_before", F.sum(articles).over(before))
+        .withColumn("all_now", F.sum(articles).over(all_topics.rangeBetween(0, 0)))
         .fillna(0, ["own_before", "all_before"])
     )
     has_grown = articles / F.col("all_now") >= min_growth * F.try_divide("own_before", "all_before")

@@ -54,11 +54,16 @@ def fit_topics(articles: DataFrame, topic_count: int = TOPIC_COUNT) -> PipelineM
         HashingTF(inputCol="keywords", outputCol="present", numFeatures=FEATURE_COUNT, binary=True),
         IDF(inputCol="present", outputCol="weighted", minDocFreq=2),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topic_count, seed=SEED, maxIter=20),
+        k_means(topic_count),
     ]
     return Pipeline(stages=stages).fit(articles)
 
 
+def k_means(cluster_count: int) -> KMeans:
+    # Unlike the block solver, this one copes with fewer different points than clusters.
+    return KMeans(k=cluster_count, seed=SEED, maxIter=20, solver="row")
+
+
 def name_topics(assigned: DataFrame, count: int = KEYWORDS_PER_TOPIC) -> DataFrame:
     """One row per ``topic`` with the ``topic_keywords`` that describe it best, given each article's keywords.
 

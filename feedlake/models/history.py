@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.text import content_digest
-from feedlake.functions.timestamps import HOUR, floor_time
 from feedlake.models.deliveries import DELIVERY_RANK
 from feedlake.operators.ordered import collapse_runs
 
@@ -22,7 +21,7 @@ REVISIONS = {
 def revisions(deliveries: DataFrame) -> DataFrame:
     """One row per version of a link. A version starts wherever title or summary differs from the delivery before.
 
-    Exact copies are counted before the shuffle, and a link's deliveries are ordered an hour at a time,
+    Exact copies are counted before the shuffle, and a link's other deliveries are ordered block by block,
     so a live page that returns in every load is not the work of one task.
     """
     distinct = (
@@ -33,7 +32,6 @@ def revisions(deliveries: DataFrame) -> DataFrame:
     versions = collapse_runs(
         distinct,
         keys=["link"],
-        block=floor_time("load_timestamp", HOUR),
         order=DELIVERY_RANK,
         state=F.col("content"),
         detail=F.struct("load_timestamp", "title"),

@@ -2,7 +2,6 @@
 
 A plain window sends a whole group to one task. These operators cut each group into blocks, work inside
 the blocks in parallel, and then run a window over one summary row per block to carry results across.
-``block`` is an expression that never falls along the order, such as the hour of a timestamp.
 """
 
 from collections.abc import Sequence
@@ -13,27 +12,14 @@ from pyspark.sql import functions as F
 from feedlake.operators.joins import join_null_safe
 from feedlake.session import materialize
 
-
-def with_previous(rows: DataFrame, keys: Sequence[str], block: Column, order: str, value: str) -> DataFrame:
-    """The keys and the value of each row, and ``previous``: the value before it, null for a group's first row.
-
-    The order must be unique in a group and the value not null. The rows are read twice, so pass stored ones.
-    """
-    blocked = rows.withColumn("_block", block)
-    inside = blocked.withColumn("previous", F.lag(value).over(Window.partitionBy(*keys, "_block").orderBy(order)))
-    ends = blocked.groupBy(*keys, "_block").agg(
-        F.min_by(value, order).alias(value), F.max_by(value, order).alias("_last")
-    )
-    openers = ends.withColumn("previous", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_block")))
-    columns = [*keys, value, "previous"]
-    return inside.where(F.col("previous").isNotNull()).select(*columns).union(openers.select(*columns))
+# A power of two, so that the first row of each sorted partition opens a block.
+BLOCK_ROWS = 1 << 16
 
 
 def with_total_below(rows: DataFrame, keys: Sequence[str], block: Column, order: str, amount: str) -> DataFrame:
-    """Add ``below`` and ``total``: the sums of an amount over the earlier rows of the group and over all of it.
+    """Add ``below`` and ``total`` to a histogram: the sums of an amount over the group's earlier bars and over all.
 
-    The order must be unique in a group. With no keys all rows are one group, and only the block summaries
-    meet in one task.
+    ``block`` puts a bounded number of neighbouring bars together, and must never fall along the order.
     """
     inside = Window.partitionBy(*keys, "_block").orderBy(order)
     across = Window.partitionBy(*keys).orderBy("_block")
@@ -52,36 +38,71 @@ def with_total_below(rows: DataFrame, keys: Sequence[str], block: Column, order:
     return join_null_safe(blocked, offsets, [*keys, "_block"]).select(*rows.columns, below.alias("below"), "total")
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """The keys and the value of each row, and ``previous``: the value before it, null for a group's first row.
+
+    The order must be unique in a group, and the value not null.
+    """
+    blocked = materialize(_in_blocks(rows, [*keys, *order], block_rows).select(*keys, "_block", "_row", value))
+    inside = blocked.withColumn("previous", F.lag(value).over(Window.partitionBy(*keys, "_block").orderBy("_row")))
+    ends = blocked.groupBy(*keys, "_block").agg(
+        F.min_by(value, "_row").alias(value), F.max_by(value, "_row").alias("_last")
+    )
+    openers = ends.withColumn("previous", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_block")))
+    columns = [*keys, value, "previous"]
+    return inside.where(F.col("previous").isNotNull()).select(*columns).union(openers.select(*columns))
+
+
 def collapse_runs(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column,
     order: Sequence[str],
     state: Column,
     detail: Column,
     weight: Column,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """One row for each run of consecutive rows with the same state in a group.
+    """One row for each run of consecutive rows with the same state in a group, whose order must be unique.
 
     Beside the keys it has ``run``, numbered from 1; ``weight``, summed over the run; ``first`` and ``last``,
     the detail of its first and last row; and ``next``, the detail of the row after it, if there is one.
     """
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    changed = (F.row_number().over(inside) > 1) & ~F.col("_state").eqNullSafe(F.lag("_state").over(inside))
-    # A piece is the part of a run that lies in one block. Pieces are numbered from 0 in each block.
+    described = rows.withColumns({"_state": state, "_detail": detail, "_weight": weight})
+    inside = Window.partitionBy("_block", *keys).orderBy("_row")
+    changed = F.lag("_row").over(inside).isNotNull() & ~F.col("_state").eqNullSafe(F.lag("_state").over(inside))
+    # A piece is the part of a run that lies in one block. A group's pieces are numbered from 0 in each block.
     pieces = materialize(
-        rows.withColumns({"_block": block, "_state": state, "_detail": detail, "_weight": weight})
-        .withColumns({"_row": F.row_number().over(inside), "_changed": changed})
+        _in_blocks(described, [*keys, *order], block_rows)
+        .withColumn("_changed", changed)
         .withColumn("_piece", F.count_if("_changed").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, "_block", "_piece", "_state")
+        .groupBy("_block", *keys, "_piece", "_state")
         .agg(
+            F.sum("_weight").alias("weight"),
             F.min_by("_detail", "_row").alias("first"),
             F.max_by("_detail", "_row").alias("last"),
-            F.sum("_weight").alias("weight"),
+            (F.min("_row") % block_rows == 0).alias("_opens_block"),
         )
-        .withColumn("_next", F.lead("first").over(Window.partitionBy(*keys, "_block").orderBy("_piece")))
+        .withColumn("next", F.lead("first").over(Window.partitionBy("_block", *keys).orderBy("_piece")))
     )
+    # Only a group with which a block opens can lie in several blocks. The pieces of all others are whole runs.
+    at_edges = materialize(pieces.where("_opens_block").select(*keys))
+    whole = join_null_safe(pieces, at_edges, keys, "left_anti").withColumn("run", F.col("_piece") + 1)
+    joined = _join_pieces(join_null_safe(pieces, at_edges, keys, "left_semi"), keys)
+    return joined.union(whole.select(*joined.columns))
+
+
+def _in_blocks(rows: DataFrame, order: Sequence[str], block_rows: int) -> DataFrame:
+    """Sort over the whole cluster, and add ``_row``, which rises along the order, and the ``_block`` it falls in.
+
+    The sort reads its input twice. Its order is unique, so a task that is run again gives the same numbers.
+    """
+    numbered = rows.orderBy(*order).withColumn("_row", F.monotonically_increasing_id())
+    return numbered.withColumn("_block", F.expr(f"_row div {block_rows}"))
+
 
+def _join_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     across = Window.partitionBy(*keys).orderBy("_block")
     continues = (F.row_number().over(across) > 1) & F.col("_opening").eqNullSafe(F.lag("_closing").over(across))
     blocks = (
@@ -107,6 +128,6 @@ def collapse_runs(
             F.sum("weight").alias("weight"),
             F.min_by("first", "_block").alias("first"),
             F.max_by("last", "_block").alias("last"),
-            F.max_by(F.coalesce("_next", "_next_head"), "_block").alias("next"),
+            F.max_by(F.coalesce("next", "_next_head"), "_block").alias("next"),
         )
     )

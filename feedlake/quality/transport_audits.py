@@ -10,19 +10,15 @@ from feedlake.session import materialize
 from feedlake.sources.feeds import is_feed_document
 from feedlake.sources.inputs import read_for_parsing
 
-# Poll and message numbers are unique, so a block of those that differ only in their last 20 bits is bounded.
-BLOCK_BITS = 20
-
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each stretch of consecutive polls in which a feed gave no readable document, and when it recovered."""
     is_good = F.col("http_status").eqNullSafe(200) & is_feed_document("body")
     polls = read_for_parsing(spark, data_dir, "feed_polls").withColumn("is_good", is_good)
     runs = collapse_runs(
-        polls,
+        materialize(polls.select("feed_url", "polled_at", "poll_id", "is_good")),
         keys=["feed_url"],
-        block=F.struct("polled_at", F.shiftright("poll_id", BLOCK_BITS)),
-        order=["poll_id"],
+        order=["polled_at", "poll_id"],
         state=F.col("is_good"),
         detail=F.struct("poll_id", "polled_at", "is_good"),
         weight=F.lit(1),
@@ -47,9 +43,7 @@ def message_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .drop("message")
     )
     is_numbered = F.col("counter").isNotNull()
-    numbered = with_previous(
-        messages.where(is_numbered), ["queue_name"], F.shiftright("message_no", BLOCK_BITS), "message_no", "counter"
-    )
+    numbered = with_previous(messages.where(is_numbered), ["queue_name"], ["message_no"], "counter")
     step = F.col("counter") - F.col("previous")
     return (
         numbered.unionByName(messages.where(~is_numbered).select("queue_name"), allowMissingColumns=True)

@@ -40,9 +40,9 @@ QUEUE_HEALTH = {
 
 
 def with_message_entry(messages: DataFrame) -> DataFrame:
-    """Add the fields of each message's entry, and ``is_broken`` for a body that is no object holding an entry object."""
+    """Add the fields of each message's entry, and ``is_broken`` unless the body is an object that holds one."""
     parsed = messages.select("*", parse_whole("body", f"struct<rss_entry: {ENTRY_TYPE}>").alias("message"))
-    return parsed.select(*messages.columns, F.col("message.rss_entry").isNull().alias("is_broken"), "message.rss_entry.*")
+    return parsed.selectExpr(*messages.columns, "message.rss_entry IS NULL AS is_broken", "message.rss_entry.*")
 
 
 def stream_score_messages(
@@ -66,16 +66,26 @@ def stream_score_messages(
 
 
 def stream_queue_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    close_after: str | None = None,
 ) -> DataFrame:
-    """Count, for each queue and quarter-hour, broken messages and entries that would fail the warehouse checks."""
+    """Count, for each queue and quarter-hour, broken messages and entries that would fail the warehouse checks.
+
+    With a delay such as '1 day' for ``close_after``, older quarter-hours leave the state and change no more.
+    """
     folder = output_folder(spark, output_dir)
     table = Table(spark, f"{folder}/queue_health", QUEUE_HEALTH, ["queue_name", "window_start"])
+    messages = stream_input(spark, data_dir, "queue_messages")
+    if close_after:
+        messages = messages.withWatermark("received_at", close_after)
     is_broken = F.col("is_broken")
     faults = {"broken_count": is_broken}
     faults |= {f"null_{field}_count": ~is_broken & F.col(field).isNull() for field in REQUIRED_FIELDS}
     counts = (
-        with_stated_time(with_message_entry(stream_input(spark, data_dir, "queue_messages")))
+        with_stated_time(with_message_entry(messages))
         .groupBy("queue_name", F.window("received_at", "15 minutes"))
         .agg(
             F.count("*").alias("message_count"),

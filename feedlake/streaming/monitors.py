@@ -1,7 +1,7 @@
 """Streams that watch the deliveries over time: alerts, hourly volume and bursts.
 
-None of them sets a watermark. Feeds date articles years ahead, which would push a watermark past all
-honest rows, and a backfill must count like any other load. The state is a few counters per window.
+By default none of them sets a watermark. Feeds date articles years ahead, which would push a watermark past
+all honest rows, and a backfill must count like any other load. The state is a few counters per window.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,6 +12,7 @@ from feedlake.functions.exact import percent
 from feedlake.functions.labels import COUNT_COLUMNS, label_counts, title_label
 from feedlake.functions.timestamps import HOUR, floor_time, micros_between
 from feedlake.models.deliveries import type_deliveries, with_entry_fields
+from feedlake.operators.filters import where_computed
 from feedlake.schemas import INPUTS
 from feedlake.session import cached, output_folder
 from feedlake.sources.inputs import stream_input
@@ -43,15 +44,22 @@ BURSTS = {
 
 
 def stream_negative_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    close_after: str | None = None,
 ) -> DataFrame:
     """Raise an alert while at least half of a source's headlines in a sliding day are negative.
 
-    An alert is withdrawn if later deliveries of its window bring the share below a half.
+    An alert is withdrawn if later deliveries of its window bring the share below a half. With a delay such as
+    '7 days' for ``close_after``, older windows leave the state, and rows that still come for them are ignored.
     """
     folder = output_folder(spark, output_dir)
     alerts = Table(spark, f"{folder}/negative_alerts", ALERTS, ["source", "window_start"])
     deliveries = with_entry_fields(stream_input(spark, data_dir, "feed_staging")).where(F.col("source").isNotNull())
+    if close_after:
+        deliveries = deliveries.withWatermark("load_timestamp", close_after)
     total, negative = F.col("delivery_count"), F.col("negative_count")
     windows = (
         datasets.lexicon_scorer(spark, data_dir)
@@ -90,7 +98,7 @@ def stream_hourly_volume(
     )
     writers = {
         "hourly_volume": patch_sink(hours, volume),
-        "untimely_deliveries": untimely.writer(deliveries.where(timing.isNotNull())),
+        "untimely_deliveries": untimely.writer(where_computed(deliveries, timing.isNotNull())),
     }
     run_streams(spark, writers, folder, every)
     return volume.read()

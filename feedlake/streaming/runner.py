@@ -1,9 +1,10 @@
 """Starting, draining and stopping streaming queries."""
 
+import time
 from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedlake.functions.json_text import VARIANT_SETTINGS
 from feedlake.schemas import Schema, conform, ddl, no_rows
@@ -58,14 +59,23 @@ class AppendSink:
 
 
 def _run(spark: SparkSession, writers: dict[str, DataStreamWriter], folder: str, trigger: dict) -> None:
+    # By default Spark would start one task for each of a micro-batch's files just to look up its size.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     queries = []
-    try:
-        with default_settings(spark, STATE_SETTINGS | VARIANT_SETTINGS):
+    with default_settings(spark, STATE_SETTINGS | VARIANT_SETTINGS | listing):
+        try:
             for name, writer in writers.items():
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoints/{name}"))
-        # Waiting in turns lets a failure of any one query end them all.
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
-    finally:
-        for query in queries:
-            query.stop()
+            # Waiting in turns lets a failure of any one query end them all.
+            while not all([query.awaitTermination(1) for query in queries]):
+                continue
+        finally:
+            for query in queries:
+                _stop(query)
+
+
+def _stop(query: StreamingQuery) -> None:
+    # Spark refuses to resume a query that was stopped while it was writing its very first offsets.
+    while query.isActive and not (query.lastProgress or query.status["message"].startswith(("Processing", "Waiting"))):
+        time.sleep(0.05)
+    query.stop()
