@@ -2,17 +2,24 @@
 
 import json
 import math
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedlake.schemas import INPUTS, ddl
+from feedlake.sources.files import Folder
 from feedlake.specifications import specification
 
 
@@ -20,10 +27,62 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def entry(link="a", **fields) -> dict:
+    """An entry with a usable value for every field that is not given."""
+    return {"title": "Plain title", "summary": "", "link": link, "published": "2024-01-10", "source": "Daily"} | fields
+
+
 def delivery(link="a", loaded="2024-01-10 12:00", id="1", feed_url=None, **fields) -> tuple:
-    """A staging row whose entry has a usable value for every field that is not given."""
-    entry = {"title": "Plain title", "summary": "", "link": link, "published": "2024-01-10", "source": "Daily"}
-    return id, json.dumps(entry | fields), utc(loaded), feed_url
+    return id, json.dumps(entry(link, **fields)), utc(loaded), feed_url
+
+
+def message(msg_id, link="a", **fields) -> str:
+    return json.dumps({"msg_id": msg_id, "rss_entry": entry(link, **fields)})
+
+
+def poll(poll_id: int, polled: str, *links: str | None) -> tuple:
+    """A fetch of an RSS document with one item per link."""
+    items = "".join("<item/>" if link is None else f"<item><link>{link}</link></item>" for link in links)
+    return poll_id, "https://daily.example/feed", utc(polled), 200, f"<rss><channel>{items}</channel></rss>"
+
+
+def parsed_json(text: str | None, kind: type) -> dict | list | None:
+    """The value of a JSON text if it is of the given kind."""
+    try:
+        value = json.loads(text or "")
+    except json.JSONDecodeError:
+        return None
+    return value if isinstance(value, kind) else None
+
+
+def text_at(value: object, *keys: str) -> str | None:
+    """What nested objects hold under some keys, as text."""
+    for key in keys:
+        value = value.get(key) if isinstance(value, dict) else None
+    return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+
+
+def keywords_of(article: dict, stop_words: set[str]) -> list[str]:
+    words = re.findall("[A-Za-z]{3,}", f"{article['title'] or ''} {article['summary'] or ''}")
+    return [word.lower() for word in words if word.lower() not in stop_words]
+
+
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stopped_before_commit(table_name: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to die when it has written, but not committed, its next change to a table."""
+    rename, commits = Folder.rename, count()
+
+    def dying_rename(folder: Folder, name: str, new_name: str) -> None:
+        if folder.path.endswith(f"/{table_name}") and next(commits) == after:
+            raise Stopped("stopped on purpose")
+        rename(folder, name, new_name)
+
+    with mock.patch.object(Folder, "rename", dying_rename), pytest.raises(Exception, match="stopped on purpose"):
+        yield
 
 
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
@@ -36,7 +95,7 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, ddl(INPUTS[schema]) if schema in INPUTS else schema))
 
 
-def add_file(data_dir: Path, table: str, rows: list[tuple] | pa.Table) -> None:
+def add_file(data_dir: Path | str, table: str, rows: list[tuple] | pa.Table) -> None:
     """Add one more file of rows to an input table."""
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
@@ -57,15 +116,16 @@ def records(rows: DataFrame | pa.Table | list[dict]) -> list[dict]:
 
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or the sorted tuples of several."""
-    tuples = sorted((tuple(row.values()) for row in records(rows.select(*columns))), key=_sort_key)
+    tuples = _sorted_tuples(records(rows.select(*columns)))
     return [row[0] for row in tuples] if len(columns) == 1 else tuples
 
 
 def run_specification(name: str, data_dir: Path | str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in INPUTS:
-            database.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in INPUTS:
+                database.register(path.stem, pq.read_table(path))
         return pa.table(database.sql(specification(name)))
 
 
@@ -75,7 +135,7 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     if actual:
         assert list(actual[0]) == list(expected[0])
-    for got, wanted in zip(*(sorted((tuple(row.values()) for row in side), key=_sort_key) for side in (actual, expected))):
+    for got, wanted in zip(_sorted_tuples(actual), _sorted_tuples(expected)):
         assert all(map(_same_value, got, wanted)), f"{got} differs from {wanted}"
 
 
@@ -85,5 +145,9 @@ def _same_value(got, wanted) -> bool:
     return got == wanted
 
 
+def _sorted_tuples(rows: list[dict]) -> list[tuple]:
+    return sorted((tuple(row.values()) for row in rows), key=_sort_key)
+
+
 def _sort_key(row: tuple) -> list:
     return [(value is not None, round(value, 7) if isinstance(value, float) else value) for value in row]
