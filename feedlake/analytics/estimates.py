@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import datasets
@@ -36,15 +36,18 @@ def approx_distinct_links(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def daily_link_sketches(deliveries: DataFrame) -> DataFrame:
+    """One sketch of the links for each source and UTC day of loading."""
+    # The sketch would pass over an empty text, but not over its hash.
+    sketch = F.hll_sketch_agg(F.xxhash64("link"), SKETCH_PRECISION)
     return (
-        deliveries.where(F.col("link").isNotNull() & F.col("source").isNotNull())
+        deliveries.where("link IS NOT NULL AND source IS NOT NULL")
         .groupBy("source", utc_date("load_timestamp").alias("load_date"))
-        # The sketch would pass over an empty text, but not over its hash.
-        .agg(F.count("*").alias("delivery_count"), F.hll_sketch_agg(F.xxhash64("link"), SKETCH_PRECISION).alias("sketch"))
+        .agg(F.count("*").alias("delivery_count"), sketch.alias("sketch"))
     )
 
 
 def links_by_source_and_month(sketches: DataFrame) -> DataFrame:
+    """Combine daily sketches into months, and those into the totals over all months and all sources."""
     merged = [F.sum("delivery_count").alias("delivery_count"), F.hll_union_agg("sketch").alias("sketch")]
     months = sketches.groupBy("source", year_month(F.col("load_date")).alias("month")).agg(*merged)
     totals = months.cube("source", "month").agg(*merged).fillna("all", ["month"])
@@ -57,13 +60,14 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_score_quantiles(scored: DataFrame, rank_error: float = 0.001) -> DataFrame:
+    """Each task summarises its share of a day, so a busy day costs the merge no more than a quiet one."""
     quantiles = F.percentile_approx("summary_sentiment_score", list(QUANTILES.values()), math.ceil(1 / rank_error))
     days = (
         scored.where(F.col("summary").isNotNull())
         .groupBy(publication_date().alias("date"))
         .agg(F.count("*").alias("article_count"), quantiles.alias("quantiles"))
     )
-    return days.select("date", "article_count", *(F.col("quantiles")[i].alias(name) for i, name in enumerate(QUANTILES)))
+    return days.withColumns({name: F.get("quantiles", index) for index, name in enumerate(QUANTILES)}).drop("quantiles")
 
 
 def approx_frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +87,9 @@ def frequent_keywords(occurrences: DataFrame, share: float = 0.002, merge_groups
         occurrences.withColumn("merge_group", F.spark_partition_id() % merge_groups)
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(keyword, {counters})").alias("sketch"), F.count("*").alias("count"))
+        # With a constant key, rather than none, there is no row to merge into when there are no keywords.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("count").alias("total_count"))
-        .where(F.col("total_count") > 0)
     )
     estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")).alias("keyword", "approx_count")
     return merged.select(estimates, "total_count").where(F.col("approx_count") >= 0.75 * share * F.col("total_count"))
@@ -108,23 +113,19 @@ def approx_unseen_links(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def sampled_sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the classifier's monthly label shares from a tenth of the articles, for a model too costly for all."""
-    return sampled_shares(datasets.enriched(spark, data_dir), datasets.classifier(spark, data_dir))
+    return sampled_shares(datasets.events(spark, data_dir), datasets.classifier(spark, data_dir))
 
 
 def sampled_shares(articles: DataFrame, model: Classifier, rate: float = 0.1) -> DataFrame:
     """The sample is drawn by the article's key, a hash, so it is the same in any row order and on any retry."""
     is_sampled = F.conv(F.substring("event_id", 1, 8), 16, 10).cast("bigint") < rate * 16**8
     texts = (F.when(is_sampled, F.col(text)).alias(text) for text in ("title", "summary"))
-    drawn = materialize(articles.select(year_month(publication_date()).alias("month"), is_sampled.alias("is_sampled"), *texts))
-    shares = (
-        predict(drawn.where("is_sampled"), model)
-        .groupBy("month")
-        .agg(
-            *(
-                (F.count_if(F.col("predicted_sentiment") == label.upper()) * 100 / F.count("*")).alias(f"{label}_pct")
-                for label in LABELS
-            )
-        )
-    )
-    months = drawn.groupBy("month").agg(F.count("*").alias("article_count"), F.count_if("is_sampled").alias("sample_count"))
-    return months.join(shares, "month", "left")
+    month = year_month(publication_date()).alias("month")
+    drawn = materialize(articles.select(month, is_sampled.alias("is_sampled"), *texts))
+
+    def share(label: str) -> Column:
+        return (F.count_if(F.col("predicted_sentiment") == label.upper()) * 100 / F.count("*")).alias(f"{label}_pct")
+
+    shares = predict(drawn.where("is_sampled"), model).groupBy("month").agg(*map(share, LABELS))
+    sizes = [F.count("*").alias("article_count"), F.count_if("is_sampled").alias("sample_count")]
+    return drawn.groupBy("month").agg(*sizes).join(shares, "month", "left")

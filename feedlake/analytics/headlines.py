@@ -53,9 +53,10 @@ def shared_stories(articles: DataFrame, scorer: LexiconScorer, min_words: int =
             first["source"].alias("first_source"),
             whole_seconds_between(first["first_published"], F.max("last_published")).alias("spread_seconds"),
         )
-        .where(F.when(F.col("source_count") > 1, F.size(tokens("headline")) >= min_words))
     )
-    return scorer.score(stories, ("headline",)).select(*stories.columns, F.col("headline_sentiment_label").alias("label"))
+    stories = where_computed(stories, (F.col("source_count") > 1) & (F.size(tokens("headline")) >= min_words))
+    scored = scorer.score(stories, ("headline",))
+    return scored.select(*stories.columns, F.col("headline_sentiment_label").alias("label"))
 
 
 def sentiment_by_engagement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from feedlake import datasets
 from feedlake.functions.exact import percent
-from feedlake.functions.labels import label_counts, summed_label_counts, title_label, title_tone, total_of, with_label_shares
+from feedlake.functions.labels import (
+    label_counts,
+    summed_label_counts,
+    title_label,
+    title_tone,
+    total_of,
+    with_label_shares,
+)
 from feedlake.functions.timestamps import is_weekend, year_month, publication_date
 from feedlake.scoring.classifier import predict
 
@@ -17,7 +24,8 @@ def sentiment_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_rollup(scored: DataFrame) -> DataFrame:
     """Articles are counted once, by source and month; the eight levels are sums of those counts."""
-    months = scored.groupBy("source", F.trunc(publication_date(), "month").alias("month")).agg(*label_counts(title_label()))
+    first_of_month = F.trunc(publication_date(), "month").alias("month")
+    months = scored.groupBy("source", first_of_month).agg(*label_counts(title_label()))
     year = F.substring(year_month(F.col("month")), 1, 4)
     periods = {
         "all": F.lit("all"),
@@ -29,7 +37,8 @@ def calendar_rollup(scored: DataFrame) -> DataFrame:
     totals = (
         months.select("*", F.explode(by_level).alias("period_level", "period"))
         .withColumn("all_sources", F.explode(F.lit([False, True])))
-        .groupBy("period_level", "period", "all_sources", F.when(~F.col("all_sources"), F.col("source")).alias("source"))
+        .withColumn("source", F.when(~F.col("all_sources"), F.col("source")))
+        .groupBy("period_level", "period", "all_sources", "source")
         .agg(*summed_label_counts())
     )
     return with_label_shares(totals)
@@ -62,7 +71,7 @@ def heatmap(scored: DataFrame) -> DataFrame:
 
 def predicted_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the daily shares of the classifier's labels, with their mean confidence."""
-    return predicted_shares(predict(datasets.enriched(spark, data_dir), datasets.classifier(spark, data_dir)))
+    return predicted_shares(predict(datasets.articles(spark, data_dir), datasets.classifier(spark, data_dir)))
 
 
 def predicted_shares(predicted: DataFrame, confident: float = 0.9) -> DataFrame:

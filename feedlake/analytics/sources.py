@@ -30,7 +30,7 @@ def leaderboard(scored: DataFrame, min_articles: int = 20) -> DataFrame:
             F.count("*").alias("article_count"),
             F.count_distinct(publication_date()).alias("active_days"),
             F.sum(title_tone()).alias("tone"),
-            F.try_divide(F.sum("engagement_score").cast("double"), F.count("engagement_score")).alias("mean_engagement"),
+            F.avg(F.col("engagement_score").cast("double")).alias("mean_engagement"),
         )
         .withColumn("standing", F.when(articles >= min_articles, fraction_order(-F.col("tone"), articles)))
     )
@@ -82,7 +82,8 @@ def mood_correlations(scored: DataFrame, largest: int = 50, min_days: int = 10)
     What is paired is bounded by ``largest`` values for each calendar day, whatever the number of articles.
     """
     days = materialize(daily_tone(scored.where(F.col("source").isNotNull()), "source"))
-    chosen = days.groupBy("source").agg(F.sum("articles").alias("size")).orderBy(F.desc("size"), "source").limit(largest)
+    sizes = days.groupBy("source").agg(F.sum("articles").alias("size"))
+    chosen = sizes.orderBy(F.desc("size"), "source").limit(largest)
     moods = days.join(F.broadcast(chosen), "source", "left_semi").withColumn("mood", F.col("tone") / F.col("articles"))
     left, right = (
         moods.select("date", F.col("source").alias(f"source_{side}"), F.col("mood").alias(side)) for side in "ab"

@@ -2,7 +2,8 @@
 WITH scoped AS (
     SELECT unnest(['all', source_id]) AS scope, date, tone FROM _scored
 ), days AS (
-    SELECT scope, date, count(*) AS article_count, avg(tone) AS net_sentiment FROM scoped GROUP BY ALL HAVING count(*) >= 5
+    SELECT scope, date, count(*) AS article_count, avg(tone) AS net_sentiment
+    FROM scoped GROUP BY ALL HAVING count(*) >= 5
 )
 SELECT d.*, count(*) AS baseline_count, avg(tone) AS baseline_net,
        (net_sentiment - baseline_net) * sqrt(article_count) / stddev_pop(tone) AS z,

@@ -1,5 +1,6 @@
 -- uses: _scored
-SELECT CASE grouping(y, q, m) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'all' END AS period_level,
+SELECT CASE grouping(y, q, m) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year'
+       ELSE 'all' END AS period_level,
        coalesce(m, q, y, 'all') AS period, grouping(source) = 1 AS all_sources, source,
        count(*) FILTER (label = 'positive') AS positive_count,
        count(*) FILTER (label = 'neutral') AS neutral_count,

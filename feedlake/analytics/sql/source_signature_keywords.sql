@@ -1,6 +1,7 @@
 -- uses: _mentions
 WITH counts AS (
-    SELECT source, keyword, count(*) AS source_count, (sum(count(*)) OVER (PARTITION BY keyword))::BIGINT AS overall_count,
+    SELECT source, keyword, count(*) AS source_count,
+           (sum(count(*)) OVER (PARTITION BY keyword))::BIGINT AS overall_count,
            source_count * source_count / overall_count AS weight
     FROM _articles JOIN _mentions USING (event_id)
     GROUP BY source, keyword

@@ -21,7 +21,7 @@ MAX_EXACT_ARTICLES = 2_000_000_000
 
 
 def daily_tone(scored: DataFrame, source: str = "source_id") -> DataFrame:
-    """For each source and ``date``: its ``articles``, their summed ``tone``, and how many are ``polar``, not neutral."""
+    """For each source and ``date``: its ``articles``, their summed ``tone``, and the non-neutral (``polar``)."""
     tones = scored.select(source, publication_date().alias("date"), title_tone().alias("tone"))
     return tones.groupBy(source, "date").agg(
         F.count("*").alias("articles"), F.sum("tone").alias("tone"), F.sum(F.abs("tone")).alias("polar")

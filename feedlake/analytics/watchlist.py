@@ -28,8 +28,7 @@ def with_watched_topics(articles: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
     def matching_topics(candidates: Column, index: Column) -> Column:
-        found = F.filter(candidates, lambda term: F.slice("_words", index + 1, F.size(term["phrase"])) == term["phrase"])
-        return found["topic"]
+        return F.filter(candidates, lambda term: F.slice("_words", index + 1, F.size(term.phrase)) == term.phrase).topic
 
     # No phrase holds an empty word, so none can reach from the title into the summary.
     words = articles.withColumn("_words", F.concat(tokens("title"), F.lit([""]), tokens("summary")))
@@ -39,7 +38,7 @@ def with_watched_topics(articles: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def topic_weeks(scored: DataFrame, terms: DataFrame) -> DataFrame:
-    # Every article is also counted under a null topic, which gives the week's total in the same pass.
+    """Every article is also counted under a null topic, which gives the week's total in the same pass."""
     counts = (
         with_watched_topics(scored, terms)
         .withColumn("topic", F.explode(F.array_append("topics", F.lit(None).cast("string"))))

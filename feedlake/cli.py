@@ -13,7 +13,7 @@ from feedlake import commands
 from feedlake.analytics import cooccurrence, estimates, headlines, keywords, periods, sources, trends, watchlist
 from feedlake.learning import effects, lexicon_expansion, semantic_topics, sentiment_model, topics, word_weights
 from feedlake.plans import compaction, cycle, drift, first_loads, incremental_loads, ingestion, producer
-from feedlake.quality import delivery_audits, reports, transport_audits
+from feedlake.quality import delivery_audits, identity_audits, reports, transport_audits
 from feedlake.scoring import evaluation, jobs, reviews
 from feedlake.session import build_session
 from feedlake.sources import feeds
@@ -62,6 +62,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     jobs.model_input_text,
     jobs.scoring_sample,
     reviews.reviewed_overall_daily,
+    reviews.review_agreement,
     evaluation.lexicon_coverage,
     evaluation.scorer_agreement,
     evaluation.scorer_accuracy,
@@ -75,6 +76,10 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     delivery_audits.redelivery_report,
     transport_audits.feed_outages,
     transport_audits.message_number_gaps,
+    transport_audits.poll_yield,
+    transport_audits.load_gaps,
+    identity_audits.link_variants,
+    identity_audits.source_aliases,
     articles.stream_new_links,
     articles.stream_latest_articles,
     articles.stream_source_daily,
@@ -141,6 +146,7 @@ OPTIONS = {
     "size": {"type": int, "help": "number of articles to draw"},
     "topic_count": {"type": int, "help": "number of topics to find"},
     "bins": {"type": int, "help": "number of confidence bins"},
+    "gap_minutes": {"type": int, "help": "longest pause between loads that is not reported"},
     "old_days": {"type": int, "help": "age in days beyond which a publication time is implausible"},
 }
 

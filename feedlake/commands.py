@@ -65,7 +65,8 @@ def predict(
     """Classify the warehouse's enriched articles, or a sample of them, with the table of weights or a neural model."""
     warehouse = Warehouse(spark, output_dir)
     articles = warehouse.read("build_enriched")
+    if size is not None:
+        articles = draw_sample(articles, size).repartition(spark.sparkContext.defaultParallelism)
     model = NeuralClassifier(LanguageModel(spark, model_dir)) if model_dir else datasets.classifier(spark, data_dir)
-    predictions = classifier.predict(articles if size is None else draw_sample(articles, size), model)
-    warehouse.table("predict_sentiment").replace(predictions)
+    warehouse.table("predict_sentiment").replace(classifier.predict(articles, model))
     return warehouse.read("predict_sentiment")

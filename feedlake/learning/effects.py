@@ -18,34 +18,33 @@ def fit_effects(days: DataFrame, iterations: int = 10, shrinkage: int = 10) -> D
 
     The source-day sums stay cached and partitioned by source, so an iteration shuffles only partial sums by day.
     """
-    articles, same_source = F.col("articles"), Window.partitionBy("source_id")
-    with cached(days.where(F.col("source_id").isNotNull()).repartition("source_id").sortWithinPartitions("source_id")) as cells:
-        mean_tone = cells.agg(F.sum("tone") / F.sum(articles)).first()[0] or 0.0
+    by_source = days.where("source_id IS NOT NULL").repartition("source_id").sortWithinPartitions("source_id")
+    with cached(by_source) as cells:
+        mean_tone = cells.agg(F.sum("tone") / F.sum("articles")).first()[0] or 0.0
 
-        def unexplained(effect: str) -> Column:
-            return F.col("tone") - articles * (mean_tone + F.coalesce(effect, F.lit(0.0)))
+        def unexplained_by(effect: str) -> Column:
+            return F.sum(F.col("tone") - F.col("articles") * (mean_tone + F.col(effect)))
 
-        fitted = cells.withColumn("day_effect", F.lit(0.0))
+        same_source = Window.partitionBy("source_id")
+        slant = unexplained_by("day_effect").over(same_source) / (F.sum("articles").over(same_source) + shrinkage)
+        mood = unexplained_by("source_effect") / (F.sum("articles") + shrinkage)
+
+        with_moods = cells.withColumn("day_effect", F.lit(0.0))
         for _ in range(iterations):
-            slant = F.sum(unexplained("day_effect")).over(same_source) / (F.sum(articles).over(same_source) + shrinkage)
-            with_slants = fitted.withColumn("source_effect", slant)
-            mood = F.sum(unexplained("source_effect")) / (F.sum(articles) + shrinkage)
+            with_slants = with_moods.withColumn("source_effect", slant).drop("day_effect")
             moods = materialize(with_slants.groupBy("date").agg(mood.alias("day_effect")))
-            fitted = cells.join(moods, "date", "left")
-
-        sides = F.stack(
-            F.lit(2),
-            *(F.lit("source"), "source_id", "source_effect"),
-            *(F.lit("day"), F.col("date").cast("string"), "day_effect"),
-        )
-        return materialize(
-            with_slants.drop("day_effect")
-            .join(moods, "date", "left")
-            .select(articles, "tone", sides.alias("kind", "name", "effect"))
-            .groupBy("kind", "name")
-            .agg(
-                F.sum(articles).alias("article_count"),
-                (F.sum("tone") / F.sum(articles)).alias("raw_net"),
-                F.first("effect").alias("effect"),
-            )
+            with_moods = cells.join(moods, "date", "left")
+        return materialize(_list_effects(with_slants.join(moods, "date", "left")))
+
+
+def _list_effects(cells: DataFrame) -> DataFrame:
+    sides = "stack(2, 'source', source_id, source_effect, 'day', string(date), day_effect) AS (kind, name, effect)"
+    return (
+        cells.selectExpr("articles", "tone", sides)
+        .groupBy("kind", "name")
+        .agg(
+            F.sum("articles").alias("article_count"),
+            (F.sum("tone") / F.sum("articles")).alias("raw_net"),
+            F.first("effect").alias("effect"),
         )
+    )

@@ -25,11 +25,11 @@ def spread_polarity(
     values are written out after each iteration, and Spark broadcasts or shuffles them by their size.
     """
     known = lexicon.select(F.col("word").alias("keyword"), F.col("polarity").cast("double").alias("known"))
-    pairs = mentions(articles, full_text(), stop_words).join(known, "keyword", "left").select("link", "keyword", "known")
-    with cached(pairs.repartition("link").sortWithinPartitions("link")) as pairs:
+    marked = mentions(articles, full_text(), stop_words).join(known, "keyword", "left")
+    article_mean = F.avg(F.coalesce("known", "polarity")).over(Window.partitionBy("link"))
+    with cached(marked.select("link", "keyword", "known").repartition("link").sortWithinPartitions("link")) as pairs:
         valued = pairs.withColumn("polarity", F.lit(0.0))
         for _ in range(iterations):
-            article_mean = F.avg(F.coalesce("known", "polarity")).over(Window.partitionBy("link"))
             learned = materialize(
                 valued.withColumn("article_mean", article_mean)
                 .where(F.col("known").isNull())

@@ -1,7 +1,5 @@
 """Topics found by clustering the articles' embeddings, and how their share of the news moves from week to week."""
 
-import uuid
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
@@ -13,7 +11,8 @@ from feedlake.analytics.keywords import MIN_KEYWORD_LETTERS
 from feedlake.functions.exact import percent
 from feedlake.functions.text import full_text, tokens
 from feedlake.functions.timestamps import publication_date, week_start
-from feedlake.learning.topics import k_means, name_topics
+from feedlake.learning.topics import name_topics
+from feedlake.learning.training import k_means, save_model
 from feedlake.scoring.neural import LanguageModel
 from feedlake.session import materialize, output_folder
 from feedlake.sources.table import Table
@@ -36,7 +35,7 @@ def discover_topics_by_meaning(
     else:
         points = embedded.withColumn("embedding", array_to_vector(F.col("embedding")))
         model = fit_clusters(points, topic_count)
-        model.save(f"{folder}/models/semantic-topics-{uuid.uuid4().hex}")
+        save_model(model, folder, "semantic-topics")
         table.replace(model.transform(points).withColumn("topic", F.col("prediction") + 1))
     return weekly_topic_shares(table.read()).join(F.broadcast(name_topics(table.read())), "topic", "left")
 

@@ -1,7 +1,6 @@
 """A three-class sentiment model trained on the verdicts: logistic regression on hashed words."""
 
 import logging
-import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from feedlake import datasets
 from feedlake.functions.labels import LABELS, tone
 from feedlake.functions.text import tokens
+from feedlake.learning.training import for_training, save_model
 from feedlake.scoring.reviews import verdicts
 from feedlake.session import materialize, output_folder
 from feedlake.sources.inputs import read_input
@@ -35,6 +35,9 @@ NEGATIONS = ("no", "not", "never")
 # Hashing fixes the model's size, however many different words the articles have.
 FEATURE_COUNT = 1 << 16
 
+# The weight of the squared coefficients against the summed loss. It matters less as the examples grow.
+PENALTY = 3.0
+
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on three quarters of the judged articles, log the accuracy on the rest, and label all articles.
@@ -43,9 +46,8 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str, output_dir: s
     """
     folder = output_folder(spark, output_dir)
     reviews = read_input(spark, data_dir, "article_reviews")
-    articles = materialize(with_split(datasets.enriched(spark, data_dir), reviews))
-    model_path = f"{folder}/models/sentiment-{uuid.uuid4().hex}"
-    train(articles.where(F.col("split") == "train")).save(model_path)
+    articles = materialize(with_split(datasets.events(spark, data_dir), reviews))
+    model_path = save_model(train(articles.where(F.col("split") == "train")), folder, "sentiment")
 
     predictions = Table(spark, f"{folder}/trained_predictions", TRAINED_PREDICTIONS)
     predictions.replace(classify(articles, PipelineModel.load(model_path)))
@@ -61,16 +63,18 @@ def with_split(articles: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def train(judged: DataFrame) -> PipelineModel:
+    """Fit a model to rows with a title, a summary and a ``verdict``."""
     # One example without words for each label keeps all three classes in the model, however few verdicts there are.
     blanks = judged.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(LABELS))).alias("verdict"))
     examples = judged.unionByName(blanks, allowMissingColumns=True)
     label = (F.array_position(F.lit(list(LABELS)), F.col("verdict")) - 1).cast("double")
     examples = materialize(_with_terms(examples).select("terms", label.alias("label")))
+    count = examples.count()
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_COUNT, binary=True),
-        LogisticRegression(regParam=3 / examples.count(), standardization=False, maxIter=30, tol=1e-4),
+        LogisticRegression(regParam=PENALTY / count, standardization=False, maxIter=30, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples)
+    return Pipeline(stages=stages).fit(for_training(examples, count))
 
 
 def classify(articles: DataFrame, model: PipelineModel) -> DataFrame:

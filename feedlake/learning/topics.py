@@ -1,18 +1,16 @@
-"""Topics learned from the articles' keywords: k-means on TF-IDF vectors of unit length."""
-
-import uuid
+"""Topics learned from the articles' keywords, by latent semantic analysis and k-means."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, PCA, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import datasets
 from feedlake.analytics.keywords import with_keywords
 from feedlake.functions.text import full_text
+from feedlake.learning.training import k_means, save_model
 from feedlake.operators.ranking import top_per_group
-from feedlake.session import materialize, output_folder
+from feedlake.session import cached, materialize, output_folder
 from feedlake.sources.inputs import read_input
 from feedlake.sources.table import Table
 
@@ -21,9 +19,8 @@ ARTICLE_TOPICS = {"event_id": "string", "topic": "int", "topic_keywords": "array
 TOPIC_COUNT = 12
 KEYWORDS_PER_TOPIC = 10
 
-# Hashing fixes the model's size, however many different keywords the articles have.
-FEATURE_COUNT = 1 << 15
-SEED = 7
+# The model sees this many of the commonest keywords, which fixes its size. Any keyword can name a topic.
+VOCABULARY_SIZE = 500
 
 
 def discover_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,7 +36,7 @@ def discover_topics(spark: SparkSession, data_dir: str, output_dir: str | None =
         assigned = articles.withColumn("topic", F.lit(None).cast("int"))
     else:
         model = fit_topics(articles.where(has_keywords))
-        model.save(f"{folder}/models/topics-{uuid.uuid4().hex}")
+        save_model(model, folder, "topics")
         topic = F.when(has_keywords, F.col("prediction") + 1)
         assigned = materialize(model.transform(articles).select("event_id", "keywords", topic.alias("topic")))
 
@@ -48,20 +45,27 @@ def discover_topics(spark: SparkSession, data_dir: str, output_dir: str | None =
     return table.read()
 
 
-def fit_topics(articles: DataFrame, topic_count: int = TOPIC_COUNT) -> PipelineModel:
-    """Fit a model that maps ``keywords`` to a ``prediction`` from 0 up."""
+def fit_topics(
+    articles: DataFrame, topic_count: int = TOPIC_COUNT, vocabulary_size: int = VOCABULARY_SIZE
+) -> PipelineModel:
+    """Fit a model that maps ``keywords`` to a ``prediction`` from 0 up.
+
+    Two short texts on one subject share few words, so k-means on the words themselves leaves one huge cluster
+    of articles that resemble nothing. It runs on the main directions in which the words vary together instead.
+    """
+    # With one row without keywords, even a single article has a direction in which it differs.
+    blank = articles.sparkSession.range(1, numPartitions=1).select(F.array().alias("keywords"))
+    rows = articles.select("keywords").union(blank)
+    encoder = CountVectorizer(inputCol="keywords", outputCol="present", vocabSize=vocabulary_size).fit(rows)
     stages = [
-        HashingTF(inputCol="keywords", outputCol="present", numFeatures=FEATURE_COUNT, binary=True),
-        IDF(inputCol="present", outputCol="weighted", minDocFreq=2),
-        Normalizer(inputCol="weighted", outputCol="features"),
+        IDF(inputCol="present", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="unit"),
+        PCA(k=min(topic_count, len(encoder.vocabulary)), inputCol="unit", outputCol="latent"),
+        Normalizer(inputCol="latent", outputCol="features"),
         k_means(topic_count),
     ]
-    return Pipeline(stages=stages).fit(articles)
-
-
-def k_means(cluster_count: int) -> KMeans:
-    # Unlike the block solver, this one copes with fewer different points than clusters.
-    return KMeans(k=cluster_count, seed=SEED, maxIter=20, solver="row")
+    with cached(encoder.transform(rows).select("present")) as encoded:
+        return PipelineModel([encoder, *Pipeline(stages=stages).fit(encoded).stages])
 
 
 def name_topics(assigned: DataFrame, count: int = KEYWORDS_PER_TOPIC) -> DataFrame:

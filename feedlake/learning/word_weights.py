@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedlake.analytics.keywords import with_keywords
 from feedlake.functions.labels import tone
 from feedlake.functions.text import full_text
+from feedlake.learning.training import for_training
 from feedlake.scoring.reviews import judged_articles
 from feedlake.session import cached, materialize, output_folder
 from feedlake.sources.inputs import read_input
@@ -18,6 +19,7 @@ WORD_WEIGHTS = {"keyword": "string", "article_count": "bigint", "weight": "doubl
 
 # MLlib broadcasts the whole weight vector in every iteration. Larger vocabularies are solved with joins.
 MAX_BROADCAST_WORDS = 200_000
+LOSS_TOLERANCE = 0.005
 
 
 def learn_word_polarity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,6 +64,7 @@ def _solve_with_mllib(examples: DataFrame, penalty: float, min_articles: int, si
     anchor = spark.range(1, numPartitions=1).select(F.array().alias("keywords"), F.lit(0.5).alias("target"))
     rows = examples.select("keywords", "target").union(anchor)
     count, deviation = rows.agg(F.count("*"), F.stddev("target")).first()
+    rows = for_training(rows, count)
     encoder = CountVectorizer(inputCol="keywords", outputCol="features", minDF=min_articles, vocabSize=size).fit(rows)
     # MLlib averages the squared error and divides the penalty by the target's deviation; this undoes both.
     regression = LinearRegression(
@@ -76,24 +79,24 @@ def _solve_with_mllib(examples: DataFrame, penalty: float, min_articles: int, si
     return spark.createDataFrame(pa.table({"keyword": encoder.vocabulary, "weight": weights}))
 
 
-def _solve_with_joins(examples: DataFrame, vocabulary: DataFrame, penalty: float, tolerance: float = 0.005) -> DataFrame:
+def _solve_with_joins(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
     """Conjugate gradients with a diagonal preconditioner, each vector being a column of the vocabulary table.
 
     The loss exceeds its minimum by at most the squared residual over the penalty, so the loop ends once it is
-    proven to be within ``tolerance`` of it.
+    proven to be within ``LOSS_TOLERANCE`` of it.
     """
     residual, direction, weight = F.col("residual"), F.col("direction"), F.col("weight")
     scaled = residual / (F.col("article_count") + penalty)
     loss_at_zero = examples.agg(F.sum(F.pow("target", 2))).first()[0]
     state = vocabulary.withColumns({"weight": F.lit(0.0), "direction": F.lit(0.0), "residual": F.col("target_sum")})
     previous_product = 1.0
-    pairs = examples.repartition("link").sortWithinPartitions("link").select("link", F.explode("keywords").alias("keyword"))
-    with cached(pairs):
+    by_article = examples.repartition("link").sortWithinPartitions("link")
+    with cached(by_article.select("link", F.explode("keywords").alias("keyword"))) as pairs:
         while True:
             product, squared_residual, explained = state.agg(
                 F.sum(residual * scaled), F.sum(residual * residual), F.sum(weight * (F.col("target_sum") + residual))
             ).first()
-            if squared_residual / penalty <= tolerance * (loss_at_zero - explained):
+            if squared_residual / penalty <= LOSS_TOLERANCE * (loss_at_zero - explained):
                 return state
             state = state.withColumn("direction", scaled + direction * (product / previous_product))
             echoes = (

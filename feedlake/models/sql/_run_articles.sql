@@ -8,7 +8,8 @@ SELECT run, id, link, source, title, published_at, published_local, load_timesta
        published_local::DATE AS date,
        strftime(published_local, '%Y%m%d')::INT AS date_key
 FROM _deliveries
-JOIN (VALUES (1, TIMESTAMPTZ '2024-02-01 00:00:00+00'), (2, '2024-03-01 00:00:00+00'), (3, 'infinity')) runs (run, cutoff)
+JOIN (VALUES (1, TIMESTAMPTZ '2024-02-01 00:00:00+00'), (2, '2024-03-01 00:00:00+00'), (3, 'infinity'))
+     runs (run, cutoff)
   ON load_timestamp < cutoff
 QUALIFY row_number() OVER (
     PARTITION BY run, link

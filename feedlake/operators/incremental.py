@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.session import materialize
+
 
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The table after a merge: the batch, and the stored rows that it does not bring. Null keys never match."""
@@ -16,6 +18,16 @@ def not_yet_stored(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
     return batch.join(stored.select(*key), list(key), "left_anti")
 
 
+def few_unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose non-null key is not in ``other``, where these are few and the rows are wide.
+
+    A plain anti join would shuffle every row with its texts. Here only keys are shuffled, and the unmatched
+    ones are written out, so that Spark can broadcast them if they prove few. The rows are scanned twice.
+    """
+    unmatched = materialize(not_yet_stored(other, rows.select(*key), key))
+    return rows.join(unmatched, list(key), "left_semi")
+
+
 def above_high_water_mark(stored: DataFrame, batch: DataFrame, column: str, floor: object) -> DataFrame:
     """The rows of a batch beyond the greatest stored value of a column, or beyond ``floor`` if there is none."""
     mark = stored.agg(F.coalesce(F.max(column), F.lit(floor))).scalar()

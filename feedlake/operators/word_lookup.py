@@ -37,6 +37,8 @@ class WordLookup:
         """For each named array of words, add the array of their values, with null for an unknown word."""
         if self.is_inline:
             return rows.withColumns({name: F.transform(words, self._value_of) for name, words in word_arrays.items()})
+        if rows.isStreaming:
+            raise ValueError("a word table this large can be applied to a stream only inside foreachBatch")
         rows = materialize(rows)
         for name, words in word_arrays.items():
             rows = self._attach_by_join(rows, name, words)

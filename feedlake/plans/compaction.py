@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.json_text import VARIANT_SETTINGS
+from feedlake.functions.json_text import VARIANT_SETTINGS, parse_whole
 from feedlake.functions.labels import total_of
 from feedlake.functions.timestamps import utc_date
 from feedlake.session import default_settings, materialize, output_folder
-from feedlake.sources.inputs import read_for_parsing
-from feedlake.sources.landing import messages_of, parse_files
+from feedlake.sources.inputs import read_input
+from feedlake.sources.landing import messages_of, parse_files, read_message_lines, write_message_lines
 
 MESSAGES_PER_COMPACT_FILE = 500_000
 
@@ -19,21 +19,18 @@ class MessageLossError(RuntimeError):
 
 def compact_landing_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the landed messages as large line-delimited files, and return each day's counts."""
-    return compact(read_for_parsing(spark, data_dir, "landing_files"), f"{output_folder(spark, output_dir)}/compacted")
+    return compact(read_input(spark, data_dir, "landing_files"), f"{output_folder(spark, output_dir)}/compacted")
 
 
 def compact(files: DataFrame, path: str, messages_per_file: int = MESSAGES_PER_COMPACT_FILE) -> DataFrame:
     """Write the messages of all valid files under ``path``, one folder per UTC day, and prove that none is lost.
 
-    A day that is compacted again has its folder replaced; other days stay. Adaptive rebalancing gives a
-    quiet day to one task and splits a busy one among many.
+    A day that is compacted again has its folder replaced, so pass all the files of a day. Other days stay.
     """
     distinct = files.dropDuplicates(["file_path"]).withColumn("load_date", utc_date("landed_at"))
     with default_settings(files.sparkSession, VARIANT_SETTINGS):
         parsed = materialize(parse_files(distinct))
-    lines = messages_of(parsed).select("load_date", F.coalesce(F.to_json("message"), F.lit("null")).alias("value"))
-    writer = lines.hint("rebalance", "load_date").write.partitionBy("load_date").mode("overwrite")
-    writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=messages_per_file).text(path)
+    write_message_lines(messages_of(parsed), path, messages_per_file)
 
     before = parsed.groupBy("load_date").agg(
         F.count("*").alias("source_files"),
@@ -41,17 +38,19 @@ def compact(files: DataFrame, path: str, messages_per_file: int = MESSAGES_PER_C
         total_of(F.array_size("messages")).alias("landed_count"),
     )
     # The number of days is bounded by the calendar. Naming them keeps the other folders from being read.
-    days = [row.load_date for row in before.select("load_date").collect()]
-    after = (
-        files.sparkSession.read.schema("value string, load_date date")
-        .text(path)
-        .where(F.col("load_date").isin(days))
-        .groupBy("load_date", F.get_json_object("value", "$.rss_entry.link").alias("link"))
+    days = [row.load_date for row in before.where("landed_count > 0").collect()]
+    after = _count_messages_and_links(read_message_lines(files.sparkSession, path, days))
+    report = materialize(before.join(after, "load_date", "left").fillna(0))
+    if wrong := report.where("landed_count != message_count").first():
+        raise MessageLossError(f"{wrong.load_date}: {wrong.landed_count} landed, {wrong.message_count} written")
+    return report.drop("landed_count")
+
+
+def _count_messages_and_links(lines: DataFrame) -> DataFrame:
+    return (
+        lines.select("load_date", parse_whole("body", "struct<rss_entry: struct<link: string>>").alias("message"))
+        .groupBy("load_date", F.col("message.rss_entry.link").alias("link"))
         .count()
         .groupBy("load_date")
         .agg(F.sum("count").alias("message_count"), F.count("link").alias("link_count"))
     )
-    report = materialize(before.join(after, "load_date", "left").fillna(0))
-    if wrong := report.where(F.col("landed_count") != F.col("message_count")).first():
-        raise MessageLossError(f"{wrong.load_date}: {wrong.landed_count} landed, {wrong.message_count} written")
-    return report.drop("landed_count")

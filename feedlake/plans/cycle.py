@@ -16,7 +16,7 @@ from feedlake.models import rollups
 from feedlake.models.deliveries import latest_articles, split_faulty, type_deliveries
 from feedlake.models.dimensions import date_dimension, source_dimension
 from feedlake.models.facts import as_events, enrich, join_dimension_keys
-from feedlake.plans.load_rules import LoadRule, insert_above_mark, insert_new
+from feedlake.plans.load_rules import LoadRule, insert_above_mark, insert_new_of_rebuilt, merge_rebuilt
 from feedlake.plans.warehouse import Warehouse
 from feedlake.schemas import Schema, conform
 from feedlake.scoring.lexicon import LexiconScorer
@@ -95,8 +95,8 @@ class Cycle:
             "build_clean": load(Table.replace, lambda: latest_articles(read("build_base"))),
             "build_source_dim": load(Table.merge, lambda: source_dimension(read("build_clean"), read("build_base"))),
             "build_date_dim": load(Table.merge, lambda: date_dimension(read("build_clean"))),
-            "build_events": load(Table.merge, lambda: as_events(keyed_articles())),
-            "build_enriched": load(insert_new, lambda: enrich(read("build_events"))),
+            "build_events": load(merge_rebuilt, lambda: as_events(keyed_articles())),
+            "build_enriched": load(insert_new_of_rebuilt, lambda: enrich(read("build_events"))),
             "score_sentiment": load(Table.replace, lambda: self.scorer.score(read("build_enriched"))),
             "daily_trends": load(insert_above_mark, lambda: rollups.headline_labels_by_day(read("score_sentiment"))),
             "source_daily": load(insert_above_mark, lambda: rollups.headline_labels_by_source(read("score_sentiment"))),

@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from feedlake.operators.incremental import above_high_water_mark, not_yet_stored
+from feedlake.operators.incremental import above_high_water_mark, few_unmatched, not_yet_stored
+from feedlake.schemas import conform
 from feedlake.sources.table import Table
 
 LoadRule = Callable[[Table, DataFrame, int | None], None]
@@ -19,6 +20,18 @@ def insert_new(table: Table, rows: DataFrame, step: int | None = None) -> None:
     table.append(not_yet_stored(table.read(), rows, table.key), step)
 
 
+def merge_rebuilt(table: Table, rows: DataFrame, step: int | None = None) -> None:
+    """Merge rows that were rebuilt from the whole history, and so bring nearly all of the stored keys again."""
+    if table.version() > 0:
+        rows = conform(rows, table.schema).unionByName(few_unmatched(table.read(), rows, table.key))
+    table.replace(rows, step)
+
+
+def insert_new_of_rebuilt(table: Table, rows: DataFrame, step: int | None = None) -> None:
+    """Like ``insert_new``, for rows of which nearly all are stored already."""
+    table.append(few_unmatched(rows, table.read(), table.key) if table.version() > 0 else rows, step)
+
+
 def insert_above_mark(table: Table, rows: DataFrame, step: int | None = None) -> None:
     """Store all rows the first time, and from then on only those beyond the greatest stored key.
 

@@ -4,7 +4,8 @@ SELECT date, coalesce(s.total_count, 0) AS stored_count, coalesce(t.total_count,
        s.negative_pct AS stored_negative_pct, t.negative_pct AS true_negative_pct,
        CASE WHEN s.total_count IS NULL THEN 'absent'
             WHEN t.total_count IS NULL THEN 'extra'
-            WHEN (s.positive_count, s.neutral_count, s.negative_count) = (t.positive_count, t.neutral_count, t.negative_count)
+            WHEN (s.positive_count, s.neutral_count, s.negative_count)
+                 = (t.positive_count, t.neutral_count, t.negative_count)
             THEN 'equal'
             ELSE 'stale'
        END AS status

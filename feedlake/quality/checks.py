@@ -85,7 +85,8 @@ def run_checks(checks: Sequence[Check], read: Callable[[str], DataFrame]) -> Dat
         .agg(F.expr("sum(failures) AS failures"), F.expr("sum(copies) AS copies"))
         .groupBy("check_no")
         .agg(*map(F.expr, ["sum(failures) AS failures", "sum(copies) AS row_count", "min(bad_value) AS example"]))
-        .selectExpr(f"{table} AS table_name", f"{column} AS column_name", f"{kind} AS check_name", "* EXCEPT (check_no)")
+        .selectExpr(f"{table} AS table_name", f"{column} AS column_name", f"{kind} AS check_name", "*")
+        .drop("check_no")
     )
 
 

@@ -10,6 +10,7 @@ SELECT source, count(*) AS link_count,
        list(lag ORDER BY lag)[ceil(0.9 * link_count)::BIGINT] AS p90_seconds,
        list(lag ORDER BY lag)[ceil(0.99 * link_count)::BIGINT] AS p99_seconds,
        max(lag) AS max_seconds,
-       round(100000 * count(*) FILTER (lag BETWEEN 0 AND 3600) // link_count * 0.001, 2)::DECIMAL(23, 2) AS within_hour_pct
+       round(100000 * count(*) FILTER (lag BETWEEN 0 AND 3600) // link_count * 0.001, 2)::DECIMAL(23, 2)
+            AS within_hour_pct
 FROM lags
 GROUP BY source

@@ -20,19 +20,17 @@ WITH nulls AS (
         SELECT 'overall_daily' AS table_name, count(*) - count(COLUMNS('^(date|source_id|total_count)$')) AS '\1'
         FROM overall_daily
     ) ON COLUMNS(* EXCLUDE (table_name)) INTO NAME column_name VALUE failures
-), unique_values (table_name, column_name, value) AS (
-    SELECT 'build_clean', 'clean_id', clean_id FROM build_clean
-    UNION ALL SELECT 'build_clean', 'link', link FROM build_clean
-    UNION ALL SELECT 'build_source_dim', 'source_id', source_id FROM build_source_dim
-    UNION ALL SELECT 'build_date_dim', 'date_key', date_key::VARCHAR FROM build_date_dim
-    UNION ALL SELECT 'build_events', 'event_id', event_id FROM build_events
-    UNION ALL SELECT 'daily_trends', 'date', date::VARCHAR FROM daily_trends
+), histograms (table_name, column_name, copies) AS (
+    SELECT 'build_clean', 'clean_id', map_values(histogram(clean_id)) FROM build_clean
+    UNION ALL SELECT 'build_clean', 'link', map_values(histogram(link)) FROM build_clean
+    UNION ALL SELECT 'build_source_dim', 'source_id', map_values(histogram(source_id)) FROM build_source_dim
+    UNION ALL SELECT 'build_date_dim', 'date_key', map_values(histogram(date_key)) FROM build_date_dim
+    UNION ALL SELECT 'build_events', 'event_id', map_values(histogram(event_id)) FROM build_events
+    UNION ALL SELECT 'daily_trends', 'date', map_values(histogram(date)) FROM daily_trends
 ), results AS (
     SELECT table_name, column_name, 'not_null' AS check_name, failures FROM nulls
     UNION ALL
-    SELECT table_name, column_name, 'unique', count(*) FILTER (n > 1)
-    FROM (SELECT table_name, column_name, value, count(value) AS n FROM unique_values GROUP BY ALL)
-    GROUP BY ALL
+    SELECT table_name, column_name, 'unique', coalesce(len([n FOR n IN copies IF n > 1]), 0) FROM histograms
     UNION ALL
     SELECT 'build_events', 'source_id', 'relationships', count(source_id)
     FROM build_events ANTI JOIN build_source_dim USING (source_id)

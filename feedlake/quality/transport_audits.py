@@ -1,14 +1,16 @@
-"""Audits of what happens before staging: feeds that could not be read, and messages lost in a queue."""
+"""Audits of the way into staging: unreadable feeds, missed entries, lost messages and stalled loads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.json_text import parse_whole
 from feedlake.functions.labels import total_of
+from feedlake.functions.timestamps import MINUTE, floor_time, micros_between, whole_seconds_between
 from feedlake.operators.ordered import collapse_runs, with_previous
+from feedlake.operators.ranking import first_per_group
 from feedlake.session import materialize
-from feedlake.sources.feeds import is_feed_document
-from feedlake.sources.inputs import read_for_parsing
+from feedlake.sources.feeds import extract_feed_entries, is_feed_document
+from feedlake.sources.inputs import read_for_parsing, read_input
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +59,42 @@ def message_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             total_of(F.when(step > 1, step - 1)).alias("lost_count"),
         )
     )
+
+
+def poll_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, for each feed, whether it is polled more often than it needs, or too rarely to catch every entry.
+
+    Of the polls that list links, an idle one has none that the feed had not listed before. An overrun one, other
+    than the feed's first, has only such links, so entries may have come and gone unseen since the poll before.
+    """
+    entries = extract_feed_entries(spark, data_dir).where("link IS NOT NULL")
+    listed = materialize(entries.select("feed_url", "link", "polled_at", "poll_id").distinct())
+    first_listed = first_per_group(listed, ["feed_url", "link"], ["polled_at", "poll_id"])
+    polls = (
+        listed.withColumn("is_new", F.lit(False))
+        .union(first_listed.withColumn("is_new", F.lit(True)))
+        .groupBy("feed_url", "poll_id")
+        .agg(F.count_if(~F.col("is_new")).alias("links"), F.count_if("is_new").alias("new_links"))
+    )
+    return polls.groupBy("feed_url").agg(
+        F.count("*").alias("poll_count"),
+        F.sum("new_links").alias("link_count"),
+        F.count_if(F.col("new_links") == 0).alias("idle_polls"),
+        (F.count_if(F.col("new_links") == F.col("links")) - 1).alias("overrun_polls"),
+    )
+
+
+def load_gaps(spark: SparkSession, data_dir: str, gap_minutes: int = 60) -> DataFrame:
+    """Find the stretches of more than an hour in which nothing at all reached staging.
+
+    Loads are summed by slots of that length, inside which no such gap fits, so the calendar bounds what is sorted.
+    """
+    gap = gap_minutes * MINUTE
+    return (
+        read_input(spark, data_dir, "feed_staging")
+        .groupBy(floor_time("load_timestamp", gap))
+        .agg(F.min("load_timestamp").alias("resumed_at"), F.max("load_timestamp").alias("last_load"))
+        .withColumn("stopped_at", F.lag("last_load").over(Window.orderBy("resumed_at")))
+        .where(micros_between("stopped_at", "resumed_at") > gap)
+        .select("stopped_at", "resumed_at", whole_seconds_between("stopped_at", "resumed_at").alias("gap_seconds"))
+    )

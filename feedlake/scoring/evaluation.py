@@ -65,10 +65,14 @@ def scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     confusion = judged.withColumn("classifier", F.lower("predicted_sentiment")).groupBy("verdict", *scorers).count()
 
     def tally(scorer: str, label: str) -> Column:
-        is_true, is_predicted = F.col("verdict") == label, F.col(scorer) == label
-        conditions = {"verdict_count": is_true, "predicted_count": is_predicted, "correct_count": is_true & is_predicted}
-        counts = (total_of(F.when(holds, F.col("count"))).alias(name) for name, holds in conditions.items())
-        return F.struct(F.lit(scorer).alias("scorer"), F.lit(label).alias("label"), *counts)
+        is_true, is_predicted, count = F.col("verdict") == label, F.col(scorer) == label, F.col("count")
+        return F.struct(
+            F.lit(scorer).alias("scorer"),
+            F.lit(label).alias("label"),
+            total_of(F.when(is_true, count)).alias("verdict_count"),
+            total_of(F.when(is_predicted, count)).alias("predicted_count"),
+            total_of(F.when(is_true & is_predicted, count)).alias("correct_count"),
+        )
 
     tallies = F.array(*(tally(scorer, label) for scorer in scorers for label in LABELS))
     correct, predicted, true = F.col("correct_count"), F.col("predicted_count"), F.col("verdict_count")

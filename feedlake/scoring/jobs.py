@@ -47,7 +47,7 @@ def predict_with_transformer(
 
 def model_input_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the cleaned text of each article as a classifier reads it."""
-    words = datasets.enriched(spark, data_dir).select("event_id", model_words(full_text()).alias("words"))
+    words = datasets.events(spark, data_dir).select("event_id", model_words(full_text()).alias("words"))
     return words.select("event_id", F.array_join("words", " ").alias("clean_text"), F.size("words").alias("word_count"))
 
 
@@ -57,9 +57,5 @@ def scoring_sample(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE)
 
 
 def draw_sample(articles: DataFrame, size: int) -> DataFrame:
-    """The articles with the smallest keys. Keys are hashes, so the draw is even and contained in any larger one.
-
-    Each task keeps its own best rows. The result is dealt out again, so that a model can use every core.
-    """
-    smallest = articles.select(*CLASSIFIER_INPUT).orderBy("event_id").limit(size)
-    return smallest.repartition(articles.sparkSession.sparkContext.defaultParallelism)
+    """The articles with the smallest keys. Keys are hashes, so the draw is even and contained in any larger one."""
+    return articles.select(*CLASSIFIER_INPUT).orderBy("event_id").limit(size)

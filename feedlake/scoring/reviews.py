@@ -1,6 +1,6 @@
 """Labels that people gave to articles, which serve as the truth for training and testing scorers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import datasets
@@ -18,7 +18,7 @@ def verdicts(reviews: DataFrame) -> DataFrame:
     )
     return latest.select(
         "link",
-        F.lower(F.trim(F.coalesce("title_label", "summary_label"))).alias("verdict"),
+        _stated_label().alias("verdict"),
         (F.col("title_label").isNull() & F.col("summary_label").isNotNull()).alias("is_fallback"),
     )
 
@@ -42,3 +42,29 @@ def reviewed_overall_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*label_counts(F.col("verdict")), F.count_if("is_fallback").alias("fallback_count"))
     )
     return with_label_shares(counts)
+
+
+def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often a second review of a link confirms each label, which limits the accuracy a scorer can show.
+
+    ``agreement`` is the mean, over the reviews with that label, of the share of their link's other reviews that
+    have it too. It follows from the counts per link, so reviews are never paired up.
+    """
+    reviews = read_input(spark, data_dir, "article_reviews").withColumn("label", _stated_label())
+    links = reviews.where(F.col("link").isNotNull() & F.col("label").isin(*LABELS)).groupBy("link")
+    counts = links.agg(*label_counts(F.col("label"))).toDF("link", *LABELS, "total").where("total > 1")
+    alike = F.col("alike")
+    return (
+        counts.unpivot("total", list(LABELS), "label", "alike")
+        .where(alike > 0)
+        .groupBy("label")
+        .agg(
+            F.count("*").alias("link_count"),
+            F.sum(alike).alias("review_count"),
+            (F.sum(alike * ((alike - 1) / (F.col("total") - 1))) / F.sum(alike)).alias("agreement"),
+        )
+    )
+
+
+def _stated_label() -> Column:
+    return F.lower(F.trim(F.coalesce("title_label", "summary_label")))

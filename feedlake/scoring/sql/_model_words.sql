@@ -8,5 +8,6 @@ WITH texts AS (
     SELECT item, regexp_replace(lower(text), '[\t-\r\x{85}\p{Z}]', ' ', 'g') AS text FROM texts
 )
 SELECT item,
-       regexp_extract_all(regexp_replace(regexp_replace(text, '(http|www)[^ ]+', '', 'g'), '[^a-z ]', '', 'g'), '[a-z]+') AS words
+       regexp_extract_all(regexp_replace(regexp_replace(text, '(http|www)[^ ]+', '', 'g'), '[^a-z ]', '', 'g'),
+            '[a-z]+') AS words
 FROM spaced

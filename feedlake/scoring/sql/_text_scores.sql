@@ -11,5 +11,6 @@ WITH texts AS (
     GROUP BY text
 )
 SELECT text, tokens, matches, (total * 100)::BIGINT / (100 * greatest(matches, 1)) AS score,
-       CASE WHEN total * 10 > matches THEN 'positive' WHEN total * 10 < -matches THEN 'negative' ELSE 'neutral' END AS label
+       CASE WHEN total * 10 > matches THEN 'positive' WHEN total * 10 < -matches THEN 'negative'
+            ELSE 'neutral' END AS label
 FROM sums

@@ -4,7 +4,8 @@ WITH labelled AS (
            CASE WHEN score > step / 20 THEN 'positive' WHEN score < -step / 20 THEN 'negative'
                 WHEN score IS NOT NULL THEN 'neutral' END AS label
     FROM range(11) steps (step)
-    LEFT JOIN (SELECT title_sentiment_score AS score, verdict FROM _scored JOIN _verdicts USING (link) WHERE is_judged) ON true
+    LEFT JOIN (SELECT title_sentiment_score AS score, verdict FROM _scored JOIN _verdicts USING (link) WHERE is_judged)
+         ON true
 )
 SELECT threshold,
        count(*) FILTER (label = 'positive') AS positive_count,

@@ -1,5 +1,6 @@
 """Session settings, and the shared folder in which jobs keep what must outlive an executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -57,7 +60,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job keeps its tables: the folder given, or else a new one under the shared folder."""
-    return str(output_dir) if output_dir else f"{shared_folder(spark)}/feedlake-output-{uuid.uuid4().hex}"
+    if output_dir:
+        return str(output_dir)
+    folder = f"{shared_folder(spark)}/feedlake-output-{uuid.uuid4().hex}"
+    log.info("no output folder was given; writing to %s", folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession) -> str:

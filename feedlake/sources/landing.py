@@ -1,12 +1,14 @@
-"""Landing files: JSON arrays of queue messages, in one folder per UTC day."""
+"""Files of queue messages in one folder per UTC day: JSON arrays as they land, and JSON Lines once compacted."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.json_text import parse_array
+from feedlake.schemas import no_rows
 from feedlake.sources.files import Folder
 
 MESSAGES_PER_FILE = 100
@@ -55,3 +57,21 @@ def parse_files(files: DataFrame) -> DataFrame:
 def messages_of(parsed_files: DataFrame) -> DataFrame:
     """One row for each ``message`` of each valid file."""
     return parsed_files.select("*", F.explode("messages").alias("message")).drop("messages")
+
+
+def write_message_lines(messages: DataFrame, path: str, messages_per_file: int) -> None:
+    """Write each ``message`` as one line, replacing the folder of every ``load_date`` that occurs.
+
+    Adaptive rebalancing gives a quiet day to one task and splits a busy one among many.
+    """
+    lines = messages.select("load_date", F.coalesce(F.to_json("message"), F.lit("null")).alias("value"))
+    writer = lines.hint("rebalance", "load_date").write.partitionBy("load_date").mode("overwrite")
+    writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=messages_per_file).text(path)
+
+
+def read_message_lines(spark: SparkSession, path: str, days: Sequence[date]) -> DataFrame:
+    """The ``load_date`` and ``body`` of each message in the JSON Lines files of some days."""
+    if not days:
+        return no_rows(spark, {"load_date": "date", "body": "string"})
+    lines = spark.read.text([f"{path}/load_date={day}" for day in days])
+    return lines.select(folder_date("_metadata.file_path").alias("load_date"), F.col("value").alias("body"))

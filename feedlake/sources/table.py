@@ -21,6 +21,7 @@ from feedlake.sources.files import Folder
 
 FULL, APPEND, PATCH = "full", "append", "patch"
 COMMITTED = "[0-9]*"
+REMOVAL_FLAG = {"_removed": "boolean"}
 
 # Patches are folded into the table at this many, which bounds the work that they add to a read.
 MAX_PATCHES = 24
@@ -74,8 +75,10 @@ class Table:
         commits = self._live_commits()
         if all(commit.kind != PATCH for commit in commits):
             return self._scan(commits, self.schema)
-        schema = self.schema | {"_removed": "boolean"}
-        parts = {commit: self._scan([commit], schema).withColumn("_version", F.lit(commit.version)) for commit in commits}
+        parts = {
+            commit: self._scan([commit], self.schema | REMOVAL_FLAG).withColumn("_version", F.lit(commit.version))
+            for commit in commits
+        }
         patches = reduce(DataFrame.union, (rows for commit, rows in parts.items() if commit.kind == PATCH))
         patched = patches.groupBy(*self.key).agg(F.max("_version").alias("_patched_in"))
         outdated = F.col("_version") < F.col("_patched_in")
@@ -110,7 +113,7 @@ class Table:
         if self.version() == 0:
             self.replace(rows.where(~removed), step)
             return
-        self._commit(PATCH, conform(rows.withColumn("_removed", removed), self.schema | {"_removed": "boolean"}), step)
+        self._commit(PATCH, conform(rows.withColumn("_removed", removed), self.schema | REMOVAL_FLAG), step)
         if len(self._live_commits()) > MAX_PATCHES:
             self.compact()
 

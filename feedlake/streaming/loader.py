@@ -49,6 +49,7 @@ class Loader:
                 }
             )
             status = F.when(F.col("messages").isNull(), "skipped").otherwise("loaded")
+            outcomes = parsed.withColumns({"status": status, "message_count": F.array_size("messages")})
             # The history comes last, so that a batch replayed after a stop finds the same files unseen.
             self.staging.append(deliveries, batch_number)
-            self.history.append(parsed.withColumns({"status": status, "message_count": F.array_size("messages")}), batch_number)
+            self.history.append(outcomes, batch_number)

@@ -25,8 +25,10 @@ ODD_ROWS = {
         delivery("undated", "2024-03-10 05:45", published=None),
         delivery("clock-change", "2024-03-10 06:00", published="2024-03-10T02:30:00.123456"),
         delivery("before-epoch", published="1969-12-31T23:59:59.9995Z"),
-        delivery("letters", title="\u0130yi \u212aelvin GOOD naïve\u00a0bad", summary="HTTP://a.b\u2003www ok www.x 1<2"),
+        delivery("letters", title="\u0130yi \u212aelvin GOOD naïve\u00a0bad"),
+        delivery("addresses", summary="HTTP://a.b\u2003www ok www.x 1<2"),
         delivery("markup", summary="<p\nclass=x>good &amp; <>bad</p>\t<<<", source="daily "),
+        *(delivery(f"page?{query}") for query in ("id=1", "utm_a=x&id=1#top", "id=1&gclid=y ", "id=2&not_utm_a=x")),
         *(delivery(f"long-{copy}", title=LONG_TITLE, source=f"Long {copy}") for copy in range(3)),
     ],
     "queue_messages": [

@@ -6,11 +6,11 @@ from itertools import groupby
 import pytest
 
 from feedlake.plans.producer import Producer, produce_feed_messages
-from feedlake.quality.transport_audits import feed_outages
+from feedlake.quality.transport_audits import feed_outages, poll_yield
 from feedlake.schemas import ENTRY_FIELDS
 from feedlake.sources.feeds import extract_feed_entries, feed_entries
 from tests import by_hand
-from tests.support import assert_same_rows, frame, input_rows, poll, stopped_before_commit, utc, values
+from tests.support import add_file, assert_same_rows, frame, input_rows, poll, stopped_before_commit, utc, values
 
 
 def entries_of(spark, *bodies) -> list[tuple]:
@@ -69,6 +69,13 @@ def test_outages_match_those_found_by_hand(spark, tables):
     assert_same_rows(feed_outages(spark, tables), expected)
 
 
+def test_a_poll_is_idle_without_new_links_and_overrun_with_only_new_ones(spark, data_dir):
+    listings = [("a", "a", "b"), ("b", "a"), (None,), ("b", "c"), ("d", "e"), ("a",)]
+    add_file(data_dir, "feed_polls", [poll(-n, f"2024-01-01 0{n}:00", *links) for n, links in enumerate(listings)])
+    columns = ("poll_count", "link_count", "idle_polls", "overrun_polls")
+    assert values(poll_yield(spark, data_dir), *columns) == [(5, 5, 2, 1)]
+
+
 def test_the_producer_sends_new_links_once(spark, tables, output_dir):
     columns = ["poll_id", "position", "polled_at", *ENTRY_FIELDS]
     sent = produce_feed_messages(spark, tables, output_dir).where("msg_id IS NOT NULL")

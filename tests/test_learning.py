@@ -5,7 +5,6 @@ from pathlib import Path
 from statistics import fmean
 
 import numpy as np
-import pytest
 from pyspark.ml import PipelineModel
 
 from feedlake.learning.effects import source_and_day_effects

@@ -10,7 +10,7 @@ from feedlake.operators.incremental import above_high_water_mark, not_yet_stored
 from feedlake.operators.joins import join_null_safe
 from feedlake.operators.ordered import collapse_runs, with_previous, with_total_below
 from feedlake.operators.word_lookup import WordLookup
-from tests.support import assert_same_rows, frame, records, values
+from tests.support import assert_same_rows, frame, values
 
 
 @pytest.fixture(scope="module")
