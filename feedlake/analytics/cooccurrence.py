@@ -8,6 +8,7 @@ from feedlake.analytics.keywords import with_keywords
 from feedlake.functions.exact import wide
 from feedlake.functions.text import content_digest
 from feedlake.operators.components import connected_components
+from feedlake.operators.word_lookup import WordLookup
 from feedlake.session import materialize
 from feedlake.sources.inputs import read_input
 
@@ -29,7 +30,8 @@ class TitleKeywords:
     """The keyword sets of all titles, and the number of titles that hold each keyword."""
 
     def __init__(self, articles: DataFrame, stop_words: DataFrame, tile_keywords: int = TILE_KEYWORDS):
-        self.titles = materialize(with_keywords(articles, "title", stop_words).select("keywords"))
+        titles = with_keywords(articles, "title", stop_words)
+        self.titles = materialize(titles.select("keywords", F.size("keywords").alias("length")))
         self.title_count = self.titles.count()
         self.counts = materialize(self.titles.select(F.explode("keywords").alias("keyword")).groupBy("keyword").count())
         self._tile_keywords = tile_keywords
@@ -37,12 +39,13 @@ class TitleKeywords:
     def pairs(self, min_titles: int) -> DataFrame:
         """The pairs that ``min_titles`` titles hold, with their lift. Each task sums its pairs before the shuffle."""
         frequent = self.counts.where(F.col("count") >= min_titles)
-        is_short = F.size("keywords") <= self._tile_keywords
-        short = self.titles.where(is_short).select("keywords", F.posexplode("keywords").alias("index", "keyword_a"))
+        titles = self._without_rare_keywords(frequent)
+        is_short = F.col("length") <= self._tile_keywords
+        short = titles.where(is_short).select("keywords", F.posexplode("keywords").alias("index", "keyword_a"))
         later = F.explode(F.slice("keywords", F.col("index") + 2, self._tile_keywords))
         pairs = (
             short.select("keyword_a", later.alias("keyword_b"), F.lit(1).alias("copies"))
-            .union(self._pairs_of_long_titles(self.titles.where(~is_short), frequent))
+            .union(self._pairs_of_long_titles(titles.where(~is_short), frequent))
             .groupBy("keyword_a", "keyword_b")
             .agg(F.sum("copies").alias("pair_count"))
             .where(F.col("pair_count") >= min_titles)
@@ -69,6 +72,13 @@ class TitleKeywords:
         )
         return members.join(materialize(themes), "component").select("keyword", "theme", "theme_size", "link_count")
 
+    def _without_rare_keywords(self, frequent: DataFrame) -> DataFrame:
+        """Spare the pairs that cannot be frequent, if the frequent keywords are few enough to look up in each task."""
+        lookup = WordLookup(frequent.selectExpr("keyword AS word", "keyword AS value"))
+        if not lookup.is_inline:
+            return self.titles
+        return lookup.attach(self.titles, kept=F.col("keywords")).withColumn("keywords", F.array_compact("kept"))
+
     def _pairs_of_long_titles(self, titles: DataFrame, frequent: DataFrame) -> DataFrame:
         """Pair up very long titles exactly, without one task doing a whole title.
 

@@ -14,7 +14,7 @@ from feedlake.operators.bloom import BLOOM_FILTER, build_bloom_filter, certainly
 from feedlake.scoring.classifier import Classifier, predict
 from feedlake.session import materialize, output_folder
 from feedlake.sources.feeds import extract_feed_entries
-from feedlake.sources.inputs import read_input
+from feedlake.sources.inputs import read_input, read_staging
 from feedlake.sources.table import Table
 
 LINK_SKETCHES = {"source": "string", "load_date": "date", "delivery_count": "bigint", "sketch": "binary"}
@@ -99,7 +99,7 @@ def approx_unseen_links(spark: SparkSession, data_dir: str, output_dir: str | No
     """Screen polled links against a stored Bloom filter of all known links. No known link gets through."""
     ledger = read_input(spark, data_dir, "seen_links")
     known = ledger.union(datasets.deliveries(spark, data_dir).select("link"))
-    at_most = ledger.count() + read_input(spark, data_dir, "feed_staging").count()
+    at_most = ledger.count() + read_staging(spark, data_dir).count()
     summary = Table(spark, f"{output_folder(spark, output_dir)}/known_links_filter", BLOOM_FILTER)
     summary.replace(build_bloom_filter(known, "link", at_most))
     candidates = (

@@ -14,7 +14,7 @@ from feedlake.functions.exact import clamp, fraction_order, wide
 from feedlake.functions.labels import title_tone
 from feedlake.functions.timestamps import publication_date, utc_date
 from feedlake.operators.ranking import first_per_group
-from feedlake.sources.inputs import read_input
+from feedlake.sources.inputs import read_staging
 
 # Up to this many articles in a source, the strengths of its shifts can be compared in 38-digit integers.
 MAX_EXACT_ARTICLES = 2_000_000_000
@@ -148,7 +148,7 @@ def smooth(days: DataFrame, daily_decay: float = 0.8) -> DataFrame:
 
 def forecast_source_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each source's tone over the four weeks up to the latest load, and project it over the coming week."""
-    today = read_input(spark, data_dir, "feed_staging").agg(utc_date(F.max("load_timestamp"))).first()[0]
+    today = read_staging(spark, data_dir).agg(utc_date(F.max("load_timestamp"))).first()[0]
     return forecast(daily_tone(datasets.scored_titles(spark, data_dir)), F.lit(today).cast("date"))
 
 

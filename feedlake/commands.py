@@ -14,7 +14,7 @@ from feedlake.scoring import classifier
 from feedlake.scoring.jobs import draw_sample
 from feedlake.scoring.neural import LanguageModel, NeuralClassifier
 from feedlake.session import materialize
-from feedlake.sources.inputs import read_for_parsing, read_input
+from feedlake.sources.inputs import read_for_parsing, read_input, read_staging
 from feedlake.sources.landing import read_landing_folder
 from feedlake.streaming.loader import Loader
 
@@ -36,7 +36,7 @@ def cycle(
     spark: SparkSession, data_dir: str, output_dir: str, quarantine: bool = False, database: str | None = None
 ) -> DataFrame:
     """Run the hourly cycle over the staged history and all that was loaded since. Fail if a check does."""
-    history, loaded = read_input(spark, data_dir, "feed_staging"), Loader(spark, output_dir).staging.read()
+    history, loaded = read_staging(spark, data_dir), Loader(spark, output_dir).staging.read()
     hourly = Cycle(Warehouse(spark, output_dir, database), datasets.lexicon_scorer(spark, data_dir), quarantine)
     results = hourly.run(history.union(loaded.select(*history.columns)))
     raise_on_failure(results)

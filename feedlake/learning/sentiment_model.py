@@ -1,5 +1,6 @@
 """A three-class sentiment model trained on the verdicts: logistic regression on hashed words."""
 
+import json
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -15,6 +16,7 @@ from feedlake.functions.text import tokens
 from feedlake.learning.training import for_training, save_model
 from feedlake.scoring.reviews import verdicts
 from feedlake.session import materialize, output_folder
+from feedlake.sources.files import Folder
 from feedlake.sources.inputs import read_input
 from feedlake.sources.table import Table
 
@@ -40,9 +42,9 @@ PENALTY = 3.0
 
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train on three quarters of the judged articles, log the accuracy on the rest, and label all articles.
+    """Train on three quarters of the judged articles, measure the accuracy on the rest, and label all articles.
 
-    The model is saved under ``models`` in the output folder, and the labels come from it as loaded back.
+    The model and its accuracy are saved under ``models`` in the output folder. The labels come from it as loaded back.
     """
     folder = output_folder(spark, output_dir)
     reviews = read_input(spark, data_dir, "article_reviews")
@@ -51,7 +53,9 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str, output_dir: s
 
     predictions = Table(spark, f"{folder}/trained_predictions", TRAINED_PREDICTIONS)
     predictions.replace(classify(articles, PipelineModel.load(model_path)))
-    log.info("%s: accuracy %s on the test articles", model_path, held_out_accuracy(predictions.read()))
+    accuracy = held_out_accuracy(predictions.read())
+    log.info("accuracy on the test articles: %s", accuracy)
+    Folder(spark, model_path).write("evaluation.json", json.dumps({"test_accuracy": accuracy}).encode())
     return predictions.read()
 
 

@@ -17,7 +17,7 @@ from feedlake.plans.warehouse import Warehouse
 from feedlake.quality.checks import checks_on
 from feedlake.schemas import INPUTS, PROVENANCE, PUBLICATION_TIME
 from feedlake.session import materialize, output_folder
-from feedlake.sources.inputs import read_input
+from feedlake.sources.inputs import read_staging
 from feedlake.sources.table import Table
 
 
@@ -33,7 +33,7 @@ def build_clean(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def build_source_dim(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the source dimension: key, feed address, first and last article, and whether it is still active."""
-    sources = source_dimension(datasets.articles(spark, data_dir), read_input(spark, data_dir, "feed_staging"))
+    sources = source_dimension(datasets.articles(spark, data_dir), read_staging(spark, data_dir))
     return _store("build_source_dim", sources, output_dir)
 
 

@@ -41,4 +41,5 @@ def insert_above_mark(table: Table, rows: DataFrame, step: int | None = None) ->
     (column,) = table.key
     if table.version() > 0:
         rows = above_high_water_mark(table.read(), rows, column, EMPTY_MARKS[column])
-    table.append(rows, step)
+    # In key order, the files' statistics let a dashboard skip the days that it does not show.
+    table.append(rows.sortWithinPartitions(column), step)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlake import datasets
 from feedlake.sources.files import Folder
-from feedlake.sources.inputs import read_input
+from feedlake.sources.inputs import read_staging
 from feedlake.sources.table import Table
 
 # By default the staged history is loaded month by month: up to each of these times, and then the rest.
@@ -24,7 +24,7 @@ class Run(NamedTuple):
 
 
 class RunLog:
-    """Plans a run for each cut-off, and one for whatever has been loaded since the last planned run.
+    """Plans a run up to each cut-off and one for the rest, and later one for whatever has been loaded since.
 
     A run's end is noted in the folder before the run starts, so a run that is stopped and repeated sees the
     same deliveries. Loads must reach staging whole and in time order; the streaming jobs take any order.
@@ -37,9 +37,12 @@ class RunLog:
 
         for cutoff in sorted(cutoffs)[len(self._ends) :]:
             self._plan((cutoff - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1))
-        newest = read_input(spark, data_dir, "feed_staging").agg(F.unix_micros(F.max("load_timestamp"))).first()[0]
-        if newest is not None and (len(self._ends) == len(cutoffs) or newest >= self._ends[-1]):
+        planned_until = self._ends[-1] if self._ends else None
+        newest = _newest_load(read_staging(spark, data_dir), planned_until)
+        if newest is not None:
             self._plan(newest + 1)
+        elif cutoffs and len(self._ends) == len(cutoffs):
+            self._plan(planned_until)
 
     def pending(self, table: Table) -> Iterator[Run]:
         """The runs that a table has not taken yet. Their filter on the load time reaches the scan of staging."""
@@ -52,3 +55,9 @@ class RunLog:
     def _plan(self, end: int) -> None:
         self._ends.append(max([end, *self._ends[-1:]]))
         self._notes.write(f"{len(self._ends):08d}_{self._ends[-1]}")
+
+
+def _newest_load(staging: DataFrame, since: int | None) -> int | None:
+    """The latest load time at or after another, both in microseconds."""
+    recent = staging if since is None else staging.where(f"load_timestamp >= timestamp_micros({since})")
+    return recent.agg(F.unix_micros(F.max("load_timestamp"))).first()[0]

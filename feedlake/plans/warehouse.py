@@ -57,7 +57,7 @@ class Warehouse:
         """Count the stored rows and run their checks, logging the outcome of each."""
         if not checks_on(name):
             return Inspection(self.read(name).count(), [])
-        results = run_checks(checks_on(name), self.read).collect()
+        results = run_checks(checks_on(name), self.read).drop("example").collect()
         failed = []
         for result in results:
             outcome = f"{result.check_name}({result.column_name}): {result.failures} failures"

@@ -5,11 +5,18 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NOT_NULL, UNIQUE, RELATIONSHIPS = "not_null", "unique", "relationships"
 
+FAILURES_OF_A_VALUE = f"""
+    CASE WHEN value IS NULL THEN if(kind = '{NOT_NULL}', copies, 0)
+         WHEN kind = '{UNIQUE}' AND copies > 1 THEN 1
+         WHEN kind = '{RELATIONSHIPS}' AND NOT in_parent THEN copies
+         ELSE 0
+    END"""
+
 
 @dataclass(frozen=True)
 class Check:
@@ -65,27 +72,25 @@ def run_checks(checks: Sequence[Check], read: Callable[[str], DataFrame]) -> Dat
     """
     if not checks:
         raise ValueError("there are no checks to run")
-    table, column, kind = (
-        f"elt(check_no, {', '.join(repr(getattr(check, field)) for check in checks)})"
-        for field in ("table", "column", "kind")
-    )
-    failures = f"""
-        CASE WHEN value IS NULL THEN if({kind} = '{NOT_NULL}', copies, 0)
-             WHEN {kind} = '{UNIQUE}' AND copies > 1 THEN 1
-             WHEN {kind} = '{RELATIONSHIPS}' AND NOT in_parent THEN copies
-             ELSE 0
-        END"""
+
+    def of_check(field: str) -> Column:
+        return F.expr(f"array({', '.join(repr(getattr(check, field)) for check in checks)})[check_no]")
+
     return (
         _checked_values(checks, read)
         .groupBy("check_no", "value")
-        .agg(F.expr("sum(copies) AS copies"), F.expr("bool_or(in_parent) AS in_parent"))
-        .selectExpr("*", f"{failures} AS failures")
-        # The sound values are added up first, because a minimum over text makes Spark sort what it is given.
-        .groupBy("check_no", F.expr("if(failures > 0, value, NULL) AS bad_value"))
-        .agg(F.expr("sum(failures) AS failures"), F.expr("sum(copies) AS copies"))
+        .agg(F.sum("copies").alias("copies"), F.bool_or("in_parent").alias("in_parent"))
+        .withColumn("kind", of_check("kind"))
+        .withColumn("failures", F.expr(FAILURES_OF_A_VALUE))
         .groupBy("check_no")
-        .agg(*map(F.expr, ["sum(failures) AS failures", "sum(copies) AS row_count", "min(bad_value) AS example"]))
-        .selectExpr(f"{table} AS table_name", f"{column} AS column_name", f"{kind} AS check_name", "*")
+        .agg(
+            of_check("table").alias("table_name"),
+            of_check("column").alias("column_name"),
+            of_check("kind").alias("check_name"),
+            F.sum("failures").alias("failures"),
+            F.sum("copies").alias("row_count"),
+            F.expr("min(if(failures > 0, value, NULL))").alias("example"),
+        )
         .drop("check_no")
     )
 
@@ -93,7 +98,7 @@ def run_checks(checks: Sequence[Check], read: Callable[[str], DataFrame]) -> Dat
 def _checked_values(checks: Sequence[Check], read: Callable[[str], DataFrame]) -> DataFrame:
     """One row of ``check_no``, ``value``, ``copies`` and ``in_parent`` for each check and each row that it reads."""
     cells = defaultdict(list)
-    for number, check in enumerate(checks, start=1):
+    for number, check in enumerate(checks):
         value = f"if({check.column} IS NULL, NULL, '')" if check.kind == NOT_NULL else f"string({check.column})"
         cells[check.table].append(f"{number}, {value}, 1, false")
         if check.parent:
@@ -103,5 +108,5 @@ def _checked_values(checks: Sequence[Check], read: Callable[[str], DataFrame]) -
         for table, rows in cells.items()
     ]
     # A row that weighs nothing gives the checks of an empty table their result.
-    numbers = tables[0].sparkSession.range(1, len(checks) + 1, numPartitions=1)
+    numbers = tables[0].sparkSession.range(len(checks), numPartitions=1)
     return reduce(DataFrame.union, tables).union(numbers.selectExpr("int(id)", "NULL", "0", "false"))

@@ -10,7 +10,7 @@ from feedlake.operators.ordered import collapse_runs, with_previous
 from feedlake.operators.ranking import first_per_group
 from feedlake.session import materialize
 from feedlake.sources.feeds import extract_feed_entries, is_feed_document
-from feedlake.sources.inputs import read_for_parsing, read_input
+from feedlake.sources.inputs import read_for_parsing, read_staging
 
 
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def load_gaps(spark: SparkSession, data_dir: str, gap_minutes: int = 60) -> Data
     """
     gap = gap_minutes * MINUTE
     return (
-        read_input(spark, data_dir, "feed_staging")
+        read_staging(spark, data_dir)
         .groupBy(floor_time("load_timestamp", gap))
         .agg(F.min("load_timestamp").alias("resumed_at"), F.max("load_timestamp").alias("last_load"))
         .withColumn("stopped_at", F.lag("last_load").over(Window.orderBy("resumed_at")))

@@ -11,6 +11,9 @@ from feedlake.operators.word_lookup import MAX_INLINE_WORDS, WordLookup
 
 BIAS_TOKEN = "[bias]"
 
+# Each class adds an expression to the plan.
+MAX_CLASSES = 1_000
+
 # The input length of the supplied model, which was trained on no more words than this.
 MODEL_INPUT_WORDS = 512
 
@@ -55,9 +58,9 @@ class LinearClassifier:
     ):
         units = F.round(F.col("weight") * UNIT).cast("bigint")
         bias = F.sum(F.when(F.col("token") == BIAS_TOKEN, units).otherwise(0))
-        self._biases = dict(sorted(weights.groupBy("class_name").agg(bias).collect()))
-        if not self._biases:
-            raise ValueError("the model has no classes")
+        self._biases = dict(sorted(weights.groupBy("class_name").agg(bias).take(MAX_CLASSES + 1)))
+        if not 0 < len(self._biases) <= MAX_CLASSES:
+            raise ValueError(f"a model must have from 1 to {MAX_CLASSES} classes")
         by_class = F.array(*(F.sum(F.when(F.col("class_name") == name, units).otherwise(0)) for name in self._biases))
         table = weights.groupBy(F.col("token").alias("word")).agg(by_class.alias("value"))
         self._weights = WordLookup(table, max_inline_words)

@@ -12,6 +12,7 @@ from feedlake.scoring.classifier import Classifier, predict
 from feedlake.scoring.neural import LanguageModel, NeuralClassifier
 from feedlake.session import output_folder
 
+# The number of articles that a costly model is given by default.
 SAMPLE_SIZE = 5_000
 
 

@@ -1,30 +1,40 @@
 """The input tables: Parquet files or folders named ``<table>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from feedlake.schemas import INPUTS, ddl
+from feedlake.schemas import INPUTS, Schema, ddl
 from feedlake.sources.files import Folder
 
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUTS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of raw documents, dealing them out to all cores if it has too few splits to occupy them."""
+    """Read a table of raw documents, dealing them out to all cores if it has too few splits to occupy them.
+
+    Documents that repeat from poll to poll compress so well that a small file can hold a great deal of work.
+    """
     rows = read_input(spark, data_dir, name)
     return rows.repartition(spark.sparkContext.defaultParallelism) if _leaves_cores_idle(rows) else rows
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "feed_staging")
+    return read_input(spark, data_dir, "feed_staging")
+
+
+def stream_reader(spark: SparkSession, schema: Schema) -> DataStreamReader:
+    """A reader of files that works a large backlog off in micro-batches of a size that the cluster can hold."""
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(ddl(schema)).option("maxBytesPerTrigger", batch_bytes)
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream that picks up each new file once."""
-    reader = spark.readStream.schema(ddl(INPUTS[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, INPUTS[name])
     path = f"{data_dir}/{name}.parquet"
     if Folder(spark, path).exists():
         return reader.parquet(path)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from feedlake.functions.json_text import parse_array
 from feedlake.schemas import no_rows
 from feedlake.sources.files import Folder
+from feedlake.sources.inputs import stream_reader
 
+# The most messages that one landing file holds.
 MESSAGES_PER_FILE = 100
 
 
@@ -36,7 +38,7 @@ def pack_messages(messages: DataFrame, messages_per_file: int = MESSAGES_PER_FIL
 def read_landing_folder(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
     """One row of ``file_path``, ``landed_at`` and ``file_text`` for each file at any depth of a folder."""
     Folder(spark, path).create()
-    reader = (spark.readStream if as_stream else spark.read).schema("value string")
+    reader = stream_reader(spark, {"value": "string"}) if as_stream else spark.read.schema("value string")
     return reader.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("landed_at"),

@@ -18,6 +18,7 @@ from feedlake.operators.incremental import upsert
 from feedlake.operators.joins import join_null_safe
 from feedlake.schemas import Schema, conform, ddl, no_rows
 from feedlake.sources.files import Folder
+from feedlake.sources.inputs import stream_reader
 
 FULL, APPEND, PATCH = "full", "append", "patch"
 COMMITTED = "[0-9]*"
@@ -92,7 +93,7 @@ class Table:
 
     def stream_appended(self) -> DataFrame:
         """The appended rows as a stream, which sees a write only once it is committed."""
-        return self.spark.readStream.schema(ddl(self.schema)).parquet(self.folder.child(f"{COMMITTED}-{APPEND}*"))
+        return stream_reader(self.spark, self.schema).parquet(self.folder.child(f"{COMMITTED}-{APPEND}*"))
 
     def replace(self, rows: DataFrame, step: int | None = None) -> None:
         self._commit(FULL, conform(rows, self.schema), step)

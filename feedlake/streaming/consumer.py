@@ -11,6 +11,7 @@ from feedlake.sources.inputs import stream_input
 from feedlake.sources.landing import MESSAGES_PER_FILE, folder_date, pack_messages, read_landing_folder
 from feedlake.streaming.runner import AppendSink, run_streams
 
+# The longest that a message waits to be landed.
 FLUSH_INTERVAL = "15 minutes"
 
 

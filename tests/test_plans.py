@@ -24,8 +24,8 @@ def plan(capsys):
 
 
 def test_scored_articles_take_one_shuffle_with_repeats_dropped_before_it(spark, tiny_tables, plan):
-    steps = re.findall(r"Exchange hash|WindowGroupLimit|Join|Python", plan(datasets.scored(spark, tiny_tables)))
-    assert steps == ["WindowGroupLimit", "Exchange hash", "WindowGroupLimit"]
+    steps = re.findall(r"Exchange|WindowGroupLimit|Join|Python", plan(datasets.scored(spark, tiny_tables)))
+    assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
 
 
 @pytest.mark.parametrize(
