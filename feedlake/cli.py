@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from feedlake import commands
 from feedlake.analytics import cooccurrence, estimates, headlines, keywords, periods, sources, trends, watchlist
 from feedlake.learning import effects, lexicon_expansion, semantic_topics, sentiment_model, topics, word_weights
-from feedlake.plans import compaction, cycle, drift, first_loads, incremental_loads, ingestion, producer
+from feedlake.plans import compaction, drift, first_loads, hourly, incremental_loads, ingestion, producer
+from feedlake.plans.cycle import QualityError
 from feedlake.quality import delivery_audits, identity_audits, reports, transport_audits
 from feedlake.scoring import evaluation, jobs, reviews
 from feedlake.session import build_session
@@ -32,8 +33,9 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     compaction.compact_landing_files,
     ingestion.ingest_feeds_to_staging,
     ingestion.landing_to_dashboard,
-    cycle.hourly_cycle,
-    cycle.hourly_cycle_rerun,
+    hourly.hourly_cycle,
+    hourly.hourly_cycle_rerun,
+    hourly.hourly_cycle_incremental,
     first_loads.build_base,
     first_loads.build_clean,
     first_loads.build_source_dim,
@@ -136,6 +138,7 @@ OPTIONS = {
     "model_dir": {"help": "folder with model.onnx, tokenizer.json and config.json"},
     "database": {"help": "catalog database in which to publish the reporting views"},
     "quarantine": {"action": "store_true", "help": "set aside the deliveries that would fail a check"},
+    "incremental": {"action": "store_true", "help": "handle only the deliveries loaded since the last cycle"},
     "table": {"help": "the one table to check, by the name of the job that builds it"},
     "every": {"help": "keep running, with a micro-batch at an interval such as '5 minutes'"},
     "close_after": {"help": "delay, such as '7 days', after which a window is final and leaves the state"},
@@ -159,7 +162,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("feedlake").setLevel(logging.INFO)
     try:
         result = job(build_session(), **options)
-    except cycle.QualityError as error:
+    except QualityError as error:
         print(error, file=sys.stderr)
         return 1
     if save:

@@ -4,10 +4,12 @@ They share one folder, in which each keeps its progress, so that any of them can
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake import datasets
 from feedlake.plans import ingestion
-from feedlake.plans.cycle import Cycle, QualityError, raise_on_failure, stage_report
+from feedlake.plans.cycle import Cycle, QualityError, raise_on_failure
+from feedlake.plans.hourly import stage_report
 from feedlake.plans.warehouse import Warehouse
 from feedlake.quality.checks import checks_on, run_checks
 from feedlake.scoring import classifier
@@ -28,17 +30,22 @@ def ingest(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
 def load(spark: SparkSession, landing_dir: str, output_dir: str, every: str | None = None) -> DataFrame:
     """Append the JSON array files that another consumer lands to the staging table, and return the load history."""
     loader = Loader(spark, output_dir)
-    loader.run(read_landing_folder(spark, landing_dir, as_stream=True), every=every)
+    loader.run(read_landing_folder(spark, landing_dir, as_stream=True), F.current_timestamp(), every)
     return loader.history.read()
 
 
 def cycle(
-    spark: SparkSession, data_dir: str, output_dir: str, quarantine: bool = False, database: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    quarantine: bool = False,
+    incremental: bool = False,
+    database: str | None = None,
 ) -> DataFrame:
     """Run the hourly cycle over the staged history and all that was loaded since. Fail if a check does."""
     history, loaded = read_staging(spark, data_dir), Loader(spark, output_dir).staging.read()
-    hourly = Cycle(Warehouse(spark, output_dir, database), datasets.lexicon_scorer(spark, data_dir), quarantine)
-    results = hourly.run(history.union(loaded.select(*history.columns)))
+    warehouse, scorer = Warehouse(spark, output_dir, database), datasets.lexicon_scorer(spark, data_dir)
+    results = Cycle(warehouse, scorer, quarantine, incremental).run(history.union(loaded.select(*history.columns)))
     raise_on_failure(results)
     return stage_report(spark, results)
 

@@ -11,17 +11,24 @@ from feedlake.schemas import ENTRY, ddl
 
 ENTRY_TYPE = f"struct<{ddl(ENTRY)}>"
 MESSAGE_TYPE = f"struct<msg_id: string, rss_entry: {ENTRY_TYPE}>"
-STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+STRICT_OPTIONS = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'salvaged')"
+)
 
 # JSON allows an object to repeat a key. Without this setting a variant does not, and the text would pass for broken.
 VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def parse_whole(column: str, data_type: str) -> Column:
-    """The value of a text that is, as a whole, one JSON value of the given type; null for any other text."""
-    # Spark stops reading after the first value. Inside an array that must end in null, trailing text is an error.
-    pair = f"from_json(concat('[', {column}, ',null]'), 'array<{data_type}>', {STANDARD_JSON})"
-    return F.expr(f"explode_outer(transform(array({pair}), p -> if(size(p) = 2 AND p[1] IS NULL, p[0], NULL)))")
+    """The value of a text that is, as a whole, one JSON value of the given type; null for any other text.
+
+    Left to itself, Spark ignores whatever follows the first value and salvages parts of a broken one. So the
+    text is read as the first of two array elements, inside a record that says whether anything was salvaged.
+    """
+    wrapped = f"""concat('{{"pair":[', {column}, ',null]}}')"""
+    parsed = f"from_json({wrapped}, 'pair array<{data_type}>, salvaged string', {STRICT_OPTIONS})"
+    is_whole = "json.salvaged IS NULL AND size(json.pair) = 2 AND json.pair[1] IS NULL"
+    return F.expr(f"explode_outer(transform(array({parsed}), json -> if({is_whole}, json.pair[0], NULL)))")
 
 
 def parse_entry(column: str) -> Column:

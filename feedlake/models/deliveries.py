@@ -1,5 +1,7 @@
 """From staged JSON to articles. A delivery is one arrival of an entry; an article is a link's latest delivery."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ DELIVERY_RANK = ("load_timestamp", "id", "rss_entry", "feed_url")
 REQUIRED_FIELDS = ("link", "title", "source")
 
 
+class Triage(NamedTuple):
+    usable: DataFrame
+    faulty: DataFrame
+
+
 def with_entry_fields(staging: DataFrame) -> DataFrame:
     """Add the fields of the JSON text in ``rss_entry``, and ``has_entry``, which says whether it is an object."""
     return staging.select("*", parse_entry("rss_entry").alias("_entry")).selectExpr(
@@ -52,9 +59,9 @@ def latest_articles(deliveries: DataFrame) -> DataFrame:
     return as_articles(first_per_group(deliveries, same_link, [F.desc(column) for column in DELIVERY_RANK]))
 
 
-def split_faulty(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_faulty(deliveries: DataFrame) -> Triage:
     """The usable typed deliveries, and those that would stop the hourly cycle, with their ``reasons``."""
     is_usable = F.expr(" AND ".join(f"{field} IS NOT NULL" for field in REQUIRED_FIELDS))
     missing = F.array(*(F.when(F.col(field).isNull(), f"null_{field}") for field in REQUIRED_FIELDS))
     reasons = F.when(F.col("has_entry"), F.array_compact(missing)).otherwise(F.array(F.lit("no_entry")))
-    return deliveries.where(is_usable), deliveries.where(~is_usable).withColumn("reasons", reasons)
+    return Triage(deliveries.where(is_usable), deliveries.where(~is_usable).withColumn("reasons", reasons))

@@ -32,3 +32,14 @@ def above_high_water_mark(stored: DataFrame, batch: DataFrame, column: str, floo
     """The rows of a batch beyond the greatest stored value of a column, or beyond ``floor`` if there is none."""
     mark = stored.agg(F.coalesce(F.max(column), F.lit(floor))).scalar()
     return batch.where(F.col(column) > mark)
+
+
+def newest_load(rows: DataFrame) -> int | None:
+    """The greatest ``load_timestamp`` in microseconds; None without rows."""
+    return rows.agg(F.unix_micros(F.max("load_timestamp"))).first()[0]
+
+
+def loaded_after(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a batch that were loaded after all stored ones. The bound is a constant, so it reaches the scan."""
+    newest = newest_load(stored)
+    return batch if newest is None else batch.where(f"load_timestamp > timestamp_micros({newest})")

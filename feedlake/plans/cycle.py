@@ -2,35 +2,64 @@
 
 import json
 import logging
-from collections.abc import Callable, Iterable
-from datetime import UTC, datetime
+from collections.abc import Iterable
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from feedlake import datasets
-from feedlake.functions.labels import total_of
 from feedlake.models import rollups
 from feedlake.models.deliveries import latest_articles, split_faulty, type_deliveries
 from feedlake.models.dimensions import date_dimension, source_dimension
 from feedlake.models.facts import as_events, enrich, join_dimension_keys
-from feedlake.plans.load_rules import LoadRule, insert_above_mark, insert_new_of_rebuilt, merge_rebuilt
-from feedlake.plans.warehouse import Warehouse
-from feedlake.schemas import Schema, conform
+from feedlake.operators.incremental import loaded_after
+from feedlake.plans.load_rules import LoadRule, insert_above_mark, insert_new, insert_new_of_rebuilt, merge_rebuilt
+from feedlake.plans.warehouse import VIEWS, Warehouse
 from feedlake.scoring.lexicon import LexiconScorer
-from feedlake.session import output_folder
 from feedlake.sources.files import Folder
-from feedlake.sources.inputs import read_staging
 from feedlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
-DAILY_STAGES = ("daily_trends", "source_daily", "source_sentiment_view", "overall_daily")
-STAGE_REPORT = {"position": "int", "stage": "string", "status": "string", "row_count": "bigint"}
-SECOND_CYCLE_FROM = datetime(2024, 3, 1, tzinfo=UTC)
+
+STAGES = (
+    "build_base",
+    "build_clean",
+    "build_source_dim",
+    "build_date_dim",
+    "build_events",
+    "build_enriched",
+    "score_sentiment",
+    "daily_trends",
+    "source_daily",
+    "source_sentiment_view",
+    "overall_daily",
+)
+
+# How each table takes rows that were computed from the whole history.
+LOAD_RULES: dict[str, LoadRule] = {
+    "quarantine_deliveries": Table.replace,
+    "build_base": Table.replace,
+    "build_clean": Table.replace,
+    "build_source_dim": Table.merge,
+    "build_date_dim": Table.merge,
+    "build_events": merge_rebuilt,
+    "build_enriched": insert_new_of_rebuilt,
+    "score_sentiment": Table.replace,
+    "daily_trends": insert_above_mark,
+    "source_daily": insert_above_mark,
+    "overall_daily": insert_above_mark,
+}
+
+# The tables that hold texts, and how each takes rows that were computed from the new deliveries alone.
+INCREMENTAL_RULES: dict[str, LoadRule] = {
+    "quarantine_deliveries": Table.append,
+    "build_base": Table.append,
+    "build_clean": Table.patch,
+    "build_events": Table.patch,
+    "build_enriched": insert_new,
+    "score_sentiment": Table.append,
+}
 
 
 class StageResult(NamedTuple):
@@ -43,29 +72,40 @@ class StageResult(NamedTuple):
 
 
 class QualityError(RuntimeError):
-    """A stage's output failed its checks."""
+    """A table failed its checks."""
 
 
 class Cycle:
-    """Runs cycles on a warehouse. With ``quarantine``, deliveries that would fail a check are set aside first.
+    """Runs cycles on a warehouse.
+
+    With ``quarantine``, deliveries that would fail a check are set aside first. With ``incremental``, only the
+    deliveries loaded since the last cycle are parsed, scored and written. That gives the same tables, provided
+    that loads reach staging whole and in time order and that the lexicon has not changed. A full cycle can
+    follow an incremental one at any time.
 
     A cycle ends by leaving its results in the warehouse's ``cycles`` folder. Until then the next run is the
     same cycle again: the tables that it has written are checked but not loaded a second time.
     """
 
-    def __init__(self, warehouse: Warehouse, scorer: LexiconScorer, quarantine: bool = False):
-        self.warehouse, self.scorer, self.quarantine = warehouse, scorer, quarantine
+    def __init__(
+        self, warehouse: Warehouse, scorer: LexiconScorer, quarantine: bool = False, incremental: bool = False
+    ):
+        self.warehouse = warehouse
+        self.scorer = scorer
+        self.quarantine = quarantine
+        self.incremental = incremental
+        self._rules = LOAD_RULES | INCREMENTAL_RULES if incremental else LOAD_RULES
         self._journal = Folder(warehouse.spark, f"{warehouse.folder}/cycles")
 
     def run(self, staging: DataFrame, stop_after: str | None = None) -> list[StageResult]:
         """Run or resume a cycle. A failed stage's table stays written, and the stages after it write nothing."""
         number = int(next(self._journal.names_descending("*.json"), "0").removesuffix(".json")) + 1
         results = []
-        for position, (stage, build) in enumerate(self._stages(staging, number).items(), start=1):
+        for position, stage in enumerate(STAGES, start=1):
             if results and results[-1].status != PASSED:
                 results.append(StageResult(number, position, stage, SKIPPED))
                 continue
-            build(stage)
+            self._build(stage, staging, number)
             row_count, failed_checks = self.warehouse.inspect(stage)
             status = FAILED if failed_checks else PASSED
             log.info("cycle %d, %s: %s with %d rows", number, stage, status, row_count)
@@ -76,86 +116,53 @@ class Cycle:
         self._journal.write(f"{number:08d}.json", lines.encode())
         return results
 
-    def _stages(self, staging: DataFrame, number: int) -> dict[str, Callable[[str], None]]:
+    def _build(self, stage: str, staging: DataFrame, number: int) -> None:
+        if stage in VIEWS:
+            self.warehouse.publish_views()
+        elif not self.warehouse.table(stage).has_reached(number):
+            if stage == "build_base" and self.quarantine:
+                self._load("quarantine_deliveries", staging, None)
+            self._load(stage, staging, number)
+
+    def _load(self, name: str, staging: DataFrame, step: int | None) -> None:
+        self._rules[name](self.warehouse.table(name), self._model(name, staging), step)
+
+    def _model(self, name: str, staging: DataFrame) -> DataFrame:
+        """The rows for a table, computed from the stored tables before it."""
         read = self.warehouse.read
 
-        def load(rule: LoadRule, model: Callable[[], DataFrame]) -> Callable[[str], None]:
-            def build(stage: str) -> None:
-                table = self.warehouse.table(stage)
-                if not table.has_reached(number):
-                    rule(table, model(), number)
-
-            return build
-
-        def keyed_articles() -> DataFrame:
-            return join_dimension_keys(read("build_clean"), read("build_source_dim"), read("build_date_dim"))
-
-        return {
-            "build_base": load(Table.replace, lambda: self._usable(type_deliveries(staging))),
-            "build_clean": load(Table.replace, lambda: latest_articles(read("build_base"))),
-            "build_source_dim": load(Table.merge, lambda: source_dimension(read("build_clean"), read("build_base"))),
-            "build_date_dim": load(Table.merge, lambda: date_dimension(read("build_clean"))),
-            "build_events": load(merge_rebuilt, lambda: as_events(keyed_articles())),
-            "build_enriched": load(insert_new_of_rebuilt, lambda: enrich(read("build_events"))),
-            "score_sentiment": load(Table.replace, lambda: self.scorer.score(read("build_enriched"))),
-            "daily_trends": load(insert_above_mark, lambda: rollups.headline_labels_by_day(read("score_sentiment"))),
-            "source_daily": load(insert_above_mark, lambda: rollups.headline_labels_by_source(read("score_sentiment"))),
-            "source_sentiment_view": lambda stage: self.warehouse.publish_views(),
-            "overall_daily": load(insert_above_mark, lambda: rollups.overall_labels_by_source(read("score_sentiment"))),
-        }
-
-    def _usable(self, deliveries: DataFrame) -> DataFrame:
-        if not self.quarantine:
-            return deliveries
-        usable, faulty = split_faulty(deliveries)
-        self.warehouse.table("quarantine_deliveries").replace(faulty)
-        return usable
+        def due(rows: DataFrame) -> DataFrame:
+            return loaded_after(read(name), rows) if self.incremental else rows
+
+        match name:
+            case "quarantine_deliveries":
+                return split_faulty(type_deliveries(due(staging))).faulty
+            case "build_base":
+                deliveries = type_deliveries(due(staging))
+                return split_faulty(deliveries).usable if self.quarantine else deliveries
+            case "build_clean":
+                return latest_articles(due(read("build_base")))
+            case "build_source_dim":
+                return source_dimension(read("build_clean"), staging)
+            case "build_date_dim":
+                return date_dimension(read("build_clean"))
+            case "build_events":
+                articles = due(read("build_clean"))
+                return as_events(join_dimension_keys(articles, read("build_source_dim"), read("build_date_dim")))
+            case "build_enriched":
+                return enrich(due(read("build_events")))
+            case "score_sentiment":
+                return self.scorer.score(due(read("build_enriched")))
+            case "daily_trends":
+                return rollups.headline_labels_by_day(read("score_sentiment"))
+            case "source_daily":
+                return rollups.headline_labels_by_source(read("score_sentiment"))
+            case "overall_daily":
+                return rollups.overall_labels_by_source(read("score_sentiment"))
+        raise ValueError(f"the cycle does not build {name}")
 
 
 def raise_on_failure(results: Iterable[StageResult]) -> None:
     for result in results:
         if result.status == FAILED:
             raise QualityError(f"{result.stage} failed its checks: {'; '.join(result.failed_checks)}")
-
-
-def stage_report(spark: SparkSession, results: Iterable[StageResult]) -> DataFrame:
-    """One row per stage with its status, its rows and the number of its checks that failed."""
-    rows = [
-        result._asdict() | {"failed_checks": None if result.status == SKIPPED else len(result.failed_checks)}
-        for result in results
-    ]
-    return _report(spark, rows, STAGE_REPORT | {"failed_checks": "int"})
-
-
-def hourly_cycle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run one cycle with no delivery set aside, and return the status of each stage."""
-    warehouse = Warehouse(spark, output_folder(spark, output_dir))
-    results = Cycle(warehouse, datasets.lexicon_scorer(spark, data_dir)).run(read_staging(spark, data_dir))
-    return stage_report(spark, results)
-
-
-def hourly_cycle_rerun(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, second_from: datetime = SECOND_CYCLE_FROM
-) -> DataFrame:
-    """Replay the history as two cycles with quarantine, restarting the second one midway, and report each stage.
-
-    ``article_count`` is the number of articles that a daily stage holds, which shows what frozen days lose.
-    """
-    warehouse, staging = Warehouse(spark, output_folder(spark, output_dir)), read_staging(spark, data_dir)
-    cycle = Cycle(warehouse, datasets.lexicon_scorer(spark, data_dir), quarantine=True)
-
-    def with_article_count(result: StageResult) -> dict:
-        counted = result.stage in DAILY_STAGES and result.status != SKIPPED
-        count = warehouse.read(result.stage).agg(total_of("total_count")).first()[0] if counted else None
-        return result._asdict() | {"article_count": count}
-
-    rows = [with_article_count(result) for result in cycle.run(staging.where(F.col("load_timestamp") < second_from))]
-    second = cycle.run(staging, stop_after="build_events")
-    if second[-1].status == PASSED:
-        second = cycle.run(staging)
-    rows += map(with_article_count, second)
-    return _report(spark, rows, {"cycle": "int", **STAGE_REPORT, "article_count": "bigint"})
-
-
-def _report(spark: SparkSession, rows: list[dict], schema: Schema) -> DataFrame:
-    return conform(spark.createDataFrame(pa.Table.from_pylist(rows).select(list(schema))), schema)

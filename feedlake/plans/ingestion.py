@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import datasets
@@ -20,28 +20,34 @@ from feedlake.streaming.loader import Loader
 RESTART_AT = datetime(2024, 4, 15, 22, tzinfo=UTC)
 
 
-def ingest(polls: DataFrame, folder: str, already_sent: DataFrame | None = None) -> Table:
+def ingest(
+    polls: DataFrame, folder: str, already_sent: DataFrame | None = None, load_time: Column | None = None
+) -> Table:
     """Carry polls through sending, landing and loading, and return the staging table.
 
     Each part keeps its own progress in the folder, so a run may stop anywhere and simply be started again.
+    Rows are stamped with the time of their load, unless ``load_time`` gives another.
     """
     spark = polls.sparkSession
     producer, consumer, loader = Producer(spark, folder, already_sent), Consumer(spark, folder), Loader(spark, folder)
     producer.run(polls)
     consumer.run(producer.queue())
-    loader.run(consumer.landed_files(as_stream=True), load_time=poll_time("message"))
+    loader.run(consumer.landed_files(as_stream=True), F.current_timestamp() if load_time is None else load_time)
     return loader.staging
 
 
 def ingest_feeds_to_staging(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, restart_at: datetime | None = RESTART_AT
 ) -> DataFrame:
-    """Ingest the polls before ``restart_at``, start again for the rest, and return the staged entries."""
+    """Ingest the polls before ``restart_at``, start again for the rest, and return the staged entries.
+
+    As in any backfill, an entry's load time is the time of its poll.
+    """
     folder = output_folder(spark, output_dir)
     polls, already_sent = read_for_parsing(spark, data_dir, "feed_polls"), read_input(spark, data_dir, "seen_links")
     if restart_at:
-        ingest(polls.where(F.col("polled_at") < restart_at), folder, already_sent)
-    staged = ingest(polls, folder, already_sent).read()
+        ingest(polls.where(F.col("polled_at") < restart_at), folder, already_sent, poll_time("message"))
+    staged = ingest(polls, folder, already_sent, poll_time("message")).read()
     return staged.select("*", parse_entry("rss_entry").alias("entry")).select(
         "id", "entry.*", "load_timestamp", folder_date("file_path").alias("load_date")
     )

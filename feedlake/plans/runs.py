@@ -5,9 +5,9 @@ from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlake import datasets
+from feedlake.operators.incremental import newest_load
 from feedlake.sources.files import Folder
 from feedlake.sources.inputs import read_staging
 from feedlake.sources.table import Table
@@ -37,12 +37,13 @@ class RunLog:
 
         for cutoff in sorted(cutoffs)[len(self._ends) :]:
             self._plan((cutoff - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1))
-        planned_until = self._ends[-1] if self._ends else None
-        newest = _newest_load(read_staging(spark, data_dir), planned_until)
-        if newest is not None:
+        unplanned = read_staging(spark, data_dir)
+        if self._ends:
+            unplanned = unplanned.where(f"load_timestamp >= timestamp_micros({self._ends[-1]})")
+        if (newest := newest_load(unplanned)) is not None:
             self._plan(newest + 1)
         elif cutoffs and len(self._ends) == len(cutoffs):
-            self._plan(planned_until)
+            self._plan(self._ends[-1])
 
     def pending(self, table: Table) -> Iterator[Run]:
         """The runs that a table has not taken yet. Their filter on the load time reaches the scan of staging."""
@@ -55,9 +56,3 @@ class RunLog:
     def _plan(self, end: int) -> None:
         self._ends.append(max([end, *self._ends[-1:]]))
         self._notes.write(f"{len(self._ends):08d}_{self._ends[-1]}")
-
-
-def _newest_load(staging: DataFrame, since: int | None) -> int | None:
-    """The latest load time at or after another, both in microseconds."""
-    recent = staging if since is None else staging.where(f"load_timestamp >= timestamp_micros({since})")
-    return recent.agg(F.unix_micros(F.max("load_timestamp"))).first()[0]

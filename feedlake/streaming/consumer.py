@@ -49,8 +49,8 @@ def land_queue_batches(
     consumer = Consumer(spark, output_folder(spark, output_dir))
     consumer.run(stream_input(spark, data_dir, "queue_messages"), keep_running)
     files = consumer.landed_files().select("file_path", parse_whole("file_text", "array<string>").alias("bodies"))
-    bodies = files.select("file_path", F.explode("bodies").alias("body"))
-    return bodies.select("file_path", parse_whole("body", MESSAGE_TYPE).alias("message")).select(
+    messages = F.transform("bodies", lambda body: F.from_json(body, MESSAGE_TYPE))
+    return files.select("file_path", F.explode(messages).alias("message")).select(
         folder_date("file_path").alias("load_date"),
         F.substring_index("file_path", "/", -1).alias("file_name"),
         "message.msg_id",

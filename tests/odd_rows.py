@@ -41,6 +41,8 @@ ODD_ROWS = {
                 message(None, published="soon"),
                 '{"msg_id": "3", "rss_entry": "no object"}',
                 '{"msg_id": "2", "rss_entry": null}',
+                '{"rss_entry": [{"link": "listed"}], "msg_id": "2"}',
+                '{"rss_entry": "", "msg_id": "2"}',
                 '{"msg_id": "1", "rss_entry": {}}',
                 f"[{message(1)}]",
                 "{'msg_id': 'single quotes'}",

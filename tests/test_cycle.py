@@ -4,10 +4,10 @@ import pytest
 
 from feedlake import datasets
 from feedlake.plans import first_loads
-from feedlake.plans.cycle import Cycle, QualityError, raise_on_failure
+from feedlake.plans.cycle import LOAD_RULES, Cycle, QualityError, raise_on_failure
 from feedlake.plans.warehouse import Warehouse
 from feedlake.sources.inputs import read_input
-from tests.support import add_file, delivery, stopped_before_commit, values
+from tests.support import add_file, assert_same_rows, delivery, stopped_before_commit, values
 
 
 @pytest.fixture
@@ -17,8 +17,8 @@ def warehouse(spark, output_dir) -> Warehouse:
 
 @pytest.fixture
 def run_cycle(spark, data_dir, warehouse):
-    def run(quarantine: bool = False):
-        cycle = Cycle(warehouse, datasets.lexicon_scorer(spark, data_dir), quarantine)
+    def run(on: Warehouse = warehouse, **options: bool):
+        cycle = Cycle(on, datasets.lexicon_scorer(spark, data_dir), **options)
         return cycle.run(read_input(spark, data_dir, "feed_staging"))
 
     return run
@@ -54,6 +54,22 @@ def test_a_second_cycle_that_dies_midway_is_finished_without_loading_twice(data_
     assert values(warehouse.read("daily_trends"), "date", "total_count") == [(date(2024, 1, d), 1) for d in (9, 10, 11)]
 
 
+def test_incremental_cycles_give_the_same_tables_and_catch_up_after_a_failed_one(spark, data_dir, tmp_path, run_cycle):
+    full, incremental = Warehouse(spark, tmp_path / "full"), Warehouse(spark, tmp_path / "incremental")
+    loads = [
+        [delivery("edited", title="good"), delivery("moved", source="Gone"), delivery("untouched")],
+        [delivery("edited", "2024-01-11", title=None), delivery("moved", "2024-01-11", published="2024-01-11")],
+        [delivery("edited", "2024-01-12", title="bad"), delivery("new", "2024-01-12", published=None)],
+    ]
+    for rows, last_status in zip(loads, ["passed", "skipped", "passed"]):
+        add_file(data_dir, "feed_staging", rows)
+        results = run_cycle(incremental, incremental=True)
+        assert results == run_cycle(full) and results[-1].status == last_status
+    for table in LOAD_RULES:
+        assert_same_rows(incremental.read(table), full.read(table))
+    assert values(spark.read.parquet(f"{incremental.folder}/clean/*-patch-3"), "link") == ["edited", "new"]
+
+
 @pytest.mark.parametrize("database", [None, "default"], ids=["temporary", "in the catalog"])
 def test_views_are_ordered_and_follow_the_stored_tables(spark, data_dir, output_dir, database):
     warehouse = Warehouse(spark, output_dir, database)
