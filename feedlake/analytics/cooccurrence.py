@@ -30,7 +30,7 @@ class TitleKeywords:
     """The keyword sets of all titles, and the number of titles that hold each keyword."""
 
     def __init__(self, articles: DataFrame, stop_words: DataFrame, tile_keywords: int = TILE_KEYWORDS):
-        titles = with_keywords(articles, "title", stop_words)
+        titles = with_keywords(articles, "title", stop_words).withColumn("keywords", F.sort_array("keywords"))
         self.titles = materialize(titles.select("keywords", F.size("keywords").alias("length")))
         self.title_count = self.titles.count()
         self.counts = materialize(self.titles.select(F.explode("keywords").alias("keyword")).groupBy("keyword").count())

@@ -17,12 +17,12 @@ MIN_KEYWORD_LETTERS = 3
 
 
 def with_keywords(articles: DataFrame, text: Column | str, stop_words: DataFrame) -> DataFrame:
-    """Add ``keywords``: the different keywords of a text in alphabetical order, empty if it has none."""
+    """Add ``keywords``: the different keywords of a text, empty if it has none."""
     is_stop_word = WordLookup(stop_words.select("word", F.lit(True).alias("value")))
     words = articles.withColumn("_words", F.array_distinct(tokens(text, MIN_KEYWORD_LETTERS)))
     kept = F.array_compact(F.zip_with("_words", "_stops", lambda word, is_stop: F.when(is_stop.isNull(), word)))
     flagged = is_stop_word.attach(words, _stops=F.col("_words"))
-    return flagged.select(*articles.columns, F.sort_array(kept).alias("keywords"))
+    return flagged.select(*articles.columns, kept.alias("keywords"))
 
 
 def mentions(articles: DataFrame, text: Column | str, stop_words: DataFrame, repeats: bool = False) -> DataFrame:

@@ -1,12 +1,13 @@
 """Polarities for words that the lexicon lacks, from the company that they keep."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import datasets
-from feedlake.analytics.keywords import mentions
+from feedlake.analytics.keywords import with_keywords
 from feedlake.functions.text import full_text
-from feedlake.session import cached, materialize
+from feedlake.learning.keyword_matrix import KeywordMatrix
+from feedlake.session import materialize
 from feedlake.sources.inputs import read_input
 
 
@@ -21,20 +22,13 @@ def spread_polarity(
 ) -> DataFrame:
     """In turn give each article the mean of its keywords, and each unknown keyword the mean of its articles.
 
-    The article-keyword pairs stay cached and partitioned by link, so a window holds one article's words. The
-    values are written out after each iteration, and Spark broadcasts or shuffles them by their size.
+    The values are written out after each iteration, and Spark broadcasts or shuffles them by their size.
     """
-    known = lexicon.select(F.col("word").alias("keyword"), F.col("polarity").cast("double").alias("known"))
-    marked = mentions(articles, full_text(), stop_words).join(known, "keyword", "left")
-    article_mean = F.avg(F.coalesce("known", "polarity")).over(Window.partitionBy("link"))
-    with cached(marked.select("link", "keyword", "known").repartition("link").sortWithinPartitions("link")) as pairs:
-        valued = pairs.withColumn("polarity", F.lit(0.0))
-        for _ in range(iterations):
-            learned = materialize(
-                valued.withColumn("article_mean", article_mean)
-                .where(F.col("known").isNull())
-                .groupBy("keyword")
-                .agg(F.count("*").alias("article_count"), F.avg("article_mean").alias("polarity"))
-            )
-            valued = pairs.join(learned, "keyword", "left")
+    matrix = KeywordMatrix(with_keywords(articles, full_text(), stop_words))
+    known = lexicon.where("polarity IS NOT NULL").selectExpr("word AS keyword", "double(polarity) AS value")
+    values = known
+    for _ in range(iterations):
+        unknown = matrix.pass_through_articles(values, average=True).join(known, "keyword", "left_anti")
+        learned = materialize(unknown.selectExpr("keyword", "article_count", "total / article_count AS polarity"))
+        values = known.union(learned.select("keyword", "polarity"))
     return learned.where(F.col("article_count") >= min_articles)

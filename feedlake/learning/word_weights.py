@@ -3,21 +3,22 @@
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.analytics.keywords import with_keywords
 from feedlake.functions.labels import tone
 from feedlake.functions.text import full_text
+from feedlake.learning.keyword_matrix import KeywordMatrix
 from feedlake.learning.training import for_training
 from feedlake.scoring.reviews import judged_articles
-from feedlake.session import cached, materialize, output_folder
+from feedlake.session import materialize, output_folder
 from feedlake.sources.inputs import read_input
 from feedlake.sources.table import Table
 
 WORD_WEIGHTS = {"keyword": "string", "article_count": "bigint", "weight": "double"}
 
-# MLlib broadcasts the whole weight vector in every iteration. Larger vocabularies are solved with joins.
+# MLlib broadcasts the whole weight vector in every iteration. Larger vocabularies are solved as tables.
 MAX_BROADCAST_WORDS = 200_000
 LOSS_TOLERANCE = 0.005
 
@@ -37,11 +38,8 @@ def fit_word_weights(
     max_broadcast_words: int = MAX_BROADCAST_WORDS,
 ) -> DataFrame:
     """Minimise the summed squared error plus ``penalty`` times the summed squared weights, with no intercept."""
-    examples = materialize(
-        with_keywords(judged, full_text(), stop_words).select(
-            "link", "keywords", tone(F.col("verdict")).cast("double").alias("target")
-        )
-    )
+    target = tone(F.col("verdict")).cast("double").alias("target")
+    examples = materialize(with_keywords(judged, full_text(), stop_words).select("keywords", target))
     vocabulary = materialize(
         examples.select(F.explode("keywords").alias("keyword"), "target")
         .groupBy("keyword")
@@ -54,7 +52,7 @@ def fit_word_weights(
     elif size <= max_broadcast_words:
         weights = vocabulary.join(_solve_with_mllib(examples, penalty, min_articles, size), "keyword")
     else:
-        weights = _solve_with_joins(examples, vocabulary, penalty)
+        weights = _solve_as_tables(examples, vocabulary, penalty)
     return weights.select(*WORD_WEIGHTS)
 
 
@@ -79,7 +77,7 @@ def _solve_with_mllib(examples: DataFrame, penalty: float, min_articles: int, si
     return spark.createDataFrame(pa.table({"keyword": encoder.vocabulary, "weight": weights}))
 
 
-def _solve_with_joins(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
+def _solve_as_tables(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
     """Conjugate gradients with a diagonal preconditioner, each vector being a column of the vocabulary table.
 
     The loss exceeds its minimum by at most the squared residual over the penalty, so the loop ends once it is
@@ -89,24 +87,17 @@ def _solve_with_joins(examples: DataFrame, vocabulary: DataFrame, penalty: float
     scaled = residual / (F.col("article_count") + penalty)
     loss_at_zero = examples.agg(F.sum(F.pow("target", 2))).first()[0]
     state = vocabulary.withColumns({"weight": F.lit(0.0), "direction": F.lit(0.0), "residual": F.col("target_sum")})
-    previous_product = 1.0
-    by_article = examples.repartition("link").sortWithinPartitions("link")
-    with cached(by_article.select("link", F.explode("keywords").alias("keyword"))) as pairs:
-        while True:
-            product, squared_residual, explained = state.agg(
-                F.sum(residual * scaled), F.sum(residual * residual), F.sum(weight * (F.col("target_sum") + residual))
-            ).first()
-            if squared_residual / penalty <= LOSS_TOLERANCE * (loss_at_zero - explained):
-                return state
-            state = state.withColumn("direction", scaled + direction * (product / previous_product))
-            echoes = (
-                pairs.join(state.select("keyword", "direction"), "keyword", "left")
-                .withColumn("article_sum", F.sum(direction).over(Window.partitionBy("link")))
-                .groupBy("keyword")
-                .agg(F.sum("article_sum").alias("echo"))
-            )
-            state = materialize(state.join(echoes, "keyword"))
-            curvature = F.col("echo") + penalty * direction
-            step = product / state.agg(F.sum(direction * curvature)).first()[0]
-            state = state.withColumns({"weight": weight + step * direction, "residual": residual - step * curvature})
-            state, previous_product = state.drop("echo"), product
+    matrix, previous_product = KeywordMatrix(examples), 1.0
+    while True:
+        product, squared_residual, explained = state.agg(
+            F.sum(residual * scaled), F.sum(residual * residual), F.sum(weight * (F.col("target_sum") + residual))
+        ).first()
+        if squared_residual / penalty <= LOSS_TOLERANCE * (loss_at_zero - explained):
+            return state
+        state = state.withColumn("direction", scaled + direction * (product / previous_product))
+        echoes = matrix.pass_through_articles(state.withColumn("value", direction), average=False)
+        state = materialize(state.join(echoes.select("keyword", "total"), "keyword"))
+        curvature = F.col("total") + penalty * direction
+        step = product / state.agg(F.sum(direction * curvature)).first()[0]
+        state = state.withColumns({"weight": weight + step * direction, "residual": residual - step * curvature})
+        state, previous_product = state.drop("total"), product

@@ -23,10 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has min/max statistics, so filters on load time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A cycle or a stream runs many short queries. These keep generated code compiled and make plans cheaper to build.
+    # A cycle generates more classes than the default 100, and would else compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _scratch_folders: dict[tuple[str, str], Folder] = {}
@@ -51,12 +49,21 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.unset(name)
 
 
+def fixed_partition_settings(spark: SparkSession) -> dict[str, str]:
+    """A partition count for streams and cached rows, where adaptive execution cannot fit it to the data.
+
+    It is one per core, but on a cluster no less than Spark's default, because executors may still be starting.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores if _is_single_machine(spark) else max(cores, 200))}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not _is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedlake-"))
     return spark.sparkContext.getCheckpointDir()
@@ -95,6 +102,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. The lineage stays, so lost blocks are computed again."""
     try:
-        yield rows.persist()
+        with default_settings(rows.sparkSession, fixed_partition_settings(rows.sparkSession)):
+            yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedlake.functions.json_text import VARIANT_SETTINGS
 from feedlake.schemas import Schema, conform, ddl, no_rows
-from feedlake.session import default_settings
+from feedlake.session import default_settings, fixed_partition_settings
 from feedlake.sources.files import Folder
 from feedlake.sources.table import Table
 
@@ -62,7 +62,7 @@ def _run(spark: SparkSession, writers: dict[str, DataStreamWriter], folder: str,
     # By default Spark would start one task for each of a micro-batch's files just to look up its size.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     queries = []
-    with default_settings(spark, STATE_SETTINGS | VARIANT_SETTINGS | listing):
+    with default_settings(spark, STATE_SETTINGS | VARIANT_SETTINGS | fixed_partition_settings(spark) | listing):
         try:
             for name, writer in writers.items():
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoints/{name}"))
