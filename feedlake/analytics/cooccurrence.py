@@ -77,7 +77,7 @@ class TitleKeywords:
         lookup = WordLookup(frequent.selectExpr("keyword AS word", "keyword AS value"))
         if not lookup.is_inline:
             return self.titles
-        return lookup.attach(self.titles, kept=F.col("keywords")).withColumn("keywords", F.array_compact("kept"))
+        return lookup.attach(self.titles, "kept", F.col("keywords")).withColumn("keywords", F.array_compact("kept"))
 
     def _pairs_of_long_titles(self, titles: DataFrame, frequent: DataFrame) -> DataFrame:
         """Pair up very long titles exactly, without one task doing a whole title.

@@ -11,6 +11,7 @@ from feedlake.functions.labels import LABELS
 from feedlake.functions.text import full_text
 from feedlake.functions.timestamps import year_month, publication_date, utc_date
 from feedlake.operators.bloom import BLOOM_FILTER, build_bloom_filter, certainly_absent
+from feedlake.operators.filters import where_computed
 from feedlake.scoring.classifier import Classifier, predict
 from feedlake.session import materialize, output_folder
 from feedlake.sources.feeds import extract_feed_entries
@@ -63,7 +64,7 @@ def daily_score_quantiles(scored: DataFrame, rank_error: float = 0.001) -> DataF
     """Each task summarises its share of a day, so a busy day costs the merge no more than a quiet one."""
     quantiles = F.percentile_approx("summary_sentiment_score", list(QUANTILES.values()), math.ceil(1 / rank_error))
     days = (
-        scored.where(F.col("summary").isNotNull())
+        where_computed(scored, F.col("summary").isNotNull())
         .groupBy(publication_date().alias("date"))
         .agg(F.count("*").alias("article_count"), quantiles.alias("quantiles"))
     )

@@ -21,7 +21,7 @@ def with_keywords(articles: DataFrame, text: Column | str, stop_words: DataFrame
     is_stop_word = WordLookup(stop_words.select("word", F.lit(True).alias("value")))
     words = articles.withColumn("_words", F.array_distinct(tokens(text, MIN_KEYWORD_LETTERS)))
     kept = F.array_compact(F.zip_with("_words", "_stops", lambda word, is_stop: F.when(is_stop.isNull(), word)))
-    flagged = is_stop_word.attach(words, _stops=F.col("_words"))
+    flagged = is_stop_word.attach(words, "_stops", F.col("_words"))
     return flagged.select(*articles.columns, kept.alias("keywords"))
 
 

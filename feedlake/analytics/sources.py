@@ -8,6 +8,7 @@ from feedlake.analytics.trends import daily_tone
 from feedlake.functions.exact import fraction_order, percent
 from feedlake.functions.labels import title_tone, tone
 from feedlake.functions.timestamps import publication_date
+from feedlake.operators.filters import where_computed
 from feedlake.operators.ordered import with_total_below
 from feedlake.session import materialize
 
@@ -55,7 +56,7 @@ def headline_tone_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tone_gaps(scored: DataFrame) -> DataFrame:
     """Compare title and summary, by label and by score, over the articles that have both."""
-    articles = scored.where(F.col("title").isNotNull() & F.col("summary").isNotNull()).select(
+    articles = where_computed(scored, F.col("title").isNotNull() & F.col("summary").isNotNull()).select(
         "source",
         (title_tone() - tone(F.col("summary_sentiment_label"))).alias("steps"),
         (F.col("title_sentiment_score") - F.col("summary_sentiment_score")).alias("gap"),

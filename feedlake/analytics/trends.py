@@ -34,6 +34,7 @@ def rolling_source_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_weeks(days: DataFrame) -> DataFrame:
+    """Windows span calendar days, so a day without articles uses one up, and every article weighs the same."""
     week, previous = _by_day("source_id").rangeBetween(-6, 0), _by_day("source_id").rangeBetween(-13, -7)
     return days.select(
         "source_id",

@@ -33,7 +33,7 @@ def with_watched_topics(articles: DataFrame, terms: DataFrame) -> DataFrame:
     # No phrase holds an empty word, so none can reach from the title into the summary.
     words = articles.withColumn("_words", F.concat(tokens("title"), F.lit([""]), tokens("summary")))
     topics = F.array_distinct(F.flatten(F.array_compact(F.transform("_candidates", matching_topics))))
-    looked_up = WordLookup(by_first_word).attach(words, _candidates=F.col("_words"))
+    looked_up = WordLookup(by_first_word).attach(words, "_candidates", F.col("_words"))
     return looked_up.select(*articles.columns, topics.alias("topics"))
 
 

@@ -14,26 +14,32 @@ from feedlake.sources.inputs import read_input, read_staging
 
 
 def events_of(deliveries: DataFrame) -> DataFrame:
+    """The current event of each link among some typed deliveries."""
     return as_events(derive_dimension_keys(latest_articles(deliveries)))
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged row, with its fields and its publication time."""
     return type_deliveries(read_staging(spark, data_dir))
 
 
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest delivery of each link."""
     return latest_articles(deliveries(spark, data_dir))
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The articles with their event, source and date keys."""
     return events_of(deliveries(spark, data_dir))
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events with their length features and publication hour."""
     return enrich(events(spark, data_dir))
 
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched events with lexicon scores for title and summary."""
     return lexicon_scorer(spark, data_dir).score(enriched(spark, data_dir))
 
 

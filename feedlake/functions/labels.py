@@ -13,6 +13,7 @@ NEUTRAL_BAND = 0.1
 
 
 def label_of(score: Column, band: Column | float = NEUTRAL_BAND) -> Column:
+    """'positive' above the band, 'negative' below it, and else 'neutral'."""
     return F.when(score > band, "positive").when(score < -band, "negative").otherwise("neutral")
 
 

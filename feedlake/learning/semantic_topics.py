@@ -13,6 +13,7 @@ from feedlake.functions.text import full_text, tokens
 from feedlake.functions.timestamps import publication_date, week_start
 from feedlake.learning.topics import name_topics
 from feedlake.learning.training import k_means, save_model
+from feedlake.operators.filters import where_computed
 from feedlake.scoring.neural import LanguageModel
 from feedlake.session import materialize, output_folder
 from feedlake.sources.table import Table
@@ -42,7 +43,7 @@ def discover_topics_by_meaning(
 
 def embed(articles: DataFrame, model: LanguageModel) -> DataFrame:
     """The ``embedding`` of each article that has any text, and its title's words, by which topics are named."""
-    return articles.where(F.trim(full_text()) != "").select(
+    return where_computed(articles, F.trim(full_text()) != "").select(
         "event_id",
         week_start(publication_date()).alias("week_start"),
         F.array_distinct(tokens("title", MIN_KEYWORD_LETTERS)).alias("keywords"),

@@ -93,6 +93,7 @@ def classify(articles: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:
+    """The share of the test articles whose prediction equals their verdict; None if there are none."""
     is_right = (F.lower("predicted_sentiment") == F.col("verdict")).cast("int")
     return predictions.where(F.col("split") == "test").agg(F.avg(is_right)).first()[0]
 

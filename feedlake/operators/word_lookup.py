@@ -33,31 +33,27 @@ class WordLookup:
             value_type = self.table.schema["value"].dataType
             self._slots = F.from_json(F.lit(text), ArrayType(MapType(StringType(), value_type)))
 
-    def attach(self, rows: DataFrame, **word_arrays: Column) -> DataFrame:
-        """For each named array of words, add the array of their values, with null for an unknown word."""
+    def attach(self, rows: DataFrame, name: str, words: Column) -> DataFrame:
+        """Add a column with the value of each word of an array, in order, with null for an unknown word."""
         if self.is_inline:
-            return rows.withColumns({name: F.transform(words, self._value_of) for name, words in word_arrays.items()})
+            return rows.withColumn(name, F.transform(words, self._value_of))
         if rows.isStreaming:
             raise ValueError("a word table this large can be applied to a stream only inside foreachBatch")
-        rows = materialize(rows)
-        for name, words in word_arrays.items():
-            rows = self._attach_by_join(rows, name, words)
-        return rows
+        return self._attach_by_join(materialize(rows), name, words)
 
     def _value_of(self, word: Column) -> Column:
         return F.try_element_at(F.get(self._slots, F.pmod(F.hash(word), F.lit(self._slot_count))), word)
 
     def _attach_by_join(self, rows: DataFrame, name: str, words: Column) -> DataFrame:
-        fingerprint = content_digest(words)
+        digested = rows.withColumn("_digest", content_digest(words))
         in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
         # Copies of a text are looked up once. Each group below is the words of one text.
         values = materialize(
-            rows.select(fingerprint.alias("_text"), words.alias("_words"))
-            .dropDuplicates(["_text"])
-            .select("_text", F.posexplode("_words").alias("position", "word"))
+            digested.select("_digest", words.alias("words"))
+            .dropDuplicates(["_digest"])
+            .select("_digest", F.posexplode("words").alias("position", "word"))
             .join(self.table, "word", "left")
-            .groupBy("_text")
-            .agg(in_order.alias("_values"))
+            .groupBy("_digest")
+            .agg(in_order.alias(name))
         )
-        joined = rows.withColumn("_text", fingerprint).join(values, "_text", "left")
-        return joined.withColumn(name, F.coalesce("_values", F.array())).drop("_text", "_values")
+        return digested.join(values, "_digest", "left").select(*rows.columns, F.coalesce(name, F.array()).alias(name))

@@ -63,6 +63,8 @@ INCREMENTAL_RULES: dict[str, LoadRule] = {
 
 
 class StageResult(NamedTuple):
+    """How a stage ended. A skipped stage has neither a row count nor failed checks."""
+
     cycle: int
     position: int
     stage: str
@@ -163,6 +165,7 @@ class Cycle:
 
 
 def raise_on_failure(results: Iterable[StageResult]) -> None:
+    """Raise a ``QualityError`` that names the failed stage and its checks, if there is one."""
     for result in results:
         if result.status == FAILED:
             raise QualityError(f"{result.stage} failed its checks: {'; '.join(result.failed_checks)}")

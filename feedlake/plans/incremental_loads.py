@@ -96,6 +96,7 @@ def daily_trends_refresh(
 
 
 def open_table(spark: SparkSession, folder: str, name: str) -> Table:
+    """One of the ``TABLES`` in a job's output folder."""
     return Table(spark, f"{folder}/{name}", *TABLES[name])
 
 

@@ -19,6 +19,8 @@ Cutoffs = Sequence[datetime]
 
 
 class Run(NamedTuple):
+    """A run, numbered from 1, and the typed deliveries that were loaded since the run before."""
+
     number: int
     new_deliveries: DataFrame
 

@@ -53,6 +53,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self._qualified(name)) if name in VIEWS else self.table(name).read()
 
+    def scored_articles(self) -> DataFrame:
+        """The stored scores with each source's name in ``source``, as the report functions take them."""
+        names = self.read("build_source_dim").selectExpr("source_id", "source_name AS source")
+        return self.read("score_sentiment").join(names, "source_id", "left")
+
     def inspect(self, name: str) -> Inspection:
         """Count the stored rows and run their checks, logging the outcome of each."""
         if not checks_on(name):

@@ -20,6 +20,8 @@ FAILURES_OF_A_VALUE = f"""
 
 @dataclass(frozen=True)
 class Check:
+    """A rule for one column. Only a relationship has a ``parent`` table."""
+
     table: str
     column: str
     kind: str

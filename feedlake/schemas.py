@@ -148,6 +148,7 @@ SOURCE_DAILY: Schema = {"date": "date", "source_id": "string", **LABEL_SHARES, "
 
 
 def ddl(schema: Schema) -> str:
+    """A schema as the column list that Spark readers take."""
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
@@ -156,7 +157,11 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items()))
 
 
+def no_rows_sql(schema: Schema) -> str:
+    """A query that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
+    return f"SELECT {nulls} WHERE false"
+
+
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    columns = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
-    return spark.range(0).limit(0).selectExpr(*columns)
+    return spark.sql(no_rows_sql(schema))

@@ -22,6 +22,8 @@ UNIT = 1_000_000
 
 
 class Classifier(Protocol):
+    """What a model must offer to be used by the prediction jobs."""
+
     def classify(self, rows: DataFrame, words: Column) -> DataFrame:
         """Add ``predicted_class`` and ``confidence`` for each row's array of cleaned words."""
 
@@ -68,10 +70,11 @@ class LinearClassifier:
 
     def classify(self, rows: DataFrame, words: Column) -> DataFrame:
         model_input = F.slice(words, 1, self._input_words) if self._input_words else words
-        weighed = self._weights.attach(rows, _weights=model_input).withColumn("_weights", F.array_compact("_weights"))
+        weighed = self._weights.attach(rows, "_weights", model_input)
+        known = weighed.withColumn("_weights", F.array_compact("_weights"))
         totals = (
             F.expr(f"aggregate(_weights, {bias}L, (total, word) -> total + word[{index}]) / {UNIT}")
             for index, bias in enumerate(self._biases.values())
         )
         # Classes are in name order, so a tie goes to the first name.
-        return with_most_likely_class(weighed, F.array(*totals), list(self._biases)).drop("_weights")
+        return with_most_likely_class(known, F.array(*totals), list(self._biases)).drop("_weights")

@@ -20,6 +20,8 @@ UNIT = 10_000
 class LexiconScorer:
     """Scores titles and summaries with a table of ``word`` and ``polarity`` from -1 to 1."""
 
+    # SQL for each word's polarity, given the ``_values`` that the words have in the table, and its unit.
+    polarities = "_values"
     unit = UNIT
 
     def __init__(self, lexicon: DataFrame, max_inline_words: int = MAX_INLINE_WORDS):
@@ -30,29 +32,32 @@ class LexiconScorer:
 
         Columns are found in any letter case. A text that is null or has no known word scores 0.
         """
-        words = {f"_{text}_values": tokens(_find_column(rows, text)) for text in texts}
-        matches, measures = [], {}
         for text in texts:
-            values, found = f"_{text}_values", f"_{text}_matches"
-            matches.append(f"array_compact({self._polarities(values)}) AS {found}")
-            total = f"aggregate({found}, 0L, (so_far, polarity) -> so_far + polarity)"
-            measures[f"{text}_sentiment_score"] = F.expr(f"{total} / (greatest(size({found}), 1) * {self.unit}D)")
-            measures[f"{text}_token_count"] = F.size(values)
-            measures[f"{text}_match_count"] = F.size(found)
-        labels = {f"{text}_sentiment_label": label_of(F.col(f"{text}_sentiment_score")) for text in texts}
-        scored = self._words.attach(rows, **words).selectExpr("*", *matches).withColumns(measures)
-        return scored.withColumns(labels).drop(*words, *(f"_{text}_matches" for text in texts))
+            rows = self._score_text(rows, text)
+        return rows
 
     def score_titles(self, rows: DataFrame) -> DataFrame:
-        return self.score(rows, ("title",))
+        """Like ``score``, for the title alone."""
+        return self._score_text(rows, "title")
+
+    def _score_text(self, rows: DataFrame, text: str) -> DataFrame:
+        total = "aggregate(_matches, 0L, (so_far, polarity) -> so_far + polarity)"
+        measures = {
+            f"{text}_sentiment_score": F.expr(f"{total} / (greatest(size(_matches), 1) * {self.unit}D)"),
+            f"{text}_token_count": F.size("_values"),
+            f"{text}_match_count": F.size("_matches"),
+        }
+        return (
+            self._words.attach(rows, "_values", tokens(_find_column(rows, text)))
+            .withColumn("_matches", F.expr(f"array_compact({self.polarities})"))
+            .withColumns(measures)
+            .withColumn(f"{text}_sentiment_label", label_of(F.col(f"{text}_sentiment_score")))
+            .drop("_values", "_matches")
+        )
 
     def _word_table(self, lexicon: DataFrame) -> DataFrame:
         return lexicon.where("polarity IS NOT NULL").selectExpr("word", f"{_in_units('polarity')} AS value")
 
-    def _polarities(self, values: str) -> str:
-        """SQL for the polarity of each word, null where it has none, given the words' values in the table."""
-        return values
-
 
 class ModifierScorer(LexiconScorer):
     """A scorer for which 'not good' and 'very good' differ from 'good'.
@@ -61,16 +66,15 @@ class ModifierScorer(LexiconScorer):
     """
 
     unit = UNIT * UNIT
+    polarities = f"""
+        transform(_values, (word, index) -> CASE WHEN word.polarity IS NOT NULL THEN
+            greatest(-{unit}, least({unit}, word.polarity * coalesce(get(_values, index - 1).modifier, {UNIT})))
+        END)"""
 
     def _word_table(self, lexicon: DataFrame) -> DataFrame:
         value = f"struct({_in_units('polarity')} AS polarity, {_in_units('modifier')} AS modifier)"
         return lexicon.selectExpr("word", f"{value} AS value")
 
-    def _polarities(self, values: str) -> str:
-        product = f"word.polarity * coalesce(get({values}, index - 1).modifier, {UNIT})"
-        limited = f"greatest(-{self.unit}, least({self.unit}, {product}))"
-        return f"transform({values}, (word, index) -> if(word.polarity IS NULL, NULL, {limited}))"
-
 
 def _in_units(column: str) -> str:
     return f"bigint(round({column} * {UNIT}))"

@@ -10,6 +10,7 @@ BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table with its declared schema, which spares Spark a job to infer one."""
     return spark.read.schema(ddl(INPUTS[name])).parquet(f"{data_dir}/{name}.parquet")
 
 

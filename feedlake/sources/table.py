@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedlake.operators.incremental import upsert
 from feedlake.operators.joins import join_null_safe
-from feedlake.schemas import Schema, conform, ddl, no_rows
+from feedlake.schemas import Schema, conform, ddl, no_rows, no_rows_sql
 from feedlake.sources.files import Folder
 from feedlake.sources.inputs import stream_reader
 
@@ -29,6 +29,8 @@ MAX_PATCHES = 24
 
 
 class Commit(NamedTuple):
+    """A committed folder, as its name describes it."""
+
     name: str
     version: int
     kind: str
@@ -73,6 +75,7 @@ class Table:
         return last is not None and last >= step
 
     def read(self) -> DataFrame:
+        """The current rows. The frame goes on showing them after later writes."""
         commits = self._live_commits()
         if all(commit.kind != PATCH for commit in commits):
             return self._scan(commits, self.schema)
@@ -96,9 +99,11 @@ class Table:
         return stream_reader(self.spark, self.schema).parquet(self.folder.child(f"{COMMITTED}-{APPEND}*"))
 
     def replace(self, rows: DataFrame, step: int | None = None) -> None:
+        """Make these the only rows of the table."""
         self._commit(FULL, conform(rows, self.schema), step)
 
     def append(self, rows: DataFrame, step: int | None = None) -> None:
+        """Add rows without touching the stored ones."""
         self._commit(APPEND, conform(rows, self.schema), step)
 
     def merge(self, rows: DataFrame, step: int | None = None) -> None:
@@ -128,8 +133,7 @@ class Table:
         if any(commit.kind == PATCH for commit in commits):
             raise ValueError(f"compact {self.folder.path} before reading its files directly")
         if not commits:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items())
-            return f"SELECT {nulls} WHERE false"
+            return no_rows_sql(self.schema)
         names = ",".join(commit.name for commit in commits)
         return f"SELECT * FROM parquet.`{self.folder.path}/{{{names}}}`"
 

@@ -11,6 +11,7 @@ _FILES = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*
 
 
 def specified_jobs() -> list[str]:
+    """The names of the jobs that have a statement."""
     return [name for name in _FILES if not name.startswith("_")]
 
 

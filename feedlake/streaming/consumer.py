@@ -28,6 +28,7 @@ class Consumer:
         self.rejected = AppendSink(spark, f"{folder}/rejected_messages", INPUTS["queue_messages"])
 
     def run(self, queue: DataFrame, keep_running: bool = False) -> None:
+        """Land a stream with the columns of ``queue_messages``."""
         messages = queue.select("*", parse_whole("body", "map<string, string>").alias("parsed"))
         is_valid = F.col("parsed").isNotNull()
         dated = messages.where(is_valid).withColumn("load_date", utc_date("received_at"))
@@ -39,6 +40,7 @@ class Consumer:
         run_streams(self.spark, writers, self.folder, FLUSH_INTERVAL if keep_running else None)
 
     def landed_files(self, as_stream: bool = False) -> DataFrame:
+        """The committed landing files, without any that a failed task left behind."""
         return read_landing_folder(self.spark, self.landing_path, as_stream)
 
 

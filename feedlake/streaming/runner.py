@@ -1,7 +1,10 @@
 """Starting, draining and stopping streaming queries."""
 
+import signal
+import threading
 import time
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,12 +30,12 @@ def run_streams(
     """Run named queries side by side, each resuming from its checkpoint under ``folder``.
 
     Without ``every`` they process what has arrived and end. With an interval such as '15 minutes' they
-    run until interrupted, and then process what remains before they end.
+    run until the process gets SIGINT or SIGTERM, and then process what remains before they end.
     """
     if every:
-        with suppress(KeyboardInterrupt):
-            _run(spark, writers, folder, {"processingTime": every})
-    _run(spark, writers, folder, {"availableNow": True})
+        with _stop_request() as stop:
+            _run(spark, writers, folder, {"processingTime": every}, stop)
+    _run(spark, writers, folder, {"availableNow": True}, threading.Event())
 
 
 def patch_sink(changes: DataFrame, table: Table, removed: Column | None = None) -> DataStreamWriter:
@@ -58,7 +61,22 @@ class AppendSink:
         return self.spark.read.schema(ddl(self.schema)).parquet(self.path)
 
 
-def _run(spark: SparkSession, writers: dict[str, DataStreamWriter], folder: str, trigger: dict) -> None:
+@contextmanager
+def _stop_request() -> Iterator[threading.Event]:
+    """An event that the signals to stop set during the block. Only the main thread can receive them."""
+    stop = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM) if threading.current_thread() is threading.main_thread() else ()
+    earlier_handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
+    try:
+        yield stop
+    finally:
+        for number, handler in earlier_handlers.items():
+            signal.signal(number, handler)
+
+
+def _run(
+    spark: SparkSession, writers: dict[str, DataStreamWriter], folder: str, trigger: dict, stop: threading.Event
+) -> None:
     # By default Spark would start one task for each of a micro-batch's files just to look up its size.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     queries = []
@@ -67,7 +85,7 @@ def _run(spark: SparkSession, writers: dict[str, DataStreamWriter], folder: str,
             for name, writer in writers.items():
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoints/{name}"))
             # Waiting in turns lets a failure of any one query end them all.
-            while not all([query.awaitTermination(1) for query in queries]):
+            while not stop.is_set() and not all([query.awaitTermination(1) for query in queries]):
                 continue
         finally:
             for query in queries:

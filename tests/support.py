@@ -100,7 +100,9 @@ def add_file(data_dir: Path | str, table: str, rows: list[tuple] | pa.Table) ->
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(rows, ddl(INPUTS[table]))
-    pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(content, folder / "_writing")
+    (folder / "_writing").rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 
 def input_rows(data_dir: Path | str, table: str) -> list[dict]:

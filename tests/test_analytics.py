@@ -9,8 +9,12 @@ import pytest
 
 from feedlake.analytics import trends
 from feedlake.analytics.cooccurrence import TitleKeywords
+from feedlake.analytics.sources import leaderboard
 from feedlake.analytics.watchlist import with_watched_topics
-from tests.support import frame, records, values
+from feedlake.plans.first_loads import build_source_dim
+from feedlake.plans.warehouse import Warehouse
+from feedlake.scoring.jobs import score_sentiment
+from tests.support import assert_same_rows, frame, records, run_specification, values
 
 START = date(2024, 1, 1)
 
@@ -67,3 +71,15 @@ def test_counts_in_the_billions_do_not_overflow(spark):
 def test_equally_strong_shifts_go_to_the_earliest_date(spark):
     shifts = trends.strongest_shifts(days(spark, (0, 10, 1, 1), (1, 10, 8, 8), (2, 10, 1, 1)))
     assert values(shifts, "shift_date") == [START + timedelta(1)]
+
+
+def test_reports_give_the_same_rows_from_the_stored_tables(spark, tiny_tables, output_dir):
+    score_sentiment(spark, tiny_tables, output_dir)
+    build_source_dim(spark, tiny_tables, output_dir)
+    scored = Warehouse(spark, output_dir).scored_articles()
+    reports = {
+        "source_leaderboard": leaderboard(scored),
+        "rolling_source_sentiment": trends.rolling_weeks(trends.daily_tone(scored)),
+    }
+    for name, report in reports.items():
+        assert_same_rows(report, run_specification(name, tiny_tables))

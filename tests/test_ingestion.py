@@ -1,6 +1,7 @@
 """The consumer, the loader, compaction and the paths through them. Broken messages and files are made up."""
 
 import json
+import signal
 from collections import Counter
 from pathlib import Path
 
@@ -60,17 +61,27 @@ def test_landing_files_are_arrays_of_at_most_100_in_daily_folders(spark, data_di
     assert sizes == {("04-01", 100): 2, ("04-01", 50): 1, ("04-02", 10): 1}
 
 
-def test_a_running_consumer_flushes_what_remains_when_it_is_interrupted(spark, data_dir, output_dir, monkeypatch):
-    def interrupt(query, timeout):
+@pytest.mark.parametrize("stop_signal", [signal.SIGINT, signal.SIGTERM])
+def test_a_running_consumer_flushes_what_remains_on_a_signal(spark, data_dir, output_dir, monkeypatch, stop_signal):
+    def deliver_more_and_signal(query, timeout):
         monkeypatch.undo()
         add_file(data_dir, "queue_messages", queued(range(3, 5), "2024-04-01"))
-        raise KeyboardInterrupt
+        signal.raise_signal(stop_signal)
 
     add_file(data_dir, "queue_messages", queued(range(3), "2024-04-01"))
-    monkeypatch.setattr(StreamingQuery, "awaitTermination", interrupt)
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", deliver_more_and_signal)
     assert values(land_queue_batches(spark, data_dir, output_dir, keep_running=True), "msg_id") == list("01234")
 
 
+def test_a_file_left_by_a_lost_task_is_not_loaded(spark, data_dir, output_dir):
+    add_file(data_dir, "queue_messages", queued(range(1), "2024-04-01"))
+    land_queue_batches(spark, data_dir, output_dir)
+    Path(output_dir, "landing", "load_date=2024-04-01", "part-uncommitted.txt").write_text(f"[{message(0)}]")
+    loader = Loader(spark, output_dir)
+    loader.run(Consumer(spark, output_dir).landed_files(as_stream=True))
+    assert values(loader.staging.read(), "id") == ["0"]
+
+
 def test_the_loader_appends_the_elements_of_each_valid_file_once(spark, tables, output_dir):
     for _ in range(2):
         loader = Loader(spark, output_dir)

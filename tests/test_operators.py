@@ -81,7 +81,7 @@ def test_word_lookup_is_the_same_inline_and_by_join(spark, max_inline_words):
     table = frame(spark, [("a", 1), ('quo"te', 2), ("été", 3)], "word string, value int")
     texts = [(1, ["été", "x", "a", "a"]), (2, []), (3, ['quo"te']), (4, ['quo"te'])]
     lookup = WordLookup(table, max_inline_words)
-    found = lookup.attach(frame(spark, texts, "id int, words array<string>"), found=F.col("words"))
+    found = lookup.attach(frame(spark, texts, "id int, words array<string>"), "found", F.col("words"))
     assert lookup.is_inline == (max_inline_words == 100)
     assert values(found, "id", "found") == [(1, [3, None, 1, 1]), (2, []), (3, [2]), (4, [2])]
 

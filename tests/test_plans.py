@@ -7,6 +7,7 @@ import pytest
 from feedlake import datasets
 from feedlake.analytics import headlines, keywords, periods, trends, watchlist
 from feedlake.functions.text import full_text
+from feedlake.operators.joins import join_null_safe
 from feedlake.plans.incremental_loads import open_table
 from feedlake.plans.runs import BACKFILL_CUTOFFS, RunLog
 from feedlake.quality.reports import input_quality_report
@@ -62,6 +63,12 @@ def test_an_incremental_run_scans_only_its_own_load_times(spark, tiny_tables, ou
     assert "GreaterThanOrEqual(load_timestamp" in pushed and "LessThan(load_timestamp" in pushed
 
 
+def test_a_join_with_a_table_that_was_never_written_is_optimised_away(spark, tiny_tables, output_dir, plan):
+    links, empty = read_input(spark, tiny_tables, "seen_links"), open_table(spark, output_dir, "merged_events").read()
+    for how in ("left", "left_semi", "left_anti"):
+        assert "Join" not in plan(join_null_safe(links, empty, ["link"], how))
+
+
 def test_checks_scan_each_table_once_and_only_the_checked_columns(spark, tiny_tables, plan):
     text = plan(input_quality_report(spark, tiny_tables))
     assert text.count("FileScan") == 4 and "file_text" not in text and "Join" not in text
