@@ -1,5 +1,7 @@
 """Compaction of the many small landing files into a few large JSON Lines files for each day."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from feedlake.functions.json_text import VARIANT_SETTINGS, parse_whole
 from feedlake.functions.labels import total_of
 from feedlake.functions.timestamps import utc_date
 from feedlake.session import default_settings, materialize, output_folder
+from feedlake.sources.files import Folder
 from feedlake.sources.inputs import read_input
-from feedlake.sources.landing import messages_of, parse_files, read_message_lines, write_message_lines
+from feedlake.sources.landing import day_folder, messages_of, parse_files, read_message_lines, write_message_lines
 
 MESSAGES_PER_COMPACT_FILE = 500_000
 
@@ -25,24 +28,32 @@ def compact_landing_files(spark: SparkSession, data_dir: str, output_dir: str |
 def compact(files: DataFrame, path: str, messages_per_file: int = MESSAGES_PER_COMPACT_FILE) -> DataFrame:
     """Write the messages of all valid files under ``path``, one folder per UTC day, and prove that none is lost.
 
-    A day that is compacted again has its folder replaced, so pass all the files of a day. Other days stay.
+    A day that is compacted again has its folder replaced, so pass all the files of a day. That happens only
+    once the counts agree, and the earlier folder is kept under a hidden name. Other days stay as they are.
     """
+    spark = files.sparkSession
     distinct = files.dropDuplicates(["file_path"]).withColumn("load_date", utc_date("landed_at"))
-    with default_settings(files.sparkSession, VARIANT_SETTINGS):
+    with default_settings(spark, VARIANT_SETTINGS):
         parsed = materialize(parse_files(distinct))
-    write_message_lines(messages_of(parsed), path, messages_per_file)
+    folder, run = Folder(spark, path), uuid.uuid4().hex
+    write_message_lines(messages_of(parsed), folder.child(f"_pending-{run}"), messages_per_file)
 
     before = parsed.groupBy("load_date").agg(
         F.count("*").alias("source_files"),
         F.count_if(F.col("messages").isNull()).alias("skipped_files"),
         total_of(F.array_size("messages")).alias("landed_count"),
     )
-    # The number of days is bounded by the calendar. Naming them keeps the other folders from being read.
+    # The number of days is bounded by the calendar.
     days = [row.load_date for row in before.where("landed_count > 0").collect()]
-    after = _count_messages_and_links(read_message_lines(files.sparkSession, path, days))
+    after = _count_messages_and_links(read_message_lines(spark, folder.child(f"_pending-{run}"), days))
     report = materialize(before.join(after, "load_date", "left").fillna(0))
     if wrong := report.where("landed_count != message_count").first():
         raise MessageLossError(f"{wrong.load_date}: {wrong.landed_count} landed, {wrong.message_count} written")
+
+    for day in days:
+        if folder.contains(day_folder(day)):
+            folder.rename(day_folder(day), f"_replaced-{day}-{run}")
+        folder.rename(f"_pending-{run}/{day_folder(day)}", day_folder(day))
     return report.drop("landed_count")
 
 

@@ -40,10 +40,13 @@ class Inspection(NamedTuple):
 
 
 class Warehouse:
-    """Views are temporary views of the session, or lasting views in ``database`` if one is named."""
+    """The tables in a folder. The views last, in ``database``, if one is named.
+
+    Otherwise they are temporary, and their plain names in SQL belong to the warehouse that published last.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
-        self.spark, self.folder, self.database = spark, folder, database
+        self.spark, self.folder, self.database = spark, str(folder).rstrip("/"), database
 
     def table(self, name: str) -> Table:
         subfolder, schema, key = TABLES[name]
@@ -51,7 +54,7 @@ class Warehouse:
         return Table(self.spark, f"{self.folder}/{subfolder}", schema, key, self._expose if feeds_views else None)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self._qualified(name)) if name in VIEWS else self.table(name).read()
+        return self.spark.table(self._view_name(name)) if name in VIEWS else self.table(name).read()
 
     def scored_articles(self) -> DataFrame:
         """The stored scores with each source's name in ``source``, as the report functions take them."""
@@ -74,25 +77,25 @@ class Warehouse:
     def publish_views(self) -> None:
         """Define both reporting views. From then on they show every write to the tables below them."""
         fact, sources = self._expose(self.table("source_daily")), self._expose(self.table("build_source_dim"))
-        by_source = SOURCE_SENTIMENT_VIEW.format(source_daily=fact, source_dimension=sources)
-        self._define_view("source_sentiment_view", by_source)
-        by_name = SOURCE_NAME_ROLLUP_VIEW.format(source_sentiment=self._qualified("source_sentiment_view"))
-        self._define_view("source_name_rollup", by_name)
+        by_source, by_name = map(self._view_name, VIEWS)
+        self._define_view(by_source, SOURCE_SENTIMENT_VIEW.format(source_daily=fact, source_dimension=sources))
+        self._define_view(by_name, SOURCE_NAME_ROLLUP_VIEW.format(source_sentiment=by_source))
+        if not self.database:
+            for view in VIEWS:
+                self._define_view(view, f"SELECT * FROM {self._view_name(view)}")
 
     def _expose(self, table: Table) -> str:
         """Point the view that bears a table's name at its current rows."""
-        name = table.folder.path.rpartition("/")[2]
+        name = self._view_name(table.folder.path.rpartition("/")[2])
         if self.database:
             self._define_view(name, table.as_sql())
         else:
-            # Temporary views are shared by all warehouses of the session, so the name includes the folder.
-            name = f"{name}_{zlib.crc32(table.folder.path.encode()):08x}"
             table.read().createOrReplaceTempView(name)
-        return self._qualified(name)
+        return name
 
     def _define_view(self, name: str, query: str) -> None:
-        kind = "VIEW" if self.database else "TEMPORARY VIEW"
-        self.spark.sql(f"CREATE OR REPLACE {kind} {self._qualified(name)} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE {'VIEW' if self.database else 'TEMPORARY VIEW'} {name} AS {query}")
 
-    def _qualified(self, name: str) -> str:
-        return f"{self.database}.{name}" if self.database else name
+    def _view_name(self, name: str) -> str:
+        """The name in the database, or else one that no other warehouse of the session shares."""
+        return f"{self.database}.{name}" if self.database else f"{name}_{zlib.crc32(self.folder.encode()):08x}"

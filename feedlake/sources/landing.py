@@ -46,8 +46,12 @@ def read_landing_folder(spark: SparkSession, path: str, as_stream: bool = False)
     )
 
 
+def day_folder(day: date) -> str:
+    return f"load_date={day}"
+
+
 def folder_date(file_path: Column | str) -> Column:
-    """The day under which the consumer landed a file."""
+    """The day in whose folder a file lies."""
     return F.regexp_extract(file_path, r"/load_date=([^/]+)/[^/]+\z", 1).try_cast("date")
 
 
@@ -62,18 +66,18 @@ def messages_of(parsed_files: DataFrame) -> DataFrame:
 
 
 def write_message_lines(messages: DataFrame, path: str, messages_per_file: int) -> None:
-    """Write each ``message`` as one line, replacing the folder of every ``load_date`` that occurs.
+    """Write each ``message`` as one line, into a new folder with a subfolder for every ``load_date``.
 
     Adaptive rebalancing gives a quiet day to one task and splits a busy one among many.
     """
     lines = messages.select("load_date", F.coalesce(F.to_json("message"), F.lit("null")).alias("value"))
-    writer = lines.hint("rebalance", "load_date").write.partitionBy("load_date").mode("overwrite")
-    writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=messages_per_file).text(path)
+    writer = lines.hint("rebalance", "load_date").write.partitionBy("load_date")
+    writer.option("maxRecordsPerFile", messages_per_file).text(path)
 
 
 def read_message_lines(spark: SparkSession, path: str, days: Sequence[date]) -> DataFrame:
     """The ``load_date`` and ``body`` of each message in the JSON Lines files of some days."""
     if not days:
         return no_rows(spark, {"load_date": "date", "body": "string"})
-    lines = spark.read.text([f"{path}/load_date={day}" for day in days])
+    lines = spark.read.text([f"{path}/{day_folder(day)}" for day in days])
     return lines.select(folder_date("_metadata.file_path").alias("load_date"), F.col("value").alias("body"))

@@ -81,8 +81,12 @@ def test_views_are_ordered_and_follow_the_stored_tables(spark, data_dir, output_
     warehouse.table("source_daily").replace(first_loads.source_daily(spark, data_dir))
     warehouse.table("build_source_dim").replace(first_loads.build_source_dim(spark, data_dir))
     for view in ("source_sentiment_view", "source_name_rollup"):
-        shown = [(row.date.day, row.source_name) for row in warehouse.read(view).collect()]
-        assert shown == [(11, "a"), (10, "B"), (10, "a"), (10, None)]
+        for rows in (warehouse.read(view), spark.table(f"{database}.{view}" if database else view)):
+            shown = [(row.date.day, row.source_name) for row in rows.collect()]
+            assert shown == [(11, "a"), (10, "B"), (10, "a"), (10, None)]
+
+    Warehouse(spark, f"{output_dir}/another").publish_views()
+    assert warehouse.read("source_name_rollup").count() == 4
 
 
 def test_the_rollup_works_out_shares_from_summed_counts(spark, data_dir, warehouse):

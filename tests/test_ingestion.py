@@ -161,7 +161,10 @@ def test_compaction_bounds_file_sizes_and_replaces_only_the_days_it_is_given(spa
     assert all(json.loads(line)["rss_entry"]["extra"] for own in lines.values() for line in own)
 
 
-def test_compaction_notices_lost_messages(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(compaction, "messages_of", lambda files: messages_of(files).limit(1))
+def test_compaction_that_loses_messages_fails_and_leaves_the_day_as_it_was(spark, output_dir, monkeypatch):
+    files = frame(spark, [("a", utc("2024-04-01"), "[1, 2]")], "landing_files")
+    compaction.compact(files, output_dir)
+    monkeypatch.setattr(compaction, "messages_of", lambda parsed: messages_of(parsed).limit(1))
     with pytest.raises(compaction.MessageLossError, match="2 landed, 1 written"):
-        compaction.compact(frame(spark, [("a", utc("2024-04-01"), "[1, 2]")], "landing_files"), output_dir)
+        compaction.compact(files, output_dir)
+    assert values(spark.read.text(output_dir), "value") == ["1", "2"]
