@@ -133,12 +133,13 @@ class Cycle:
         """The rows for a table, computed from the stored tables before it."""
         read = self.warehouse.read
 
-        def due(rows: DataFrame) -> DataFrame:
-            return loaded_after(read(name), rows) if self.incremental else rows
+        def due(rows: DataFrame, table: str = name) -> DataFrame:
+            return loaded_after(read(table), rows) if self.incremental else rows
 
         match name:
             case "quarantine_deliveries":
-                return split_faulty(type_deliveries(due(staging))).faulty
+                # The last fault may be long ago, so the base table also says how far earlier cycles got.
+                return split_faulty(type_deliveries(due(due(staging, "build_base")))).faulty
             case "build_base":
                 deliveries = type_deliveries(due(staging))
                 return split_faulty(deliveries).usable if self.quarantine else deliveries

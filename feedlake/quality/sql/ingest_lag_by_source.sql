@@ -1,6 +1,7 @@
 -- uses: _deliveries
 WITH lags AS (
-    SELECT source, link, floor((epoch_us(min(load_timestamp)) - epoch_us(min(stated_at))) / 1e6)::BIGINT AS lag
+    SELECT source, link, epoch_us(min(load_timestamp)) - epoch_us(min(stated_at)) AS micros,
+           micros // 1000000 - (micros % 1000000 < 0)::INT AS lag
     FROM _deliveries
     WHERE link IS NOT NULL AND stated_at IS NOT NULL
     GROUP BY ALL

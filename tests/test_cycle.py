@@ -34,20 +34,21 @@ def test_the_first_failing_stage_stays_written_and_stops_the_rest(data_dir, ware
         raise_on_failure(results)
 
 
-def test_a_second_cycle_that_dies_midway_is_finished_without_loading_twice(data_dir, warehouse, run_cycle):
+@pytest.mark.parametrize("incremental", [False, True], ids=["full", "incremental"])
+def test_a_second_cycle_that_dies_midway_is_finished_without_loading_twice(data_dir, warehouse, run_cycle, incremental):
     first = [delivery("a", title="good"), delivery("b", source="Gone", published="2024-01-09"), delivery(None)]
     add_file(data_dir, "feed_staging", first)
-    run_cycle(quarantine=True)
+    run_cycle(quarantine=True, incremental=incremental)
 
     second = [delivery("a", "2024-01-11", title="bad"), delivery("b", "2024-01-11", published="2024-01-11")]
-    add_file(data_dir, "feed_staging", [*second, delivery("late", "2024-01-11")])
+    add_file(data_dir, "feed_staging", [*second, delivery("late", "2024-01-11"), delivery(None, "2024-01-11")])
     with stopped_before_commit("fact_source_daily"):
-        run_cycle(quarantine=True)
+        run_cycle(quarantine=True, incremental=incremental)
     assert warehouse.read("source_name_rollup").count() == 2
-    results = run_cycle(quarantine=True)
+    results = run_cycle(quarantine=True, incremental=incremental)
 
     assert {(result.cycle, result.status) for result in results} == {(2, "passed")}
-    assert values(warehouse.read("quarantine_deliveries"), "reasons") == [["null_link"]]
+    assert values(warehouse.read("quarantine_deliveries"), "reasons") == [["null_link"]] * 2
     assert values(warehouse.read("build_source_dim"), "source_name") == ["Daily", "Gone"]
     assert values(warehouse.read("build_events"), "title") == ["Plain title"] * 3 + ["bad"]
     assert values(warehouse.read("build_enriched"), "title") == ["Plain title"] * 3 + ["good"]
