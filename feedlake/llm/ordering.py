@@ -1,0 +1,59 @@
+"""Work along one order over a whole table, without a task that sees the whole table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from feedlake.operators.ordered import BLOCK_ROWS, with_total_below
+
+LEAST_LONG = -(2**63)
+
+
+def with_running_total(rows: DataFrame, order: Sequence[str], amount: str) -> DataFrame:
+    """Add ``below`` and ``total``: the sums of an amount over the earlier rows and over all. Ties take turns."""
+    numbered = rows.orderBy(*order).withColumn("_row", F.monotonically_increasing_id())
+    return with_total_below(numbered, [], F.expr(f"_row div {BLOCK_ROWS}"), "_row", amount).drop("_row")
+
+
+def range_ends(rows: DataFrame, key: str) -> list[int]:
+    """Values of a long column, the greatest among them, that cut it into about one range per shuffle partition."""
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    value = F.coalesce(key, F.lit(LEAST_LONG))
+    shares = _array_literal([n / ranges for n in range(1, ranges + 1)], "double")
+    ends, greatest = rows.agg(F.percentile_approx(value, shares, max(10_000, 4 * ranges)), F.max(value)).first()
+    return sorted({*ends, greatest}) if ends else [LEAST_LONG]
+
+
+def with_predecessor(rows: DataFrame, key: str, ends: Sequence[int], tie_break: Column, value: str) -> DataFrame:
+    """Add ``predecessor``: the value of the row before, in ascending order of a long key with nulls first.
+
+    The first row gets the value of the last. ``place`` is unique and rises along the order. The rows are shuffled
+    once, into the ranges given by ``range_ends``; those at the end of a range also visit the following one.
+    """
+    number = F.coalesce(key, F.lit(LEAST_LONG))
+    bounds = _array_literal(ends, "long")
+    placed = rows.withColumn("_home", _count_below(bounds, len(ends), number))
+    visits = F.when(F.get(bounds, "_home") == number, F.lit([0, 1])).otherwise(F.lit([0]))
+    in_range = Window.partitionBy("_range").orderBy(F.desc("_visitor"), key, tie_break)
+    return (
+        placed.withColumn("_visitor", F.explode(visits))
+        .withColumn("_range", (F.col("_home") + F.col("_visitor")) % len(ends))
+        .withColumns({"predecessor": F.lag(value).over(in_range), "_rank": F.row_number().over(in_range)})
+        .where("_visitor = 0")
+        .select(*rows.columns, "predecessor", F.expr("shiftleft(bigint(_range), 32) + _rank").alias("place"))
+    )
+
+
+def _array_literal(numbers: Sequence[float], kind: str) -> Column:
+    """One constant, where ``lit`` would build an expression for each element."""
+    return F.split(F.lit(" ".join(map(repr, numbers))), " ").cast(f"array<{kind}>")
+
+
+def _count_below(bounds: Column, length: int, value: Column) -> Column:
+    """How many of the sorted bounds are less than the value, by binary search."""
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, found + step - 1) < value, found + step).otherwise(found)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(length.bit_length()))]), F.lit(0), advance)
