@@ -1,18 +1,12 @@
 """Connected components of a graph held in a DataFrame."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.session import materialize
 
-# A graph that has shrunk to this many edges is finished by one task, in less time than one more pass would take.
-MAX_EDGES_IN_ONE_TASK = 200_000
-
 
-def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the undirected edges ``a``-``b`` to a ``component``, named after one of its nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every node merges into
@@ -20,12 +14,11 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGE
     even a long chain takes only a logarithmic number of passes. Each pass is written out to cut the lineage.
     """
     merges = []
-    while edges.count() > max_edges_in_one_task:
+    while not merges or edges.count():
         merged, edges = _contract(edges, seed=len(merges))
         merges.append(merged)
 
-    remaining = edges.select("a", "b")
-    components = remaining.coalesce(1).mapInArrow(_union_find, remaining.schema).toDF("node", "component")
+    components = merges.pop()
     for merged in reversed(merges):
         followed = merged.join(components.toDF("component", "final"), "component", "left")
         components = followed.select("node", F.coalesce("final", "component").alias("component"))
@@ -41,20 +34,3 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         edges = edges.join(merged.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
     between = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return merged, materialize(between.distinct())
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            least, greatest = sorted((root(a), root(b)))
-            parents[greatest] = least
-    if parents:
-        yield pa.record_batch([list(parents), [root(node) for node in parents]], schema=batch.schema)

@@ -58,12 +58,11 @@ def test_totals_below_are_carried_across_blocks(spark, sequence):
     assert_same_rows(with_total_below(rows, ["key"], F.floor(F.col("time") / 50), "time", "time"), expected)
 
 
-@pytest.mark.parametrize("max_edges_in_one_task", [0, 20, 1000])
-def test_components_follow_chains_of_any_length(spark, max_edges_in_one_task):
+def test_components_follow_chains_of_any_length(spark):
     chain, star = list(range(60)), list(range(100, 130))
     random.Random(5).shuffle(chain)
     edges = [*zip(chain, chain[1:]), *((100, node) for node in star[1:]), (200, 201), (201, 200), (300, 300)]
-    found = connected_components(frame(spark, edges, "a int, b int"), max_edges_in_one_task)
+    found = connected_components(frame(spark, edges, "a int, b int"))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert values(members, "nodes") == [sorted(chain), star, [200, 201], [300]]
 
