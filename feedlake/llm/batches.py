@@ -26,12 +26,28 @@ class Words(NamedTuple):
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the ``text`` of a slice has at most so many bytes, or is one longer text."""
     for batch in batches:
-        offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
-        start = 0
-        while start < len(batch):
-            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1)
-            yield batch.slice(start, end - start)
-            start = end
+        yield from slices_of(batch, pc.binary_length(batch["text"]).to_numpy(), max_bytes)
+
+
+def slices_of(batch: pa.RecordBatch, sizes: np.ndarray, max_size: int) -> Iterator[pa.RecordBatch]:
+    offsets, start = offsets_of(sizes), 0
+    while start < len(batch):
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_size, "right")) - 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
+def gathered(parts: Iterable[tuple[np.ndarray, ...]], min_length: int) -> Iterator[list[np.ndarray]]:
+    """Concatenate tuples of arrays, and hand them on whenever the last array is long enough, and at the end."""
+    waiting, length = [], 0
+    for part in parts:
+        waiting.append(part)
+        length += len(part[-1])
+        if length >= min_length:
+            yield [np.concatenate(column) for column in zip(*waiting)]
+            waiting, length = [], 0
+    if waiting:
+        yield [np.concatenate(column) for column in zip(*waiting)]
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -47,10 +63,10 @@ def row_numbers(offsets: np.ndarray) -> np.ndarray:
 
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each row of a ragged array, as floats."""
-    return np.bincount(row_numbers(offsets), values, len(offsets) - 1)
+    return np.bincount(row_numbers(offsets), values, len(offsets) - 1).astype(float)
 
 
-def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def spans(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The ranges with these starts and lengths, one after the other."""
     offsets = offsets_of(lengths)
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
@@ -98,3 +114,27 @@ def spaced_words(texts: pa.Array) -> Words:
     opens_word[offsets] = True
     cuts = np.flatnonzero(opens_word)
     return Words(binary_array(data, cuts), np.searchsorted(cuts, offsets))
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of all bytes of each word, read eight at a time."""
+    data, offsets = bytes_of(words)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    masks = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+    lengths = np.diff(offsets)
+    hashes = mix(eights[offsets[:-1]] & masks[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+
+    longer = np.flatnonzero(lengths > 8)
+    further = (lengths[longer] - 1) // 8
+    owners, steps = np.repeat(longer, further), 8 * spans(1, further)
+    parts = eights[offsets[owners] + steps] & masks[np.minimum(lengths[owners] - steps, 8)]
+    np.add.at(hashes, owners, mix(mix(parts) + steps.view(np.uint64)))
+    return mix(hashes)

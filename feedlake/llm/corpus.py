@@ -11,6 +11,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.session import default_settings, materialize
+
 # Words are the runs of characters between ASCII white space.
 WORD_SEPARATOR = r"[\x20\x09-\x0D]+"
 
@@ -59,3 +61,13 @@ def is_held_out(folds: int) -> Column:
 def broadcast_if_few(keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Mark stored rows of a few numbers each for broadcast if their count allows it, so that no text has to move."""
     return F.broadcast(keys) if keys.count() <= max_keys else keys
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Materialize rows, and free the disk of the shuffles behind them at once instead of at some later collection."""
+    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

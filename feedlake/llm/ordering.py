@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.llm.corpus import shuffle_partitions
 from feedlake.operators.ordered import BLOCK_ROWS, with_total_below
 
 LEAST_LONG = -(2**63)
@@ -18,7 +19,7 @@ def with_running_total(rows: DataFrame, order: Sequence[str], amount: str) -> Da
 
 def range_ends(rows: DataFrame, key: str) -> list[int]:
     """Values of a long column, the greatest among them, that cut it into about one range per shuffle partition."""
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = shuffle_partitions(rows)
     value = F.coalesce(key, F.lit(LEAST_LONG))
     shares = _array_literal([n / ranges for n in range(1, ranges + 1)], "double")
     ends, greatest = rows.agg(F.percentile_approx(value, shares, max(10_000, 4 * ranges)), F.max(value)).first()

@@ -3,12 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import exact_dedup, packing, sharding, simhash, token_files
-from feedlake.llm.corpus import ids_and_texts, lower_ascii, read_documents, text_or_empty, tokenizer_file
+from feedlake.llm import (
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    language_model,
+    packing,
+    sentence_pieces,
+    sharding,
+    simhash,
+    token_counts,
+    token_files,
+)
+from feedlake.llm.corpus import ids_and_texts, is_held_out, lower_ascii, read_documents, text_or_empty, tokenizer_file
 from feedlake.llm.ordering import range_ends, with_predecessor
 from feedlake.session import materialize, scratch_path
 
 BYTE_BPE = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def hilbert_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
@@ -32,6 +44,27 @@ def pfor_token_files(
     return token_files.with_corpus_start(stored, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def log_bilinear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a neural model and under counts, both learned from nine tenths."""
+    docs, held_out = read_documents(spark, data_dir), is_held_out(10)
+    model = language_model.train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    scored = language_model.score_documents(docs, model).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document with SentencePiece and decode it again; report digests of the ids and of that text."""
+    model_path = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    encoded = sentence_pieces.encode_pieces(read_documents(spark, data_dir), model_path)
+    return sentence_pieces.decode_pieces(encoded, model_path).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def harmonic_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     return packing_report(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
@@ -80,6 +113,27 @@ def simhash_fingerprints(spark: SparkSession, data_dir: str, radius: int = 3) ->
     )
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the smallest id that it reaches through texts sharing 75% of their five-word shingles."""
+    return jaccard_join.near_duplicate_groups(read_documents(spark, data_dir))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a network that has not seen the labels of the fifth that is held out."""
+    docs, held_out = read_documents(spark, data_dir), is_held_out(5)
+    classifier = language_id.train_language_classifier(docs.where(~held_out))
+    identified = language_id.identify_languages(ids_and_texts(docs), classifier)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, limit: int = 4096, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The bytes and SentencePiece tokens of each document, and whether it is longer than a context of this limit."""
+    counted = token_counts.count_tokens(read_documents(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with its text, ignoring the case of A to Z: the latest id."""
     docs = ids_and_texts(read_documents(spark, data_dir))

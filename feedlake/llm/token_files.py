@@ -12,7 +12,7 @@ File numbers rise along the order, with gaps. The Parquet table ``index`` has a
 """
 
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm import pfor
-from feedlake.llm.batches import binary_array, offsets_of, text_slices
+from feedlake.llm.batches import SLICE_BYTES, binary_array, gathered, offsets_of, text_slices
 from feedlake.llm.byte_bpe import TOKEN_ID, ByteBpe
 from feedlake.llm.corpus import ids_and_texts
 from feedlake.operators.ordered import with_total_below
@@ -46,10 +46,11 @@ def write_token_files(
     tokenizer = spark.sparkContext.broadcast(ByteBpe(tokenizer_path))
 
     def encode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = text_slices(batches, min(file_tokens, 2 << 20))
+        slices = text_slices(batches, min(file_tokens, SLICE_BYTES))
         encoded = (_encode_documents(batch, tokenizer.value, end_id) for batch in slices)
-        for number, (documents, ids) in enumerate(_fill_files(encoded, file_tokens)):
-            header = struct.pack(HEADER, MAGIC, TaskContext.get().partitionId() << 32 | number, len(documents), len(ids))
+        first_number = TaskContext.get().partitionId() << 32
+        for number, (documents, ids) in enumerate(gathered(encoded, file_tokens), first_number):
+            header = struct.pack(HEADER, MAGIC, number, len(documents), len(ids))
             yield pa.record_batch({"content": [header + documents.tobytes() + pfor.encode(ids, percentile)]})
 
     ordered = ids_and_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -106,18 +107,6 @@ def _encode_documents(batch: pa.RecordBatch, tokenizer: ByteBpe, end_id: int) ->
     return documents, ids
 
 
-def _fill_files(parts: Iterable[tuple[np.ndarray, np.ndarray]], file_tokens: int) -> Iterator[list[np.ndarray]]:
-    waiting, tokens = [], 0
-    for documents, ids in parts:
-        waiting.append((documents, ids))
-        tokens += len(ids)
-        if tokens >= file_tokens:
-            yield [np.concatenate(column) for column in zip(*waiting)]
-            waiting, tokens = [], 0
-    if waiting:
-        yield [np.concatenate(column) for column in zip(*waiting)]
-
-
 def _binary_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(f"{path}/files").where("length > 0")
 
