@@ -105,17 +105,28 @@ def lower_case_words(texts: pa.Array) -> Words:
 def spaced_words(texts: pa.Array) -> Words:
     """Cut texts before each space that follows something visible. Every byte stays, and a word keeps its spaces."""
     data, offsets = bytes_of(texts)
+    return cut_at(data, offsets, after_visible(data, np.flatnonzero(data == 0x20)))
+
+
+def cut_at(data: np.ndarray, offsets: np.ndarray, *places: np.ndarray) -> Words:
+    """Cut the bytes of several texts before each of these places."""
     opens_word = np.zeros(len(data) + 1, bool)
-    opens_word[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20)
-    after_wide = np.flatnonzero(opens_word[1:] & (data >= 0x80)) + 1
-    last_bytes = sum(data[np.maximum(after_wide - n, 0)].astype(np.int32) << 8 * (n - 1) for n in (1, 2, 3))
-    blanks = [int.from_bytes(chr(blank).encode()) for blank in WIDE_BLANKS]
-    opens_word[after_wide[np.isin(last_bytes, blanks) | np.isin(last_bytes & 0xFFFF, blanks)]] = False
-    opens_word[offsets] = True
+    for cuts in (offsets, *places):
+        opens_word[cuts] = True
     cuts = np.flatnonzero(opens_word)
     return Words(binary_array(data, cuts), np.searchsorted(cuts, offsets))
 
 
+def after_visible(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Those places in UTF-8 before which there is neither white space nor an ASCII control character."""
+    last = data[places - 1]
+    is_visible, wide = last > 0x20, np.flatnonzero(last >= 0x80)
+    endings = sum(data[np.maximum(places[wide] - n - 1, 0)].astype(np.int32) << 8 * n for n in range(3))
+    blanks = [int.from_bytes(chr(blank).encode()) for blank in WIDE_BLANKS]
+    is_visible[wide] = ~(np.isin(endings, blanks) | np.isin(endings & 0xFFFF, blanks))
+    return places[is_visible]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64."""
     values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9

@@ -1,28 +1,38 @@
 """Byte-level BPE by the ``tokenizers`` library, which is asked about a recurring word only once."""
 
+import codecs
 import json
+import re
+import struct
 from collections.abc import Sequence
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from feedlake.llm.batches import bytes_of, offsets_of, spaced_words
+from feedlake.llm.batches import Words, after_visible, bytes_of, cut_at
 
 TOKEN_ID = np.dtype("<u4")
-MAX_CACHED_WORDS = 400_000
+MAX_CACHED_WORDS = 600_000
 MAX_CACHED_WORD_BYTES = 32
-WORDS_PER_CALL = 4096
+
+PUNCTUATION = ".,;:!?"
+# Which code points of one or two bytes are letters or digits.
+IS_ALPHANUMERIC = np.array([chr(code).isalnum() for code in range(0x800)])
+# A run of Latin or Cyrillic letters is not cut further, so it can go straight to the model, at half the cost.
+ONE_PRE_TOKEN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+# The model spells a printable byte as itself, and the others as the code points from 256 on.
+UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = "".join(chr(256 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte) for byte in range(256))
 
 
 class ByteBpe:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
-    The byte-level pre-tokenizer always ends a token before a space that follows something visible, so the words
-    between such places can be encoded one by one. Broadcast an instance: each Python worker then keeps one
-    tokenizer and one bounded cache for all its tasks.
+    Texts are cut at places where the byte-level pre-tokenizer cuts whatever the context, and the words between
+    are encoded one by one. Broadcast an instance: each Python worker then keeps one tokenizer and one bounded
+    cache for all its tasks.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -36,7 +46,7 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text followed by the end id, as a ragged array."""
-        words = spaced_words(texts)
+        words = _independent_words(texts)
         coded = words.values.dictionary_encode()
         table = pa.array(self._look_up(coded.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
         data, word_offsets = bytes_of(table.take(coded.indices))
@@ -45,34 +55,46 @@ class ByteBpe:
 
     def _look_up(self, words: Sequence[bytes]) -> list[bytes]:
         if len(self._cache) > MAX_CACHED_WORDS:
-            # The older half stays: a common word is met early.
-            for _ in range(len(self._cache) - MAX_CACHED_WORDS // 2):
+            # The oldest entries stay: a common word is met early.
+            for _ in range(len(self._cache) - MAX_CACHED_WORDS * 3 // 4):
                 self._cache.popitem()
         found = list(map(self._cache.get, words))
-        missing = [n for n, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), WORDS_PER_CALL):
-            asked = missing[start : start + WORDS_PER_CALL]
-            for n, ids in zip(asked, self._ask_library([words[n] for n in asked])):
-                found[n] = ids
-                if len(words[n]) <= MAX_CACHED_WORD_BYTES:
-                    self._cache[words[n]] = ids
+        model = self._tokenizer.model
+        for n in [n for n, ids in enumerate(found) if ids is None]:
+            word = words[n]
+            text = word.decode(errors="replace")
+            if ONE_PRE_TOKEN.fullmatch(text):
+                ids = [token.id for token in model.tokenize(codecs.charmap_decode(word, "strict", BYTE_LETTERS)[0])]
+            else:
+                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            found[n] = struct.pack(f"<{len(ids)}I", *ids)
+            if len(word) <= MAX_CACHED_WORD_BYTES:
+                self._cache[word] = found[n]
         return found
 
-    def _ask_library(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode(errors="replace") for word in words]
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(ids), TOKEN_ID).tobytes()
-        edges = (offsets_of(list(map(len, ids))) * TOKEN_ID.itemsize).tolist()
-        return [packed[start:end] for start, end in zip(edges, edges[1:])]
+
+def _independent_words(texts: pa.Array) -> Words:
+    """Cut before white space that follows something visible, after a lone newline, and between word and stop."""
+    data, offsets = bytes_of(texts)
+    spaces, newlines = (after_visible(data, np.flatnonzero(data == byte)) for byte in b" \n")
+    following = data.take(newlines + 1, mode="clip")
+    # No white space begins with one of these bytes.
+    is_lone = (following > 0x20) & (following < 0xE1) & (following != 0xC2)
+
+    stops = np.flatnonzero(np.logical_or.reduce([data == byte for byte in PUNCTUATION.encode()]))
+    last, lead = (data.take(stops - n, mode="clip").astype(np.int32) for n in (1, 2))
+    code = np.where(last < 0x80, last, np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | last & 0x3F, 0))
+    return cut_at(data, offsets, spaces, newlines, newlines[is_lone] + 1, stops[IS_ALPHANUMERIC[code]])
 
 
 def _encodes_words_independently(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, added, cuts = definition["pre_tokenizer"] or {}, definition["added_tokens"], set(PUNCTUATION + " \n")
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition["model"].get("dropout")
-        and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
+        and not any(cuts & set(token["content"]) or token["rstrip"] or token["lstrip"] for token in added)
+        and not any(token["single_word"] or token["content"].isalpha() for token in added)
     )
