@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -32,11 +33,16 @@ class Folder:
         self.create()
         self._fs.deleteOnExit(self._resolve())
 
+    def names(self, pattern: str) -> Sequence[str]:
+        """The names that match a glob, in ascending order. Each is fetched only when it is asked for."""
+        return _Names(self._fs.globStatus(self._resolve(pattern)) or [])
+
     def names_descending(self, pattern: str) -> Iterator[str]:
-        """Yield the names that match a glob, greatest first, fetching each only when it is asked for."""
-        matches = self._fs.globStatus(self._resolve(pattern)) or []
-        for index in reversed(range(len(matches))):
-            yield matches[index].getPath().getName()
+        return reversed(self.names(pattern))
+
+    def size(self, name: str) -> int:
+        """The bytes of all files in a child folder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
 
     def rename(self, name: str, new_name: str) -> None:
         """Rename a child folder, and fail if the new name is taken."""
@@ -46,12 +52,38 @@ class Folder:
             raise FileExistsError(self.child(new_name))
 
     def write(self, name: str, content: bytes = b"") -> None:
-        """Write a small new file."""
-        stream = self._fs.create(self._resolve(name), False)
+        """Write a small new file, which appears whole or not at all."""
+        pending = f"_pending-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._resolve(pending), False)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
+        if self.contains(name) or not self._fs.rename(self._resolve(pending), self._resolve(name)):
+            raise FileExistsError(self.child(name))
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._fs.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def remove(self, name: str) -> None:
+        """Delete a child folder that the caller has made itself."""
+        self._fs.delete(self._resolve(name), True)
 
     def _resolve(self, name: str | None = None):
         return self._hadoop_path(self.child(name) if name else self.path)
+
+
+class _Names(Sequence[str]):
+    def __init__(self, statuses):
+        self._statuses, self._length = statuses, len(statuses)
+
+    def __len__(self) -> int:
+        return self._length
+
+    def __getitem__(self, index: int) -> str:
+        return self._statuses[index].getPath().getName()

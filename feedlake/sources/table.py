@@ -2,13 +2,16 @@
 
 Plain Parquet has no MERGE, and overwriting a folder destroys the old rows before the new ones exist.
 Here each write goes to a hidden folder and is committed by renaming that folder to
-``<version>-<kind>[-<step>]``. The table's rows are its newest ``full`` folder and what came after it.
+``<version>-<kind>[-<step>]``. The table's rows are its newest ``full`` folder and what came after it. Long runs
+of appends or patches are folded into one, ``<version>-<first version>_<kind>[-<step>]``, so a read opens few folders.
 Like a streaming checkpoint, this needs one writer at a time and a file system with atomic renames.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +27,10 @@ FULL, APPEND, PATCH = "full", "append", "patch"
 COMMITTED = "[0-9]*"
 REMOVAL_FLAG = {"_removed": "boolean"}
 
-# Patches are folded into the table at this many, which bounds the work that they add to a read.
-MAX_PATCHES = 24
+# So many writes of one kind are folded into one, and so many of those again.
+FOLD_AT = 24
+# Patches add work to every read. Once they hold this share of the bytes, a fold rewrites the table instead.
+MAX_PATCH_SHARE = 0.1
 
 
 class Commit(NamedTuple):
@@ -35,11 +40,17 @@ class Commit(NamedTuple):
     version: int
     kind: str
     step: int | None
+    first_version: int
 
     @classmethod
     def parse(cls, name: str) -> "Commit":
         version, kind, *step = name.split("-", 2)
-        return cls(name, int(version), kind, int(step[0]) if step else None)
+        first_version, _, kind = kind.rpartition("_")
+        return cls(name, int(version), kind, int(step[0]) if step else None, int(first_version or version))
+
+    @property
+    def writes(self) -> int:
+        return self.version - self.first_version + 1
 
 
 class Table:
@@ -62,6 +73,7 @@ class Table:
         self.schema = schema
         self.key = list(key)
         self._after_commit = after_commit
+        self._written: set[str] = set()
 
     def version(self) -> int:
         """The number of writes committed so far."""
@@ -70,6 +82,10 @@ class Table:
     def last_step(self) -> int | None:
         return self._newest().step
 
+    def last_replaced(self) -> int:
+        """The version that last replaced all rows, or 0."""
+        return next((commit.version for commit in self._live_commits() if commit.kind == FULL), 0)
+
     def has_reached(self, step: int) -> bool:
         last = self.last_step()
         return last is not None and last >= step
@@ -79,20 +95,13 @@ class Table:
         commits = self._live_commits()
         if all(commit.kind != PATCH for commit in commits):
             return self._scan(commits, self.schema)
-        parts = {
-            commit: self._scan([commit], self.schema | REMOVAL_FLAG).withColumn("_version", F.lit(commit.version))
-            for commit in commits
-        }
-        patches = reduce(DataFrame.union, (rows for commit, rows in parts.items() if commit.kind == PATCH))
-        patched = patches.groupBy(*self.key).agg(F.max("_version").alias("_patched_in"))
-        outdated = F.col("_version") < F.col("_patched_in")
-        current = join_null_safe(reduce(DataFrame.union, parts.values()), patched, self.key, "left_anti", outdated)
-        return current.where(~F.col("_removed").eqNullSafe(True)).select(*self.schema)
+        return self._patched(commits).where(~F.col("_removed").eqNullSafe(True)).select(*self.schema)
 
     def read_appended(self, after_version: int) -> DataFrame:
         """The rows appended since an earlier version, without a scan of the rest."""
-        commits = [c for c in self._live_commits() if c.kind == APPEND and c.version > after_version]
-        return self._scan(commits, self.schema)
+        commits = map(Commit.parse, self.folder.names_descending(COMMITTED))
+        newer = takewhile(lambda commit: commit.version > after_version and commit.kind != FULL, commits)
+        return self._scan([commit for commit in newer if commit.kind == APPEND and commit.writes == 1], self.schema)
 
     def stream_appended(self) -> DataFrame:
         """The appended rows as a stream, which sees a write only once it is committed."""
@@ -105,6 +114,7 @@ class Table:
     def append(self, rows: DataFrame, step: int | None = None) -> None:
         """Add rows without touching the stored ones."""
         self._commit(APPEND, conform(rows, self.schema), step)
+        self._fold()
 
     def merge(self, rows: DataFrame, step: int | None = None) -> None:
         """Insert or replace rows on the key by rewriting the table. For batches that bring most of the keys."""
@@ -120,8 +130,7 @@ class Table:
             self.replace(rows.where(~removed), step)
             return
         self._commit(PATCH, conform(rows.withColumn("_removed", removed), self.schema | REMOVAL_FLAG), step)
-        if len(self._live_commits()) > MAX_PATCHES:
-            self.compact()
+        self._fold()
 
     def compact(self) -> None:
         """Rewrite the current rows as one folder of evenly sized files."""
@@ -138,21 +147,54 @@ class Table:
         return f"SELECT * FROM parquet.`{self.folder.path}/{{{names}}}`"
 
     def superseded_folders(self) -> list[str]:
-        """Folders that new reads no longer touch, for a retention policy to expire. The table deletes nothing."""
-        names = list(self.folder.names_descending(COMMITTED))
-        return [self.folder.child(name) for name in names[len(self._live_commits()) :]]
+        """Folders that new reads no longer touch, for a retention policy to expire once streams have passed them."""
+        live = {commit.name for commit in self._live_commits()}
+        return [self.folder.child(name) for name in self.folder.names_descending(COMMITTED) if name not in live]
+
+    def discard_own_superseded(self) -> None:
+        """Delete the superseded folders that this very object wrote. Those of earlier runs are never deleted."""
+        for name in self._written - {commit.name for commit in self._live_commits()}:
+            self.folder.remove(name)
+            self._written.remove(name)
 
     def _newest(self) -> Commit:
         return Commit.parse(next(self.folder.names_descending(COMMITTED), f"0-{FULL}"))
 
     def _live_commits(self) -> list[Commit]:
-        commits = []
-        for name in self.folder.names_descending(COMMITTED):
-            commits.append(Commit.parse(name))
-            if commits[-1].kind == FULL:
-                break
+        names, commits = self.folder.names(COMMITTED), []
+        end = len(names)
+        while end and not (commits and commits[-1].kind == FULL):
+            commits.append(commit := Commit.parse(names[end - 1]))
+            end = end - 1 if commit.writes == 1 else bisect_left(names, f"{commit.first_version:08d}")
         return commits
 
+    def _patched(self, commits: list[Commit]) -> DataFrame:
+        """The rows and removals of some commits that no later patch among them overrides."""
+        parts = {
+            commit: self._scan([commit], self.schema | REMOVAL_FLAG).withColumn("_version", F.lit(commit.version))
+            for commit in commits
+        }
+        patches = reduce(DataFrame.union, (rows for commit, rows in parts.items() if commit.kind == PATCH))
+        patched = patches.groupBy(*self.key).agg(F.max("_version").alias("_patched_in"))
+        outdated = F.col("_version") < F.col("_patched_in")
+        current = join_null_safe(reduce(DataFrame.union, parts.values()), patched, self.key, "left_anti", outdated)
+        return current.drop("_version")
+
+    def _fold(self) -> None:
+        while len(live := self._live_commits()) >= FOLD_AT:
+            alike = list(takewhile(lambda c: c.kind == live[0].kind and c.writes < 2 * live[0].writes, live))
+            if len(alike) < FOLD_AT:
+                return
+            if live[0].kind == APPEND:
+                self._commit(f"{alike[-1].first_version}_{APPEND}", self._scan(alike, self.schema), None)
+            elif self._bytes([c for c in live if c.kind == PATCH]) < MAX_PATCH_SHARE * self._bytes(live):
+                self._commit(f"{alike[-1].first_version}_{PATCH}", self._patched(alike).hint("rebalance"), None)
+            else:
+                self.compact()
+
+    def _bytes(self, commits: list[Commit]) -> int:
+        return sum(self.folder.size(commit.name) for commit in commits)
+
     def _scan(self, commits: list[Commit], schema: Schema) -> DataFrame:
         if not commits:
             return no_rows(self.spark, schema)
@@ -166,6 +208,8 @@ class Table:
             return
         pending = f"_pending-{uuid.uuid4().hex}"
         rows.write.parquet(self.folder.child(pending))
-        self.folder.rename(pending, f"{newest.version + 1:08d}-{kind}" + ("" if step is None else f"-{step}"))
+        name = f"{newest.version + 1:08d}-{kind}" + ("" if step is None else f"-{step}")
+        self.folder.rename(pending, name)
+        self._written.add(name)
         if self._after_commit:
             self._after_commit(self)

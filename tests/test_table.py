@@ -54,7 +54,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(table, rows):
 
 
 def test_patches_replace_remove_and_restore_keys_and_are_folded_in(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PATCHES", 3)
+    monkeypatch.setattr(table_module, "FOLD_AT", 3)
     is_removed = F.col("value") == 0
     table.patch(rows(("a", 1), ("b", 1), (None, 1), ("never", 0)), 1, is_removed)
     table.patch(rows(("a", 0), (None, 2)), 2, is_removed)
@@ -65,6 +65,34 @@ def test_patches_replace_remove_and_restore_keys_and_are_folded_in(table, rows,
     assert (len(table.superseded_folders()), table.last_step()) == (4, 4)
 
 
+def test_appends_are_folded_in_tiers_and_can_still_be_followed(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "FOLD_AT", 2)
+    for step in range(7):
+        version = table.version()
+        table.append(rows(("a", step)), step)
+        assert values(table.read_appended(version), "value") == [step]
+    assert content(table) == [("a", step) for step in range(7)] and table.last_step() == 6
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 3
+    assert values(table.read_appended(0), "value") == list(range(7))
+
+
+def test_small_patches_are_folded_without_rewriting_a_large_table(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "FOLD_AT", 2)
+    table.replace(spark.range(100_000).selectExpr("string(id) AS key", "xxhash64(id) AS value"))
+    for change in [("1", 0), ("2", 5), ("2", 6), ("3", 7)]:
+        table.patch(rows(change), removed=F.col("value") == 0)
+    assert values(table.read().where("key IN ('1', '2', '3')"), "key", "value") == [("2", 6), ("3", 7)]
+    assert table.last_replaced() == 1 and len(table.superseded_folders()) == table.version() - 2
+
+
+def test_a_table_discards_only_the_old_copies_that_it_wrote_itself(spark, table, rows):
+    Table(spark, table.folder.path, table.schema).replace(rows(("earlier run", 1)))
+    for value in (2, 3):
+        table.replace(rows(("this run", value)))
+    table.discard_own_superseded()
+    assert list(table.folder.names("0*")) == ["00000001-full", "00000003-full"]
+
+
 def test_a_second_writer_of_the_same_version_fails(table, rows):
     table.append(rows(("a", 1)))
     with mock.patch.object(table.folder, "names_descending", lambda _: iter([])), pytest.raises(FileExistsError):
