@@ -4,6 +4,8 @@ The ``parse_*`` functions are one-row generators. Select one and name it, then u
 next step: Catalyst cannot push a filter through a generator, so each text is parsed exactly once.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,17 +20,21 @@ STRICT_OPTIONS = (
 # JSON allows an object to repeat a key. Without this setting a variant does not, and the text would pass for broken.
 VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+# A key that the author of a text cannot know.
+SEAL = f"seal_{secrets.token_hex(8)}"
+
 
 def parse_whole(column: str, data_type: str) -> Column:
     """The value of a text that is, as a whole, one JSON value of the given type; null for any other text.
 
     Left to itself, Spark ignores whatever follows the first value and salvages parts of a broken one. So the
-    text is read as the first of two array elements, inside a record that says whether anything was salvaged.
+    text is read as the first of two entries of a map, inside a record that says whether anything was salvaged.
+    The map's name and its second key are secret: a text that closes the map can neither complete nor reopen it.
     """
-    wrapped = f"""concat('{{"pair":[', {column}, ',null]}}')"""
-    parsed = f"from_json({wrapped}, 'pair array<{data_type}>, salvaged string', {STRICT_OPTIONS})"
-    is_whole = "json.salvaged IS NULL AND size(json.pair) = 2 AND json.pair[1] IS NULL"
-    return F.expr(f"explode_outer(transform(array({parsed}), json -> if({is_whole}, json.pair[0], NULL)))")
+    wrapped = f"""concat('{{"{SEAL}":{{"value":', {column}, ',"{SEAL}":null}}}}')"""
+    parsed = f"from_json({wrapped}, '{SEAL} map<string, {data_type}>, salvaged string', {STRICT_OPTIONS})"
+    is_whole = f"json.salvaged IS NULL AND map_keys(json.{SEAL}) = array('value', '{SEAL}')"
+    return F.expr(f"explode_outer(transform(array({parsed}), json -> if({is_whole}, json.{SEAL}['value'], NULL)))")
 
 
 def parse_entry(column: str) -> Column:

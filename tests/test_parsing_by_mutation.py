@@ -4,6 +4,7 @@ import json
 import random
 import re
 from datetime import UTC, datetime, timedelta
+from itertools import product
 
 import pytest
 
@@ -27,11 +28,20 @@ def damaged(originals: list[str], alphabet: str) -> list[tuple[str]]:
     return [(text,) for text in sorted(texts)]
 
 
+def breakouts() -> list[tuple[str]]:
+    """Valid values, followed by attempts to close whatever a reader has put around them and to open it again."""
+    endings = ["", ",null", ',"seal":null']
+    closings = ["", "]", "}", "]}", "}}"]
+    reopenings = ["", ',"z":[1', ',"z":{"y":1', ',"value":@', ',"pair":[@', ',"seal":{"value":@', ',"salvaged":null']
+    parts = product([json.dumps(entry()), message(1), f"[{message(1)}]"], endings, closings, reopenings)
+    return [("".join(texts).replace("@", texts[0]),) for texts in parts]
+
+
 @pytest.fixture(scope="module")
 def json_texts(spark):
     originals = [json.dumps(entry(title={"a": [1, None]})), message(1, extra=[{}]), f"[{message(1)}, null, 2]"]
     originals += ['{"title":"a","x":[1]}', '{"rss_entry":{"link":"a"}}', '{"rss_entry":[{}]}', "[{},[]]"]
-    return frame(spark, damaged(originals, '{}[]",:\\ \n1a\''), "body string")
+    return frame(spark, damaged(originals, '{}[]",:\\ \n1a\'') + breakouts(), "body string")
 
 
 @pytest.mark.parametrize(
