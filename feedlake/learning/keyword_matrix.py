@@ -1,15 +1,40 @@
 """Which articles have which keywords, stored so that an iterative fit can pass over it cheaply."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.session import materialize
 
 
+class Block:
+    """Inside a task: the article and the word of each mention in one block, and the rows joined to its words."""
+
+    def __init__(self, block: pa.Table, words: pa.Table):
+        articles = block["articles"][0].values
+        self.keys, self.words = block["keys"][0].values, words.sort_by("number")
+        self.word_of, self.article_of = articles.flatten().to_numpy(), articles.value_parent_indices().to_numpy()
+
+    def sum_by_article(self, by_word: np.ndarray) -> np.ndarray:
+        return np.bincount(self.article_of, by_word[self.word_of], len(self.keys))
+
+    def sum_by_word(self, by_article: np.ndarray) -> np.ndarray:
+        return np.bincount(self.word_of, by_article[self.article_of])
+
+    def project(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words' weights, the factors that give articles length 1, and by dimension the articles' vectors."""
+        weights = self.words["weight"].fill_null(0.0).to_numpy()
+        known = as_matrix(self.words["vector"].drop_null())
+        vectors = np.zeros((len(weights), known.shape[1]))
+        vectors[self.words["vector"].is_valid().to_numpy()] = known
+        scales = np.maximum(self.sum_by_article(weights**2), 1e-12) ** -0.5
+        return weights, scales, np.array([scales * self.sum_by_article(weights * column) for column in vectors.T])
+
+
 class KeywordMatrix:
     """The ``keywords`` arrays of some articles, in blocks of one Arrow batch, each with its own numbering of words.
 
@@ -17,9 +42,10 @@ class KeywordMatrix:
     hot key and the vocabulary can be of any size. The blocks themselves take four bytes per mention.
     """
 
-    def __init__(self, articles: DataFrame):
-        packed = articles.select("keywords").mapInArrow(_pack, "words array<string>, articles array<array<int>>")
-        self._blocks = materialize(packed.withColumn("block", F.monotonically_increasing_id()))
+    def __init__(self, articles: DataFrame, key: str | None = None):
+        keyed = articles.select("keywords", (F.col(key) if key else F.lit(None)).cast("string").alias("key"))
+        packed = keyed.mapInArrow(_pack, "words array<string>, articles array<array<int>>, keys array<string>")
+        self._blocks, self._key = materialize(packed.withColumn("block", F.monotonically_increasing_id())), key
 
     def pass_through_articles(self, values: DataFrame, average: bool) -> DataFrame:
         """Give each article the sum or mean of its keywords' ``value``, and add those up for each keyword.
@@ -27,25 +53,50 @@ class KeywordMatrix:
         The result has ``keyword``, ``article_count`` and ``total``. A keyword without a value counts as 0.
         """
 
-        def pass_through_block(block: pa.Table, words: pa.Table) -> pa.Table:
-            articles, words = block["articles"][0].values, words.sort_by("number")
-            word_of, article_of = articles.flatten().to_numpy(), articles.value_parent_indices().to_numpy()
-            sums = np.bincount(article_of, words["value"].fill_null(0.0).to_numpy()[word_of])
+        def pass_through(block: Block) -> pa.Table:
+            sums = block.sum_by_article(block.words["value"].fill_null(0.0).to_numpy())
             if average:
-                sums /= np.maximum(np.bincount(article_of), 1)
-            totals = np.bincount(word_of, sums[article_of])
-            return pa.table({"keyword": words["keyword"], "article_count": np.bincount(word_of), "total": totals})
-
-        words = self._blocks.selectExpr("block AS of_block", "posexplode(words) AS (number, keyword)")
-        valued = words.join(values.select("keyword", "value"), "keyword", "left")
-        return (
-            self._blocks.select("block", "articles")
-            .groupBy("block")
-            .cogroup(valued.groupBy("of_block"))
-            .applyInArrow(pass_through_block, "keyword string, article_count bigint, total double")
-            .groupBy("keyword")
-            .agg(F.sum("article_count").alias("article_count"), F.sum("total").alias("total"))
-        )
+                sums /= np.maximum(np.bincount(block.article_of, minlength=len(sums)), 1)
+            counts, totals = np.bincount(block.word_of), block.sum_by_word(sums)
+            return pa.table({"keyword": block.words["keyword"], "article_count": counts, "total": totals})
+
+        schema = "keyword string, article_count bigint, total double"
+        parts = self._map_blocks(values.select("keyword", "value"), pass_through, schema).groupBy("keyword")
+        return parts.agg(F.sum("article_count").alias("article_count"), F.sum("total").alias("total"))
+
+    def pass_vectors(self, words: DataFrame, dimensions: int) -> DataFrame:
+        """Replace each word's ``vector`` by the weighted sum of the ``article_vectors`` of its articles."""
+
+        def pass_through(block: Block) -> pa.Table:
+            weights, scales, projected = block.project()
+            totals = np.stack([weights * block.sum_by_word(scales * row) for row in projected], axis=1)
+            return pa.table({"keyword": block.words["keyword"], "weight": weights, "vector": as_lists(totals)})
+
+        parts = self._map_blocks(words, pass_through, "keyword string, weight double, vector array<double>")
+        sums = ", ".join(f"sum(vector[{n}])" for n in range(dimensions))
+        return parts.groupBy("keyword", "weight").agg(F.expr(f"array({sums})").alias("vector"))
+
+    def article_vectors(self, words: DataFrame) -> DataFrame:
+        """The key and ``vector`` of each article: its words' vectors, summed by weights scaled to length 1."""
+
+        def project(block: Block) -> pa.Table:
+            return pa.table({"key": block.keys, "vector": as_lists(block.project()[2].T)})
+
+        return self._map_blocks(words, project, "key string, vector array<double>").toDF(self._key, "vector")
+
+    def _map_blocks(self, words: DataFrame, function: Callable[[Block], pa.Table], schema: str) -> DataFrame:
+        numbered = self._blocks.selectExpr("block AS of_block", "posexplode(words) AS (number, keyword)")
+        blocks = self._blocks.drop("words").groupBy("block")
+        together = blocks.cogroup(numbered.join(words, "keyword", "left").groupBy("of_block"))
+        return together.applyInArrow(lambda block, own_words: function(Block(block, own_words)), schema)
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +104,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbered = batch["keywords"].values.dictionary_encode()
         if len(numbered) > 0:
             articles = pa.ListArray.from_arrays(batch["keywords"].offsets, numbered.indices)
-            yield pa.record_batch({"words": _as_one_row(numbered.dictionary), "articles": _as_one_row(articles)})
+            columns = {"words": numbered.dictionary, "articles": articles, "keys": batch["key"]}
+            yield pa.record_batch({name: _as_one_row(values) for name, values in columns.items()})
 
 
 def _as_one_row(values: pa.Array) -> pa.ListArray:

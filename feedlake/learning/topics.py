@@ -1,16 +1,22 @@
 """Topics learned from the articles' keywords, by latent semantic analysis and k-means."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, PCA, CountVectorizer, Normalizer
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import datasets
 from feedlake.analytics.keywords import with_keywords
 from feedlake.functions.text import full_text
+from feedlake.learning.keyword_matrix import KeywordMatrix, as_lists, as_matrix
 from feedlake.learning.training import k_means, save_model
 from feedlake.operators.ranking import top_per_group
-from feedlake.session import cached, materialize, output_folder
+from feedlake.session import materialize, output_folder
 from feedlake.sources.inputs import read_input
 from feedlake.sources.table import Table
 
@@ -19,14 +25,15 @@ ARTICLE_TOPICS = {"event_id": "string", "topic": "int", "topic_keywords": "array
 TOPIC_COUNT = 12
 KEYWORDS_PER_TOPIC = 10
 
-# The model sees this many of the commonest keywords, which fixes its size. Any keyword can name a topic.
-VOCABULARY_SIZE = 500
+ITERATIONS = 4
 
 
 def discover_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn up to twelve topics, name each by ten keywords, and give every article that has keywords its topic.
 
-    The model is saved under ``models`` in the output folder.
+    Two short texts on one subject share few words, so k-means on the words themselves leaves one huge cluster
+    of articles that resemble nothing. It runs on the main directions in which the words vary together instead.
+    The clusters and the table of ``word_vectors`` are saved under ``models`` in the output folder.
     """
     folder, stop_words = output_folder(spark, output_dir), read_input(spark, data_dir, "stop_words")
     articles = with_keywords(datasets.events(spark, data_dir), full_text(), stop_words)
@@ -35,37 +42,48 @@ def discover_topics(spark: SparkSession, data_dir: str, output_dir: str | None =
     if articles.where(has_keywords).isEmpty():
         assigned = articles.withColumn("topic", F.lit(None).cast("int"))
     else:
-        model = fit_topics(articles.where(has_keywords))
-        save_model(model, folder, "topics")
-        topic = F.when(has_keywords, F.col("prediction") + 1)
-        assigned = materialize(model.transform(articles).select("event_id", "keywords", topic.alias("topic")))
+        matrix = KeywordMatrix(articles.where(has_keywords), "event_id")
+        words = fit_word_vectors(articles, matrix, TOPIC_COUNT)
+        points = materialize(matrix.article_vectors(words)).withColumn("latent", array_to_vector("vector"))
+        model = Pipeline(stages=[Normalizer(inputCol="latent", outputCol="features"), k_means(TOPIC_COUNT)]).fit(points)
+        words.write.parquet(f"{save_model(model, folder, 'topics')}/word_vectors")
+        topics = model.transform(points).select("event_id", (F.col("prediction") + 1).alias("topic"))
+        assigned = materialize(articles.join(topics, "event_id", "left"))
 
     table = Table(spark, f"{folder}/article_topics", ARTICLE_TOPICS)
     table.replace(assigned.join(F.broadcast(name_topics(assigned)), "topic", "left"))
     return table.read()
 
 
-def fit_topics(
-    articles: DataFrame, topic_count: int = TOPIC_COUNT, vocabulary_size: int = VOCABULARY_SIZE
-) -> PipelineModel:
-    """Fit a model that maps ``keywords`` to a ``prediction`` from 0 up.
+def fit_word_vectors(articles: DataFrame, matrix: KeywordMatrix, directions: int) -> DataFrame:
+    """Every ``keyword``, however rare, with its idf ``weight`` and its ``vector`` along the main directions.
 
-    Two short texts on one subject share few words, so k-means on the words themselves leaves one huge cluster
-    of articles that resemble nothing. It runs on the main directions in which the words vary together instead.
+    Those are singular vectors of the articles' tf-idf matrix, found by subspace iteration from a random start with
+    twice as many. The first, which only says that words are common, is left out. The vectors stay in a table;
+    what is collected is their small square matrix of products.
     """
-    # With one row without keywords, even a single article has a direction in which it differs.
-    blank = articles.sparkSession.range(1, numPartitions=1).select(F.array().alias("keywords"))
-    rows = articles.select("keywords").union(blank)
-    encoder = CountVectorizer(inputCol="keywords", outputCol="present", vocabSize=vocabulary_size).fit(rows)
-    stages = [
-        IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="unit"),
-        PCA(k=min(topic_count, len(encoder.vocabulary)), inputCol="unit", outputCol="latent"),
-        Normalizer(inputCol="latent", outputCol="features"),
-        k_means(topic_count),
-    ]
-    with cached(encoder.transform(rows).select("present")) as encoded:
-        return PipelineModel([encoder, *Pipeline(stages=stages).fit(encoded).stages])
+    dimensions = 2 * directions
+    start = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda n: F.xxhash64("keyword", n) / 2.0**63)
+    weight = F.log((articles.count() + 1) / F.col("count"))
+    counts = articles.select(F.explode("keywords").alias("keyword")).groupBy("keyword").count()
+    words = counts.select("keyword", weight.alias("weight"), start.alias("vector"))
+    for _ in range(ITERATIONS):
+        words = _orthonormalise(materialize(matrix.pass_vectors(words, dimensions)), dimensions)
+    return materialize(words.withColumn("vector", F.slice("vector", 2, directions)))
+
+
+def _orthonormalise(words: DataFrame, dimensions: int) -> DataFrame:
+    """Turn the columns of the vectors into orthonormal ones, strongest first. Those beyond their rank become 0."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for vectors in (as_matrix(batch["vector"]) for batch in batches):
+            yield pa.record_batch({"cell": np.arange(dimensions**2), "product": (vectors.T @ vectors).ravel()})
+
+    cells = words.select("vector").mapInArrow(products, "cell long, product double").groupBy("cell").sum("product")
+    axes, strengths, _ = np.linalg.svd(cells.toArrow().sort_by("cell")[1].to_numpy().reshape(dimensions, dimensions))
+    turn = axes / np.sqrt(np.where(strengths > 1e-12 * strengths[0], strengths, np.inf))
+    turned = F.arrow_udf(lambda vectors: as_lists(as_matrix(vectors) @ turn), "array<double>")
+    return words.withColumn("vector", turned("vector"))
 
 
 def name_topics(assigned: DataFrame, count: int = KEYWORDS_PER_TOPIC) -> DataFrame:

@@ -1,8 +1,5 @@
 """A lexicon for this field, learned from the verdicts by ridge regression on the articles' keywords."""
 
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +7,7 @@ from feedlake.analytics.keywords import with_keywords
 from feedlake.functions.labels import tone
 from feedlake.functions.text import full_text
 from feedlake.learning.keyword_matrix import KeywordMatrix
-from feedlake.learning.training import for_training
+from feedlake.schemas import no_rows
 from feedlake.scoring.reviews import judged_articles
 from feedlake.session import materialize, output_folder
 from feedlake.sources.inputs import read_input
@@ -18,8 +15,7 @@ from feedlake.sources.table import Table
 
 WORD_WEIGHTS = {"keyword": "string", "article_count": "bigint", "weight": "double"}
 
-# MLlib broadcasts the whole weight vector in every iteration. Larger vocabularies are solved as tables.
-MAX_BROADCAST_WORDS = 200_000
+MAX_ITERATIONS = 500
 LOSS_TOLERANCE = 0.005
 
 
@@ -31,11 +27,7 @@ def learn_word_polarity(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def fit_word_weights(
-    judged: DataFrame,
-    stop_words: DataFrame,
-    penalty: float = 10.0,
-    min_articles: int = 5,
-    max_broadcast_words: int = MAX_BROADCAST_WORDS,
+    judged: DataFrame, stop_words: DataFrame, penalty: float = 10.0, min_articles: int = 5
 ) -> DataFrame:
     """Minimise the summed squared error plus ``penalty`` times the summed squared weights, with no intercept."""
     target = tone(F.col("verdict")).cast("double").alias("target")
@@ -46,38 +38,12 @@ def fit_word_weights(
         .agg(F.count("*").alias("article_count"), F.sum("target").alias("target_sum"))
         .where(F.col("article_count") >= min_articles)
     )
-    size = vocabulary.count()
-    if size == 0:
-        weights = vocabulary.withColumn("weight", F.lit(0.0))
-    elif size <= max_broadcast_words:
-        weights = vocabulary.join(_solve_with_mllib(examples, penalty, min_articles, size), "keyword")
-    else:
-        weights = _solve_as_tables(examples, vocabulary, penalty)
-    return weights.select(*WORD_WEIGHTS)
+    if vocabulary.isEmpty():
+        return no_rows(judged.sparkSession, WORD_WEIGHTS)
+    return _solve(examples, vocabulary, penalty).select(*WORD_WEIGHTS)
 
 
-def _solve_with_mllib(examples: DataFrame, penalty: float, min_articles: int, size: int) -> DataFrame:
-    spark = examples.sparkSession
-    # MLlib cannot fit a constant column or target. A row without keywords varies both and moves no weight.
-    anchor = spark.range(1, numPartitions=1).select(F.array().alias("keywords"), F.lit(0.5).alias("target"))
-    rows = examples.select("keywords", "target").union(anchor)
-    count, deviation = rows.agg(F.count("*"), F.stddev("target")).first()
-    rows = for_training(rows, count)
-    encoder = CountVectorizer(inputCol="keywords", outputCol="features", minDF=min_articles, vocabSize=size).fit(rows)
-    # MLlib averages the squared error and divides the penalty by the target's deviation; this undoes both.
-    regression = LinearRegression(
-        labelCol="target",
-        regParam=penalty * deviation / count,
-        fitIntercept=False,
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=500,
-    )
-    weights = regression.fit(encoder.transform(rows)).coefficients.toArray()
-    return spark.createDataFrame(pa.table({"keyword": encoder.vocabulary, "weight": weights}))
-
-
-def _solve_as_tables(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
+def _solve(examples: DataFrame, vocabulary: DataFrame, penalty: float) -> DataFrame:
     """Conjugate gradients with a diagonal preconditioner, each vector being a column of the vocabulary table.
 
     The loss exceeds its minimum by at most the squared residual over the penalty, so the loop ends once it is
@@ -88,7 +54,7 @@ def _solve_as_tables(examples: DataFrame, vocabulary: DataFrame, penalty: float)
     loss_at_zero = examples.agg(F.sum(F.pow("target", 2))).first()[0]
     state = vocabulary.withColumns({"weight": F.lit(0.0), "direction": F.lit(0.0), "residual": F.col("target_sum")})
     matrix, previous_product = KeywordMatrix(examples), 1.0
-    while True:
+    for _ in range(MAX_ITERATIONS):
         product, squared_residual, explained = state.agg(
             F.sum(residual * scaled), F.sum(residual * residual), F.sum(weight * (F.col("target_sum") + residual))
         ).first()
@@ -101,3 +67,4 @@ def _solve_as_tables(examples: DataFrame, vocabulary: DataFrame, penalty: float)
         step = product / state.agg(F.sum(direction * curvature)).first()[0]
         state = state.withColumns({"weight": weight + step * direction, "residual": residual - step * curvature})
         state, previous_product = state.drop("total"), product
+    raise RuntimeError(f"the word weights did not converge in {MAX_ITERATIONS} iterations")

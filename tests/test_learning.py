@@ -5,15 +5,15 @@ from pathlib import Path
 from statistics import fmean
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 
+from feedlake.learning import word_weights
 from feedlake.learning.effects import source_and_day_effects
 from feedlake.learning.lexicon_expansion import expand_lexicon
 from feedlake.learning.sentiment_model import held_out_accuracy, train_sentiment_classifier
 from feedlake.learning.topics import discover_topics
-from feedlake.learning.word_weights import fit_word_weights, learn_word_polarity
-from feedlake.scoring.reviews import judged_articles
-from feedlake.sources.inputs import read_input
+from feedlake.learning.word_weights import learn_word_polarity
 from tests.support import (
     add_file,
     assert_same_rows,
@@ -99,10 +99,10 @@ def test_learned_word_weights_come_near_the_least_loss(spark, tables):
     assert_near_least_loss(records(learn_word_polarity(spark, tables)), tables)
 
 
-def test_so_do_those_of_a_vocabulary_too_large_to_broadcast(spark, tiny_tables):
-    stop_words = read_input(spark, tiny_tables, "stop_words")
-    weights = fit_word_weights(judged_articles(spark, tiny_tables), stop_words, max_broadcast_words=0)
-    assert_near_least_loss(records(weights), tiny_tables)
+def test_a_fit_that_does_not_converge_fails(spark, tiny_tables, monkeypatch):
+    monkeypatch.setattr(word_weights, "MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        learn_word_polarity(spark, tiny_tables)
 
 
 def test_word_weights_are_learned_when_all_articles_are_alike(spark, data_dir):
@@ -111,7 +111,9 @@ def test_word_weights_are_learned_when_all_articles_are_alike(spark, data_dir):
     assert_near_least_loss(records(learn_word_polarity(spark, data_dir)), data_dir)
 
 
-def test_the_trained_classifier_beats_the_commonest_verdict_on_held_out_articles(spark, tables):
+@pytest.mark.parametrize("sample, margin", [("tables", 0.1), ("large_tables", 0.2)])
+def test_the_trained_classifier_beats_the_commonest_verdict_on_held_out_articles(spark, request, sample, margin):
+    tables = request.getfixturevalue(sample)
     predictions, verdicts = train_sentiment_classifier(spark, tables), verdicts_by_link(tables)
     expected = []
     for article in records(run_specification("_articles", tables)):
@@ -120,7 +122,7 @@ def test_the_trained_classifier_beats_the_commonest_verdict_on_held_out_articles
         expected.append({"event_id": article["event_id"], "split": side if verdict else "none", "verdict": verdict})
     assert_same_rows(predictions.where("confidence BETWEEN 0 AND 1").select("event_id", "split", "verdict"), expected)
     held_out = Counter(row["verdict"] for row in expected if row["split"] == "test")
-    assert held_out_accuracy(predictions) >= max(held_out.values()) / held_out.total() + 0.1
+    assert held_out_accuracy(predictions) >= max(held_out.values()) / held_out.total() + margin
 
 
 def test_held_out_verdicts_do_not_reach_the_model(spark, data_dir):
@@ -135,7 +137,9 @@ def test_held_out_verdicts_do_not_reach_the_model(spark, data_dir):
     assert_same_rows(*outcomes)
 
 
-def test_topics_are_balanced_and_named_by_their_own_keywords(spark, tables, output_dir):
+@pytest.mark.parametrize("sample", ["tables", "large_tables"])
+def test_topics_are_balanced_and_named_by_their_own_keywords(spark, request, sample, output_dir):
+    tables = request.getfixturevalue(sample)
     keywords, topics = keyword_sets(tables, "event_id"), defaultdict(list)
     rows = records(discover_topics(spark, tables, output_dir))
     assert sorted(row["event_id"] for row in rows) == sorted(keywords)
@@ -156,6 +160,7 @@ def test_topics_are_balanced_and_named_by_their_own_keywords(spark, tables, outp
     assert fmean(is_typical) >= 0.7
     (saved,) = Path(output_dir, "models").iterdir()
     assert len(PipelineModel.load(str(saved)).stages[-1].clusterCenters()) >= len(topics)
+    assert values(spark.read.parquet(f"{saved}/word_vectors"), "keyword") == sorted(overall)
 
 
 def test_with_few_keywords_a_topic_is_named_by_all_of_them(spark, data_dir):
