@@ -13,9 +13,9 @@ from feedlake.scoring.lexicon import LexiconScorer, ModifierScorer
 from feedlake.sources.inputs import read_input, read_staging
 
 
-def events_of(deliveries: DataFrame) -> DataFrame:
-    """The current event of each link among some typed deliveries."""
-    return as_events(derive_dimension_keys(latest_articles(deliveries)))
+def events_of(staging: DataFrame) -> DataFrame:
+    """The current event of each link among some staged rows."""
+    return as_events(derive_dimension_keys(latest_articles(staging)))
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +25,12 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivery of each link."""
-    return latest_articles(deliveries(spark, data_dir))
+    return latest_articles(read_staging(spark, data_dir))
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles with their event, source and date keys."""
-    return events_of(deliveries(spark, data_dir))
+    return events_of(read_staging(spark, data_dir))
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:

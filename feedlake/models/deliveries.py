@@ -1,16 +1,19 @@
 """From staged JSON to articles. A delivery is one arrival of an entry; an article is a link's latest delivery."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.feed_dates import with_stated_time
-from feedlake.functions.json_text import parse_entry
+from feedlake.functions.json_text import parse_entry, parse_whole
 from feedlake.functions.keys import link_key
 from feedlake.functions.text import strip_tags
 from feedlake.functions.timestamps import utc_clock
+from feedlake.operators.joins import join_null_safe
 from feedlake.operators.ranking import first_per_group
+from feedlake.session import materialize
 
 # Deliveries of a link rank by these columns, null lowest. All but the first only make ties deterministic.
 DELIVERY_RANK = ("load_timestamp", "id", "rss_entry", "feed_url")
@@ -37,6 +40,14 @@ def with_entry_fields(staging: DataFrame) -> DataFrame:
     )
 
 
+def with_link(staging: DataFrame) -> DataFrame:
+    """Add just the entry's ``link``, unless the rows have it already."""
+    if "link" in staging.columns:
+        return staging
+    parsed = staging.select("*", parse_whole("rss_entry", "struct<link: string>").alias("_entry"))
+    return parsed.select(*staging.columns, "_entry.link")
+
+
 def type_deliveries(staging: DataFrame) -> DataFrame:
     """Add each entry's fields and its publication time, for which the load time stands in if it is unreadable."""
     return with_stated_time(with_entry_fields(staging)).withColumns(
@@ -52,11 +63,38 @@ def as_articles(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumns({"clean_id": link_key("link"), "summary": strip_tags("summary_html")})
 
 
-def latest_articles(deliveries: DataFrame) -> DataFrame:
-    """One article per link of the typed deliveries. All null links count as one."""
+def latest_deliveries(staging: DataFrame) -> DataFrame:
+    """The winning row of each link, with that ``link``. All null links count as one."""
     # Links all begin alike. With their hash in front, Spark's sort rarely has to compare more than eight bytes.
     same_link = [F.xxhash64("link"), "link"]
-    return as_articles(first_per_group(deliveries, same_link, [F.desc(column) for column in DELIVERY_RANK]))
+    return first_per_group(with_link(staging), same_link, [F.desc(column) for column in DELIVERY_RANK])
+
+
+def latest_articles(staging: DataFrame) -> DataFrame:
+    """One article per link of some staged rows. Only raw entries are shuffled; the winners are parsed afterwards."""
+    winners = latest_deliveries(with_link(staging).select("link", *DELIVERY_RANK))
+    articles = as_articles(type_deliveries(winners.drop("link"))).drop("stated_at", "stated_local")
+    # Catalyst would copy the whole date parser into each filter on these columns, but not through a generator.
+    times = "published_at, published_local"
+    return articles.selectExpr(f"* EXCEPT ({times})", f"inline(array(struct({times})))")
+
+
+def latest_fields(staging: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """A few short fields of each link's winning delivery, without shuffling the entries.
+
+    Deliveries are ranked by load time and id. Entries are read again only for the links on which those tie.
+    """
+    leading = list(DELIVERY_RANK[:2])
+    deliveries = type_deliveries(staging).withColumn("entry_hash", F.xxhash64("rss_entry"))
+    highest = F.max(F.struct(*leading, "entry_hash", "feed_url", F.struct(*fields).alias("fields")))
+    lowest_hash = F.max_by("entry_hash", F.struct(*leading, F.bitwise_not("entry_hash")))
+    leaders = deliveries.groupBy(F.xxhash64("link"), "link").agg(highest.alias("top"), lowest_hash.alias("lowest_hash"))
+    tie = F.when(F.expr("top.entry_hash != lowest_hash"), F.struct("link", *(f"top.{column}" for column in leading)))
+    leaders = materialize(leaders.select("top.fields.*", tie.alias("tie")))
+    ties = materialize(leaders.where("tie.load_timestamp IS NOT NULL").select("tie.*"))
+    rivals = with_link(join_null_safe(staging, ties.drop("link"), leading, "left_semi"))
+    settled = latest_articles(join_null_safe(rivals, ties, ties.columns, "left_semi"))
+    return leaders.where("tie IS NULL").select(*fields).union(settled.select(*fields))
 
 
 def split_faulty(deliveries: DataFrame) -> Triage:

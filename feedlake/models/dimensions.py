@@ -7,6 +7,9 @@ from feedlake.functions.keys import date_key, source_key
 from feedlake.functions.text import host
 from feedlake.functions.timestamps import DAY, is_weekend, micros_between, publication_date
 
+# The fields of an article that the source dimension reads.
+SOURCE_FIELDS = ("source", "published_at", "load_timestamp", "feed_url")
+
 
 def source_dimension(articles: DataFrame, deliveries: DataFrame, active_days: int = 30) -> DataFrame:
     """One row per named source, with the feed address that it was last loaded from.

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.operators.joins import join_null_safe
 from feedlake.session import materialize
 
 
@@ -34,12 +35,9 @@ def above_high_water_mark(stored: DataFrame, batch: DataFrame, column: str, floo
     return batch.where(F.col(column) > mark)
 
 
-def newest_load(rows: DataFrame) -> int | None:
-    """The greatest ``load_timestamp`` in microseconds; None without rows."""
-    return rows.agg(F.unix_micros(F.max("load_timestamp"))).first()[0]
-
-
-def loaded_after(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of a batch that were loaded after all stored ones. The bound is a constant, so it reaches the scan."""
-    newest = newest_load(stored)
-    return batch if newest is None else batch.where(f"load_timestamp > timestamp_micros({newest})")
+def add_counts(stored: DataFrame, increments: DataFrame, key: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """The rows of ``increments``, with the counts of the stored row of the same key, if any, added to theirs."""
+    totals = {column: F.col(column) + F.coalesce(f"_stored.{column}", F.lit(0)) for column in counts}
+    earlier = stored.select(*key, F.struct(*counts).alias("_stored"))
+    touched = join_null_safe(earlier, increments.select(*key), key, "left_semi")
+    return join_null_safe(increments, touched, key, "left").withColumns(totals).drop("_stored")

@@ -20,4 +20,5 @@ def top_per_group(rows: DataFrame, keys: Columns, order: Columns, count: int) ->
 
 def first_per_group(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
     """The first row of each group."""
-    return top_per_group(rows, keys, order, 1).drop("position")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")

@@ -3,16 +3,28 @@
 import json
 import logging
 from collections.abc import Iterable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from feedlake.functions.timestamps import publication_date
 from feedlake.models import rollups
 from feedlake.models.deliveries import latest_articles, split_faulty, type_deliveries
 from feedlake.models.dimensions import date_dimension, source_dimension
 from feedlake.models.facts import as_events, enrich, join_dimension_keys
-from feedlake.operators.incremental import loaded_after
-from feedlake.plans.load_rules import LoadRule, insert_above_mark, insert_new, insert_new_of_rebuilt, merge_rebuilt
+from feedlake.operators.incremental import not_yet_stored
+from feedlake.plans.load_rules import (
+    LoadRule,
+    insert_above_mark,
+    insert_new,
+    insert_new_of_rebuilt,
+    merge_rebuilt,
+    near_or_above_mark,
+    replace_span,
+)
+from feedlake.plans.runs import RunLog, Span
 from feedlake.plans.warehouse import VIEWS, Warehouse
 from feedlake.scoring.lexicon import LexiconScorer
 from feedlake.sources.files import Folder
@@ -36,6 +48,12 @@ STAGES = (
     "overall_daily",
 )
 
+DAILY_FACTS = {
+    "daily_trends": rollups.headline_labels_by_day,
+    "source_daily": rollups.headline_labels_by_source,
+    "overall_daily": rollups.overall_labels_by_source,
+}
+
 # How each table takes rows that were computed from the whole history.
 LOAD_RULES: dict[str, LoadRule] = {
     "quarantine_deliveries": Table.replace,
@@ -46,20 +64,22 @@ LOAD_RULES: dict[str, LoadRule] = {
     "build_events": merge_rebuilt,
     "build_enriched": insert_new_of_rebuilt,
     "score_sentiment": Table.replace,
-    "daily_trends": insert_above_mark,
-    "source_daily": insert_above_mark,
-    "overall_daily": insert_above_mark,
+    **dict.fromkeys(DAILY_FACTS, insert_above_mark),
 }
 
-# The tables that hold texts, and how each takes rows that were computed from the new deliveries alone.
-INCREMENTAL_RULES: dict[str, LoadRule] = {
-    "quarantine_deliveries": Table.append,
-    "build_base": Table.append,
-    "build_clean": Table.patch,
-    "build_events": Table.patch,
-    "build_enriched": insert_new,
-    "score_sentiment": Table.append,
-}
+# A patch keeps the keys of these tables unique, so rows that have passed their checks need no second look.
+PATCHED_STAGES = ("build_clean", "build_events")
+
+
+def incremental_rules(span: Span) -> dict[str, LoadRule]:
+    """How each table takes its rows if those that hold texts are computed from one span of load times alone."""
+    return LOAD_RULES | {
+        "quarantine_deliveries": partial(replace_span, span=span),
+        "build_base": partial(replace_span, span=span),
+        **dict.fromkeys(PATCHED_STAGES, Table.patch),
+        "build_enriched": insert_new,
+        "score_sentiment": Table.append,
+    }
 
 
 class StageResult(NamedTuple):
@@ -81,9 +101,9 @@ class Cycle:
     """Runs cycles on a warehouse.
 
     With ``quarantine``, deliveries that would fail a check are set aside first. With ``incremental``, only the
-    deliveries loaded since the last cycle are parsed, scored and written. That gives the same tables, provided
-    that loads reach staging whole and in time order and that the lexicon has not changed. A full cycle can
-    follow an incremental one at any time.
+    deliveries that staging has gained since the last cycle are parsed, scored, written and checked; after a late
+    one, also those loaded since (see ``runs``). That gives the same tables, provided that the lexicon has not
+    changed. A full cycle can follow an incremental one at any time, and the other way round.
 
     A cycle ends by leaving its results in the warehouse's ``cycles`` folder. Until then the next run is the
     same cycle again: the tables that it has written are checked but not loaded a second time.
@@ -96,19 +116,19 @@ class Cycle:
         self.scorer = scorer
         self.quarantine = quarantine
         self.incremental = incremental
-        self._rules = LOAD_RULES | INCREMENTAL_RULES if incremental else LOAD_RULES
         self._journal = Folder(warehouse.spark, f"{warehouse.folder}/cycles")
 
     def run(self, staging: DataFrame, stop_after: str | None = None) -> list[StageResult]:
         """Run or resume a cycle. A failed stage's table stays written, and the stages after it write nothing."""
         number = int(next(self._journal.names_descending("*.json"), "0").removesuffix(".json")) + 1
-        results = []
+        runs, passed_before, results = self._plan(staging, number), self._passed_stages(number - 1), []
         for position, stage in enumerate(STAGES, start=1):
             if results and results[-1].status != PASSED:
                 results.append(StageResult(number, position, stage, SKIPPED))
                 continue
-            self._build(stage, staging, number)
-            row_count, failed_checks = self.warehouse.inspect(stage)
+            self._build(stage, staging, runs)
+            is_patched = self.incremental and stage in PATCHED_STAGES and stage in passed_before
+            row_count, failed_checks = self.warehouse.inspect(stage, runs.span(number) if is_patched else None)
             status = FAILED if failed_checks else PASSED
             log.info("cycle %d, %s: %s with %d rows", number, stage, status, row_count)
             results.append(StageResult(number, position, stage, status, row_count, failed_checks))
@@ -118,28 +138,38 @@ class Cycle:
         self._journal.write(f"{number:08d}.json", lines.encode())
         return results
 
-    def _build(self, stage: str, staging: DataFrame, number: int) -> None:
+    def _plan(self, staging: DataFrame, number: int) -> RunLog:
+        runs = RunLog(self.warehouse.spark, f"{self.warehouse.folder}/cycle_spans")
+        while runs.last < number:
+            census, span = runs.census().recount(staging)
+            runs.add(span or Span(census.end), census)
+        return runs
+
+    def _passed_stages(self, number: int) -> set[str]:
+        lines = self._journal.read(f"{number:08d}.json").splitlines() if number else []
+        return {result["stage"] for result in map(json.loads, lines) if result["status"] == PASSED}
+
+    def _build(self, stage: str, staging: DataFrame, runs: RunLog) -> None:
         if stage in VIEWS:
             self.warehouse.publish_views()
-        elif not self.warehouse.table(stage).has_reached(number):
+        elif not (table := self.warehouse.table(stage)).has_reached(runs.last):
+            span = runs.span_after(table.last_step() or 0) if self.incremental else Span()
             if stage == "build_base" and self.quarantine:
-                self._load("quarantine_deliveries", staging, None)
-            self._load(stage, staging, number)
+                self._load("quarantine_deliveries", staging, span, None)
+            self._load(stage, staging, span, runs.last)
 
-    def _load(self, name: str, staging: DataFrame, step: int | None) -> None:
-        self._rules[name](self.warehouse.table(name), self._model(name, staging), step)
+    def _load(self, name: str, staging: DataFrame, span: Span, step: int | None) -> None:
+        rules = incremental_rules(span) if self.incremental else LOAD_RULES
+        rules[name](self.warehouse.table(name), self._model(name, staging, span), step)
 
-    def _model(self, name: str, staging: DataFrame) -> DataFrame:
+    def _model(self, name: str, staging: DataFrame, span: Span) -> DataFrame:
         """The rows for a table, computed from the stored tables before it."""
-        read = self.warehouse.read
-
-        def due(rows: DataFrame, table: str = name) -> DataFrame:
-            return loaded_after(read(table), rows) if self.incremental else rows
-
+        read, due = self.warehouse.read, span.of
+        if name in DAILY_FACTS:
+            return DAILY_FACTS[name](near_or_above_mark(self.warehouse.table(name), read("score_sentiment")))
         match name:
             case "quarantine_deliveries":
-                # The last fault may be long ago, so the base table also says how far earlier cycles got.
-                return split_faulty(type_deliveries(due(due(staging, "build_base")))).faulty
+                return split_faulty(type_deliveries(due(staging))).faulty
             case "build_base":
                 deliveries = type_deliveries(due(staging))
                 return split_faulty(deliveries).usable if self.quarantine else deliveries
@@ -148,20 +178,18 @@ class Cycle:
             case "build_source_dim":
                 return source_dimension(read("build_clean"), staging)
             case "build_date_dim":
-                return date_dimension(read("build_clean"))
+                is_complete = self.incremental and _covers(read(name), due(read("build_clean")))
+                return read(name) if is_complete else date_dimension(read("build_clean"))
             case "build_events":
                 articles = due(read("build_clean"))
                 return as_events(join_dimension_keys(articles, read("build_source_dim"), read("build_date_dim")))
             case "build_enriched":
                 return enrich(due(read("build_events")))
             case "score_sentiment":
-                return self.scorer.score(due(read("build_enriched")))
-            case "daily_trends":
-                return rollups.headline_labels_by_day(read("score_sentiment"))
-            case "source_daily":
-                return rollups.headline_labels_by_source(read("score_sentiment"))
-            case "overall_daily":
-                return rollups.overall_labels_by_source(read("score_sentiment"))
+                unscored = due(read("build_enriched"))
+                if self.incremental and not due(read(name)).isEmpty():
+                    unscored = not_yet_stored(due(read(name)), unscored, ["event_id"])
+                return self.scorer.score(unscored)
         raise ValueError(f"the cycle does not build {name}")
 
 
@@ -170,3 +198,10 @@ def raise_on_failure(results: Iterable[StageResult]) -> None:
     for result in results:
         if result.status == FAILED:
             raise QualityError(f"{result.stage} failed its checks: {'; '.join(result.failed_checks)}")
+
+
+def _covers(calendar: DataFrame, articles: DataFrame) -> bool:
+    """Whether a calendar has no gap and holds the days of these articles, so that they cannot add a day to it."""
+    first, last, days = calendar.agg(F.min("full_date"), F.max("full_date"), F.count("*")).first()
+    is_gapless = days > 0 and (last - first).days + 1 == days
+    return is_gapless and articles.where(~publication_date().between(first, last)).isEmpty()

@@ -7,8 +7,8 @@ from feedlake import datasets
 from feedlake.functions.labels import COUNT_COLUMNS
 from feedlake.models.rollups import headline_labels_by_day
 from feedlake.operators.joins import join_null_safe
-from feedlake.plans.incremental_loads import daily_trends_incremental, merge_events
-from feedlake.plans.runs import BACKFILL_CUTOFFS, Cutoffs, RunLog
+from feedlake.plans.incremental_loads import daily_trends_incremental, merge_events, with_last_run
+from feedlake.plans.runs import BACKFILL_CUTOFFS, Cutoffs, pending_runs
 from feedlake.session import scratch_path
 from feedlake.sources.table import Table
 
@@ -17,7 +17,7 @@ EVENT_TIMES = {
     "link": "string",
     "published_at": "timestamp",
     "load_timestamp": "timestamp",
-    "last_run": "int",
+    "superseded_in_run": "int",
 }
 
 
@@ -52,9 +52,9 @@ def stale_events(spark: SparkSession, data_dir: str, cutoffs: Cutoffs = BACKFILL
     """List the stored events that another publication time of the same link has superseded, and why."""
     folder = scratch_path(spark)
     events = Table(spark, f"{folder}/event_times", EVENT_TIMES, ["event_id"])
-    for run in RunLog(spark, data_dir, folder, cutoffs).pending(events):
+    for run in pending_runs(events, data_dir, folder, cutoffs):
         merge_events(events, run)
-    return superseded_events(events.read(), events.last_step() or 0)
+    return superseded_events(with_last_run(events), events.last_step() or 0)
 
 
 def superseded_events(events: DataFrame, latest_run: int) -> DataFrame:

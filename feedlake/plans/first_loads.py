@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake import datasets
 from feedlake.models import rollups
-from feedlake.models.deliveries import split_faulty
-from feedlake.models.dimensions import date_dimension, source_dimension
+from feedlake.models.deliveries import latest_fields, split_faulty
+from feedlake.models.dimensions import SOURCE_FIELDS, date_dimension, source_dimension
 from feedlake.models.facts import as_events, join_dimension_keys
 from feedlake.models.history import REVISIONS, revisions
 from feedlake.plans.load_rules import LoadRule, insert_above_mark
@@ -33,13 +33,14 @@ def build_clean(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def build_source_dim(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the source dimension: key, feed address, first and last article, and whether it is still active."""
-    sources = source_dimension(datasets.articles(spark, data_dir), read_staging(spark, data_dir))
-    return _store("build_source_dim", sources, output_dir)
+    staging = read_staging(spark, data_dir)
+    return _store("build_source_dim", source_dimension(latest_fields(staging, SOURCE_FIELDS), staging), output_dir)
 
 
 def build_date_dim(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the calendar that covers every publication day."""
-    return _store("build_date_dim", date_dimension(datasets.articles(spark, data_dir)), output_dir)
+    times = latest_fields(read_staging(spark, data_dir), ["published_local"])
+    return _store("build_date_dim", date_dimension(times), output_dir)
 
 
 def build_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Jobs that keep a table current run by run, parsing only the deliveries loaded since the run before.
+"""Jobs that keep a table current run by run, parsing only the deliveries of each run's span of load times.
 
-That is enough because a new delivery outranks all earlier ones of its link: the articles among the new
-deliveries are exactly those that changed. Started again in the same folder, a job finishes any stopped run
-and then takes what has arrived since. Each stored row notes the run that wrote it.
+That is enough because those outrank all earlier deliveries of their links: every article that changed is among
+their articles. Started again in the same folder, a job finishes any stopped run and then takes what has arrived
+since, in whatever order it came. Each stored row notes the run that wrote it.
 """
 
 from collections.abc import Callable
@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from feedlake import datasets, schemas
 from feedlake.models.facts import enrich
 from feedlake.models.rollups import headline_labels_by_day, headline_labels_by_source
-from feedlake.operators.incremental import upsert
 from feedlake.operators.joins import join_null_safe
 from feedlake.plans.load_rules import insert_above_mark, insert_new
-from feedlake.plans.runs import BACKFILL_CUTOFFS, Cutoffs, Run, RunLog
+from feedlake.plans.runs import BACKFILL_CUTOFFS, Cutoffs, Run, pending_runs
 from feedlake.plans.tally import LabelTally
 from feedlake.session import materialize, output_folder
 from feedlake.sources.table import Table
@@ -25,7 +24,7 @@ EVENT_SCORES = {"event_id": "string", "source_id": "string", "date_key": "int",
 
 # For each table: its schema and key.
 TABLES = {
-    "merged_events": (schemas.EVENTS | {"last_run": "int"}, ["event_id"]),
+    "merged_events": (schemas.EVENTS | {"superseded_in_run": "int"}, ["event_id"]),
     "appended_enriched": (schemas.ENRICHED | {"first_run": "int"}, ["event_id"]),
     "appended_scores": (EVENT_SCORES | {"scored_in_run": "int"}, ["event_id"]),
     "frozen_daily_trends": (schemas.DAILY_TRENDS | {"stored_in_run": "int"}, ["date"]),
@@ -40,9 +39,9 @@ def upsert_events(
     """Keep the event fact current by merging each run's events on their key."""
     folder = output_folder(spark, output_dir)
     events = open_table(spark, folder, "merged_events")
-    for run in RunLog(spark, data_dir, folder, cutoffs).pending(events):
+    for run in pending_runs(events, data_dir, folder, cutoffs):
         merge_events(events, run)
-    return events.read()
+    return with_last_run(events)
 
 
 def append_enriched(
@@ -51,7 +50,7 @@ def append_enriched(
     """Grow the enriched fact by each run's new events, never refreshing a stored one."""
     folder = output_folder(spark, output_dir)
     enriched = open_table(spark, folder, "appended_enriched")
-    for run in RunLog(spark, data_dir, folder, cutoffs).pending(enriched):
+    for run in pending_runs(enriched, data_dir, folder, cutoffs):
         _add_enriched(enriched, run)
     return enriched.read()
 
@@ -62,7 +61,7 @@ def score_new_articles(
     """Keep the scores current by scoring only the enriched rows that each run adds."""
     folder, scorer = output_folder(spark, output_dir), datasets.lexicon_scorer(spark, data_dir)
     enriched, scores = open_table(spark, folder, "appended_enriched"), open_table(spark, folder, "appended_scores")
-    for run in RunLog(spark, data_dir, folder, cutoffs).pending(scores):
+    for run in pending_runs(scores, data_dir, folder, cutoffs):
         _add_enriched(enriched, run)
         added = enriched.read().where(F.col("first_run") == run.number)
         scores.append(scorer.score(added).withColumnRenamed("first_run", "scored_in_run"), run.number)
@@ -89,8 +88,8 @@ def daily_trends_refresh(
     """Keep the daily trend fact right despite late and edited articles, by rewriting just the days they touch."""
     folder, scorer = output_folder(spark, output_dir), datasets.lexicon_scorer(spark, data_dir)
     tally = LabelTally(open_table(spark, folder, "refreshed_daily_trends"))
-    for run in RunLog(spark, data_dir, folder, cutoffs).pending(tally.counted):
-        articles = scorer.score_titles(datasets.events_of(run.new_deliveries))
+    for run in pending_runs(tally.counted, data_dir, folder, cutoffs):
+        articles = scorer.score_titles(datasets.events_of(run.staged))
         tally.apply(articles, run.number, changed_in_run=F.lit(run.number))
     return tally.fact.read()
 
@@ -101,23 +100,27 @@ def open_table(spark: SparkSession, folder: str, name: str) -> Table:
 
 
 def merge_events(events: Table, run: Run) -> None:
-    """Merge a run's events into a table. ``last_run`` is the last run in which an event was its link's current one.
+    """Merge a run's events into a table, writing only those and the stored events that they supersede.
 
     The stored rows are joined only to the keys of the new events, which Spark broadcasts while they are few.
     """
-    arrived = datasets.events_of(run.new_deliveries).withColumn("last_run", F.lit(run.number))
-    if events.version() == 0:
-        events.replace(arrived, run.number)
-        return
-    arrived = materialize(schemas.conform(arrived, events.schema))
-    stored = join_null_safe(events.read(), arrived.select("link", F.lit(True).alias("redelivered")), ["link"], "left")
-    is_still_current = (F.col("last_run") == run.number - 1) & F.col("redelivered").isNull()
-    confirmed = stored.withColumn("last_run", F.when(is_still_current, run.number).otherwise(F.col("last_run")))
-    events.replace(upsert(confirmed.drop("redelivered"), arrived, events.key), run.number)
+    arrived = datasets.events_of(run.staged).withColumn("superseded_in_run", F.lit(None))
+    if events.version() > 0:
+        arrived = materialize(schemas.conform(arrived, events.schema))
+        current, keys = events.read().where("superseded_in_run IS NULL"), arrived.selectExpr("link", "event_id AS new")
+        superseded = join_null_safe(current, keys, ["link"], "left_semi", F.col("event_id") != F.col("new"))
+        arrived = arrived.unionByName(superseded.withColumn("superseded_in_run", F.lit(run.number)))
+    events.patch(arrived, run.number)
+
+
+def with_last_run(events: Table) -> DataFrame:
+    """The merged events with ``last_run``: the last run in which an event was its link's current one."""
+    last_run = F.coalesce(F.col("superseded_in_run") - 1, F.lit(events.last_step()))
+    return events.read().withColumn("last_run", last_run).drop("superseded_in_run")
 
 
 def _add_enriched(enriched: Table, run: Run) -> None:
-    rows = enrich(datasets.events_of(run.new_deliveries))
+    rows = enrich(datasets.events_of(run.staged))
     insert_new(enriched, rows.withColumn("first_run", F.lit(run.number)), run.number)
 
 
@@ -131,8 +134,8 @@ def _load_above_mark(
 ) -> DataFrame:
     folder, scorer = output_folder(spark, output_dir), datasets.lexicon_scorer(spark, data_dir)
     fact = open_table(spark, folder, name)
-    for run in RunLog(spark, data_dir, folder, cutoffs).pending(fact):
+    for run in pending_runs(fact, data_dir, folder, cutoffs):
         # No article of an earlier run lies above the mark, so the new ones give the complete counts there.
-        groups = roll_up(scorer.score_titles(datasets.events_of(run.new_deliveries)))
+        groups = roll_up(scorer.score_titles(datasets.events_of(run.staged)))
         insert_above_mark(fact, groups.withColumn("stored_in_run", F.lit(run.number)), run.number)
     return fact.read()

@@ -4,8 +4,10 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedlake.operators.incremental import above_high_water_mark, few_unmatched, not_yet_stored
+from feedlake.plans.runs import Span
 from feedlake.schemas import conform
 from feedlake.sources.table import Table
 
@@ -32,6 +34,26 @@ def insert_new_of_rebuilt(table: Table, rows: DataFrame, step: int | None = None
     table.append(few_unmatched(rows, table.read(), table.key) if table.version() > 0 else rows, step)
 
 
+def replace_span(table: Table, rows: DataFrame, step: int | None, span: Span) -> None:
+    """Make these the only rows of a span of load times, in a table whose key is the load time."""
+    stored_loads = span.of(table.read()).select("load_timestamp")
+    if table.version() == 0 or stored_loads.isEmpty():
+        table.append(rows, step)
+        return
+    removals = stored_loads.distinct().withColumn("is_removal", F.lit(True))
+    changes = conform(rows, table.schema).unionByName(removals, allowMissingColumns=True)
+    table.patch(changes, step, removed=F.col("is_removal").isNotNull())
+
+
+def near_or_above_mark(fact: Table, articles: DataFrame) -> DataFrame:
+    """The articles from the day of a daily fact's mark on. That day is a constant, so the scan skips older files."""
+    (column,) = fact.key
+    mark = fact.read().agg(F.max(column).cast("string")).first()[0] if fact.version() > 0 else None
+    if mark is None:
+        return articles
+    return articles.where(F.col("date_key") >= int(mark.partition("_")[0].replace("-", "")))
+
+
 def insert_above_mark(table: Table, rows: DataFrame, step: int | None = None) -> None:
     """Store all rows the first time, and from then on only those beyond the greatest stored key.
 

@@ -1,13 +1,21 @@
-"""The numbered runs of the incremental loads, and the span of load times that each of them covers."""
+"""The numbered runs of the incremental loads, and the span of load times that each of them covers.
 
+Rows can reach staging late: the rest of a load that was half written, or a backfill. So each run keeps a census,
+the number of staged rows and a checksum of their ids for every hour of load time. The next run starts after the
+newest load counted, or at the first hour whose census has changed since. A run thus always reaches to the present,
+and each of its deliveries outranks all those before its span. Unlike a list of files, a census stays true when
+staging is compacted or moved. It reads no entry.
+"""
+
+import json
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlake import datasets
-from feedlake.operators.incremental import newest_load
+from feedlake.functions.timestamps import HOUR, floor_time
 from feedlake.sources.files import Folder
 from feedlake.sources.inputs import read_staging
 from feedlake.sources.table import Table
@@ -18,43 +26,92 @@ BACKFILL_CUTOFFS = (datetime(2024, 2, 1, tzinfo=UTC), datetime(2024, 3, 1, tzinf
 Cutoffs = Sequence[datetime]
 
 
+class Span(NamedTuple):
+    """Load times in microseconds, from ``start`` to before ``end``. None is no bound."""
+
+    start: int | None = None
+    end: int | None = None
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The rows loaded in the span. The bounds are constants, so they reach the scan."""
+        for bound, comparison in zip(self, (">=", "<")):
+            if bound is not None:
+                rows = rows.where(f"load_timestamp {comparison} timestamp_micros({bound})")
+        return rows
+
+
+class Census(NamedTuple):
+    """The ``[hour, rows, checksum]`` of each hour with a load, and the time just after the newest load."""
+
+    hours: list[list[int]]
+    end: int | None
+
+    def recount(self, staging: DataFrame) -> tuple["Census", Span | None]:
+        """The census of staging as it is now, and a span with every row that this one has not counted, if any."""
+        loaded = F.unix_micros("load_timestamp")
+        was_counted = F.lit(False) if self.end is None else loaded < self.end
+        checksum = F.xxhash64(loaded, "id").bitwiseAND(0xFFFF)
+        now, before = (F.array(F.count(c), F.sum(c)) for c in (checksum, F.when(was_counted, checksum)))
+        by_hour = staging.groupBy(F.unix_micros(floor_time("load_timestamp", HOUR)).alias("hour"))
+        # The calendar bounds the number of hours.
+        hours = sorted(by_hour.agg(now.alias("now"), before.alias("before"), F.max(loaded).alias("newest")).collect())
+        census = Census([[row.hour, *row.now] for row in hours], hours[-1].newest + 1 if hours else None)
+        counted = {hour: counts for hour, *counts in self.hours}
+        changed = [row.hour for row in hours if row.before[0] and row.before != counted.get(row.hour)]
+        if changed:
+            return census, Span(changed[0])
+        return census, Span(self.end) if any(row.now != row.before for row in hours) else None
+
+
 class Run(NamedTuple):
-    """A run, numbered from 1, and the typed deliveries that were loaded since the run before."""
+    """A run, numbered from 1, and the staged rows that it must handle. Some may have been handled before."""
 
     number: int
-    new_deliveries: DataFrame
+    staged: DataFrame
 
 
 class RunLog:
-    """Plans a run up to each cut-off and one for the rest, and later one for whatever has been loaded since.
+    """The span and the census of each run, noted in a folder before the run starts."""
 
-    A run's end is noted in the folder before the run starts, so a run that is stopped and repeated sees the
-    same deliveries. Loads must reach staging whole and in time order; the streaming jobs take any order.
-    """
+    def __init__(self, spark: SparkSession, path: str):
+        self._notes = Folder(spark, path)
+        self.last = int(next(self._notes.names_descending("*.json"), "0").removesuffix(".json"))
+
+    def census(self) -> Census:
+        return Census(*self._read(self.last)["census"]) if self.last else Census([], None)
+
+    def span(self, number: int) -> Span:
+        return Span(*self._read(number)["span"])
+
+    def span_after(self, number: int) -> Span:
+        """An open span that covers all later runs, for a table that has missed some."""
+        starts = [self.span(later).start for later in range(number + 1, self.last + 1)]
+        return Span(None if None in starts else min(starts, default=None))
+
+    def add(self, span: Span, census: Census) -> None:
+        self._notes.write(f"{self.last + 1:08d}.json", json.dumps({"span": span, "census": census}).encode())
+        self.last += 1
 
-    def __init__(self, spark: SparkSession, data_dir: str, folder: str, cutoffs: Cutoffs = ()):
-        self._notes = Folder(spark, f"{folder}/runs")
-        self._deliveries = datasets.deliveries(spark, data_dir)
-        self._ends = [int(name.partition("_")[2]) for name in sorted(self._notes.names_descending("[0-9]*"))]
-
-        for cutoff in sorted(cutoffs)[len(self._ends) :]:
-            self._plan((cutoff - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1))
-        unplanned = read_staging(spark, data_dir)
-        if self._ends:
-            unplanned = unplanned.where(f"load_timestamp >= timestamp_micros({self._ends[-1]})")
-        if (newest := newest_load(unplanned)) is not None:
-            self._plan(newest + 1)
-        elif cutoffs and len(self._ends) == len(cutoffs):
-            self._plan(self._ends[-1])
-
-    def pending(self, table: Table) -> Iterator[Run]:
-        """The runs that a table has not taken yet. Their filter on the load time reaches the scan of staging."""
-        for index in range(table.last_step() or 0, len(self._ends)):
-            span = f"load_timestamp < timestamp_micros({self._ends[index]})"
-            if index > 0:
-                span += f" AND load_timestamp >= timestamp_micros({self._ends[index - 1]})"
-            yield Run(index + 1, self._deliveries.where(span))
-
-    def _plan(self, end: int) -> None:
-        self._ends.append(max([end, *self._ends[-1:]]))
-        self._notes.write(f"{len(self._ends):08d}_{self._ends[-1]}")
+    def _read(self, number: int) -> dict:
+        return json.loads(self._notes.read(f"{number:08d}.json"))
+
+
+def pending_runs(table: Table, data_dir: str, folder: str, cutoffs: Cutoffs = ()) -> Iterator[Run]:
+    """Plan a run for whatever staging has gained, and yield the runs that a table has not taken yet.
+
+    The cut-offs only divide the history that the first start finds: a run up to each, and one for the rest.
+    """
+    log, staging = RunLog(table.spark, f"{folder}/runs"), read_staging(table.spark, data_dir)
+    census, span = log.census().recount(staging)
+    start = log.span(log.last).end if log.last else None
+    if start is not None or cutoffs and not log.last:
+        for cutoff in sorted(cutoffs):
+            end = (cutoff - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+            if start is None or end > start:
+                log.add(Span(start, end), Census([], None))
+                start = end
+        span = Span(start)
+    if span:
+        log.add(span, census)
+    for number in range((table.last_step() or 0) + 1, log.last + 1):
+        yield Run(number, log.span(number).of(staging))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.labels import COUNT_COLUMNS, label_counts, title_label, with_label_shares
 from feedlake.functions.timestamps import publication_date
+from feedlake.operators.incremental import add_counts
 from feedlake.operators.joins import join_null_safe
-from feedlake.schemas import conform
-from feedlake.session import cached
+from feedlake.session import materialize
 from feedlake.sources.table import Table
 
 
@@ -22,20 +22,19 @@ class LabelTally:
         self.fact = fact
         schema = {"link": "string", **{column: fact.schema[column] for column in fact.key}, "label": "string"}
         self.counted = Table(fact.spark, f"{fact.folder.path}_links", schema, ["link"])
+        self._arriving = Table(fact.spark, f"{fact.folder.path}_arriving", schema)
 
     def apply(self, scored: DataFrame, step: int, **notes: Column) -> None:
         """Count scored articles, at most one per link, in place of their links' earlier articles.
 
         Only groups whose counts change are written, with ``notes`` as further columns. Emptied groups go.
         """
-        labelled = scored.withColumns({"date": publication_date(), "label": title_label()})
-        with cached(conform(labelled, self.counted.schema)) as arriving:
-            # A stream commits its state only when the rows are read, which must happen even if both tables skip them.
-            arriving.count()
-            # The fact comes first: if the step is repeated after a stop, the fact skips it and the links catch up.
-            changed = with_label_shares(self._changed_groups(arriving)).withColumns(notes)
-            self.fact.patch(changed, step, removed=F.col("total_count") == 0)
-            self.counted.patch(arriving, step)
+        # A step that is repeated after a stop goes on with the rows that it stored, and skips what it has written.
+        self._arriving.replace(scored.withColumns({"date": publication_date(), "label": title_label()}), step)
+        arriving = self._arriving.read()
+        changed = with_label_shares(self._changed_groups(arriving)).withColumns(notes)
+        self.fact.patch(changed, step, removed=F.col("total_count") == 0)
+        self.counted.patch(arriving, step)
 
     def _changed_groups(self, arriving: DataFrame) -> DataFrame:
         leaving = join_null_safe(self.counted.read(), arriving.select("link"), ["link"], "left_semi")
@@ -46,6 +45,4 @@ class LabelTally:
             .agg(*label_counts(F.col("label"), weight=F.col("sign")))
             .where(" OR ".join(f"{column} != 0" for column in COUNT_COLUMNS))
         )
-        stored = self.fact.read().select(*self.fact.key, F.struct(*COUNT_COLUMNS).alias("stored"))
-        totals = {column: F.col(column) + F.coalesce(f"stored.{column}", F.lit(0)) for column in COUNT_COLUMNS}
-        return join_null_safe(differences, stored, self.fact.key, "left").withColumns(totals)
+        return add_counts(self.fact.read(), materialize(differences), self.fact.key, COUNT_COLUMNS)

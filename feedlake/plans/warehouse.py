@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlake import schemas
 from feedlake.models.views import SOURCE_NAME_ROLLUP_VIEW, SOURCE_SENTIMENT_VIEW
+from feedlake.plans.runs import Span
 from feedlake.quality.checks import checks_on, run_checks
 from feedlake.sources.table import Table
 
@@ -18,8 +19,8 @@ log = logging.getLogger(__name__)
 
 # For each job: its table's folder, schema and key.
 TABLES = {
-    "quarantine_deliveries": ("quarantine", schemas.QUARANTINE, ()),
-    "build_base": ("base", schemas.BASE, ()),
+    "quarantine_deliveries": ("quarantine", schemas.QUARANTINE, ("load_timestamp",)),
+    "build_base": ("base", schemas.BASE, ("load_timestamp",)),
     "build_clean": ("clean", schemas.CLEAN, ("link",)),
     "build_source_dim": ("dim_source", schemas.SOURCE_DIMENSION, ("source_id",)),
     "build_date_dim": ("dim_date", schemas.DATE_DIMENSION, ("date_key",)),
@@ -61,18 +62,22 @@ class Warehouse:
         names = self.read("build_source_dim").selectExpr("source_id", "source_name AS source")
         return self.read("score_sentiment").join(names, "source_id", "left")
 
-    def inspect(self, name: str) -> Inspection:
-        """Count the stored rows and run their checks, logging the outcome of each."""
+    def inspect(self, name: str, span: Span | None = None) -> Inspection:
+        """Count the stored rows, and run the checks on all or on those of a span of load times. Log each outcome."""
         if not checks_on(name):
             return Inspection(self.read(name).count(), [])
-        results = run_checks(checks_on(name), self.read).drop("example").collect()
+
+        def checked_rows(table: str) -> DataFrame:
+            return span.of(self.read(table)) if span and table == name else self.read(table)
+
+        results = run_checks(checks_on(name), checked_rows).drop("example").collect()
         failed = []
         for result in results:
             outcome = f"{result.check_name}({result.column_name}): {result.failures} failures"
             log.log(logging.WARNING if result.failures else logging.INFO, "%s %s", name, outcome)
             if result.failures:
                 failed.append(outcome)
-        return Inspection(results[0].row_count, failed)
+        return Inspection(self.read(name).count() if span else results[0].row_count, failed)
 
     def publish_views(self) -> None:
         """Define both reporting views. From then on they show every write to the tables below them."""

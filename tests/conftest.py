@@ -43,16 +43,28 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tiny_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def samples() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def tables(tmp_path_factory) -> str:
+def tiny_tables(samples) -> str:
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_tables(samples) -> str:
+    return str(samples / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def tables(samples, tmp_path_factory) -> str:
     """The sample tables, with the odd rows added."""
     folder = tmp_path_factory.mktemp("tables")
     for name in INPUTS:
-        add_file(folder, name, pq.read_table(Path(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet")))
+        add_file(folder, name, pq.read_table(samples / "sf0.01" / f"{name}.parquet"))
         if name in ODD_ROWS:
             add_file(folder, name, ODD_ROWS[name])
     return str(folder)

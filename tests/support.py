@@ -2,8 +2,11 @@
 
 import json
 import math
+import os
 import re
-from collections.abc import Iterator
+import signal
+import time
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from itertools import count
@@ -16,6 +19,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedlake.schemas import INPUTS, ddl
@@ -85,6 +89,30 @@ def stopped_before_commit(table_name: str, after: int = 0) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def while_running(script: Iterator[Callable[[], bool]], seconds: int = 120) -> Iterator[None]:
+    """Play a script beside a stream that keeps running, waiting for each condition it yields; then stop the stream."""
+    wait, deadline, awaited, watched = StreamingQuery.awaitTermination, time.monotonic() + seconds, [lambda: True], []
+
+    def wait_and_play(query: StreamingQuery, timeout: int) -> bool:
+        watched.append(query)
+        if query is watched[0] and awaited[0]:
+            assert time.monotonic() < deadline, "the stream did not get there in time"
+            if awaited[0]():
+                awaited[0] = next(script, None)
+                if not awaited[0]:
+                    signal.raise_signal(signal.SIGTERM)
+        return wait(query, timeout)
+
+    with mock.patch.object(StreamingQuery, "awaitTermination", wait_and_play):
+        yield
+    assert awaited == [None]
+
+
+def backdate(path: Path, days: int) -> None:
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
@@ -95,14 +123,14 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, ddl(INPUTS[schema]) if schema in INPUTS else schema))
 
 
-def add_file(data_dir: Path | str, table: str, rows: list[tuple] | pa.Table) -> None:
+def add_file(data_dir: Path | str, table: str, rows: list[tuple] | pa.Table) -> Path:
     """Add one more file of rows to an input table."""
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(rows, ddl(INPUTS[table]))
     # A running stream must not see the file before it is whole.
     pq.write_table(content, folder / "_writing")
-    (folder / "_writing").rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    return (folder / "_writing").rename(folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
 
 
 def input_rows(data_dir: Path | str, table: str) -> list[dict]:

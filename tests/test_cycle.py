@@ -71,6 +71,18 @@ def test_incremental_cycles_give_the_same_tables_and_catch_up_after_a_failed_one
     assert values(spark.read.parquet(f"{incremental.folder}/clean/*-patch-3"), "link") == ["edited", "new"]
 
 
+def test_an_incremental_cycle_takes_the_rest_of_a_load_and_a_backfill(spark, data_dir, tmp_path, run_cycle):
+    full, incremental = Warehouse(spark, tmp_path / "full"), Warehouse(spark, tmp_path / "incremental")
+    first = [delivery("old", "2024-01-01"), delivery("a", title="good"), delivery(None)]
+    late = [delivery("b"), delivery(None), delivery("a", "2024-01-05", title="bad"), delivery("c", "2024-01-05")]
+    for rows in (first, late):
+        add_file(data_dir, "feed_staging", rows)
+        assert run_cycle(incremental, quarantine=True, incremental=True) == run_cycle(full, quarantine=True)
+    for table in LOAD_RULES:
+        assert_same_rows(incremental.read(table), full.read(table))
+    assert values(spark.read.parquet(f"{incremental.folder}/clean/*-patch-2"), "link") == ["a", "b", "c"]
+
+
 @pytest.mark.parametrize("database", [None, "default"], ids=["temporary", "in the catalog"])
 def test_views_are_ordered_and_follow_the_stored_tables(spark, data_dir, output_dir, database):
     warehouse = Warehouse(spark, output_dir, database)

@@ -51,3 +51,40 @@ def test_each_start_takes_what_has_arrived_and_rewrites_only_the_days_it_touches
     assert values(trends, "date", "changed_in_run") == [(date(2024, 1, 6), 2), (date(2024, 1, 10), 1)]
     written = spark.read.parquet(f"{output_dir}/refreshed_daily_trends/*-patch-2")
     assert values(written, "date") == [date(2024, 1, 5), date(2024, 1, 6)]
+
+
+def test_the_rest_of_a_load_and_a_backfill_are_merged_without_undoing_newer_rows(spark, data_dir, output_dir):
+    arrivals = [
+        [delivery("a", id="5", title="newest")],
+        [delivery("b", title="same load"), delivery("a", id="4", title="lower id")],
+        [delivery("c", "2023-06-01", title="backfill"), delivery("a", "2023-06-01", title="older")],
+    ]
+    for count, rows in enumerate(arrivals, start=1):
+        add_file(data_dir, "feed_staging", rows)
+        events = loads.upsert_events(spark, data_dir, output_dir, cutoffs=())
+        assert values(events, "link", "title") == [("a", "newest"), ("b", "same load"), ("c", "backfill")][:count]
+
+
+@pytest.mark.parametrize("job", [loads.upsert_events, loads.score_new_articles, loads.daily_trends_refresh])
+def test_cutoffs_beyond_the_data_lose_no_later_load(spark, data_dir, output_dir, job):
+    add_file(data_dir, "feed_staging", [delivery("first", "2024-01-10")])
+    job(spark, data_dir, output_dir)
+    add_file(data_dir, "feed_staging", [delivery(day, day, published=day) for day in ("2024-01-20", "2024-02-20")])
+    assert job(spark, data_dir, output_dir).count() == 3
+
+
+def test_rows_that_arrive_while_a_refresh_lies_stopped_are_counted_once(spark, data_dir, output_dir):
+    add_file(data_dir, "feed_staging", [delivery("a")])
+    with stopped_before_commit("refreshed_daily_trends_links"):
+        loads.daily_trends_refresh(spark, data_dir, output_dir, cutoffs=())
+    add_file(data_dir, "feed_staging", [delivery("b")])
+    assert values(loads.daily_trends_refresh(spark, data_dir, output_dir, cutoffs=()), "total_count") == [2]
+
+
+def test_a_second_merge_writes_only_new_and_superseded_events(spark, data_dir, output_dir):
+    add_file(data_dir, "feed_staging", [delivery("stays"), delivery("moves")])
+    loads.upsert_events(spark, data_dir, output_dir, cutoffs=())
+    add_file(data_dir, "feed_staging", [delivery("moves", "2024-01-10 12:15", published="2024-01-11")])
+    events = loads.upsert_events(spark, data_dir, output_dir, cutoffs=())
+    assert values(events, "link", "last_run") == [("moves", 1), ("moves", 2), ("stays", 2)]
+    assert values(spark.read.parquet(f"{output_dir}/merged_events/*-patch-2"), "link") == ["moves", "moves"]

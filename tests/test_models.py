@@ -3,7 +3,7 @@ from decimal import Decimal
 from hashlib import md5
 
 from feedlake.datasets import events_of
-from feedlake.models.deliveries import latest_articles, split_faulty, type_deliveries
+from feedlake.models.deliveries import latest_articles, latest_fields, split_faulty, type_deliveries
 from feedlake.models.dimensions import date_dimension, source_dimension
 from feedlake.models.facts import derive_dimension_keys, enrich, join_dimension_keys
 from feedlake.models.history import revisions
@@ -29,6 +29,13 @@ def test_the_latest_load_wins_and_ties_go_to_the_greatest_id_as_text(spark):
     assert values(latest_articles(deliveries), "link", "title") == [(None, None), ("a", "newer"), ("b", "nine")]
 
 
+def test_short_fields_settle_ties_on_the_entry_and_then_on_the_feed(spark):
+    rows = [delivery(link, id=id, title=title) for link, id in [("a", "1"), (None, None)] for title in "mzabc"]
+    rows += [delivery("b", feed_url=url) for url in ("x", None, "y")] + [delivery("a", id="0", title="zz")]
+    found = latest_fields(frame(spark, rows, "feed_staging"), ["link", "title", "feed_url"])
+    assert values(found, *found.columns) == [(None, "z", None), ("a", "z", None), ("b", "Plain title", "y")]
+
+
 def test_day_and_hour_are_those_on_the_publishers_clock(spark):
     deliveries = typed(
         spark,

@@ -7,12 +7,18 @@ import pytest
 from feedlake import datasets
 from feedlake.analytics import headlines, keywords, periods, trends, watchlist
 from feedlake.functions.text import full_text
+from feedlake.models import deliveries
 from feedlake.operators.joins import join_null_safe
+from feedlake.plans.first_loads import source_daily
 from feedlake.plans.incremental_loads import open_table
-from feedlake.plans.runs import BACKFILL_CUTOFFS, RunLog
+from feedlake.plans.load_rules import near_or_above_mark
+from feedlake.plans.runs import BACKFILL_CUTOFFS, pending_runs
+from feedlake.plans.warehouse import Warehouse
 from feedlake.quality.reports import input_quality_report
 from feedlake.scoring import evaluation
-from feedlake.sources.inputs import read_input
+from feedlake.scoring.jobs import score_sentiment
+from feedlake.session import materialize
+from feedlake.sources.inputs import read_input, read_staging
 
 
 @pytest.fixture
@@ -29,6 +35,29 @@ def test_scored_articles_take_one_shuffle_with_repeats_dropped_before_it(spark,
     assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
 
 
+def shuffled_columns(formatted_plan: str) -> list[str]:
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", formatted_plan)
+
+
+def test_the_shuffle_on_the_link_carries_raw_entries_but_no_parsed_text(spark, tiny_tables, plan):
+    (columns,) = shuffled_columns(plan(datasets.scored(spark, tiny_tables), "formatted"))
+    assert "rss_entry" in columns and not re.search("title|summary|source|published", columns)
+
+
+def test_short_fields_are_ranked_without_shuffling_any_entry(spark, tiny_tables, plan, monkeypatch):
+    written = []
+    monkeypatch.setattr(deliveries, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    fields = deliveries.latest_fields(read_staging(spark, tiny_tables), ["published_local"])
+    (columns,) = shuffled_columns(plan(written[0], "formatted"))
+    assert "rss_entry" not in columns and plan(fields).count("BroadcastHashJoin") == 2
+
+
+def test_daily_facts_scan_only_the_days_from_their_mark_on(spark, tiny_tables, output_dir, plan):
+    source_daily(spark, tiny_tables, output_dir)
+    fact, scored = Warehouse(spark, output_dir).table("source_daily"), score_sentiment(spark, tiny_tables, output_dir)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_key", plan(near_or_above_mark(fact, scored)))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -40,9 +69,9 @@ def test_scored_articles_take_one_shuffle_with_repeats_dropped_before_it(spark,
         evaluation.scorer_accuracy,
     ],
 )
-def test_reports_parse_each_entry_once_and_stay_in_the_jvm(spark, tiny_tables, plan, job):
+def test_reports_parse_links_once_and_winners_once_and_stay_in_the_jvm(spark, tiny_tables, plan, job):
     text = plan(job(spark, tiny_tables))
-    assert text.count("from_json(") == 1 and text.count("RLIKE(") <= 1
+    assert text.count("from_json(") == 2 and text.count("RLIKE(") <= 1
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", text)
 
 
@@ -57,9 +86,9 @@ def test_a_text_is_split_into_keywords_once(spark, tiny_tables, plan):
 
 
 def test_an_incremental_run_scans_only_its_own_load_times(spark, tiny_tables, output_dir, plan):
-    log = RunLog(spark, tiny_tables, output_dir, BACKFILL_CUTOFFS)
-    _, second, _ = log.pending(open_table(spark, output_dir, "merged_events"))
-    pushed = re.search("PushedFilters: .*", plan(second.new_deliveries, "formatted")).group()
+    events = open_table(spark, output_dir, "merged_events")
+    _, second, _ = pending_runs(events, tiny_tables, output_dir, BACKFILL_CUTOFFS)
+    pushed = re.search("PushedFilters: .*", plan(second.staged, "formatted")).group()
     assert "GreaterThanOrEqual(load_timestamp" in pushed and "LessThan(load_timestamp" in pushed
 
 
