@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlake import datasets
 from feedlake.session import materialize
+from feedlake.sources.feeds import UNKNOWN_SOURCE
 
 # Query parameters that say where a reader came from, not which page is meant.
 TRACKING_PARAMETERS = r"utm_\w+|fbclid|gclid"
@@ -37,6 +38,7 @@ def source_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names of each feed that has delivered under more than one, and so counts as several sources.
 
     ``relation`` tells the 'current' name, the last one loaded, from another 'spelling' of it and a 'former' name.
+    The name given to a feed without a title is a 'placeholder', and never the current one.
     """
     names = materialize(
         datasets.deliveries(spark, data_dir)
@@ -48,9 +50,11 @@ def source_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("load_timestamp").alias("last_loaded"),
         )
     )
-    latest = F.max_by("source", F.struct("last_loaded", "delivery_count", "source"))
+    is_placeholder = F.col("source") == UNKNOWN_SOURCE
+    latest = F.max_by("source", F.struct(~is_placeholder, "last_loaded", "delivery_count", "source"))
     feeds = names.groupBy("feed_url").agg(latest.alias("current_name"), F.count("*").alias("name_count"))
     is_respelt = F.lower(F.trim("source")) == F.lower(F.trim("current_name"))
-    relation = F.when(F.col("source") == F.col("current_name"), "current").when(is_respelt, "spelling")
+    is_current = F.col("source") == F.col("current_name")
+    relation = F.when(is_placeholder, "placeholder").when(is_current, "current").when(is_respelt, "spelling")
     renamed = feeds.where("name_count > 1").drop("name_count")
     return names.join(renamed, "feed_url").withColumn("relation", relation.otherwise("former"))

@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from feedlake import datasets
 from feedlake.models.deliveries import with_entry_fields
 from feedlake.models.dimensions import date_dimension, source_dimension
+from feedlake.models.facts import as_events, join_dimension_keys
 from feedlake.models.rollups import headline_labels_by_day, overall_labels_by_source
 from feedlake.quality.checks import checks_on, not_null, relationship, run_checks, unique
-from feedlake.schemas import PUBLICATION_TIME
+from feedlake.schemas import CLEAN, conform
 from feedlake.session import materialize
 from feedlake.sources.inputs import read_input, read_staging
 
+CHECKED_EVENT_COLUMNS = (
+    *("event_id", "source_id", "date_key", "published_at", "published_local", "load_timestamp"),
+    *("title_sentiment_label", "summary_sentiment_label"),
+)
+
 INPUT_CHECKS = (
     *not_null("deliveries", "id", "link", "title", "source"),
     *unique("deliveries", "id", "link"),
@@ -25,15 +31,15 @@ INPUT_CHECKS = (
 
 def quality_report(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Run the warehouse checks, of one table or of all, on what a first load of the staged rows would hold."""
-    keys = ["clean_id", "link", "event_id", "source", "source_id", "date_key"]
-    details = [*PUBLICATION_TIME, "title", "title_sentiment_label", "load_timestamp", "feed_url"]
-    # The scorer labels every title, so no check can depend on a summary's label and summaries need no scoring.
-    scored = materialize(datasets.scored_titles(spark, data_dir).select(*keys, *details))
-    scored = scored.withColumn("summary_sentiment_label", F.lit(None))
+    clean = materialize(conform(datasets.articles(spark, data_dir), CLEAN))
+    sources, dates = materialize(source_dimension(clean, clean)), materialize(date_dimension(clean))
+    events = as_events(join_dimension_keys(clean, sources, dates))
+    # No check reads an event's texts, so they are dropped once they are scored.
+    scored = materialize(datasets.lexicon_scorer(spark, data_dir).score(events).select(*CHECKED_EVENT_COLUMNS))
     tables = {
-        "build_clean": scored,
-        "build_source_dim": source_dimension(scored, scored),
-        "build_date_dim": date_dimension(scored),
+        "build_clean": clean,
+        "build_source_dim": sources,
+        "build_date_dim": dates,
         "build_events": scored,
         "daily_trends": headline_labels_by_day(scored),
         "overall_daily": overall_labels_by_source(scored),

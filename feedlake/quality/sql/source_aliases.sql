@@ -8,11 +8,13 @@ WITH names AS (
 ), renamed AS (
     SELECT *, first(source) OVER newest_first AS current_name
     FROM names
-    WINDOW newest_first AS (PARTITION BY feed_url ORDER BY last_loaded DESC, delivery_count DESC, source DESC)
+    WINDOW newest_first AS (
+        PARTITION BY feed_url ORDER BY source = 'Unknown', last_loaded DESC, delivery_count DESC, source DESC)
     QUALIFY count(*) OVER (PARTITION BY feed_url) > 1
 )
 SELECT *,
-       CASE WHEN source = current_name THEN 'current'
+       CASE WHEN source = 'Unknown' THEN 'placeholder'
+            WHEN source = current_name THEN 'current'
             WHEN lower(trim(source, ' ')) = lower(trim(current_name, ' ')) THEN 'spelling'
             ELSE 'former'
        END AS relation

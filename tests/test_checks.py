@@ -2,6 +2,7 @@ from collections import Counter
 
 import pytest
 
+from feedlake.models.dimensions import source_dimension
 from feedlake.quality.checks import WAREHOUSE_CHECKS, checks_on, not_null, relationship, run_checks, unique
 from feedlake.quality.reports import quality_report
 from tests.support import add_file, delivery, frame, values
@@ -41,3 +42,13 @@ def test_one_table_can_be_checked_alone(spark, data_dir):
 def test_a_table_without_checks_is_an_error():
     with pytest.raises(ValueError, match="no checks"):
         run_checks(checks_on("misspelt"), read=None)
+
+
+def test_a_repeated_dimension_row_shows_as_repeated_events(spark, data_dir, monkeypatch):
+    def twice(*tables):
+        return source_dimension(*tables).union(source_dimension(*tables))
+
+    monkeypatch.setattr("feedlake.quality.reports.source_dimension", twice)
+    add_file(data_dir, "feed_staging", [delivery("a"), delivery("b")])
+    failed = quality_report(spark, data_dir).where("NOT passed")
+    assert values(failed, "column_name", "failures") == [("event_id", 2), ("source_id", 1)]
