@@ -73,10 +73,8 @@ class TitleKeywords:
         return members.join(materialize(themes), "component").select("keyword", "theme", "theme_size", "link_count")
 
     def _without_rare_keywords(self, frequent: DataFrame) -> DataFrame:
-        """Spare the pairs that cannot be frequent, if the frequent keywords are few enough to look up in each task."""
+        """Spare the pairs that cannot be frequent."""
         lookup = WordLookup(frequent.selectExpr("keyword AS word", "keyword AS value"))
-        if not lookup.is_inline:
-            return self.titles
         return lookup.attach(self.titles, "kept", F.col("keywords")).withColumn("keywords", F.array_compact("kept"))
 
     def _pairs_of_long_titles(self, titles: DataFrame, frequent: DataFrame) -> DataFrame:

@@ -10,15 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedlake import datasets
-from feedlake.functions.exact import clamp, fraction_order, wide
+from feedlake.functions.exact import clamp, square_over_order, wide
 from feedlake.functions.labels import title_tone
 from feedlake.functions.timestamps import publication_date, utc_date
 from feedlake.operators.ranking import first_per_group
 from feedlake.sources.inputs import read_staging
 
-# Up to this many articles in a source, the strengths of its shifts can be compared in 38-digit integers.
-MAX_EXACT_ARTICLES = 2_000_000_000
-
 
 def daily_tone(scored: DataFrame, source: str = "source_id") -> DataFrame:
     """For each source and ``date``: its ``articles``, their summed ``tone``, and the non-neutral (``polar``)."""
@@ -101,9 +98,8 @@ def strongest_shifts(days: DataFrame, min_articles: int = 10) -> DataFrame:
     )
     gap, sizes = wide(tone_after) * before - wide(tone_before) * after, wide(before) * after
     strength = F.pow(gap, 2) / sizes.cast("double") / (before + after)
-    is_exact = before + after <= MAX_EXACT_ARTICLES
-    order = [F.when(is_exact, fraction_order(gap * gap, sizes)).desc(), F.when(~is_exact, strength).desc(), "date"]
-    return first_per_group(splits, ["source_id"], order).select(
+    splits = splits.withColumn("exact_strength", square_over_order(gap, sizes))
+    return first_per_group(splits, ["source_id"], [F.desc("exact_strength"), "date"]).select(
         "source_id",
         F.col("date").alias("shift_date"),
         before,

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +34,20 @@ def fraction_order(numerator: Column, denominator: Column) -> Column:
     return F.struct(*digits)
 
 
+def square_over_order(root: Column, denominator: Column) -> Column:
+    """A value that sorts and ties exactly as ``root ** 2 / denominator`` does, for any 38-digit integers.
+
+    The square outgrows every Spark type, so Python's integers divide it, to 256 binary places.
+    """
+
+    @F.arrow_udf("binary")
+    def quotient(roots: pa.Array, denominators: pa.Array) -> pa.Array:
+        pairs = zip(roots.to_pylist(), denominators.to_pylist())
+        return pa.array([((int(r) ** 2 << 256) // int(d)).to_bytes(64) for r, d in pairs], pa.binary())
+
+    return quotient(wide(root), wide(denominator))
+
+
 def clamp(value: Column, limit: float) -> Column:
     """Keep a value between -limit and limit. Null stays null."""
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)

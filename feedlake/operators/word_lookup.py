@@ -9,6 +9,7 @@ from feedlake.session import materialize
 
 # Tables with up to this many words travel with the tasks; larger ones are joined.
 MAX_INLINE_WORDS = 20_000
+SALTS = 8
 
 
 class WordLookup:
@@ -45,15 +46,19 @@ class WordLookup:
         return F.try_element_at(F.get(self._slots, F.pmod(F.hash(word), F.lit(self._slot_count))), word)
 
     def _attach_by_join(self, rows: DataFrame, name: str, words: Column) -> DataFrame:
-        digested = rows.withColumn("_digest", content_digest(words))
+        digested, has_words = rows.withColumn("_digest", content_digest(words)), F.size(words) > 0
         in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
+        # Each word's row is there several times, so that the uses of a common word go to several tasks.
+        table = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         # Copies of a text are looked up once. Each group below is the words of one text.
         values = materialize(
             digested.select("_digest", words.alias("words"))
             .dropDuplicates(["_digest"])
             .select("_digest", F.posexplode("words").alias("position", "word"))
-            .join(self.table, "word", "left")
+            .withColumn("salt", F.pmod(F.hash("_digest"), F.lit(SALTS)))
+            .join(table, ["word", "salt"], "left")
             .groupBy("_digest")
             .agg(in_order.alias(name))
         )
-        return digested.join(values, "_digest", "left").select(*rows.columns, F.coalesce(name, F.array()).alias(name))
+        wordless = rows.where(~has_words.eqNullSafe(True)).withColumn(name, F.array())
+        return digested.where(has_words).join(values, "_digest").select(*rows.columns, name).unionByName(wordless)

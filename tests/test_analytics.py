@@ -3,11 +3,13 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 from itertools import combinations
 
 import pytest
 
-from feedlake.analytics import trends
+from feedlake.analytics import cooccurrence, trends
+from feedlake.analytics.attribution import weekly_effects
 from feedlake.analytics.cooccurrence import TitleKeywords
 from feedlake.analytics.sources import leaderboard
 from feedlake.analytics.watchlist import with_watched_topics
@@ -25,8 +27,9 @@ def days(spark, *rows):
     return frame(spark, dated, "source_id string, date date, articles long, tone long, polar long")
 
 
-@pytest.mark.parametrize("tile_keywords", [3, 128])
-def test_pairs_are_the_same_when_long_titles_are_dealt_out_in_tiles(spark, tile_keywords):
+@pytest.mark.parametrize("tile_keywords, inline_words", [(3, 100), (128, 100), (128, 2)])
+def test_pairs_are_the_same_with_tiled_titles_and_joined_keywords(spark, monkeypatch, tile_keywords, inline_words):
+    monkeypatch.setattr(cooccurrence, "WordLookup", partial(cooccurrence.WordLookup, max_inline_words=inline_words))
     chance, words = random.Random(2), [letter * 3 for letter in "abcdefghijklmnop"]
     titles = [chance.sample(words, chance.randrange(12)) for _ in range(12)] * 2
     articles = frame(spark, [(" the ".join(title) or None,) for title in titles], "title string")
@@ -73,6 +76,20 @@ def test_equally_strong_shifts_go_to_the_earliest_date(spark):
     assert values(shifts, "shift_date") == [START + timedelta(1)]
 
 
+def test_shifts_are_compared_exactly_however_many_articles_there_are(spark):
+    many = 10**17
+    shifts = trends.strongest_shifts(days(spark, (0, many, 1, 1), (1, many, many, many), (2, many, 0, 0)))
+    assert values(shifts, "shift_date") == [START + timedelta(2)]
+
+
+def test_a_change_in_tone_is_split_into_own_tone_and_share(spark):
+    rows = [("a", 0, 2, 2), (None, 6, 2, -2), ("a", 7, 3, 0), ("new", 13, 1, 1), ("a", 21, 5, 5)]
+    rows = [(source, START + timedelta(day), *sums) for source, day, *sums in rows]
+    effects = weekly_effects(frame(spark, rows, "source_id string, date date, articles long, tone long"))
+    expected = [(None, 0, 2, 0.0, 0.5), ("a", 3, 2, -0.75, 0.25), ("new", 1, 0, 0.0, 0.25)]
+    assert values(effects, *effects.columns[1:]) == expected
+
+
 def test_reports_give_the_same_rows_from_the_stored_tables(spark, tiny_tables, output_dir):
     score_sentiment(spark, tiny_tables, output_dir)
     build_source_dim(spark, tiny_tables, output_dir)
