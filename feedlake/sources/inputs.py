@@ -8,6 +8,9 @@ from feedlake.sources.files import Folder
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# By default a file stream ignores a file dated a week before the newest one, as the files of a backfill may be.
+ANY_FILE_AGE = "1000000d"
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema, which spares Spark a job to infer one."""
@@ -27,15 +30,19 @@ def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "feed_staging")
 
 
-def stream_reader(spark: SparkSession, schema: Schema) -> DataStreamReader:
-    """A reader of files that works a large backlog off in micro-batches of a size that the cluster can hold."""
+def stream_reader(spark: SparkSession, schema: Schema, whole_backlog: bool = False) -> DataStreamReader:
+    """A reader of files of any age that works a backlog off in micro-batches of a size that the cluster can hold.
+
+    A job that must see rows in time order, whichever files they are in, asks for the whole backlog at once.
+    """
+    reader = spark.readStream.schema(ddl(schema)).option("maxFileAge", ANY_FILE_AGE)
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(ddl(schema)).option("maxBytesPerTrigger", batch_bytes)
+    return reader if whole_backlog else reader.option("maxBytesPerTrigger", batch_bytes)
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
     """Read an input table as a stream that picks up each new file once."""
-    reader = stream_reader(spark, INPUTS[name])
+    reader = stream_reader(spark, INPUTS[name], whole_backlog)
     path = f"{data_dir}/{name}.parquet"
     if Folder(spark, path).exists():
         return reader.parquet(path)

@@ -1,6 +1,7 @@
 """Streams that remember every link: new links, the current articles, and their daily counts.
 
-A link can come back after any time, so this state has no watermark. It lives in RocksDB, partitioned by link.
+A link can come back after any time, so there is no watermark. Streaming state holds bare links only; the current
+articles are merged into stored tables, and a micro-batch writes just the links that it brings.
 """
 
 from collections.abc import Iterator
@@ -11,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import datasets
-from feedlake.models.deliveries import DELIVERY_RANK, as_articles, type_deliveries, with_entry_fields
+from feedlake.models.deliveries import DELIVERY_RANK, as_articles, type_deliveries, with_entry_fields, with_link
 from feedlake.models.facts import derive_dimension_keys
 from feedlake.operators.joins import join_null_safe
 from feedlake.plans.tally import LabelTally
-from feedlake.schemas import LABEL_SHARES
-from feedlake.session import output_folder
+from feedlake.schemas import INPUTS, LABEL_SHARES
+from feedlake.session import materialize, output_folder
 from feedlake.sources.inputs import read_input, stream_input
 from feedlake.sources.table import Table
-from feedlake.streaming.runner import AppendSink, patch_sink, run_streams
+from feedlake.streaming.runner import AppendSink, run_streams
 
 NEW_LINKS = {"link": "string", "id": "string", "title": "string", "load_timestamp": "timestamp"}
 
@@ -36,6 +37,8 @@ LATEST_ARTICLES = {
     "first_loaded": "timestamp",
 }
 
+WINNERS = {"link": "string", **INPUTS["feed_staging"], "delivery_count": "bigint", "first_loaded": "timestamp"}
+
 LIVE_SOURCE_DAILY = {"date": "date", "source_id": "string", **LABEL_SHARES}
 
 
@@ -57,10 +60,14 @@ def stream_latest_articles(
 ) -> DataFrame:
     """Keep the clean article table current from the stream of deliveries, in whatever order they come."""
     folder = output_folder(spark, output_dir)
-    table = Table(spark, f"{folder}/latest_articles", LATEST_ARTICLES, ["link"])
-    changes = article_changes(stream_input(spark, data_dir, "feed_staging"))
-    run_streams(spark, {"latest_articles": patch_sink(changes, table)}, folder, every)
-    return table.read()
+    table = Table(spark, f"{folder}/latest_articles", LATEST_ARTICLES | WINNERS, ["link"])
+
+    def merge_batch(batch: DataFrame, number: int) -> None:
+        table.patch(merged_articles(table.read(), batch), number)
+
+    writer = stream_input(spark, data_dir, "feed_staging").writeStream.foreachBatch(merge_batch)
+    run_streams(spark, {"latest_articles": writer}, folder, every)
+    return table.read().select(*LATEST_ARTICLES)
 
 
 def stream_source_daily(
@@ -69,31 +76,36 @@ def stream_source_daily(
     """Keep the daily fact by source current from the stream, taking back the counts of replaced articles."""
     folder, scorer = output_folder(spark, output_dir), datasets.lexicon_scorer(spark, data_dir)
     tally = LabelTally(Table(spark, f"{folder}/live_source_daily", LIVE_SOURCE_DAILY, ["date", "source_id"]))
+    winners = Table(spark, f"{folder}/live_source_daily_winners", WINNERS, ["link"])
 
     def count_batch(batch: DataFrame, number: int) -> None:
-        tally.apply(scorer.score_titles(batch), number)
+        articles = merged_articles(winners.read(), batch)
+        # The winners come last, so that a batch replayed after a stop is merged with the same stored rows.
+        tally.apply(scorer.score_titles(derive_dimension_keys(articles)), number)
+        winners.patch(articles, number)
 
-    changes = derive_dimension_keys(article_changes(stream_input(spark, data_dir, "feed_staging")))
-    writer = changes.select("link", "source_id", "published_local", "title").writeStream.outputMode("update")
-    run_streams(spark, {"live_source_daily": writer.foreachBatch(count_batch)}, folder, every)
+    writer = stream_input(spark, data_dir, "feed_staging").writeStream.foreachBatch(count_batch)
+    run_streams(spark, {"live_source_daily": writer}, folder, every)
     return tally.fact.read()
 
 
-def article_changes(staging: DataFrame) -> DataFrame:
-    """A streaming aggregate of each link's winning delivery, its number of deliveries and its first load.
+def merged_articles(stored: DataFrame, staging: DataFrame) -> DataFrame:
+    """For each link of some staged rows, the article, delivery count and first load that they give with the stored.
 
-    Each task reduces a link to one row before the shuffle. The state holds the raw entry, parsed on the way out.
+    Each task reduces a link to one row before the shuffle. The stored rows are joined only to the arriving links,
+    which Spark broadcasts while they are few, and the winners are parsed last.
     """
-    winners = (
-        with_entry_fields(staging)
-        .groupBy("link")
-        .agg(
-            F.max(F.struct(*DELIVERY_RANK)).alias("winner"),
-            F.count("*").alias("delivery_count"),
-            F.min("load_timestamp").alias("first_loaded"),
-        )
-    )
-    return as_articles(type_deliveries(winners.select("winner.*", "delivery_count", "first_loaded")))
+
+    def reduce_by_link(rows: DataFrame) -> DataFrame:
+        totals = F.sum("delivery_count").alias("delivery_count"), F.min("first_loaded").alias("first_loaded")
+        links = rows.groupBy("link").agg(F.max(F.struct(*DELIVERY_RANK)).alias("winner"), *totals)
+        return links.select("*", "winner.*").select(*WINNERS)
+
+    deliveries = with_link(staging).withColumns({"delivery_count": F.lit(1), "first_loaded": F.col("load_timestamp")})
+    arrived = materialize(reduce_by_link(deliveries))
+    earlier = materialize(join_null_safe(stored.select(*WINNERS), arrived.select("link"), ["link"], "left_semi"))
+    new, known = (join_null_safe(arrived, earlier.select("link"), ["link"], how) for how in ("left_anti", "left_semi"))
+    return as_articles(type_deliveries(new.union(reduce_by_link(known.union(earlier))).drop("link")))
 
 
 def _thin_out_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

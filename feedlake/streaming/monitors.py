@@ -1,7 +1,8 @@
 """Streams that watch the deliveries over time: alerts, hourly volume and bursts.
 
 By default none of them sets a watermark. Feeds date articles years ahead, which would push a watermark past
-all honest rows, and a backfill must count like any other load. The state is a few counters per window.
+all honest rows, and a backfill must count like any other load. Each micro-batch is scored and counted
+as a batch, so a lexicon of any size works, and its counts are added to those in a stored table.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,26 +13,26 @@ from feedlake.functions.exact import percent
 from feedlake.functions.labels import COUNT_COLUMNS, label_counts, title_label
 from feedlake.functions.timestamps import HOUR, floor_time, micros_between
 from feedlake.models.deliveries import type_deliveries, with_entry_fields
-from feedlake.operators.filters import where_computed
+from feedlake.operators.incremental import add_counts
 from feedlake.schemas import INPUTS
-from feedlake.session import cached, output_folder
+from feedlake.session import cached, materialize, output_folder
 from feedlake.sources.inputs import stream_input
 from feedlake.sources.table import Table
-from feedlake.streaming.runner import AppendSink, patch_sink, run_streams
+from feedlake.streaming.runner import run_streams
 
 ALERT_WINDOW, ALERT_SLIDE = "24 hours", "6 hours"
 ALERT_MIN_DELIVERIES = 3
 LATENESS_LIMIT = 24 * HOUR
 BURST_GAP = 2 * HOUR
 
-ALERTS = {
+WINDOW_COUNTS = {
     "source": "string",
     "window_start": "timestamp",
     "window_end": "timestamp",
     "delivery_count": "bigint",
     "negative_count": "bigint",
-    "negative_pct": "decimal(23,2)",
 }
+ALERTS = WINDOW_COUNTS | {"negative_pct": "decimal(23,2)"}
 HOURLY_VOLUME = {"hour_start": "timestamp", **dict.fromkeys([*COUNT_COLUMNS, "late_count", "early_count"], "bigint")}
 UNTIMELY_DELIVERIES = INPUTS["feed_staging"] | {"published_at": "timestamp", "timing": "string"}
 BURSTS = {
@@ -53,25 +54,38 @@ def stream_negative_alerts(
     """Raise an alert while at least half of a source's headlines in a sliding day are negative.
 
     An alert is withdrawn if later deliveries of its window bring the share below a half. With a delay such as
-    '7 days' for ``close_after``, older windows leave the state, and rows that still come for them are ignored.
+    '7 days' for ``close_after``, a window is final once a load that much later was seen, and ignores further rows.
     """
     folder = output_folder(spark, output_dir)
     alerts = Table(spark, f"{folder}/negative_alerts", ALERTS, ["source", "window_start"])
-    deliveries = with_entry_fields(stream_input(spark, data_dir, "feed_staging")).where(F.col("source").isNotNull())
-    if close_after:
-        deliveries = deliveries.withWatermark("load_timestamp", close_after)
-    total, negative = F.col("delivery_count"), F.col("negative_count")
-    windows = (
-        datasets.lexicon_scorer(spark, data_dir)
-        .score_titles(deliveries)
-        .groupBy("source", F.window("load_timestamp", ALERT_WINDOW, ALERT_SLIDE))
-        .agg(F.count("*").alias("delivery_count"), F.count_if(title_label() == "negative").alias("negative_count"))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .withColumn("negative_pct", percent(negative, total))
-    )
-    # Counts only grow, so a window that is still too small has never had an alert to withdraw.
-    candidates = windows.where((total >= ALERT_MIN_DELIVERIES) & (2 * negative >= ALERT_MIN_DELIVERIES))
-    run_streams(spark, {"negative_alerts": patch_sink(candidates, alerts, removed=2 * negative < total)}, folder, every)
+    windows = Table(spark, f"{folder}/alert_windows", WINDOW_COUNTS, alerts.key)
+    loads = Table(spark, f"{folder}/alert_loads", {"newest": "timestamp"})
+    scorer, total, negative = datasets.lexicon_scorer(spark, data_dir), F.col("delivery_count"), F.col("negative_count")
+
+    def count_batch(batch: DataFrame, number: int) -> None:
+        arrived = materialize(
+            scorer.score_titles(with_entry_fields(batch).where(F.col("source").isNotNull()))
+            .groupBy("source", F.window("load_timestamp", ALERT_WINDOW, ALERT_SLIDE))
+            .agg(
+                F.count("*").alias("delivery_count"),
+                F.count_if(title_label() == "negative").alias("negative_count"),
+                F.max("load_timestamp").alias("newest"),
+            )
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+        )
+        if close_after:
+            closed_until = loads.read().agg(F.max("newest") - F.lit(close_after).cast("interval")).scalar()
+            arrived = arrived.where(F.coalesce(F.col("window_end") > closed_until, F.lit(True)))
+        totals = add_counts(windows.read(), arrived, windows.key, ["delivery_count", "negative_count"])
+        # Counts only grow, so a window that is still too small has never had an alert to withdraw.
+        candidates = totals.where((total >= ALERT_MIN_DELIVERIES) & (2 * negative >= ALERT_MIN_DELIVERIES))
+        # Each table is written before those that it is computed from, so a replayed batch gives the same rows.
+        alerts.patch(candidates.withColumn("negative_pct", percent(negative, total)), number, 2 * negative < total)
+        windows.patch(totals, number)
+        loads.append(arrived.agg(F.max("newest").alias("newest")), number)
+
+    writer = stream_input(spark, data_dir, "feed_staging").writeStream.foreachBatch(count_batch)
+    run_streams(spark, {"negative_alerts": writer}, folder, every)
     return alerts.read()
 
 
@@ -81,26 +95,29 @@ def stream_hourly_volume(
     """Count deliveries by UTC hour of publication. Those loaded over a day late or early go to a side table."""
     folder = output_folder(spark, output_dir)
     volume = Table(spark, f"{folder}/hourly_volume", HOURLY_VOLUME, ["hour_start"])
-    untimely = AppendSink(spark, f"{folder}/untimely_deliveries", UNTIMELY_DELIVERIES)
-    delay, timing = micros_between("published_at", "load_timestamp"), F.col("timing")
-    deliveries = type_deliveries(stream_input(spark, data_dir, "feed_staging")).withColumn(
-        "timing", F.when(delay > LATENESS_LIMIT, "late").when(delay < -LATENESS_LIMIT, "early")
-    )
-    hours = (
-        datasets.lexicon_scorer(spark, data_dir)
-        .score_titles(deliveries)
-        .groupBy(floor_time("published_at", HOUR).alias("hour_start"))
-        .agg(
-            *label_counts(title_label(), weight=timing.isNull().cast("int")),
-            F.count_if(timing == "late").alias("late_count"),
-            F.count_if(timing == "early").alias("early_count"),
+    untimely = Table(spark, f"{folder}/untimely_deliveries", UNTIMELY_DELIVERIES)
+    scorer, timing = datasets.lexicon_scorer(spark, data_dir), F.col("timing")
+
+    def count_batch(batch: DataFrame, number: int) -> None:
+        delay = micros_between("published_at", "load_timestamp")
+        verdict = F.when(delay > LATENESS_LIMIT, "late").when(delay < -LATENESS_LIMIT, "early")
+        timed = type_deliveries(batch).withColumn("timing", verdict)
+        timed = timed.withColumn("rss_entry", F.when(timing.isNotNull(), F.col("rss_entry")))
+        deliveries = materialize(timed.select(*UNTIMELY_DELIVERIES, "title"))
+        hours = materialize(
+            scorer.score_titles(deliveries)
+            .groupBy(floor_time("published_at", HOUR).alias("hour_start"))
+            .agg(
+                *label_counts(title_label(), weight=timing.isNull().cast("int")),
+                F.count_if(timing == "late").alias("late_count"),
+                F.count_if(timing == "early").alias("early_count"),
+            )
         )
-    )
-    writers = {
-        "hourly_volume": patch_sink(hours, volume),
-        "untimely_deliveries": untimely.writer(where_computed(deliveries, timing.isNotNull())),
-    }
-    run_streams(spark, writers, folder, every)
+        untimely.append(deliveries.where(timing.isNotNull()), number)
+        volume.patch(add_counts(volume.read(), hours, volume.key, hours.drop(*volume.key).columns), number)
+
+    writer = stream_input(spark, data_dir, "feed_staging").writeStream.foreachBatch(count_batch)
+    run_streams(spark, {"hourly_volume": writer}, folder, every)
     return volume.read()
 
 

@@ -3,7 +3,7 @@
 import signal
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,17 +25,31 @@ STATE_SETTINGS = {
 
 
 def run_streams(
-    spark: SparkSession, writers: dict[str, DataStreamWriter], folder: str, every: str | None = None
+    spark: SparkSession,
+    writers: dict[str, DataStreamWriter],
+    folder: str,
+    every: str | None = None,
+    meanwhile: Callable[[], object] = lambda: None,
 ) -> None:
     """Run named queries side by side, each resuming from its checkpoint under ``folder``.
 
     Without ``every`` they process what has arrived and end. With an interval such as '15 minutes' they
-    run until the process gets SIGINT or SIGTERM, and then process what remains before they end.
+    run until the process gets SIGINT or SIGTERM, and then process what remains before they end. Until that
+    signal, ``meanwhile`` is called about once a second, whether or not rows arrive.
     """
     if every:
         with _stop_request() as stop:
-            _run(spark, writers, folder, {"processingTime": every}, stop)
-    _run(spark, writers, folder, {"availableNow": True}, threading.Event())
+
+            def should_stop() -> bool:
+                meanwhile()
+                return stop.is_set()
+
+            _run(spark, writers, folder, {"processingTime": every}, should_stop)
+    _run(spark, writers, folder, {"availableNow": True}, lambda: False)
+
+
+def checkpoint_path(folder: str, query_name: str) -> str:
+    return f"{folder}/checkpoints/{query_name}"
 
 
 def patch_sink(changes: DataFrame, table: Table, removed: Column | None = None) -> DataStreamWriter:
@@ -75,7 +89,7 @@ def _stop_request() -> Iterator[threading.Event]:
 
 
 def _run(
-    spark: SparkSession, writers: dict[str, DataStreamWriter], folder: str, trigger: dict, stop: threading.Event
+    spark: SparkSession, writers: dict[str, DataStreamWriter], folder: str, trigger: dict, stop: Callable[[], bool]
 ) -> None:
     # By default Spark would start one task for each of a micro-batch's files just to look up its size.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
@@ -83,9 +97,9 @@ def _run(
     with default_settings(spark, STATE_SETTINGS | VARIANT_SETTINGS | fixed_partition_settings(spark) | listing):
         try:
             for name, writer in writers.items():
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoints/{name}"))
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint_path(folder, name)))
             # Waiting in turns lets a failure of any one query end them all.
-            while not stop.is_set() and not all([query.awaitTermination(1) for query in queries]):
+            while not all([query.awaitTermination(1) for query in queries]) and not stop():
                 continue
         finally:
             for query in queries:

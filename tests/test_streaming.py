@@ -1,13 +1,16 @@
 import random
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from feedlake.operators.word_lookup import MAX_INLINE_WORDS
 from feedlake.streaming import articles, messages, monitors
 from tests.support import (
     add_file,
     assert_same_rows,
+    backdate,
     delivery,
     input_rows,
     records,
@@ -36,12 +39,12 @@ def shuffled_halves(data_dir: str, table: str) -> list:
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_arrival_order_cuts_and_a_crash_do_not_change_the_result(spark, tiny_tables, data_dir, output_dir, job):
+def test_order_cuts_file_ages_and_a_crash_do_not_change_the_result(spark, tiny_tables, data_dir, output_dir, job):
     streamed, last_write = STREAMS[job]
     first, second = shuffled_halves(tiny_tables, streamed)
     add_file(data_dir, streamed, first)
     job(spark, data_dir, output_dir)
-    add_file(data_dir, streamed, second)
+    backdate(add_file(data_dir, streamed, second), days=8)
     with stopped_before_commit(last_write):
         job(spark, data_dir, output_dir)
     assert_same_rows(job(spark, data_dir, output_dir), run_specification(job.__name__, data_dir))
@@ -74,6 +77,15 @@ def test_an_alert_is_withdrawn_when_its_window_brightens(spark, data_dir, output
     assert values(alerts, "window_start", "negative_pct") == [(utc("2024-01-09 06:00"), 100)]
 
 
+@pytest.mark.parametrize("job", [monitors.stream_negative_alerts, monitors.stream_hourly_volume])
+def test_monitors_take_a_lexicon_too_large_to_travel_with_the_tasks(spark, data_dir, job):
+    add_file(data_dir, "polarity_lexicon", [(f"w{n}", Decimal("0.5"), None) for n in range(MAX_INLINE_WORDS + 1)])
+    add_file(data_dir, "feed_staging", [delivery(title=title) for title in ("bad", "bad", "so bad", "good", None)])
+    expected = run_specification(job.__name__, data_dir)
+    assert set(expected["negative_count"].to_pylist()) == {3}
+    assert_same_rows(job(spark, data_dir), expected)
+
+
 def test_a_closed_window_keeps_its_alert(spark, data_dir, output_dir):
     add_file(data_dir, "feed_staging", [delivery(title="bad")] * 3 + [delivery(loaded="2024-02-01")])
     monitors.stream_negative_alerts(spark, data_dir, output_dir, close_after="7 days")
@@ -96,7 +108,8 @@ def test_untimely_deliveries_go_to_a_side_table(spark, data_dir, output_dir):
     times = ["2024-01-09T11:59:59", "2024-01-09T12:00:00", "2024-01-11T12:00:00", "2030-01-01"]
     add_file(data_dir, "feed_staging", [delivery(loaded="2024-01-10 12:00", published=time) for time in times])
     assert sum(values(monitors.stream_hourly_volume(spark, data_dir, output_dir), "total_count")) == 2
-    assert values(spark.read.parquet(f"{output_dir}/untimely_deliveries"), "timing") == ["early", "late"]
+    untimely = spark.read.parquet(f"{output_dir}/untimely_deliveries/*-append-*")
+    assert values(untimely, "timing") == ["early", "late"]
 
 
 def test_every_message_is_either_scored_or_set_aside(spark, tables, output_dir):
