@@ -10,20 +10,44 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from feedlake import commands
-from feedlake.analytics import cooccurrence, estimates, headlines, keywords, periods, sources, trends, watchlist
+from feedlake.analytics import (
+    attribution,
+    cooccurrence,
+    estimates,
+    headlines,
+    keywords,
+    periods,
+    sources,
+    trends,
+    watchlist,
+)
 from feedlake.learning import effects, lexicon_expansion, semantic_topics, sentiment_model, topics, word_weights
-from feedlake.plans import compaction, drift, first_loads, hourly, incremental_loads, ingestion, producer
+from feedlake.plans import (
+    archiving,
+    compaction,
+    drift,
+    first_loads,
+    hourly,
+    incremental_loads,
+    ingestion,
+    producer,
+    reconciliation,
+    repairs,
+    salvage,
+)
 from feedlake.plans.cycle import QualityError
 from feedlake.quality import delivery_audits, identity_audits, reports, transport_audits
 from feedlake.scoring import evaluation, jobs, reviews
 from feedlake.session import build_session
 from feedlake.sources import feeds
-from feedlake.streaming import articles, consumer, messages, monitors
+from feedlake.streaming import articles, consumer, flushes, messages, monitors
 
 JOBS: tuple[Callable[..., DataFrame], ...] = (
     commands.ingest,
     commands.load,
     commands.cycle,
+    commands.repair,
+    commands.archive,
     commands.check,
     commands.score,
     commands.predict,
@@ -31,6 +55,12 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     producer.produce_feed_messages,
     consumer.land_queue_batches,
     compaction.compact_landing_files,
+    producer.stream_feed_polls,
+    flushes.stream_queue_flushes,
+    repairs.repair_warehouse,
+    reconciliation.reconcile_ledger,
+    archiving.archive_staging,
+    salvage.salvage_landing_files,
     ingestion.ingest_feeds_to_staging,
     ingestion.landing_to_dashboard,
     hourly.hourly_cycle,
@@ -101,6 +131,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     trends.sentiment_anomalies,
     trends.source_sentiment_shifts,
     trends.forecast_source_sentiment,
+    attribution.sentiment_change_drivers,
     headlines.strongest_headlines,
     headlines.shared_headlines,
     headlines.sentiment_by_engagement,
@@ -141,11 +172,12 @@ OPTIONS = {
     "incremental": {"action": "store_true", "help": "handle only the deliveries loaded since the last cycle"},
     "table": {"help": "the one table to check, by the name of the job that builds it"},
     "every": {"help": "keep running, with a micro-batch at an interval such as '5 minutes'"},
-    "close_after": {"help": "delay, such as '7 days', after which a window is final and leaves the state"},
-    "keep_running": {"action": "store_true", "help": "keep running, and flush every 15 minutes"},
+    "close_after": {"help": "delay, such as '7 days', after which a window is final"},
+    "keep_running": {"action": "store_true", "help": "keep running until SIGINT or SIGTERM"},
     "cutoffs": {"type": instant, "nargs": "*", "help": "load times at which to cut the history into runs"},
     "restart_at": {"type": instant, "help": "poll time at which the first run ends"},
     "second_from": {"type": instant, "help": "load time at which the first cycle ends"},
+    "retention_days": {"type": int, "help": "days for which superseded deliveries stay in staging"},
     "size": {"type": int, "help": "number of articles to draw"},
     "topic_count": {"type": int, "help": "number of topics to find"},
     "bins": {"type": int, "help": "number of confidence bins"},

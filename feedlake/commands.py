@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import datasets
-from feedlake.plans import ingestion
+from feedlake.plans import archiving, ingestion, repairs
 from feedlake.plans.cycle import Cycle, QualityError, raise_on_failure
 from feedlake.plans.hourly import stage_report
 from feedlake.plans.warehouse import Warehouse
@@ -16,21 +16,20 @@ from feedlake.scoring import classifier
 from feedlake.scoring.jobs import draw_sample
 from feedlake.scoring.neural import LanguageModel, NeuralClassifier
 from feedlake.session import materialize
-from feedlake.sources.inputs import read_for_parsing, read_input, read_staging
-from feedlake.sources.landing import read_landing_folder
+from feedlake.sources.inputs import read_input, read_staging, stream_input
 from feedlake.streaming.loader import Loader
 
 
-def ingest(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Send, land and load the entries of the polls that are not in the ledger yet, and return the staging table."""
-    polls, already_sent = read_for_parsing(spark, data_dir, "feed_polls"), read_input(spark, data_dir, "seen_links")
-    return ingestion.ingest(polls, output_dir, already_sent).read()
+def ingest(spark: SparkSession, data_dir: str, output_dir: str, every: str | None = None) -> DataFrame:
+    """Send, land and load the unseen entries of the polls that have arrived, and return the staging table."""
+    polls = stream_input(spark, data_dir, "feed_polls", whole_backlog=True)
+    return ingestion.ingest(polls, output_dir, read_input(spark, data_dir, "seen_links"), every=every).read()
 
 
 def load(spark: SparkSession, landing_dir: str, output_dir: str, every: str | None = None) -> DataFrame:
     """Append the JSON array files that another consumer lands to the staging table, and return the load history."""
     loader = Loader(spark, output_dir)
-    loader.run(read_landing_folder(spark, landing_dir, as_stream=True), F.current_timestamp(), every)
+    loader.load_folder(landing_dir, F.current_timestamp(), every)
     return loader.history.read()
 
 
@@ -43,13 +42,23 @@ def cycle(
     database: str | None = None,
 ) -> DataFrame:
     """Run the hourly cycle over the staged history and all that was loaded since. Fail if a check does."""
-    history, loaded = read_staging(spark, data_dir), Loader(spark, output_dir).staging.read()
     warehouse, scorer = Warehouse(spark, output_dir, database), datasets.lexicon_scorer(spark, data_dir)
-    results = Cycle(warehouse, scorer, quarantine, incremental).run(history.union(loaded.select(*history.columns)))
+    results = Cycle(warehouse, scorer, quarantine, incremental).run(_all_staged(spark, data_dir, output_dir))
     raise_on_failure(results)
     return stage_report(spark, results)
 
 
+def repair(spark: SparkSession, data_dir: str, output_dir: str, database: str | None = None) -> DataFrame:
+    """After a cycle, bring the warehouse's facts in line with a full rebuild. Fail if a check does."""
+    warehouse, scorer = Warehouse(spark, output_dir, database), datasets.lexicon_scorer(spark, data_dir)
+    return repairs.repair_facts(warehouse, _all_staged(spark, data_dir, output_dir), scorer)
+
+
+def archive(spark: SparkSession, output_dir: str, retention_days: int = archiving.RETENTION_DAYS) -> DataFrame:
+    """Move the old, superseded deliveries that ``ingest`` or ``load`` staged to the archive, and count both."""
+    return archiving.archive_superseded(Loader(spark, output_dir).staging, retention_days)
+
+
 def check(spark: SparkSession, output_dir: str, table: str | None = None) -> DataFrame:
     """Run the checks of one stored warehouse table, or of all. Fail if a check does."""
     report = materialize(run_checks(checks_on(table), Warehouse(spark, output_dir).read))
@@ -77,3 +86,8 @@ def predict(
     model = NeuralClassifier(LanguageModel(spark, model_dir)) if model_dir else datasets.classifier(spark, data_dir)
     warehouse.table("predict_sentiment").replace(classifier.predict(articles, model))
     return warehouse.read("predict_sentiment")
+
+
+def _all_staged(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    history, loaded = read_staging(spark, data_dir), Loader(spark, output_dir).staging.read()
+    return history.union(loaded.select(*history.columns))

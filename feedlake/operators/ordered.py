@@ -38,6 +38,12 @@ def with_total_below(rows: DataFrame, keys: Sequence[str], block: Column, order:
     return join_null_safe(blocked, offsets, [*keys, "_block"]).select(*rows.columns, below.alias("below"), "total")
 
 
+def with_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``below`` and ``total``: how many rows of its group come before a row in a unique order, and in all."""
+    blocked = _in_blocks(rows, [*keys, *order], BLOCK_ROWS).withColumn("_one", F.lit(1))
+    return with_total_below(blocked, keys, F.col("_block"), "_row", "_one").select(*rows.columns, "below", "total")
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

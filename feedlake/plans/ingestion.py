@@ -21,18 +21,32 @@ RESTART_AT = datetime(2024, 4, 15, 22, tzinfo=UTC)
 
 
 def ingest(
-    polls: DataFrame, folder: str, already_sent: DataFrame | None = None, load_time: Column | None = None
+    polls: DataFrame,
+    folder: str,
+    already_sent: DataFrame | None = None,
+    load_time: Column | None = None,
+    every: str | None = None,
 ) -> Table:
-    """Carry polls through sending, landing and loading, and return the staging table.
+    """Carry polls, or a stream of them, through sending, landing and loading, and return the staging table.
 
     Each part keeps its own progress in the folder, so a run may stop anywhere and simply be started again.
     Rows are stamped with the time of their load, unless ``load_time`` gives another.
     """
-    spark = polls.sparkSession
+    spark, delivered_version = polls.sparkSession, None
     producer, consumer, loader = Producer(spark, folder, already_sent), Consumer(spark, folder), Loader(spark, folder)
-    producer.run(polls)
-    consumer.run(producer.queue())
-    loader.run(consumer.landed_files(as_stream=True), F.current_timestamp() if load_time is None else load_time)
+
+    def deliver() -> None:
+        nonlocal delivered_version
+        if (version := producer.outbox.version()) and version != delivered_version:
+            consumer.run(producer.queue())
+            loader.load_folder(consumer.area.path, F.current_timestamp() if load_time is None else load_time)
+            delivered_version = version
+
+    if polls.isStreaming:
+        producer.follow(polls, every, meanwhile=deliver)
+    else:
+        producer.run(polls)
+    deliver()
     return loader.staging
 
 
@@ -59,7 +73,7 @@ def landing_to_dashboard(spark: SparkSession, data_dir: str, output_dir: str | N
     loader, warehouse = Loader(spark, folder), Warehouse(spark, folder)
     if loader.staging.version() == 0:
         loader.staging.append(read_staging(spark, data_dir).withColumn("file_path", F.lit(None)))
-    loader.run(stream_input(spark, data_dir, "landing_files"))
+    loader.load_notices(stream_input(spark, data_dir, "landing_files"))
     cycle = Cycle(warehouse, datasets.lexicon_scorer(spark, data_dir), quarantine=True)
     raise_on_failure(cycle.run(loader.staging.read()))
     return warehouse.read("source_name_rollup")

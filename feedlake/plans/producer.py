@@ -1,18 +1,40 @@
 """The producer: turns polled feed documents into queue messages, sending only links not sent before."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.json_text import MESSAGE_TYPE, parse_whole
+from feedlake.functions.timestamps import HOUR, floor_time
+from feedlake.operators.incremental import few_unmatched
 from feedlake.operators.joins import join_null_safe
+from feedlake.operators.ordered import with_total_below
 from feedlake.schemas import ENTRY_FIELDS, INPUTS
 from feedlake.session import materialize, output_folder
 from feedlake.sources.feeds import feed_entries
-from feedlake.sources.inputs import read_for_parsing, read_input
+from feedlake.sources.inputs import read_for_parsing, read_input, stream_input
 from feedlake.sources.table import Table
-
-OUTBOX = {"poll_id": "bigint", "position": "int", "polled_at": "timestamp", "link": "string", "body": "string"}
+from feedlake.streaming.runner import run_streams
+
+OUTBOX = {
+    "poll_id": "bigint",
+    "position": "int",
+    "polled_at": "timestamp",
+    "link": "string",
+    "body": "string",
+    "is_resent": "boolean",
+}
+HANDLED_POLLS = {
+    "poll_id": "bigint",
+    "feed_url": "string",
+    "polled_at": "timestamp",
+    "entry_count": "bigint",
+    "run": "bigint",
+    "ledger_after_run": "bigint",
+}
 QUEUE_NAME = "outbox"
+POLL_INTERVAL = "15 minutes"
 
 
 def first_sightings(entries: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -41,38 +63,75 @@ def poll_time(message: Column | str) -> Column:
 
 
 class Producer:
-    """Appends messages to an outbox table, and their links to a ledger that it keeps between runs."""
+    """Appends messages to an outbox table. It keeps a ledger of their links and a record of the polls handled."""
 
     def __init__(self, spark: SparkSession, folder: str, already_sent: DataFrame | None = None):
+        self.spark, self.folder = spark, folder
         self.outbox = Table(spark, f"{folder}/outbox", OUTBOX)
-        self.ledger = Table(spark, f"{folder}/ledger", INPUTS["seen_links"])
+        self.ledger = Table(spark, f"{folder}/ledger", INPUTS["seen_links"], ["link"])
+        self.handled = Table(spark, f"{folder}/handled_polls", HANDLED_POLLS)
         if already_sent is not None:
             self.ledger.append(already_sent, step=0)
 
     def run(self, polls: DataFrame) -> DataFrame:
-        """Send the new entries of some polls, and return the outbox rows that this run added."""
+        """Parse those of the polls that are not handled yet, send their new entries, and return what was sent."""
         self._update_ledger()
         version = self.outbox.version()
-        new_entries = first_sightings(materialize(feed_entries(polls)), self.ledger.read())
-        self.outbox.append(new_entries.withColumn("body", message_body()))
+        if self.handled.version() > 0:
+            polls = few_unmatched(polls, self.handled.read(), ["poll_id"])
+        entries = materialize(feed_entries(polls, keep_empty=True))
+        new_entries = first_sightings(entries.where("position IS NOT NULL"), self.ledger.read())
+        self._send(new_entries.dropDuplicates(["poll_id", "position"]), is_resent=False)
         self._update_ledger()
+        # The record comes last. Polls that a stop leaves unrecorded are parsed again, and then have nothing new.
+        counts = entries.groupBy("poll_id", "feed_url", "polled_at").agg(F.max("position").alias("entry_count"))
+        run = {"run": F.lit(self.outbox.version()), "ledger_after_run": F.lit(self.ledger.read().count())}
+        self.handled.append(counts.fillna(0, "entry_count").withColumns(run))
         return self.outbox.read_appended(version)
 
+    def follow(self, polls: DataFrame, every: str | None, meanwhile: Callable[[], object] = lambda: None) -> None:
+        """Handle a stream of polls, in which rounds arrive whole and in time order. No file is read twice."""
+        writer = polls.writeStream.foreachBatch(lambda batch, _: self.run(batch))
+        run_streams(self.spark, {"producer": writer}, self.folder, every, meanwhile)
+
+    def resend(self, entries: DataFrame) -> None:
+        """Send entries whose links are in the ledger already, unless that was done before."""
+        resent = self.outbox.read().where("is_resent").select("link")
+        self._send(entries.join(resent, "link", "left_anti"), is_resent=True)
+
+    def poll_record(self) -> DataFrame:
+        """Each handled poll with its entries, its messages in the outbox, and the ledger's size after its round."""
+        polls, sent = self.handled.read(), self.outbox.read().where("is_resent IS NOT TRUE").select("poll_id", "link")
+        links = polls.join(sent.select("poll_id", F.struct("link").alias("link")), "poll_id", "left")
+        rounds = links.groupBy("run", "polled_at").agg(F.count_distinct("link").alias("new_links"))
+        rounds = with_total_below(rounds, ["run"], floor_time("polled_at", HOUR), "polled_at", "new_links")
+        return (
+            polls.join(rounds, ["run", "polled_at"])
+            .join(sent.groupBy("poll_id").count(), "poll_id", "left")
+            .withColumn("sent_count", F.coalesce("count", F.lit(0)))
+            .withColumn("ledger_size", F.expr("ledger_after_run - total + below + new_links"))
+            .select("poll_id", "feed_url", "polled_at", "entry_count", "sent_count", "ledger_size")
+        )
+
     def queue(self) -> DataFrame:
         """The outbox as a stream of queue messages, for the consumer."""
         return self.outbox.stream_appended().select(
-            F.xxhash64("poll_id", "position").alias("message_no"),
+            F.xxhash64("poll_id", "position", "is_resent").alias("message_no"),
             F.lit(QUEUE_NAME).alias("queue_name"),
             F.col("polled_at").alias("received_at"),
             "body",
         )
 
+    def _send(self, entries: DataFrame, is_resent: bool) -> None:
+        self.outbox.append(entries.withColumns({"body": message_body(), "is_resent": F.lit(is_resent)}))
+
     def _update_ledger(self) -> None:
         # The ledger's step is the outbox version that it covers. A run that stopped between the two writes is
         # made good by the next one before it sends anything.
         covered, version = self.ledger.last_step() or 0, self.outbox.version()
         if version > covered:
-            self.ledger.append(self.outbox.read_appended(covered).select("link").distinct(), step=version)
+            first_sent = self.outbox.read_appended(covered).where("is_resent IS NOT TRUE")
+            self.ledger.append(first_sent.select("link").distinct(), step=version)
 
 
 def produce_feed_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,3 +141,16 @@ def produce_feed_messages(spark: SparkSession, data_dir: str, output_dir: str |
     return sent.select("*", parse_whole("body", MESSAGE_TYPE).alias("message")).select(
         "poll_id", "position", "polled_at", "message.msg_id", "message.rss_entry.*"
     )
+
+
+def stream_feed_polls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_running: bool = False
+) -> DataFrame:
+    """Handle each arriving poll once, send its unseen entries, and return the record of all polls handled.
+
+    A producer that keeps running looks for new polls every 15 minutes.
+    """
+    producer = Producer(spark, output_folder(spark, output_dir), read_input(spark, data_dir, "seen_links"))
+    polls = stream_input(spark, data_dir, "feed_polls", whole_backlog=True)
+    producer.follow(polls, POLL_INTERVAL if keep_running else None)
+    return producer.poll_record()

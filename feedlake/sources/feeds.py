@@ -27,10 +27,14 @@ def extract_feed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_entries(read_for_parsing(spark, data_dir, "feed_polls"))
 
 
-def feed_entries(polls: DataFrame) -> DataFrame:
-    """One row per entry of each poll's ``body``, numbered from 1 in ``position``."""
+def feed_entries(polls: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per entry of each poll's ``body``, numbered from 1 in ``position``.
+
+    With ``keep_empty``, a poll without entries has one row, without a position.
+    """
     entries = F.arrow_udf(_entries_of_batch, f"array<{ENTRY_TYPE}>")("body")
-    return polls.select("poll_id", "feed_url", "polled_at", F.posexplode(entries).alias("index", "entry")).select(
+    numbered = (F.posexplode_outer if keep_empty else F.posexplode)(entries).alias("index", "entry")
+    return polls.select("poll_id", "feed_url", "polled_at", numbered).select(
         "poll_id", (F.col("index") + 1).alias("position"), "feed_url", "polled_at", "entry.*"
     )
 

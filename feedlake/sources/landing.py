@@ -19,8 +19,8 @@ MESSAGES_PER_FILE = 100
 def pack_messages(messages: DataFrame, messages_per_file: int = MESSAGES_PER_FILE) -> DataFrame:
     """Turn rows of ``load_date`` and ``body`` into rows of ``load_date`` and the ``file_text`` of one file.
 
-    Each task packs its own rows a batch at a time. That needs no shuffle and no state, so it works on a
-    stream, and a busy day is written by as many tasks as read it.
+    Each task packs its own rows a batch at a time. That needs no shuffle, so a busy day is written by as
+    many tasks as read it.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,8 +35,13 @@ def pack_messages(messages: DataFrame, messages_per_file: int = MESSAGES_PER_FIL
     return messages.select("load_date", "body").mapInArrow(pack, "load_date date, file_text string")
 
 
+def write_landing_files(files: DataFrame, path: str) -> None:
+    """Write each ``file_text`` as a file of its own, into a new folder with a subfolder for every ``load_date``."""
+    files.select("load_date", "file_text").write.partitionBy("load_date").option("maxRecordsPerFile", 1).text(path)
+
+
 def read_landing_folder(spark: SparkSession, path: str, as_stream: bool = False) -> DataFrame:
-    """One row of ``file_path``, ``landed_at`` and ``file_text`` for each file at any depth of a folder."""
+    """One row of ``file_path``, ``landed_at`` and ``file_text`` for each non-empty file at any depth of a folder."""
     Folder(spark, path).create()
     reader = stream_reader(spark, {"value": "string"}) if as_stream else spark.read.schema("value string")
     return reader.text(path, wholetext=True, recursiveFileLookup=True).select(
@@ -52,7 +57,7 @@ def day_folder(day: date) -> str:
 
 def folder_date(file_path: Column | str) -> Column:
     """The day in whose folder a file lies."""
-    return F.regexp_extract(file_path, r"/load_date=([^/]+)/[^/]+\z", 1).try_cast("date")
+    return F.regexp_extract(file_path, r".*/load_date=([^/]+)/", 1).try_cast("date")
 
 
 def parse_files(files: DataFrame) -> DataFrame:

@@ -1,47 +1,156 @@
 """The consumer: drains the message queue into landing files."""
 
+import threading
+import time
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.json_text import MESSAGE_TYPE, parse_whole
 from feedlake.functions.timestamps import utc_date
-from feedlake.schemas import INPUTS
-from feedlake.session import output_folder
+from feedlake.operators.ranking import top_per_group
+from feedlake.schemas import INPUTS, Schema, ddl, no_rows
+from feedlake.session import cached, materialize, output_folder
+from feedlake.sources.files import Folder
 from feedlake.sources.inputs import stream_input
-from feedlake.sources.landing import MESSAGES_PER_FILE, folder_date, pack_messages, read_landing_folder
-from feedlake.streaming.runner import AppendSink, run_streams
+from feedlake.sources.landing import (
+    MESSAGES_PER_FILE,
+    folder_date,
+    pack_messages,
+    read_landing_folder,
+    write_landing_files,
+)
+from feedlake.sources.table import Table
+from feedlake.streaming.runner import run_streams
+
+MESSAGES = INPUTS["queue_messages"]
+
+# The longest that a message waits to be landed, and how often a running consumer looks at the queue.
+FLUSH_SECONDS = 15 * 60
+POLL_INTERVAL = "1 second"
+
+
+class LandingArea:
+    """The landing folder, and the state from which a consumer goes on, changed together in one atomic step.
+
+    A flush writes its files and its state tables to a hidden folder, and is committed by renaming that to
+    ``flushes/<flush>_<micro-batch>``. Then the files of each day move to ``landing/load_date=<day>/<flush>``, which
+    the next start finishes if need be. So the landing folder never holds a file of a failed or repeated attempt.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.path = spark, f"{folder}/landing"
+        self._root, self._flushes = Folder(spark, folder), Folder(spark, f"{folder}/flushes")
+        self._newest = next(self._flushes.names_descending("[0-9]*"), "0_-1")
+
+    @property
+    def flush_number(self) -> int:
+        return int(self._newest.split("_")[0])
+
+    @property
+    def batch_number(self) -> int:
+        return int(self._newest.split("_")[1])
 
-# The longest that a message waits to be landed.
-FLUSH_INTERVAL = "15 minutes"
+    def has_state(self, name: str) -> bool:
+        return self._flushes.contains(f"{self._newest}/{name}")
+
+    def state(self, name: str, schema: Schema) -> DataFrame:
+        if not self.has_state(name):
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(ddl(schema)).parquet(self._flushes.child(f"{self._newest}/{name}"))
+
+    def commit(self, batch_number: int, files: DataFrame, **state: DataFrame) -> None:
+        pending, name = f"_pending-{uuid.uuid4().hex}", f"{self.flush_number + 1:010d}_{batch_number}"
+        write_landing_files(files, self._flushes.child(f"{pending}/files"))
+        for table, rows in state.items():
+            rows.write.parquet(self._flushes.child(f"{pending}/{table}"))
+        self._flushes.rename(pending, name)
+        self._newest = name
+        self.publish()
+
+    def publish(self) -> None:
+        files = f"flushes/{self._newest}/files"
+        for day in list(self._root.names(f"{files}/load_date=*")):
+            Folder(self.spark, f"{self.path}/{day}").create()
+            self._root.rename(f"{files}/{day}", f"landing/{day}/{self.flush_number:010d}")
 
 
 class Consumer:
     """Lands each message that is one JSON object exactly once, under the UTC day on which it was received.
 
-    A file is cut when it is full. Whatever is left is flushed at the end of each micro-batch, which for a
-    consumer that keeps running is every 15 minutes and on stop. Other bodies go to ``rejected``.
+    A consumer that keeps running lands a day's messages as soon as they fill a file. The rest wait in the shared
+    folder, for 15 minutes at most, or until the consumer stops or starts again. Other bodies go to ``rejected``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, messages_per_file: int = MESSAGES_PER_FILE):
-        self.spark, self.folder, self.messages_per_file = spark, folder, messages_per_file
-        self.landing_path = f"{folder}/landing"
-        self.rejected = AppendSink(spark, f"{folder}/rejected_messages", INPUTS["queue_messages"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        messages_per_file: int = MESSAGES_PER_FILE,
+        clock: Callable[[], float] = time.monotonic,
+    ):
+        self.spark, self.folder, self.messages_per_file, self.clock = spark, folder, messages_per_file, clock
+        self.area = LandingArea(spark, folder)
+        self.rejected = Table(spark, f"{folder}/rejected_messages", MESSAGES)
+        self._keeps_running = False
+        # When the waiting messages must be flushed, by the clock; None if none wait.
+        self._deadline = clock() if self.area.has_state("waiting") else None
 
     def run(self, queue: DataFrame, keep_running: bool = False) -> None:
         """Land a stream with the columns of ``queue_messages``."""
-        messages = queue.select("*", parse_whole("body", "map<string, string>").alias("parsed"))
-        is_valid = F.col("parsed").isNotNull()
-        dated = messages.where(is_valid).withColumn("load_date", utc_date("received_at"))
-        files = pack_messages(dated, self.messages_per_file).writeStream.format("text").partitionBy("load_date")
-        writers = {
-            "landing": files.options(path=self.landing_path, maxRecordsPerFile=1),
-            "rejected_messages": self.rejected.writer(messages.where(~is_valid)),
-        }
-        run_streams(self.spark, writers, self.folder, FLUSH_INTERVAL if keep_running else None)
+        self._keeps_running, one_at_a_time, nothing = keep_running, threading.Lock(), no_rows(self.spark, MESSAGES)
+
+        def take_batch(batch: DataFrame, number: int) -> None:
+            is_valid = F.col("parsed").isNotNull().alias("is_valid")
+            checked = batch.select("*", parse_whole("body", "map<string, string>").alias("parsed"))
+            with one_at_a_time, cached(checked.select(*MESSAGES, is_valid)) as messages:
+                self.rejected.append(messages.where("NOT is_valid"), number)
+                if number > self.area.batch_number:
+                    self._flush(messages.where("is_valid").select(*MESSAGES), number, is_last=False)
+
+        def watch_the_timer() -> None:
+            with one_at_a_time:
+                if self._is_due():
+                    self._flush(nothing, self.area.batch_number, is_last=False)
+
+        self._recover()
+        writers = {"consumer": queue.writeStream.foreachBatch(take_batch)}
+        run_streams(self.spark, writers, self.folder, POLL_INTERVAL if keep_running else None, watch_the_timer)
+        if self._deadline is not None:
+            self._flush(nothing, self.area.batch_number, is_last=True)
+
+    def landed_files(self) -> DataFrame:
+        """The ``file_path``, ``file_text`` and message ``bodies`` of each landing file."""
+        files = read_landing_folder(self.spark, self.area.path)
+        return files.select("file_path", "file_text", parse_whole("file_text", "array<string>").alias("bodies"))
+
+    def _is_due(self) -> bool:
+        return self._deadline is not None and self.clock() >= self._deadline
+
+    def _recover(self) -> None:
+        self.area.publish()
+
+    def _flush(self, arrived: DataFrame, batch_number: int, is_last: bool) -> None:
+        messages = arrived.union(self.area.state("waiting", MESSAGES)).withColumn("load_date", utc_date("received_at"))
+        may_wait = self._keeps_running and not is_last and not self._is_due()
+        waiting = self._odd_ones_out(messages) if may_wait else None
+        if waiting is None or waiting.isEmpty():
+            self.area.commit(batch_number, pack_messages(messages, self.messages_per_file))
+            self._deadline = None
+        else:
+            due = messages.join(waiting.select("message_no"), "message_no", "left_anti").hint("rebalance", "load_date")
+            self.area.commit(batch_number, pack_messages(due, self.messages_per_file), waiting=waiting)
+            self._deadline = self._deadline or self.clock() + FLUSH_SECONDS
 
-    def landed_files(self, as_stream: bool = False) -> DataFrame:
-        """The committed landing files, without any that a failed task left behind."""
-        return read_landing_folder(self.spark, self.landing_path, as_stream)
+    def _odd_ones_out(self, messages: DataFrame) -> DataFrame:
+        """The newest messages of each day that are left over when the others fill whole files."""
+        newest_first = [F.desc("received_at"), F.desc("message_no")]
+        newest = top_per_group(messages.drop("body"), ["load_date"], newest_first, self.messages_per_file)
+        left_over = newest.join(messages.groupBy("load_date").count(), "load_date")
+        left_over = left_over.where(F.col("position") <= F.col("count") % self.messages_per_file)
+        return materialize(messages.join(materialize(left_over.select("message_no")), "message_no", "left_semi"))
 
 
 def land_queue_batches(
@@ -50,9 +159,9 @@ def land_queue_batches(
     """Drain the queue into JSON array files of at most 100 messages, and return the messages as read back."""
     consumer = Consumer(spark, output_folder(spark, output_dir))
     consumer.run(stream_input(spark, data_dir, "queue_messages"), keep_running)
-    files = consumer.landed_files().select("file_path", parse_whole("file_text", "array<string>").alias("bodies"))
-    messages = F.transform("bodies", lambda body: F.from_json(body, MESSAGE_TYPE))
-    return files.select("file_path", F.explode(messages).alias("message")).select(
+    message = F.explode(F.transform("bodies", lambda body: F.from_json(body, MESSAGE_TYPE))).alias("message")
+    messages = consumer.landed_files().select("file_path", message)
+    return messages.select(
         folder_date("file_path").alias("load_date"),
         F.substring_index("file_path", "/", -1).alias("file_name"),
         "message.msg_id",

@@ -1,5 +1,7 @@
 """The loader: appends the messages of landed files to staging, each file once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,18 +9,31 @@ from feedlake.functions.json_text import variant_json
 from feedlake.models.deliveries import with_entry_fields
 from feedlake.schemas import STAGING
 from feedlake.session import cached
-from feedlake.sources.landing import messages_of, parse_files
+from feedlake.sources.files import Folder
+from feedlake.sources.landing import messages_of, parse_files, read_landing_folder
 from feedlake.sources.table import Table
-from feedlake.streaming.runner import run_streams
+from feedlake.streaming.runner import checkpoint_path, run_streams
 
 LOAD_HISTORY = {"file_path": "string", "landed_at": "timestamp", "status": "string", "message_count": "int"}
 
 
+def as_deliveries(messages: DataFrame, load_time: Column) -> DataFrame:
+    """Add the columns of staging to rows with a variant ``message``."""
+    return messages.withColumns(
+        {
+            "id": F.try_variant_get("message", "$.msg_id", "string"),
+            "rss_entry": variant_json(F.try_variant_get("message", "$.rss_entry", "variant")),
+            "load_timestamp": load_time,
+            "feed_url": F.try_variant_get("message", "$.poll.feed_url", "string"),
+        }
+    )
+
+
 class Loader:
-    """Loads a stream of ``file_path``, ``landed_at`` and ``file_text``, from a landing folder or a table of notices.
+    """Loads files from a landing folder, or from a stream of notices that hold their texts.
 
-    A file loads only if its whole text is one JSON array. ``history`` records every file as 'loaded' or
-    'skipped', and keeps a file that is announced again from loading twice.
+    A file loads only if its whole text is one JSON array. ``history`` records every file as 'loaded' or 'skipped'.
+    A ``load_time`` may use the variant column ``message``; by default it is the time the file landed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -26,30 +41,60 @@ class Loader:
         self.staging = Table(spark, f"{folder}/staging", STAGING)
         self.history = Table(spark, f"{folder}/load_history", LOAD_HISTORY)
 
-    def run(self, files: DataFrame, load_time: Column | None = None, every: str | None = None) -> None:
-        """``load_time`` may use the variant column ``message``. By default it is the time the file landed."""
-        load_time = F.col("landed_at") if load_time is None else load_time
-        writer = files.writeStream.foreachBatch(lambda batch, number: self._load(batch, number, load_time))
-        run_streams(self.spark, {"loader": writer}, self.folder, every)
+    def load_folder(
+        self,
+        path: str,
+        load_time: Column | None = None,
+        every: str | None = None,
+        relabel: Callable[[DataFrame], DataFrame] = lambda files: files,
+    ) -> None:
+        """Load the files of a folder. The checkpoint knows which are done, so no text is shuffled.
+
+        ``relabel`` may give files another ``file_path`` or ``landed_at``, such as those from before they were copied.
+        """
+
+        def load_batch(files: DataFrame, number: int) -> None:
+            with cached(parse_files(files)) as parsed:
+                empty = self._listed_files(number).join(parsed.select("file_path"), "file_path", "left_anti")
+                self._store(relabel(parsed), relabel(empty), number, load_time)
+
+        files = read_landing_folder(self.spark, path, as_stream=True).withColumn("file_path", _plain_uri("file_path"))
+        run_streams(self.spark, {"loader": files.writeStream.foreachBatch(load_batch)}, self.folder, every)
+
+    def load_notices(self, notices: DataFrame, load_time: Column | None = None, every: str | None = None) -> None:
+        """Load a stream with the columns of ``landing_files``, in which a file may be announced again."""
+
+        def load_batch(files: DataFrame, number: int) -> None:
+            unseen = files.dropDuplicates(["file_path"]).join(self.history.read(), "file_path", "left_anti")
+            with cached(parse_files(unseen)) as parsed:
+                self._store(parsed, parsed.limit(0), number, load_time)
+
+        run_streams(self.spark, {"loader": notices.writeStream.foreachBatch(load_batch)}, self.folder, every)
 
     def loaded_messages(self) -> DataFrame:
         """The staged rows that came from files, with each entry's link and title beside it."""
         rows = with_entry_fields(self.staging.read().where(F.col("file_path").isNotNull()))
         return rows.select("file_path", "id", "rss_entry", "link", "title", "load_timestamp")
 
-    def _load(self, files: DataFrame, batch_number: int, load_time: Column) -> None:
-        unseen = files.dropDuplicates(["file_path"]).join(self.history.read(), "file_path", "left_anti")
-        with cached(parse_files(unseen)) as parsed:
-            deliveries = messages_of(parsed).withColumns(
-                {
-                    "id": F.try_variant_get("message", "$.msg_id", "string"),
-                    "rss_entry": variant_json(F.try_variant_get("message", "$.rss_entry", "variant")),
-                    "load_timestamp": load_time,
-                    "feed_url": F.try_variant_get("message", "$.poll.feed_url", "string"),
-                }
-            )
-            status = F.when(F.col("messages").isNull(), "skipped").otherwise("loaded")
-            outcomes = parsed.withColumns({"status": status, "message_count": F.array_size("messages")})
-            # The history comes last, so that a batch replayed after a stop finds the same files unseen.
-            self.staging.append(deliveries, batch_number)
-            self.history.append(outcomes, batch_number)
+    def _listed_files(self, batch_number: int) -> DataFrame:
+        """The files of a micro-batch as the checkpoint lists them. Empty ones are there, though Spark reads none."""
+        log = Folder(self.spark, f"{checkpoint_path(self.folder, 'loader')}/sources/0")
+        name = f"{batch_number}.compact" if log.contains(f"{batch_number}.compact") else str(batch_number)
+        entries = self.spark.read.schema("path string, timestamp long, batchId long").json(log.child(name))
+        return entries.where(F.col("batchId") == batch_number).select(
+            _plain_uri("path").alias("file_path"), F.timestamp_millis("timestamp").alias("landed_at")
+        )
+
+    def _store(self, parsed: DataFrame, empty: DataFrame, batch_number: int, load_time: Column | None) -> None:
+        deliveries = as_deliveries(messages_of(parsed), F.col("landed_at") if load_time is None else load_time)
+        status = F.when(F.col("messages").isNull(), "skipped").otherwise("loaded")
+        files = parsed.unionByName(empty, allowMissingColumns=True)
+        outcomes = files.withColumns({"status": status, "message_count": F.array_size("messages")})
+        # The history comes last, so that a batch replayed after a stop finds the same files unseen.
+        self.staging.append(deliveries, batch_number)
+        self.history.append(outcomes, batch_number)
+
+
+def _plain_uri(path: str) -> Column:
+    """Spark spells a path without a host now with one slash and now with three."""
+    return F.regexp_replace(path, r"\A(\w+):///", "$1:/")

@@ -5,7 +5,7 @@ from itertools import groupby
 
 import pytest
 
-from feedlake.plans.producer import Producer, produce_feed_messages
+from feedlake.plans.producer import Producer, produce_feed_messages, stream_feed_polls
 from feedlake.quality.transport_audits import feed_outages, poll_yield
 from feedlake.schemas import ENTRY_FIELDS
 from feedlake.sources.feeds import extract_feed_entries, feed_entries
@@ -98,3 +98,26 @@ def test_a_producer_that_dies_before_saving_its_ledger_resends_nothing(spark, ou
     restarted = Producer(spark, output_dir)
     assert restarted.run(polls).count() == 0
     assert values(restarted.outbox.read(), "link") == values(restarted.ledger.read(), "link") == ["a", "b"]
+
+
+def test_the_record_of_polls_is_the_same_across_cuts_a_crash_and_repeated_polls(spark, tables, data_dir, output_dir):
+    polls = sorted(input_rows(tables, "feed_polls"), key=lambda row: row["polled_at"])
+    ledger, rows = [row["link"] for row in input_rows(tables, "seen_links")], [tuple(row.values()) for row in polls]
+    add_file(data_dir, "seen_links", [(link,) for link in ledger])
+    add_file(data_dir, "feed_polls", [row for row in rows if row[2] <= rows[len(rows) // 2][2]])
+    stream_feed_polls(spark, data_dir, output_dir)
+    add_file(data_dir, "feed_polls", rows * 2)
+    with stopped_before_commit("handled_polls"):
+        stream_feed_polls(spark, data_dir, output_dir)
+
+    entries, sent = by_hand.feed_entries(tables), by_hand.sent_entries(tables)
+    expected = [
+        {name: row[name] for name in ("poll_id", "feed_url", "polled_at")}
+        | {
+            "entry_count": sum(entry["poll_id"] == row["poll_id"] for entry in entries),
+            "sent_count": sum(entry["poll_id"] == row["poll_id"] for entry in sent),
+            "ledger_size": len({*ledger, *(entry["link"] for entry in sent if entry["polled_at"] <= row["polled_at"])}),
+        }
+        for row in polls
+    ]
+    assert_same_rows(stream_feed_polls(spark, data_dir, output_dir), expected)

@@ -9,18 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlake import commands
 from feedlake.plans import compaction
 from feedlake.plans.ingestion import ingest, ingest_feeds_to_staging, landing_to_dashboard
 from feedlake.plans.warehouse import Warehouse
 from feedlake.schemas import ENTRY_FIELDS
+from feedlake.session import default_settings
 from feedlake.sources.inputs import stream_input
-from feedlake.sources.landing import messages_of, read_landing_folder
+from feedlake.sources.landing import messages_of
 from feedlake.streaming.consumer import Consumer, land_queue_batches
 from feedlake.streaming.loader import Loader
 from tests import by_hand
 from tests.support import (
     add_file,
     assert_same_rows,
+    backdate,
     frame,
     input_rows,
     message,
@@ -32,6 +35,7 @@ from tests.support import (
     text_at,
     utc,
     values,
+    while_running,
 )
 
 
@@ -56,8 +60,8 @@ def test_landing_files_are_arrays_of_at_most_100_in_daily_folders(spark, data_di
     land_queue_batches(spark, data_dir, output_dir)
     add_file(data_dir, "queue_messages", queued(range(250, 260), "2024-04-02 00:00"))
     assert sorted(map(int, values(land_queue_batches(spark, data_dir, output_dir), "msg_id"))) == list(range(260))
-    files = Path(output_dir, "landing").glob("load_date=*/part-*")
-    sizes = Counter((file.parent.name[-5:], len(json.loads(file.read_text()))) for file in files)
+    files = Path(output_dir, "landing").glob("load_date=*/*/part-*")
+    sizes = Counter((file.parent.parent.name[-5:], len(json.loads(file.read_text()))) for file in files)
     assert sizes == {("04-01", 100): 2, ("04-01", 50): 1, ("04-02", 10): 1}
 
 
@@ -73,19 +77,49 @@ def test_a_running_consumer_flushes_what_remains_on_a_signal(spark, data_dir, ou
     assert values(land_queue_batches(spark, data_dir, output_dir, keep_running=True), "msg_id") == list("01234")
 
 
-def test_a_file_left_by_a_lost_task_is_not_loaded(spark, data_dir, output_dir):
+def test_a_body_that_breaks_out_of_its_json_is_rejected_and_its_neighbours_land(spark, data_dir, output_dir):
+    crafted = (99, "queue", utc("2024-04-01"), '{"msg_id":"x"},null],"z":[1')
+    add_file(data_dir, "queue_messages", [*queued(range(99), "2024-04-01"), crafted])
+    assert land_queue_batches(spark, data_dir, output_dir).count() == 99
+    assert values(Consumer(spark, output_dir).rejected.read(), "message_no") == [99]
+
+
+def test_a_running_consumer_lands_a_hundred_at_once_and_the_rest_on_the_timer(spark, data_dir, output_dir):
+    now = [0]
+    consumer = Consumer(spark, output_dir, clock=lambda: now[0])
+
+    def file_sizes() -> list[int]:
+        return sorted(len(json.loads(file.read_text())) for file in Path(consumer.area.path).rglob("part-*"))
+
+    def script():
+        yield lambda: consumer.area.flush_number == 1
+        assert file_sizes() == []
+        add_file(data_dir, "queue_messages", queued(range(60, 130), "2024-04-01"))
+        yield lambda: file_sizes() == [100]
+        now[0] = 900
+        yield lambda: file_sizes() == [30, 100]
+
+    add_file(data_dir, "queue_messages", queued(range(60), "2024-04-01"))
+    with while_running(script()):
+        consumer.run(stream_input(spark, data_dir, "queue_messages"), keep_running=True)
+    assert sorted(map(int, values(land_queue_batches(spark, data_dir, output_dir), "msg_id"))) == list(range(130))
+
+
+@pytest.mark.parametrize("last_rename", ["flushes", "output"], ids=["before its commit", "after its commit"])
+def test_the_files_of_a_flush_that_dies_are_loaded_once(spark, data_dir, output_dir, last_rename):
     add_file(data_dir, "queue_messages", queued(range(1), "2024-04-01"))
+    with stopped_before_commit(last_rename):
+        land_queue_batches(spark, data_dir, output_dir)
     land_queue_batches(spark, data_dir, output_dir)
-    Path(output_dir, "landing", "load_date=2024-04-01", "part-uncommitted.txt").write_text(f"[{message(0)}]")
     loader = Loader(spark, output_dir)
-    loader.run(Consumer(spark, output_dir).landed_files(as_stream=True))
+    loader.load_folder(Consumer(spark, output_dir).area.path)
     assert values(loader.staging.read(), "id") == ["0"]
 
 
 def test_the_loader_appends_the_elements_of_each_valid_file_once(spark, tables, output_dir):
     for _ in range(2):
         loader = Loader(spark, output_dir)
-        loader.run(stream_input(spark, tables, "landing_files"))
+        loader.load_notices(stream_input(spark, tables, "landing_files"))
     assert_same_rows(by_hand.with_canonical_entries(records(loader.loaded_messages())), by_hand.loaded_messages(tables))
     files = input_rows(tables, "landing_files")
     broken = {file["file_path"] for file in files if parsed_json(file["file_text"], list) is None}
@@ -96,7 +130,7 @@ def test_a_notice_that_comes_again_in_a_later_batch_loads_nothing(spark, data_di
     loader = Loader(spark, output_dir)
     for _ in range(2):
         add_file(data_dir, "landing_files", [("a.json", utc("2024-04-01"), f"[{message(1)}, {message(1)}]")])
-        loader.run(stream_input(spark, data_dir, "landing_files"))
+        loader.load_notices(stream_input(spark, data_dir, "landing_files"))
     assert values(loader.staging.read(), "id") == ["1", "1"]
 
 
@@ -105,15 +139,43 @@ def test_the_loader_picks_up_new_files_from_a_folder_after_dying(spark, tmp_path
     day.mkdir(parents=True)
     (day / "first.json").write_text(f'[\n  {message(1)},\n  {{"msg_id": 0, "msg_id": 2}}\n]')
     (day / "cut.json").write_text(f"[{message(9)},")
-    loader, files = Loader(spark, output_dir), read_landing_folder(spark, str(day.parent), as_stream=True)
+    loader = Loader(spark, output_dir)
     with stopped_before_commit("load_history"):
-        loader.run(files)
+        loader.load_folder(str(day.parent))
     (day / "second.json").write_text(f"[{message(3)}]")
-    loader.run(files)
+    loader.load_folder(str(day.parent))
     assert values(loader.staging.read(), "id") == ["1", "2", "3"]
     assert values(loader.history.read(), "status") == ["loaded", "loaded", "skipped"]
 
 
+def test_old_and_empty_files_are_recorded_like_any_others(spark, tmp_path, output_dir):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    arrivals = [{"a b+é%.json": f"[{message(1)}]", "none.json": ""}, {"old.json": f"[{message(2)}]"}, {"void": ""}]
+    with default_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "3"}):
+        for age, files in enumerate(arrivals):
+            for name, text in files.items():
+                (landing / name).write_text(text)
+                backdate(landing / name, days=8 * age)
+            history = commands.load(spark, str(landing), output_dir)
+    assert values(history, "status") == ["loaded", "loaded", "skipped", "skipped"]
+    assert values(Loader(spark, output_dir).staging.read(), "id") == ["1", "2"]
+
+
+def test_ingestion_keeps_running_and_handles_each_poll_once(spark, data_dir, output_dir):
+    staging = Loader(spark, output_dir).staging
+
+    def script():
+        yield lambda: staging.read().count() == 1
+        add_file(data_dir, "feed_polls", [poll(1, "2024-01-01", "not parsed again"), poll(2, "2024-01-02", "a", "b")])
+        yield lambda: staging.read().count() > 1
+
+    add_file(data_dir, "feed_polls", [poll(1, "2024-01-01", "a")])
+    with while_running(script()):
+        staged = commands.ingest(spark, data_dir, output_dir, every="1 second")
+    assert values(staged, "id") == ["1-1", "2-2"]
+
+
 def test_entries_reach_staging_unchanged_and_a_further_run_adds_nothing(spark, tables, output_dir):
     expected = [
         {field: entry[field] for field in ENTRY_FIELDS}
