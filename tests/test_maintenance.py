@@ -82,7 +82,8 @@ def test_lost_links_are_resent_once_and_unrecorded_ones_remembered(spark, data_d
     add_file(data_dir, "feed_staging", [delivery("staged"), delivery("staged"), delivery(None)])
     landed = f"[{message(1, 'landed')}, {message(2, 'staged')}]"
     add_file(data_dir, "landing_files", [("whole", time, landed), ("cut", time, f"[{message(3, 'lost')},")])
-    add_file(data_dir, "queue_messages", [(1, "q", time, message(4, "queued")), (2, "q", time, message(5, "lost")[:-1])])
+    bodies = [message(4, "queued"), message(5, "lost")[:-1]]
+    add_file(data_dir, "queue_messages", [(n, "queue", time, body) for n, body in enumerate(bodies)])
     later = poll(1, "2024-04-02", "only polled", "resent", "resent", "queued")
     add_file(data_dir, "feed_polls", [later, poll(2, "2024-04-01", "resent")])
     with stopped_before_commit("lost_links"):
