@@ -13,7 +13,7 @@ from feedlake.llm.batches import hash_words, lower_case_words, text_slices
 from feedlake.llm.sentence_pieces import PieceModel
 from tests.llm.samples import words_of
 
-ALPHABET = [*"aBéÉ×1²_.,!'▁日😀я   \n\n\t\r\x0b\x1c\x00\x85\xa0 　́", "'s", "<|endoftext|>", "<s>", "the"]
+ALPHABET = [*"aBéÉ×1²_.,!'▁日😀я   \n\n\t\r\x0b\x1c\x00\x85\xa0 \u3000́", "'s", "<|endoftext|>", "<s>", "the"]
 
 
 @pytest.fixture(scope="module")
