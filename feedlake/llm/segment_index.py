@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.batches import gathered, list_array, offsets_of, row_numbers, text_slices
+from feedlake.llm.batches import gathered, list_array, mix, offsets_of, row_numbers, text_slices
 from feedlake.llm.corpus import broadcast_if_few, keyed_texts, shuffle_partitions, store
 from feedlake.llm.segments import Similarity, allocate_units
 
@@ -22,6 +22,7 @@ from feedlake.llm.segments import Similarity, allocate_units
 BUCKET_SIGNATURES = 1 << 20
 GROUP_POSTINGS = 1 << 17
 SEVERAL_OWNERS = 0
+REFUSED = -1
 
 
 class SegmentIndex(NamedTuple):
@@ -77,55 +78,81 @@ def _suspects(texts: DataFrame, documents: DataFrame, similarity: Similarity) ->
     """The ``text_key`` of every text that has too few subsets of its own to rule out a similar one.
 
     The owner of a subset is the key of its text, with the last bit flipped for a guest; so copies are one owner.
-    Signatures travel in arrays, cut to the bits that tell them apart within a bucket. A collision, of signatures or
-    of owners, can only make a text a suspect.
+    A collision, of signatures or of owners, can only make a text a suspect.
     """
     shingles = documents.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(shuffle_partitions(texts), shingles // BUCKET_SIGNATURES)
-
-    def owned_subsets(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        hashes, offsets = similarity.hashed_shingles(batch["text"])
-        views = similarity.views(np.diff(offsets))
-        subsets = similarity.subsets(hashes, offsets, views)
-        owners, is_filled = batch["text_key"].to_numpy()[views.rows] ^ views.is_guest, subsets.sizes > 0
-        return subsets.signatures[is_filled], owners[subsets.views[is_filled]]
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for owned in gathered(map(owned_subsets, text_slices(batches)), BUCKET_SIGNATURES):
-            signatures, owners = _sole_owners(*owned)
-            numbers, starts = np.unique((signatures >> 32) * buckets >> 32, return_index=True)
-            offsets = np.append(starts, len(owners))
-            arrays = list_array(signatures.astype(np.int32), offsets), list_array(owners, offsets)
-            yield pa.record_batch([numbers.view(np.int64), *arrays], ["bucket", "signatures", "owners"])
-
-    def count_own(bucket: pa.Table) -> pa.Table:
-        _, owners = _sole_owners(*(pc.list_flatten(bucket[name]).to_numpy() for name in ("signatures", "owners")))
-        return pa.table(list(np.unique(owners[owners != SEVERAL_OWNERS], return_counts=True)), ["owner", "own"])
-
-    dealt = texts.select("text_key", "text").mapInArrow(deal, "bucket long, signatures array<int>, owners array<long>")
-    own = dealt.groupBy("bucket").applyInArrow(count_own, "owner long, own long")
-    own = own.groupBy("owner").agg(F.sum("own").alias("own"))
-    views = documents.select("text_key", "digest", F.posexplode("differences").alias("view", "difference"))
+    own = _count_own_subsets(texts, similarity, max(shuffle_partitions(texts), shingles // BUCKET_SIGNATURES))
+    views = documents.select("*", F.posexplode("differences").alias("view", "difference"))
     owners = views.groupBy(F.col("text_key").bitwiseXOR(F.col("view")).alias("owner")).agg(
         F.min("difference").alias("difference"),
         F.array(F.min("text_key"), F.max("text_key")).alias("text_keys"),
         (F.min(F.xxhash64("digest")) != F.max(F.xxhash64("digest"))).alias("collides"),
     )
-    suspects = owners.join(own, "owner", "left").where("collides or coalesce(own, 0) <= difference")
+    suspects = owners.join(own, "owner", "left").fillna(0, "own").where("collides or own <= difference")
     return suspects.select(F.explode(F.array_distinct("text_keys")).alias("text_key"))
 
 
-def _sole_owners(signatures: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct signatures in ascending order, each with its only owner or else ``SEVERAL_OWNERS``."""
-    order = np.argsort(signatures)
-    signatures, owners = signatures[order], owners[order]
+def _count_own_subsets(texts: DataFrame, similarity: Similarity, buckets: int) -> DataFrame:
+    """For each ``owner``, a lower bound on its ``own`` subsets: those that it claims, less those refused.
+
+    Claims travel to buckets in arrays, their signatures cut to the bits that tell them apart there. A signature
+    that has several owners within one task is sent once, in nobody's name, so a common passage crowds no bucket.
+    """
+
+    def owned_subsets(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        hashes, offsets = similarity.hashed_shingles(batch["text"])
+        views = similarity.views(np.diff(offsets))
+        subsets = similarity.subsets(hashes, offsets, views)
+        owners, is_filled = batch["text_key"].to_numpy()[views.rows] ^ views.is_guest, subsets.sizes > 0
+        return owners, np.bincount(subsets.views[is_filled]), subsets.signatures[is_filled]
+
+    def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for owners, counts, signatures in gathered(map(owned_subsets, text_slices(batches)), BUCKET_SIGNATURES):
+            order = np.argsort(signatures)
+            signatures, views = signatures[order], row_numbers(offsets_of(counts))[order]
+            is_first, is_contested = _contest(signatures, owners[views])
+            claimants = np.where(is_contested, SEVERAL_OWNERS, owners[views])[is_first]
+            signatures = signatures[is_first]
+            yield _in_buckets((signatures >> 32) * buckets >> 32, claimants, signatures, is_tally=False)
+            order = np.argsort(owners % buckets)
+            claimed = np.bincount(views[~is_contested], minlength=len(owners))
+            yield _in_buckets(owners[order] % buckets, owners[order], claimed[order], is_tally=True)
+
+    def judge(bucket: pa.Table) -> pa.Table:
+        (owners, claimed), (claimants, signatures) = (
+            [pc.list_flatten(column).to_numpy() for column in bucket.filter(kind).select(["owners", "numbers"])]
+            for kind in (pc.field("is_tally"), ~pc.field("is_tally"))
+        )
+        order = np.argsort(signatures)
+        signatures, claimants = signatures[order], claimants[order]
+        is_refused = _contest(signatures, claimants)[1] & (claimants != SEVERAL_OWNERS)
+        signatures, claimants = signatures[is_refused], claimants[is_refused]
+        # Copies of a text in several tasks make the same claims.
+        refused = claimants[np.unique(mix(claimants.view(np.uint64)).view(np.int64) ^ signatures, True)[1]]
+        numbers = np.concatenate([claimed, np.full(len(refused), REFUSED)])
+        return pa.table({"owner": np.concatenate([owners, refused]), "claimed": numbers})
+
+    schema = "bucket long, owners array<long>, numbers array<int>, is_tally boolean"
+    claims = texts.select("text_key", "text").mapInArrow(claim, schema)
+    verdicts = claims.groupBy("bucket").applyInArrow(judge, "owner long, claimed long")
+    return verdicts.groupBy("owner").agg((F.max("claimed") - F.count_if(F.col("claimed") == REFUSED)).alias("own"))
+
+
+def _contest(signatures: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted signatures: whether each is the first of its value, and whether that value has several owners."""
     is_first = np.ones(len(signatures), bool)
     is_first[1:] = signatures[1:] != signatures[:-1]
-    firsts = np.flatnonzero(is_first)
-    contested = np.flatnonzero(~is_first[1:] & (owners[1:] != owners[:-1]))
-    owners = owners[firsts]
-    owners[np.searchsorted(firsts, contested, "right") - 1] = SEVERAL_OWNERS
-    return signatures[firsts], owners
+    values, is_contested = np.cumsum(is_first) - 1, np.zeros(len(signatures), bool)
+    is_contested[values[~is_first & (owners != np.roll(owners, 1))]] = True
+    return is_first, is_contested[values]
+
+
+def _in_buckets(buckets: np.ndarray, owners: np.ndarray, numbers: np.ndarray, is_tally: bool) -> pa.RecordBatch:
+    """A row for each of the sorted buckets. An owner's number is a signature, or in a tally how many it claims."""
+    in_use, starts = np.unique(buckets.astype(np.int64), return_index=True)
+    offsets = np.append(starts, len(owners))
+    arrays = {"owners": list_array(owners, offsets), "numbers": list_array(numbers.astype(np.int32), offsets)}
+    return pa.record_batch({"bucket": in_use, **arrays, "is_tally": np.full(len(in_use), is_tally)})
 
 
 def _signatures(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,7 +179,8 @@ def _signatures(nodes: DataFrame, similarity: Similarity) -> DataFrame:
             )
 
     schema = "signature long, node long, size long, segment long, is_guest boolean, is_deletion boolean"
-    return nodes.select("node", "text").mapInArrow(sign, schema)
+    # A text gives far more signatures than its file's size suggests, so the texts are dealt out first.
+    return nodes.select("node", "text").repartition(shuffle_partitions(nodes), "node").mapInArrow(sign, schema)
 
 
 def _cheapest_probes(postings: DataFrame, similarity: Similarity) -> DataFrame:
