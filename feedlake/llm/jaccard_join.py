@@ -7,6 +7,7 @@ to nothing. Candidates come from ``segment_index``, and each link is confirmed o
 
 import logging
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.corpus import DOCUMENT_KEY, broadcast_if_few, store, text_or_empty
+from feedlake.llm.overlap_bounds import CROWD, within_reach
 from feedlake.llm.segment_index import SegmentIndex, build_index
 from feedlake.llm.segments import Similarity
 from feedlake.operators.components import connected_components
@@ -83,56 +85,67 @@ def _group_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(index: SegmentIndex, similarity: Similarity) -> DataFrame:
     """The ``component`` of every ``node``, without visiting the pairs inside a group of near copies.
 
-    Each node is first compared with one pivot of the lists it probes, which connects such a group with one link per
-    member. Only candidates in different components can change the result then, and all of those are verified.
+    Each node is first compared with one pivot of its lists, which connects such a group with one link per member.
+    Only candidates in different components can change the result then. All of those are verified, unless
+    ``overlap_bounds`` rules them out.
     """
     components = index.nodes.select("node", F.col("node").alias("component"))
-    probes, entries = (rows.withColumn("component", F.col("node")) for rows in (index.probes, index.entries))
-    affordable, before = MEETINGS_PER_PROBE * index.probes.count(), float("inf")
+    sides = index.probes.withColumn("is_probe", F.lit(True)).union(index.entries.withColumn("is_probe", F.lit(False)))
+    # The first pivots are the most typical texts: if a group has an original, every member is closest to that.
+    voters = index.landmarks.withColumn("component", F.col("node"))
+    affordable, before, candidates = MEETINGS_PER_PROBE * index.probes.count(), float("inf"), []
     for seed in count():
-        components = _merge(components, _verify(_pivot_pairs(probes, entries, seed), index.nodes, similarity))
-        probes, entries, meetings = _still_open(probes, entries, components)
+        components = _merge(components, _verify(_pivot_pairs(voters, seed), index.nodes, similarity))
+        sides = sides.select("list", "node", "size", "is_probe").join(broadcast_if_few(components), "node")
+        sides, meetings = _still_open(sides)
+        if meetings:
+            sides, pairs = within_reach(sides, index.nodes, similarity)
+            sides, meetings = _still_open(sides)
+            candidates.append(pairs)
         log.info("after %d rounds of pivots, probes meet %d entries of other components", seed + 1, meetings)
         if meetings <= affordable or 2 * meetings > before:
             break
-        before = meetings
-    if not meetings:
+        voters, before = sides.withColumn("typicality", F.lit(0)), meetings
+    if meetings:
+        candidates.append(_remaining_candidates(sides, similarity))
+    if not candidates:
         return components
-    # Going through a list's components first keeps a probe from ever meeting the entries of its own.
-    others = _as_other(entries)
-    foreign = probes.join(store(others.select("list", "other_component").distinct()), "list")
-    foreign = foreign.where("component != other_component").join(others, ["list", "other_component"])
-    pairs = foreign.where(_is_probed_for(similarity)).select("node", "other", "component", "other_component")
-    return _merge(components, _verify(pairs.distinct(), index.nodes, similarity))
-
-
-def _pivot_pairs(probes: DataFrame, entries: DataFrame, seed: int) -> DataFrame:
-    """Pair each node with the pivot of most of its lists. A list's pivot is its entry with the least hash."""
-    lot = F.xxhash64("other", F.lit(seed))
-    pivot = ["other", "other_component"]
-    pivots = _as_other(entries).groupBy("list").agg(*(F.min_by(name, lot).alias(name) for name in pivot))
-    met = probes.join(store(pivots), "list").where("component != other_component")
-    votes = met.groupBy("node", "component", *pivot).count()
-    best = votes.groupBy("node", "component").agg(F.max(F.struct("count", *pivot)).alias("best"))
+    pairs, labels = reduce(DataFrame.union, candidates).distinct(), broadcast_if_few(components)
+    pairs = pairs.join(labels, "node").join(_as_other(labels), "other").where("component != other_component")
+    return _merge(components, _verify(pairs, index.nodes, similarity))
+
+
+def _pivot_pairs(sides: DataFrame, seed: int) -> DataFrame:
+    """Pair each node with the pivot of most of its lists. A list's pivot is its most typical entry, or one by lot."""
+    lot = F.col("typicality") + F.xxhash64("node", F.lit(seed)) / 2.0**90
+    pivots = sides.where("not is_probe").groupBy("list").agg(*(F.max_by(name, lot) for name in ("node", "component")))
+    met = sides.join(broadcast_if_few(store(pivots.toDF("list", "other", "other_component"))), "list")
+    votes = met.where("component != other_component").groupBy("node", "component", "other", "other_component").count()
+    best = votes.groupBy("node", "component").agg(F.max(F.struct("count", "other", "other_component")).alias("best"))
     return best.select("node", "component", "best.other", "best.other_component")
 
 
-def _still_open(probes: DataFrame, entries: DataFrame, components: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The probes whose list holds another component, the entries of those lists, and how often the two meet."""
-    components = broadcast_if_few(components)
-    probes, entries = (rows.drop("component").join(components, "node") for rows in (probes, entries))
-    sides = probes.withColumn("is_probe", F.lit(True)).unionByName(entries.withColumn("is_probe", F.lit(False)))
+def _still_open(sides: DataFrame) -> tuple[DataFrame, int]:
+    """The probes and entries of the lists in which a probe meets another component, and how often that happens."""
     parts = sides.groupBy("list", "component").agg(
-        F.count_if("is_probe").alias("probes"), F.count_if(~F.col("is_probe")).cast("double").alias("entries")
+        F.count_if("is_probe").cast("decimal(19)").alias("probes"), F.count_if(~F.col("is_probe")).alias("entries")
     )
     meetings = F.sum("probes") * F.sum("entries") - F.sum(F.col("probes") * F.col("entries"))
-    is_open = (F.count("*") > 1) & (F.sum("probes") > 0)
-    lists = parts.groupBy("list").agg(meetings.alias("meetings"), is_open.alias("is_open"))
-    lists = store(lists.where("is_open"))
-    names = broadcast_if_few(lists.select("list"))
-    sides = store(sides.join(names, "list", "left_semi"))
-    probes, entries = (sides.where(side).drop("is_probe") for side in ("is_probe", "not is_probe"))
-    return probes, entries, int(lists.agg(F.sum(F.greatest("meetings", F.lit(1)))).first()[0] or 0)
+    lists = parts.groupBy("list").agg(meetings.alias("meetings"), (F.sum("entries") > CROWD).alias("is_crowded"))
+    lists = store(lists.where("meetings > 0"))
+    sides = store(sides.drop("is_crowded").join(broadcast_if_few(lists.drop("meetings")), "list"))
+    return sides, int(lists.agg(F.sum("meetings")).first()[0] or 0)
+
+
+def _remaining_candidates(sides: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every candidate between components. By going through a list's components, a probe never meets its own."""
+    others = _as_other(sides.where("not is_probe").drop("is_probe"))
+    bounds = F.min("other_size").alias("least_size"), F.max("other_reach").alias("greatest_reach")
+    foreign = sides.where("is_probe").join(store(others.groupBy("list", "other_component").agg(*bounds)), "list")
+    foreign = foreign.where("component != other_component")
+    foreign = foreign.where("least_size <= least(size, reach) and size <= greatest_reach")
+    pairs = foreign.join(others, ["list", "other_component"]).where("other_size <= reach and size <= other_reach")
+    return pairs.where(_is_probed_for(similarity)).select("node", "other")
 
 
 def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
@@ -142,7 +155,8 @@ def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _as_other(entries: DataFrame) -> DataFrame:
-    return entries.withColumnsRenamed({"node": "other", "size": "other_size", "component": "other_component"})
+    renamed = {name: f"other_{name}" for name in ("size", "component", "reach")}
+    return entries.withColumnsRenamed({"node": "other"} | renamed)
 
 
 def _is_probed_for(similarity: Similarity) -> Column:

@@ -21,6 +21,7 @@ from feedlake.llm.segments import Similarity, allocate_units
 # About how many signatures a task sorts at once.
 BUCKET_SIGNATURES = 1 << 20
 GROUP_POSTINGS = 1 << 17
+LANDMARK_SEGMENTS = 48
 SEVERAL_OWNERS = 0
 REFUSED = -1
 
@@ -32,10 +33,13 @@ class SegmentIndex(NamedTuple):
     documents: DataFrame
     # node, digest, text.
     nodes: DataFrame
-    # The members of each list that anyone else can reach: list, node, size.
+    # The members of each list that is probed: list, node, size.
     entries: DataFrame
     # The lists in which each node must look for similar nodes that are no larger: list, node, size.
     probes: DataFrame
+    # For choosing pivots, the subsets in each node's first segments: list, node, is_probe, and the node's
+    # typicality, which grows with the number of nodes that have each of its subsets.
+    landmarks: DataFrame
 
 
 def build_index(docs: DataFrame, similarity: Similarity) -> SegmentIndex:
@@ -54,8 +58,14 @@ def build_index(docs: DataFrame, similarity: Similarity) -> SegmentIndex:
     postings = store(signatures.join(store(lengths.where("can_match").drop("can_match")), "signature"))
     # A signature has a list of the subsets that have it, and its complement one of the deletions that do.
     in_list = F.when(is_deletion, F.bitwise_not("signature")).otherwise(F.col("signature")).alias("list")
+    probes = store(_cheapest_probes(postings, similarity))
     entries = postings.where(at_home).select(in_list, "node", "size")
-    return SegmentIndex(documents, nodes, entries, store(_cheapest_probes(postings, similarity)))
+    entries = store(entries.join(probes, "list", "left_semi"))
+    typicality = postings.where(at_home & ~is_deletion).groupBy("node").agg(F.expr("sum(1 - 1 / subsets) typicality"))
+    landmarks = postings.where(~is_deletion & (F.col("segment") < LANDMARK_SEGMENTS))
+    landmarks = landmarks.select(in_list, "node", F.col("is_guest").alias("is_probe"))
+    landmarks = landmarks.join(broadcast_if_few(store(typicality)), "node", "left")
+    return SegmentIndex(documents, nodes, entries, probes, landmarks)
 
 
 def _measure(texts: DataFrame, similarity: Similarity) -> DataFrame:

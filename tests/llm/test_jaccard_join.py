@@ -116,5 +116,19 @@ def test_a_large_group_of_near_copies_costs_about_one_comparison_per_member(spar
     assert sum(pairs.count() for pairs in compared) < 3 * len(rows)
 
 
+def test_links_among_the_heavily_edited_copies_around_a_crowd_are_all_found(spark, monkeypatch):
+    # Pivots that find nothing leave every link to the exact search.
+    pivot_pairs = jaccard_join._pivot_pairs
+    monkeypatch.setattr(jaccard_join, "_pivot_pairs", lambda *arguments: pivot_pairs(*arguments).limit(0))
+    chance, texts = random.Random(6), [prose(100, 6).split()]
+    for _ in range(500):
+        words = list(chance.choice([texts[0], texts[0], chance.choice(texts)]))
+        for _ in range(chance.randint(2, 6)):
+            words[chance.randrange(100)] = chance.choice(["the", "of", f"own{len(texts)}"])
+        texts.append(words)
+    rows = list(enumerate(map(" ".join, texts)))
+    assert bag(near_duplicate_groups(documents(spark, rows))) == bag(groups(rows))
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
