@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedlake.llm.batches import text_slices
 from feedlake.llm.byte_network import WINDOW, ByteNetwork, cut_windows
 from feedlake.llm.corpus import text_or_empty
+from feedlake.llm.sharing import share
 from feedlake.session import materialize
 
 UNDETERMINED = "und"
@@ -77,7 +78,7 @@ def keep_identified(docs: DataFrame, classifier: LanguageClassifier, min_score:
 
 
 def _prediction(spark: SparkSession, classifier: LanguageClassifier) -> Column:
-    shared = spark.sparkContext.broadcast(classifier)
+    shared = share(spark, classifier)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from feedlake.llm.batches import Words, binary_array, bytes_of, lower_case_words, row_sums, text_slices
 from feedlake.llm.corpus import DOCUMENT_KEY, ids_and_texts, keyed_texts, store
 from feedlake.llm.log_bilinear import LogBilinear
+from feedlake.llm.sharing import share
 from feedlake.llm.vocabulary import (
     MAX_COMMON_WORDS,
     RARE,
@@ -94,7 +95,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ids are scored like any others.
     """
     texts, common, log_shared_mass = keyed_texts(docs), model.common, math.log10(model.shared_mass)
-    network = docs.sparkSession.sparkContext.broadcast(model.network)
+    network = share(docs.sparkSession, model.network)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The counts of rare tokens are added after the join below.
@@ -136,7 +137,7 @@ def _train_epoch(
     texts: DataFrame, network: LogBilinear, common: Broadcast[CommonWords], seed: list[int]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the weights that any task changed, and the sums of those changes times the task's tokens."""
-    start = texts.sparkSession.sparkContext.broadcast(network)
+    start = share(texts.sparkSession, network)
     columns = [f"change_{n}" for n in range(network.weights.shape[1])]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from feedlake.llm.batches import text_slices
 from feedlake.llm.byte_bpe import TOKEN_ID, ByteBpe
 from feedlake.llm.corpus import ids_and_texts
+from feedlake.llm.sharing import share
 
 MIXED_CLASS = 0
 PIECES = pa.schema(
@@ -61,7 +62,7 @@ def pack_documents(
     """
     if capacity < 1 or classes < 1 or max_waste < 0:
         raise ValueError("capacity and classes must be positive, and max_waste not negative")
-    tokenizer = docs.sparkSession.sparkContext.broadcast(ByteBpe(tokenizer_path))
+    tokenizer = share(docs.sparkSession, ByteBpe(tokenizer_path))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = HarmonicPacker(capacity, classes, max_waste, TaskContext.get().partitionId() << 32)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedlake.llm.batches import row_numbers, text_slices
 from feedlake.llm.corpus import DOCUMENT_KEY, keyed_texts, store
 from feedlake.llm.sentence_pieces import PieceModel
+from feedlake.llm.sharing import share
 from feedlake.llm.vocabulary import (
     MAX_COMMON_WORDS,
     RARE,
@@ -17,6 +18,7 @@ from feedlake.llm.vocabulary import (
     count_words,
     frequencies_by_row,
     sum_over_rare_words,
+    with_word_values,
 )
 from feedlake.operators.joins import join_null_safe
 
@@ -28,10 +30,10 @@ def count_tokens(docs: DataFrame, model_path: str, max_common_words: int = MAX_C
     distinct words, of their frequency times their pieces. A null or empty text has 0 bytes and 0 tokens. Rows with
     null or repeated ids are counted like any others.
     """
-    model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_path))
+    model = share(docs.sparkSession, PieceModel(model_path))
     texts = keyed_texts(docs)
-    count_pieces = F.arrow_udf(lambda words: model.value.encode_words(words).value_lengths(), "int")
-    table = store(count_words(texts, PieceModel.split).withColumn("pieces", count_pieces("word")))
+    counts = count_words(texts, PieceModel.split)
+    table = store(with_word_values(counts, "pieces", "int", lambda new: model.value.encode_words(new).value_lengths()))
     common = broadcast_common_words(table, max_common_words)
 
     def sum_over_common_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,6 +24,7 @@ from feedlake.llm import pfor
 from feedlake.llm.batches import SLICE_BYTES, binary_array, gathered, offsets_of, text_slices
 from feedlake.llm.byte_bpe import TOKEN_ID, ByteBpe
 from feedlake.llm.corpus import ids_and_texts
+from feedlake.llm.sharing import share
 from feedlake.operators.ordered import with_total_below
 
 MAGIC, TRAILER = b"TOKPFOR1", b"TOKEND"
@@ -43,7 +44,7 @@ def write_token_files(
     if not 0 < percentile <= 100:
         raise ValueError("percentile must be above 0 and at most 100")
     spark = docs.sparkSession
-    tokenizer = spark.sparkContext.broadcast(ByteBpe(tokenizer_path))
+    tokenizer = share(spark, ByteBpe(tokenizer_path))
 
     def encode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = text_slices(batches, min(file_tokens, SLICE_BYTES))

@@ -6,6 +6,7 @@ reads a text. All other words, of which none is frequent, are joined by a shuffl
 """
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.batches import Words, hash_words, row_numbers, text_slices
 from feedlake.llm.corpus import DOCUMENT_KEY
+from feedlake.llm.sharing import share
 
 MAX_COMMON_WORDS = 1 << 20
 MAX_COMMON_WORD_BYTES = 32
@@ -30,10 +32,8 @@ class CommonWords:
 
     def __init__(self, rows: pa.Table):
         rows = rows.sort_by([("count", "descending"), ("word", "ascending")])
-        hashes = pd.Index(hash_words(rows["word"].combine_chunks()))
         # Should two words have one hash, the second is left to the shuffle.
-        is_first = ~hashes.duplicated()
-        self._hashes = hashes[is_first]
+        is_first = ~pd.Index(hash_words(rows["word"].combine_chunks())).duplicated()
         self._columns = {name: rows[name].combine_chunks().filter(is_first) for name in rows.column_names}
 
     def __getitem__(self, column: str) -> pa.Array:
@@ -45,6 +45,10 @@ class CommonWords:
         is_same = pc.equal(self["word"].take(pa.array(found, mask=found < 0)), words).fill_null(False)
         return np.where(is_same.to_numpy(zero_copy_only=False), found, RARE).astype(np.int32)
 
+    @cached_property
+    def _hashes(self) -> pd.Index:
+        return pd.Index(hash_words(self["word"]))
+
 
 def count_words(texts: DataFrame, split: Splitter) -> DataFrame:
     """Each distinct ``word`` of all texts, as bytes, and its ``count``. Tasks count before they shuffle."""
@@ -57,6 +61,16 @@ def count_words(texts: DataFrame, split: Splitter) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def with_word_values(counts: DataFrame, name: str, kind: str, compute: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """Add a column of some type to ``count_words``, computed once for each word."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column(name, compute(batch["word"]))
+
+    return counts.mapInArrow(add, f"word binary, count long, {name} {kind}")
+
+
 def broadcast_common_words(table: DataFrame, max_words: int = MAX_COMMON_WORDS) -> Broadcast[CommonWords]:
     """Broadcast the short words of a stored table from the least count on at which they are at most so many."""
     recurring = table.where((F.col("count") > 1) & (F.octet_length("word") <= MAX_COMMON_WORD_BYTES))
@@ -66,7 +80,7 @@ def broadcast_common_words(table: DataFrame, max_words: int = MAX_COMMON_WORDS)
     totals = np.cumsum([words for _, words in levels])
     fitting = [row["level"] for row, total in zip(levels, totals) if total <= max_words]
     common = recurring.where(level >= fitting[-1] if fitting else F.lit(False))
-    return table.sparkSession.sparkContext.broadcast(CommonWords(common.toArrow()))
+    return share(table.sparkSession, CommonWords(common.toArrow()))
 
 
 def rare_word_positions(texts: DataFrame, split: Splitter, common: Broadcast[CommonWords]) -> DataFrame:
