@@ -2,16 +2,20 @@
 
 An operator needs the columns ``doc_id`` (long) and ``text`` (string). Neither has to be present in every row or to
 be unique: a null text is an empty one, and a null id is an id like any other. An operator that returns the input's
-columns replaces those that are named like its own.
+columns replaces those that are named like its own. Most read their input several times and rely on finding it the
+same, so give them a stored table.
 """
 
 import os
 import string
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.session import default_settings, materialize
+from feedlake.session import default_settings, materialize, scratch_path
+from feedlake.sources.files import Folder
 
 # Words are the runs of characters between ASCII white space.
 WORD_SEPARATOR = r"[\x20\x09-\x0D]+"
@@ -21,6 +25,14 @@ DOCUMENT_KEY = ["doc_id", "text_key"]
 
 MAX_BROADCAST_KEYS = 1_000_000
 
+# For writing intermediate tables, wherever the session sets nothing else.
+STORE_SETTINGS = {
+    # Frees the disk of a table's shuffles once it is written, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -64,10 +76,23 @@ def broadcast_if_few(keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> Dat
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Materialize rows, and free the disk of the shuffles behind them at once instead of at some later collection."""
-    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """Materialize rows with as little memory and disk as will do."""
+    with default_settings(rows.sparkSession, STORE_SETTINGS):
         return materialize(rows)
 
 
+@contextmanager
+def stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store rows in a new scratch folder that goes at the end of the block. Store whatever is derived from them."""
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_path(spark))
+    with default_settings(spark, STORE_SETTINGS):
+        rows.write.parquet(folder.child("rows"))
+    try:
+        yield spark.read.schema(rows.schema).parquet(folder.child("rows"))
+    finally:
+        folder.remove("rows")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

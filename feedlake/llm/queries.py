@@ -56,8 +56,8 @@ def log_bilinear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document with SentencePiece and decode it again; report digests of the ids and of that text."""
     model_path = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = sentence_pieces.encode_pieces(read_documents(spark, data_dir), model_path)
-    return sentence_pieces.decode_pieces(encoded, model_path).select(
+    encoded = sentence_pieces.encode_pieces(read_documents(spark, data_dir), model_path, decode=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

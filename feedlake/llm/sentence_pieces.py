@@ -10,8 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from feedlake.llm.batches import SLICE_BYTES, Words, list_array, offsets_of, slices_of, spaced_words, text_slices
-from feedlake.llm.corpus import DOCUMENT_KEY, keyed_texts, store
+from feedlake.llm.batches import (
+    Words,
+    binary_array,
+    bytes_of,
+    list_array,
+    offsets_of,
+    slices_of,
+    spaced_words,
+    text_slices,
+)
+from feedlake.llm.corpus import DOCUMENT_KEY, keyed_texts, store, stored_briefly
+from feedlake.llm.sharing import share
 from feedlake.llm.vocabulary import (
     MAX_COMMON_WORDS,
     RARE,
@@ -19,10 +29,12 @@ from feedlake.llm.vocabulary import (
     broadcast_common_words,
     count_words,
     rare_word_positions,
+    with_word_values,
 )
 from feedlake.operators.joins import join_null_safe
 
 MARKER = "▁"
+SLICE_WORDS = 200_000
 
 
 class PieceModel:
@@ -35,6 +47,7 @@ class PieceModel:
             raise ValueError(f"{model_path} has pieces that span several words")
         if self._processor.normalize(" A  ﬁ\n ") != "  A  ﬁ\n ".replace(" ", MARKER):
             raise ValueError(f"{model_path} must add a leading space and otherwise leave texts as they are")
+        self.id_type = np.min_scalar_type(len(pieces) - 1).newbyteorder("<")
 
     @staticmethod
     def split(texts: pa.Array) -> Words:
@@ -48,42 +61,53 @@ class PieceModel:
         encoded = self._processor.encode(unmarked, num_threads=1)
         return pa.array([ids or lone_marker for ids in encoded], pa.list_(pa.int32()))
 
+    def pack_words(self, words: pa.Array) -> pa.BinaryArray:
+        """Each word's ids as bytes of ``id_type``, which take far less room in a shuffle than an array."""
+        ids = self.encode_words(words)
+        return binary_array(ids.values.to_numpy().astype(self.id_type), ids.offsets.to_numpy())
+
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         rows = ids.to_numpy(zero_copy_only=False)
         texts = [None if row is None else self._processor.decode(row) if len(row) else "" for row in rows]
         return pa.array(texts, pa.string())
 
 
-def encode_pieces(docs: DataFrame, model_path: str, max_common_words: int = MAX_COMMON_WORDS) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, max_common_words: int = MAX_COMMON_WORDS, decode: bool = False
+) -> DataFrame:
     """``doc_id`` and the ``ids`` that SentencePiece gives the whole text, without begin or end ids, for every row.
 
     Each distinct word of the corpus is segmented once, and its ids are joined back to the positions where it
     stands. Texts are never shuffled: a document travels as one number per word. A null or empty text has no ids.
-    Rows with null or repeated ids are encoded like any others.
+    Rows with null or repeated ids are encoded like any others. ``decode`` adds the ``text`` of ``decode_pieces``
+    in the same pass, which spares each task a second Python process.
     """
-    model = docs.sparkSession.sparkContext.broadcast(PieceModel(model_path))
+    model = share(docs.sparkSession, PieceModel(model_path))
     texts = keyed_texts(docs)
-    segment = F.arrow_udf(lambda words: model.value.encode_words(words), "array<int>")
-    table = store(count_words(texts, PieceModel.split).withColumn("ids", segment("word")))
-    common = broadcast_common_words(table, max_common_words)
-
-    rare = rare_word_positions(texts, PieceModel.split, common).join(table, "word")
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    rare = store(rare.groupBy(*DOCUMENT_KEY).agg(in_order.alias("rare_ids")))
+    counts = count_words(texts, PieceModel.split)
+    with stored_briefly(with_word_values(counts, "ids", "binary", lambda new: model.value.pack_words(new))) as table:
+        common = broadcast_common_words(table, max_common_words)
+        uses = rare_word_positions(texts, PieceModel.split, common).join(table, "word")
+        with stored_briefly(uses.select(*DOCUMENT_KEY, "position", "ids")) as uses:
+            in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+            rare = store(uses.groupBy(*DOCUMENT_KEY).agg(in_order.alias("rare_ids")))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices_of(batch, 4 * batch["codes"].value_lengths().to_numpy(), SLICE_BYTES):
-                ids = _merge_by_position(part["codes"], common.value["ids"], part["rare_ids"].flatten())
-                yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
+            for part in slices_of(batch, batch["codes"].value_lengths().to_numpy(), SLICE_WORDS):
+                rare_ids = part["rare_ids"].flatten()
+                ids = _merge_by_position(part["codes"], common.value["ids"], rare_ids, model.value.id_type)
+                encoded = pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
+                yield encoded.append_column("text", model.value.decode(ids)) if decode else encoded
 
     outlines = join_null_safe(_outlines(texts, common), rare, DOCUMENT_KEY, "left")
-    return outlines.select("doc_id", "codes", "rare_ids").mapInArrow(assemble, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + (", text string" if decode else "")
+    return outlines.select("doc_id", "codes", "rare_ids").mapInArrow(assemble, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add the ``text`` that SentencePiece decodes from ``ids``: empty for no ids, and null for null."""
-    model = encoded.sparkSession.sparkContext.broadcast(PieceModel(model_path))
+    model = share(encoded.sparkSession, PieceModel(model_path))
     return encoded.withColumn("text", F.arrow_udf(lambda ids: model.value.decode(ids), "string")("ids"))
 
 
@@ -99,13 +123,14 @@ def _outlines(texts: DataFrame, common: Broadcast[CommonWords]) -> DataFrame:
     return texts.mapInArrow(outline, "doc_id long, text_key long, codes array<int>")
 
 
-def _merge_by_position(outlines: pa.ListArray, common_ids: pa.ListArray, rare_ids: pa.ListArray) -> pa.ListArray:
+def _merge_by_position(outlines: pa.ListArray, common: pa.Array, rare: pa.Array, id_type: np.dtype) -> pa.ListArray:
     codes = outlines.flatten().to_numpy()
     is_rare = codes == RARE
-    common_ids = common_ids.take(codes[~is_rare])
+    (common_bytes, common_offsets), (rare_bytes, rare_offsets) = bytes_of(common.take(codes[~is_rare])), bytes_of(rare)
     lengths = np.empty(len(codes), np.int64)
-    lengths[is_rare], lengths[~is_rare] = rare_ids.value_lengths(), common_ids.value_lengths()
+    lengths[is_rare], lengths[~is_rare] = np.diff(rare_offsets), np.diff(common_offsets)
+    lengths //= id_type.itemsize
     from_rare = np.repeat(is_rare, lengths)
     ids = np.empty(len(from_rare), np.int32)
-    ids[from_rare], ids[~from_rare] = rare_ids.flatten(), common_ids.flatten()
+    ids[from_rare], ids[~from_rare] = rare_bytes.view(id_type), common_bytes.view(id_type)
     return list_array(ids, offsets_of(lengths)[offsets_of(outlines.value_lengths().to_numpy())])
