@@ -1,5 +1,6 @@
 """The loader: appends the messages of landed files to staging, each file once."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,10 +79,17 @@ class Loader:
 
     def _listed_files(self, batch_number: int) -> DataFrame:
         """The files of a micro-batch as the checkpoint lists them. Empty ones are there, though Spark reads none."""
-        log = Folder(self.spark, f"{checkpoint_path(self.folder, 'loader')}/sources/0")
-        name = f"{batch_number}.compact" if log.contains(f"{batch_number}.compact") else str(batch_number)
-        entries = self.spark.read.schema("path string, timestamp long, batchId long").json(log.child(name))
-        return entries.where(F.col("batchId") == batch_number).select(
+        checkpoint = Folder(self.spark, checkpoint_path(self.folder, "loader"))
+
+        def last_listing(number: int) -> int:
+            return json.loads(checkpoint.read(f"offsets/{number}").splitlines()[-1])["logOffset"] if number >= 0 else -1
+
+        # A micro-batch has one listing of the folder, or more after a stop. Some listings repeat all earlier ones.
+        first, last = last_listing(batch_number - 1) + 1, last_listing(batch_number)
+        listings = ",".join(f"{number},{number}.compact" for number in range(first, last + 1))
+        reader = self.spark.read.schema("path string, timestamp long, batchId long")
+        entries = reader.json(checkpoint.child(f"sources/0/{{{listings}}}")).where(F.col("batchId") >= first)
+        return entries.distinct().select(
             _plain_uri("path").alias("file_path"), F.timestamp_millis("timestamp").alias("landed_at")
         )
 

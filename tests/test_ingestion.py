@@ -162,6 +162,21 @@ def test_old_and_empty_files_are_recorded_like_any_others(spark, tmp_path, outpu
     assert values(Loader(spark, output_dir).staging.read(), "id") == ["1", "2"]
 
 
+def test_a_loader_that_dies_right_after_listing_records_each_file_once(spark, tmp_path, output_dir):
+    landing, loader = tmp_path / "landing", Loader(spark, output_dir)
+    landing.mkdir()
+    for name in "abcd":
+        (landing / name).write_text("" if name == "b" else "[]")
+        if name == "b":
+            with stopped_before_commit("staging"):
+                loader.load_folder(str(landing))
+            for planned_batch in ("1", ".1.crc"):
+                Path(output_dir, "checkpoints", "loader", "offsets", planned_batch).unlink()
+        else:
+            loader.load_folder(str(landing))
+    assert values(loader.history.read(), "status") == ["loaded"] * 3 + ["skipped"]
+
+
 def test_ingestion_keeps_running_and_handles_each_poll_once(spark, data_dir, output_dir):
     staging = Loader(spark, output_dir).staging
 
