@@ -1,6 +1,6 @@
-"""Each corpus operator applied to the ``documents`` table of a data folder, as a report of sizes and digests."""
+"""Corpus operators applied to the ``documents`` table of a data folder, as reports of sizes and digests."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm import (
@@ -11,12 +11,10 @@ from feedlake.llm import (
     packing,
     sentence_pieces,
     sharding,
-    simhash,
     token_counts,
     token_files,
 )
 from feedlake.llm.corpus import ids_and_texts, is_held_out, lower_ascii, read_documents, text_or_empty, tokenizer_file
-from feedlake.llm.ordering import range_ends, with_predecessor
 from feedlake.session import materialize, scratch_path
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -76,43 +74,6 @@ def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *placement, "ids")
 
 
-def simhash_fingerprints(spark: SparkSession, data_dir: str, radius: int = 3) -> DataFrame:
-    """Each document's fingerprint, how many others lie within the radius, and how it responds to an edit.
-
-    The edit replaces the second half of the text by the beginning of the next document in descending ``doc_id``
-    order. ``near_edited`` thus shows what half a text in common looks like, and ``near_next`` what chance does.
-    """
-    docs = ids_and_texts(read_documents(spark, data_dir))
-    ends = range_ends(docs, "doc_id")
-    paired = with_predecessor(docs, "doc_id", ends, F.xxhash64("text"), "text").withColumn("n_chars", F.length("text"))
-    edited = F.expr("concat(left(text, n_chars - int(n_chars div 2)), left(predecessor, int(n_chars div 2)))")
-    versions = F.stack(F.lit(2), F.lit(False), F.col("text"), F.lit(True), edited).alias("is_edited", "text")
-    versions = paired.select("place", "doc_id", "n_chars", versions)
-    versions = versions.withColumn("edited_sha256", F.when(F.col("is_edited"), F.sha2("text", 256)))
-    is_edited = F.col("edited_sha256").isNotNull()
-    both = materialize(
-        simhash.fingerprints_by(versions, ["place", "doc_id", "n_chars", "edited_sha256"])
-        .groupBy("place", "doc_id", "n_chars")
-        .agg(
-            F.max("edited_sha256").alias("edited_sha256"),
-            F.max(F.when(~is_edited, F.col("fingerprint"))).alias("fingerprint"),
-            F.max(F.when(is_edited, F.col("fingerprint"))).alias("edited_fingerprint"),
-        )
-    )
-    near = simhash.near_fingerprints(both, radius).select("fingerprint", F.size("neighbours").alias("n_near"))
-    compared = with_predecessor(both, "doc_id", ends, F.col("place"), "fingerprint")
-    return compared.join(materialize(near), "fingerprint", "left").select(
-        "doc_id",
-        F.col("n_chars").cast("long"),
-        "edited_sha256",
-        _hexadecimal("fingerprint"),
-        _hexadecimal("edited_fingerprint"),
-        simhash.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        simhash.likeness(F.col("fingerprint"), F.col("predecessor")).alias("near_next"),
-        F.coalesce("n_near", F.lit(0)).alias("n_near"),
-    )
-
-
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the smallest id that it reaches through texts sharing 75% of their five-word shingles."""
     return jaccard_join.near_duplicate_groups(read_documents(spark, data_dir))
@@ -140,7 +101,3 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.withColumn("text_sha256", F.sha2(lower_ascii(F.col("text")), 256))
     marked = exact_dedup.mark_duplicates(docs, keep="largest", ignore_case=True)
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
-
-
-def _hexadecimal(name: str) -> Column:
-    return F.lower(F.lpad(F.hex(name), 16, "0")).alias(name)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.ordering import with_running_total
+from feedlake.operators.ordered import BLOCK_ROWS, with_total_below
 from feedlake.session import materialize
 
 MAX_BITS_PER_DIMENSION = 16
@@ -50,7 +50,7 @@ def assign_shards(
         return pa.array(hilbert_index([_quantise(axis, *bounds) for axis, bounds in zip(values, cells)], bits))
 
     on_curve = packed.select("row", "weight", *ties, curve_index(*axes).alias("curve_index"))
-    ranked = with_running_total(on_curve, ["curve_index", *ties], "weight")
+    ranked = _with_running_total(on_curve, ["curve_index", *ties], "weight")
     ranked = ranked.withColumn("shard", F.expr(f"int(cast(below as decimal(20)) * {shards} div total)"))
     if weight:
         return _with_counted_slots(ranked).select("row.*", "curve_index", "shard", "slot")
@@ -82,13 +82,19 @@ def hilbert_index(coordinates: Sequence[np.ndarray], bits: int) -> np.ndarray:
     return index
 
 
+def _with_running_total(rows: DataFrame, order: Sequence[str], amount: str) -> DataFrame:
+    """Add ``below`` and ``total``: the sums of an amount over the earlier rows and over all. Ties take turns."""
+    numbered = rows.orderBy(*order).withColumn("_row", F.monotonically_increasing_id())
+    return with_total_below(numbered, [], F.expr(f"_row div {BLOCK_ROWS}"), "_row", amount).drop("_row")
+
+
 def _cell_bounds(rows: DataFrame, axes: list[str], bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each axis, the least value of every cell in use and that cell, from exact counts over all rows."""
     axis_number = F.coalesce(*(F.when(F.grouping(axis) == 0, n) for n, axis in enumerate(axes)))
     histogram = rows.groupingSets([[axis] for axis in axes], *axes).agg(
         axis_number.alias("axis"), F.count("*").alias("rows")
     )
-    ranked = with_running_total(histogram, ["axis", *axes], "rows")
+    ranked = _with_running_total(histogram, ["axis", *axes], "rows")
     # The axes follow each other in the running total, and a value lies in the cell of its middle row.
     per_axis = f"(total div {len(axes)})"
     cell = F.expr(f"(below % {per_axis} + rows div 2) * {1 << bits} div {per_axis}")
@@ -107,6 +113,6 @@ def _quantise(values: pa.Array, least: np.ndarray, cells: np.ndarray) -> np.ndar
 
 def _with_counted_slots(ranked: DataFrame) -> DataFrame:
     counted = ranked.select("row", "curve_index", "shard", F.col("below").alias("place"), F.lit(1).alias("one"))
-    numbered = with_running_total(counted, ["place"], "one")
+    numbered = _with_running_total(counted, ["place"], "one")
     firsts = materialize(numbered.groupBy("shard").agg(F.min("below").alias("first")))
     return numbered.join(F.broadcast(firsts), "shard").withColumn("slot", F.col("below") - F.col("first"))

@@ -1,15 +1,13 @@
 import random
 from collections import Counter
-from hashlib import sha256
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from feedlake.llm.ordering import range_ends, with_predecessor
-from feedlake.llm.queries import simhash_fingerprints
-from feedlake.llm.simhash import fingerprints, near_fingerprints
-from tests.llm.samples import bag, documents, odd_rows, words_of
+from feedlake.llm.corpus import read_documents
+from feedlake.llm.simhash import fingerprints, likeness, near_fingerprints
+from tests.llm.samples import bag, documents, odd_rows, prose, words_of
 from tests.support import frame, values
 
 
@@ -26,18 +24,17 @@ def signed(number: int) -> int:
     return number - (number >> 63 << 64)
 
 
-def test_the_corpus_and_its_edits_are_fingerprinted_as_by_a_plain_vote(spark, corpus, corpus_dir):
-    texts, expected = [row["text"] or "" for row in corpus], []
-    prints = list(map(simhash, texts))
-    for n, (row, text, own) in enumerate(zip(corpus, texts, prints)):
-        edited = text[: len(text) - len(text) // 2] + texts[n - 1][: len(text) // 2]
-        other = simhash(edited)
-        likenesses = [1 - (own ^ fingerprint).bit_count() / 64 for fingerprint in (other, prints[n - 1])]
-        near = sum(1 <= (own ^ fingerprint).bit_count() <= 3 for fingerprint in set(prints))
-        digest = sha256(edited.encode()).hexdigest()
-        expected.append((row["doc_id"], len(text), digest, f"{own:016x}", f"{other:016x}", *likenesses, near))
-    assert bag(simhash_fingerprints(spark, corpus_dir)) == bag(expected)
-    assert sum(row[5] > row[6] for row in expected) > 0.9 * len(expected)
+def test_the_corpus_is_fingerprinted_as_by_a_plain_vote(spark, corpus, corpus_dir):
+    expected = [(row["doc_id"], signed(simhash(row["text"]))) for row in corpus]
+    assert bag(fingerprints(read_documents(spark, corpus_dir))) == bag(expected)
+
+
+def test_likeness_falls_with_the_share_of_a_text_that_is_replaced(spark):
+    own, other = prose(400, 1, 10**6).split(), prose(400, 2, 10**6).split()
+    found = fingerprints(documents(spark, [(n, " ".join(other[:n] + own[n:])) for n in (0, 20, 200, 400)]))
+    alike = found.withColumn("likeness", likeness(F.col("fingerprint"), F.lit(signed(simhash(" ".join(own))))))
+    same, edited, half, unrelated = (value for _, value in values(alike, "doc_id", "likeness"))
+    assert same == 1 > edited > half > unrelated > 0.3
 
 
 def test_odd_rows_get_a_fingerprint_each_without_python(spark, capsys):
@@ -58,13 +55,5 @@ def test_exactly_the_fingerprints_within_the_radius_are_found(spark, radius, key
     assert bag(near_fingerprints(rows, radius, key_blocks, tile_size)) == bag(expected)
 
 
-@pytest.mark.parametrize("keys", [[], [5], [None, None], [None, -(2**63), *[3] * 30, *range(4, 40), 2**63 - 1]])
-def test_each_row_meets_its_predecessor_across_ranges(spark, keys):
-    rows = frame(spark, list(zip(keys, range(len(keys)))), "key long, n int")
-    paired = with_predecessor(rows, "key", range_ends(rows, "key"), F.col("n"), "n")
-    expected = [(n, (n - 1) % len(keys)) for n in range(len(keys))]
-    assert [row[1:] for row in values(paired, "place", "n", "predecessor")] == expected
-
-
 def test_no_documents_have_no_neighbours(spark):
     assert near_fingerprints(fingerprints(documents(spark, []))).count() == 0
