@@ -17,18 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.batches import Words, binary_array, bytes_of, lower_case_words, row_sums, text_slices
-from feedlake.llm.corpus import DOCUMENT_KEY, ids_and_texts, keyed_texts, store
+from feedlake.llm.corpus import ids_and_texts, store
 from feedlake.llm.log_bilinear import LogBilinear
 from feedlake.llm.sharing import share
 from feedlake.llm.vocabulary import (
     MAX_COMMON_WORDS,
     RARE,
+    RARE_WORDS,
     CommonWords,
     broadcast_common_words,
     count_words,
-    sum_over_rare_words,
+    rare_word_frequencies,
+    with_rare_word_sums,
 )
-from feedlake.operators.joins import join_null_safe
 
 SMOOTHING = 0.1
 SHARED_UNIT = 0
@@ -94,7 +95,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is ``10 ** (-score / n_tokens)``. A null or empty text is just the end token, and rows with null or repeated
     ids are scored like any others.
     """
-    texts, common, log_shared_mass = keyed_texts(docs), model.common, math.log10(model.shared_mass)
+    texts, common, log_shared_mass = ids_and_texts(docs), model.common, math.log10(model.shared_mass)
     network = share(docs.sparkSession, model.network)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,19 +107,20 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             units, own = _units(codes, network.value), log_counts[codes]
             by_network = network.value.log_probabilities(network.value.histories(units, tokens.offsets), units)
             in_unit = np.where(units == SHARED_UNIT, own - log_shared_mass, 0)
-            sums = {
+            columns = {
+                "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(tokens.offsets),
                 "known": row_sums(codes != RARE, tokens.offsets),
                 "log_counts": row_sums(own, tokens.offsets),
                 "score": row_sums(by_network / math.log(10) + in_unit, tokens.offsets),
+                "rare_words": rare_word_frequencies(tokens, codes),
             }
-            yield pa.record_batch({name: batch[name] for name in DOCUMENT_KEY} | sums)
+            yield pa.record_batch(columns)
 
     count = F.coalesce("count", F.lit(0))
     rare_values = {"rare_known": (count > 0).cast("int"), "rare_log_counts": F.log10(count + SMOOTHING)}
-    rare = sum_over_rare_words(texts, tokens_of, common, model.counts, rare_values)
-    schema = "doc_id long, text_key long, n_tokens long, known double, log_counts double, score double"
-    scored = join_null_safe(texts.mapInArrow(score, schema), rare, DOCUMENT_KEY, "left").fillna(0, list(rare_values))
+    schema = f"doc_id long, n_tokens long, known double, log_counts double, score double, {RARE_WORDS}"
+    scored = with_rare_word_sums(texts.mapInArrow(score, schema), model.counts, rare_values)
     log_counts = F.col("log_counts") + F.col("rare_log_counts")
     return scored.select(
         "doc_id",

@@ -11,8 +11,10 @@ import numpy as np
 from feedlake.llm.batches import row_numbers
 
 SCORING_ROWS = 1024
+MAX_SAFE_SCORE = 70
 STEP_TOKENS = 1024
 NOISE_SAMPLES = 2
+NOISE_POOL = 1 << 15
 LEARNING_RATE = 0.1
 
 
@@ -58,35 +60,38 @@ class LogBilinear:
             unit_vectors = self.weights[self._first_unit + first :][:size]
             for start in range(0, len(tokens), SCORING_ROWS):
                 rows = tokens[start : start + SCORING_ROWS]
-                predicted = self._predict(histories.take(rows, axis=0))[1].T
-                in_class = _log_softmax_at(unit_vectors @ predicted, units[rows] - first)
-                found[rows] = _log_softmax_at(class_vectors @ predicted, number) + in_class
+                predicted = self._predict(histories.take(rows, axis=0))[1].T.copy()
+                in_class = _log_softmax_at(unit_vectors, predicted, units[rows] - first)
+                found[rows] = _log_softmax_at(class_vectors, predicted, number) + in_class
         return found
 
     def learn(self, histories: np.ndarray, units: np.ndarray, squares: np.ndarray, random: np.random.Generator) -> None:
         """One pass of AdaGrad over the examples in random order. ``squares`` is its state, a number per row."""
         order = random.permutation(len(units))
-        histories, units = histories.take(order, axis=0), units[order]
+        histories, targets = histories.take(order, axis=0), self.with_noise(units[order], random)
         # Seen as single values, rows are written back several times faster.
         whole_row = f"V{self.weights[0].nbytes}"
         for start in range(0, len(order), STEP_TOKENS):
             step = slice(start, start + STEP_TOKENS)
-            rows, gradients = self.gradients(histories[step], self.with_noise(units[step], random))
+            rows, gradients = self.gradients(histories[step], targets[step])
             squares[rows] += np.einsum("ij,ij->i", gradients, gradients) / gradients.shape[1]
             gradients *= (LEARNING_RATE / np.sqrt(squares[rows] + 1))[:, None]
             self.weights.view(whole_row).put(rows, (self.weights.take(rows, axis=0) + gradients).view(whole_row))
 
     def with_noise(self, units: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """Per example, the target rows of its class and its unit, and then of the noise for each.
+        """Per example, the target rows of its class and its unit, and then of noise classes and units in turn.
 
         Noise classes are drawn by their shares, and noise units evenly from the true class.
         """
-        classes, shape = self._class_of[units], (NOISE_SAMPLES, len(units))
-        draws = random.multinomial(NOISE_SAMPLES * len(units), self._class_shares)
-        noise_classes = np.repeat(np.arange(len(draws)), draws).reshape(shape)
-        noise_units = self._class_starts[classes] + (random.random(shape) * self._class_sizes[classes]).astype(int)
-        true = [self._first_class + classes, self._first_unit + units]
-        return np.stack([*true, *(self._first_class + noise_classes), *(self._first_unit + noise_units)], axis=1)
+        classes, shape = self._class_of[units], (len(units), NOISE_SAMPLES)
+        targets = np.empty((len(units), 2 + 2 * NOISE_SAMPLES), np.intp)
+        targets[:, 0], targets[:, 1] = self._first_class + classes, self._first_unit + units
+        pool = self._first_class + random.choice(len(self._class_shares), NOISE_POOL, p=self._class_shares)
+        targets[:, 2::2] = pool[random.integers(NOISE_POOL, size=shape)]
+        firsts, sizes = self._first_unit + self._class_starts[classes], self._class_sizes[classes]
+        for column in targets.T[3::2]:
+            column[:] = firsts + (random.random(len(units)) * sizes).astype(np.intp)
+        return targets
 
     def gradients(self, histories: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of ``weights`` in use, and for each the gradient of the log-likelihood of telling data from noise.
@@ -113,18 +118,22 @@ class LogBilinear:
         return seen, predicted
 
     def _sum_by_row(self, rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        is_used = np.zeros(len(self.weights), bool)
-        is_used[rows] = True
-        used, slots = np.flatnonzero(is_used), np.empty(len(self.weights), np.intp)
-        slots[used] = np.arange(len(used))
-        slots, sums = slots[rows], np.zeros((len(used), values.shape[1]), np.float32)
+        slots, places = np.empty(len(self.weights), np.intp), np.arange(len(rows))
+        slots[rows] = places
+        used = rows[slots[rows] == places]
         # Read as complex numbers, two columns are summed at a time.
-        for column_sums, column in zip(sums.view(np.complex64).T, values.view(np.complex64).T):
-            np.add.at(column_sums, slots, column)
+        sums, pairs = np.zeros((len(used), values.shape[1]), np.float32), values.view(np.complex64)
+        slots[used] = places[: len(used)]
+        cells = np.arange(sums.size // 2).reshape(len(used), -1).take(slots[rows], axis=0)
+        np.add.at(sums.view(np.complex64).ravel(), cells.ravel(), pairs.ravel())
         return used, sums
 
 
-def _log_softmax_at(scores: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
-    """For each column of scores, which are overwritten, the log-softmax of the chosen row."""
-    scores -= scores.max(axis=0)
-    return scores[chosen, np.arange(scores.shape[1])] - np.log(np.exp(scores, out=scores).sum(axis=0))
+def _log_softmax_at(vectors: np.ndarray, predicted: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
+    """For each column of predictions, the log-softmax of its product with the chosen vector."""
+    scores = vectors @ predicted
+    # Shifting by the maximum takes as long as all the rest, and is needed only if an exponential could overflow.
+    if np.abs(vectors).max(axis=0) @ np.abs(predicted).max(axis=1) > MAX_SAFE_SCORE:
+        scores -= scores.max(axis=0)
+    own = scores[chosen, np.arange(scores.shape[1])]
+    return np.minimum(own - np.log(np.ones(len(vectors), np.float32) @ np.exp(scores, out=scores)), 0)

@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.batches import row_numbers, text_slices
-from feedlake.llm.corpus import DOCUMENT_KEY, keyed_texts, store
+from feedlake.llm.corpus import ids_and_texts, store
 from feedlake.llm.sentence_pieces import PieceModel
 from feedlake.llm.sharing import share
 from feedlake.llm.vocabulary import (
     MAX_COMMON_WORDS,
     RARE,
+    RARE_WORDS,
     broadcast_common_words,
     count_words,
     frequencies_by_row,
-    sum_over_rare_words,
+    rare_word_frequencies,
+    with_rare_word_sums,
     with_word_values,
 )
-from feedlake.operators.joins import join_null_safe
 
 
 def count_tokens(docs: DataFrame, model_path: str, max_common_words: int = MAX_COMMON_WORDS) -> DataFrame:
@@ -31,7 +32,7 @@ def count_tokens(docs: DataFrame, model_path: str, max_common_words: int = MAX_C
     null or repeated ids are counted like any others.
     """
     model = share(docs.sparkSession, PieceModel(model_path))
-    texts = keyed_texts(docs)
+    texts = ids_and_texts(docs)
     counts = count_words(texts, PieceModel.split)
     table = store(with_word_values(counts, "pieces", "int", lambda new: model.value.encode_words(new).value_lengths()))
     common = broadcast_common_words(table, max_common_words)
@@ -42,12 +43,12 @@ def count_tokens(docs: DataFrame, model_path: str, max_common_words: int = MAX_C
             words = PieceModel.split(batch["text"])
             codes = common.value.find(words.values)
             is_common = codes != RARE
-            rows, codes, frequencies = frequencies_by_row(row_numbers(words.offsets)[is_common], codes[is_common])
-            tokens = np.bincount(rows, frequencies * pieces[codes], len(batch)).astype(np.int64)
-            yield batch.drop_columns("text").append_column("common_tokens", pa.array(tokens))
+            rows, known, frequencies = frequencies_by_row(row_numbers(words.offsets)[is_common], codes[is_common])
+            tokens = np.bincount(rows, frequencies * pieces[known], len(batch)).astype(np.int64)
+            counted = batch.drop_columns("text").append_column("common_tokens", pa.array(tokens))
+            yield counted.append_column("rare_words", rare_word_frequencies(words, codes))
 
     measured = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
-    counted = measured.mapInArrow(sum_over_common_words, "doc_id long, text_key long, n_bytes long, common_tokens long")
-    rare = sum_over_rare_words(texts, PieceModel.split, common, table, {"rare_tokens": F.col("pieces")})
-    n_tokens = F.col("common_tokens") + F.coalesce(F.col("rare_tokens").cast("long"), F.lit(0))
-    return join_null_safe(counted, rare, DOCUMENT_KEY, "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
+    counted = measured.mapInArrow(sum_over_common_words, f"doc_id long, n_bytes long, common_tokens long, {RARE_WORDS}")
+    counted = with_rare_word_sums(counted, table, {"rare_tokens": F.col("pieces")})
+    return counted.selectExpr("doc_id", "n_bytes", "common_tokens + rare_tokens AS n_tokens")

@@ -16,13 +16,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.batches import Words, hash_words, row_numbers, text_slices
-from feedlake.llm.corpus import DOCUMENT_KEY
+from feedlake.llm.batches import Words, hash_words, list_array, row_numbers, text_slices
+from feedlake.llm.corpus import DOCUMENT_KEY, store
 from feedlake.llm.sharing import share
 
 MAX_COMMON_WORDS = 1 << 20
 MAX_COMMON_WORD_BYTES = 32
 RARE = -1
+RARE_WORDS = "rare_words array<struct<word: binary, frequency: long>>"
 
 Splitter = Callable[[pa.Array], Words]
 
@@ -88,47 +89,37 @@ def rare_word_positions(texts: DataFrame, split: Splitter, common: Broadcast[Com
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words, rows, positions = _rare_words(split(batch["text"]), common.value)
-            yield _with_document_keys(batch, rows, word=words, position=positions)
+            words = split(batch["text"])
+            rare = np.flatnonzero(common.value.find(words.values) == RARE)
+            rows = row_numbers(words.offsets)[rare]
+            uses = {"word": words.values.take(rare), "position": rare - words.offsets[rows]}
+            yield pa.record_batch({name: batch[name].take(rows) for name in DOCUMENT_KEY} | uses)
 
     return texts.mapInArrow(extract, "doc_id long, text_key long, word binary, position long")
 
 
-def sum_over_rare_words(
-    texts: DataFrame, split: Splitter, common: Broadcast[CommonWords], table: DataFrame, values: dict[str, Column]
-) -> DataFrame:
-    """Join each document's frequencies of rare words to the table, and sum each value weighted by frequency.
+def rare_word_frequencies(words: Words, codes: np.ndarray) -> pa.ListArray:
+    """For each text, its distinct words that ``CommonWords.find`` gave no code, as the column ``RARE_WORDS``."""
+    rare = np.flatnonzero(codes == RARE)
+    coded = words.values.take(rare).dictionary_encode()
+    rows = np.searchsorted(words.offsets, rare, "right") - 1
+    rows, numbers, frequencies = frequencies_by_row(rows, coded.indices.to_numpy())
+    entries = pa.StructArray.from_arrays([coded.dictionary.take(numbers), frequencies], ["word", "frequency"])
+    return list_array(entries, np.searchsorted(rows, np.arange(len(words.offsets))))
 
-    The values are expressions of the table's columns, which are null for a word that it lacks. The sums are doubles.
-    """
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words, rows, _ = _rare_words(split(batch["text"]), common.value)
-            coded = words.dictionary_encode()
-            rows, codes, frequencies = frequencies_by_row(rows, coded.indices.to_numpy())
-            is_first = np.diff(rows, prepend=-1) != 0
-            words = coded.dictionary.take(codes)
-            yield _with_document_keys(batch, rows, word=words, frequency=frequencies, is_first=is_first)
+def with_rare_word_sums(documents: DataFrame, table: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Join each row's ``RARE_WORDS`` to the table, and add the sum of each value, weighted by their frequencies.
 
-    frequencies = texts.mapInArrow(extract, "doc_id long, text_key long, word binary, frequency long, is_first boolean")
-    # Rows that repeat a document have the same key, and each marks one of its words.
-    repeats = F.count_if("is_first")
-    sums = [(F.sum(F.col("frequency") * value) / repeats).alias(name) for name, value in values.items()]
-    return frequencies.join(table, "word", "left").groupBy(*DOCUMENT_KEY).agg(*sums)
+    The values are expressions of the table's columns, which are null for a word that it lacks.
+    """
+    documents = store(documents.withColumn("row", F.monotonically_increasing_id()))
+    uses = documents.select("row", F.inline("rare_words")).join(table, "word", "left")
+    sums = uses.groupBy("row").agg(*(F.sum(F.col("frequency") * value).alias(name) for name, value in values.items()))
+    return documents.drop("rare_words").join(sums, "row", "left").fillna(0, list(values)).drop("row")
 
 
 def frequencies_by_row(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of a row and a word's code, in order, and how often each occurs."""
     pairs, frequencies = np.unique(rows << 32 | codes, return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, frequencies
-
-
-def _rare_words(words: Words, common: CommonWords) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    rare = np.flatnonzero(common.find(words.values) == RARE)
-    rows = row_numbers(words.offsets)[rare]
-    return words.values.take(rare), rows, rare - words.offsets[rows]
-
-
-def _with_document_keys(batch: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:
-    return pa.record_batch({name: batch[name].take(rows) for name in DOCUMENT_KEY} | columns)

@@ -31,7 +31,9 @@ def network() -> LogBilinear:
     return network
 
 
-def test_probabilities_add_up_to_one_in_every_context(network):
+@pytest.mark.parametrize("scale", [1, 10], ids=["ordinary scores", "scores that would overflow"])
+def test_probabilities_add_up_to_one_in_every_context(network, scale):
+    network.weights *= scale
     for history in ([30, 30], [0, 30], [7, 29]):
         probabilities = np.exp(network.log_probabilities(np.tile(history, (30, 1)), np.arange(30)))
         assert probabilities.sum() == pytest.approx(1, abs=1e-5)
