@@ -6,20 +6,27 @@ from pyspark.sql import functions as F
 from feedlake.functions.keys import date_key, event_key, source_key
 from feedlake.functions.text import words_between_spaces, words_between_white_space
 from feedlake.functions.timestamps import publication_date
+from feedlake.operators.joins import join_salted
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+# What a row of the source dimension takes in a hash table, beside its name.
+SOURCE_ROW_BYTES = 96
 
 
 def join_dimension_keys(articles: DataFrame, sources: DataFrame, dates: DataFrame) -> DataFrame:
     """Add ``source_id`` and ``date_key`` from stored dimensions; null where a dimension has no such row.
 
-    There is no broadcast hint: Spark knows the size of a stored dimension, broadcasts it while it is small,
-    and otherwise shuffles and splits the partitions of a dominant source.
+    The source keys are measured, and broadcast while they are small. Beyond that the articles are shuffled, and
+    those of a dominant source are dealt out over many tasks.
     """
     source_keys = sources.select(F.col("source_name").alias("source"), "source_id")
-    return (
-        articles.join(source_keys, "source", "left")
-        .join(dates.select("full_date", "date_key"), publication_date() == F.col("full_date"), "left")
-        .drop("full_date")
-    )
+    size = source_keys.agg(F.sum(F.octet_length("source") + SOURCE_ROW_BYTES)).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        keyed = articles.join(F.broadcast(source_keys), "source", "left")
+    else:
+        keyed = join_salted(articles, source_keys, ["source"], ["link"], "left")
+    days = dates.select("full_date", "date_key")
+    return keyed.join(days, publication_date() == F.col("full_date"), "left").drop("full_date")
 
 
 def derive_dimension_keys(articles: DataFrame) -> DataFrame:

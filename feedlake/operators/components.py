@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.operators.joins import join_salted
 from feedlake.session import materialize
 
 
@@ -12,6 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every node merges into
     the one with the least hash among itself and its neighbours. The graph shrinks by a constant factor, so
     even a long chain takes only a logarithmic number of passes. Each pass is written out to cut the lineage.
+    The edges of a hub and the members of a giant component are spread over many tasks.
     """
     merges = []
     while not merges or edges.count():
@@ -20,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop()
     for merged in reversed(merges):
-        followed = merged.join(components.toDF("component", "final"), "component", "left")
+        followed = join_salted(merged, components.toDF("component", "final"), ["component"], ["node"], "left")
         components = followed.select("node", F.coalesce("final", "component").alias("component"))
     return components
 
@@ -29,8 +31,11 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """What each node merges into, and the edges that remain between the merged nodes."""
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
     ranked = (F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node")) for end in "ab")
-    merged = materialize(ends.groupBy("node").agg(F.min(F.least(*ranked))["node"].alias("component")))
+    least = F.min(F.least(*ranked))["node"].alias("component")
+    nodes = materialize(ends.groupBy("node").agg(least, F.count("*").alias("degree")))
+    merged, degrees = nodes.drop("degree"), nodes.drop("component")
     for end in "ab":
-        edges = edges.join(merged.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
+        edges = join_salted(edges, merged.toDF(end, f"new_{end}"), [end], ["a", "b"], counts=degrees.toDF(end, "count"))
+    edges = edges.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
     between = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return merged, materialize(between.distinct())

@@ -1,10 +1,13 @@
-"""Joins in which null is a key like any other."""
+"""Joins in which null is a key like any other, or in which one key may hold much of the data."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_SALT = 20_000
+MAX_HOT_KEYS = 65_536
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
@@ -18,3 +21,40 @@ def join_null_safe(
     for key, right_key in renamed.items():
         condition &= F.col(key).eqNullSafe(F.col(right_key))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def join_salted(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+    null_safe: bool = False,
+) -> DataFrame:
+    """An inner or left join in which the rows of each frequent key are dealt out by their ``spread_by`` columns.
+
+    A key gets a salt for every ``ROWS_PER_SALT`` of its rows, and its rows of the table are copied once per salt.
+    The keys are counted first, unless ``counts`` has them with their ``count`` already; without a frequent one this
+    is a plain join. Only the ``MAX_HOT_KEYS`` most frequent keys are salted, which bounds their broadcast to two
+    numbers each; no other key can hold more than that part of the rows. No adaptive setting is needed.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the copies of the table's rows")
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return join_null_safe(left, right, on, how) if null_safe else left.join(right, on, how)
+
+    frequent = (rows.groupBy(*keys).count() if counts is None else counts).where(F.col("count") > ROWS_PER_SALT)
+    if frequent.isEmpty():
+        return join(rows, table, list(keys))
+    key_hash, salts = F.xxhash64(*keys).alias("_key_hash"), F.coalesce("_salts", F.lit(1))
+    hot = frequent.groupBy(key_hash).agg(F.ceil(F.max("count") / ROWS_PER_SALT).alias("_salts"))
+    hot = F.broadcast(hot.orderBy(F.desc("_salts"), "_key_hash").limit(MAX_HOT_KEYS))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", key_hash).join(hot, "_key_hash", "left").withColumn("_salt", salt).drop(*hot.columns)
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join(dealt, copies, [*keys, "_salt"]).drop("_salt")

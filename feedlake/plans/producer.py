@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.json_text import MESSAGE_TYPE, parse_whole
 from feedlake.functions.timestamps import HOUR, floor_time
 from feedlake.operators.incremental import few_unmatched
-from feedlake.operators.joins import join_null_safe
+from feedlake.operators.joins import join_null_safe, join_salted
 from feedlake.operators.ordered import with_total_below
 from feedlake.schemas import ENTRY_FIELDS, INPUTS
 from feedlake.session import materialize, output_folder
@@ -44,7 +44,7 @@ def first_sightings(entries: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     first_polled = entries.groupBy("link").agg(F.min("polled_at").alias("polled_at"))
     unseen = join_null_safe(first_polled, ledger, ["link"], "left_anti")
-    return join_null_safe(entries, unseen, ["link", "polled_at"], "left_semi")
+    return join_salted(entries, unseen, ["link", "polled_at"], ["poll_id", "position"], "left_semi", null_safe=True)
 
 
 def message_body() -> Column:

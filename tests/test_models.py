@@ -2,6 +2,8 @@ from datetime import date, datetime
 from decimal import Decimal
 from hashlib import md5
 
+import pytest
+
 from feedlake.datasets import events_of
 from feedlake.models.deliveries import latest_articles, latest_fields, split_faulty, type_deliveries
 from feedlake.models.dimensions import date_dimension, source_dimension
@@ -73,8 +75,12 @@ def test_the_calendar_has_no_gaps(spark):
     ]
 
 
-def test_derived_keys_equal_those_joined_from_the_dimensions(spark):
-    articles = typed(spark, delivery("a"), delivery("b", source=None, published="2024-01-12"), delivery("c", source=""))
+@pytest.mark.parametrize("max_bytes", [0, 2**20], ids=["salted", "broadcast"])
+def test_derived_keys_equal_those_joined_from_the_dimensions(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr("feedlake.models.facts.MAX_BROADCAST_BYTES", max_bytes)
+    monkeypatch.setattr("feedlake.operators.joins.ROWS_PER_SALT", 2)
+    odd = delivery("b", source=None, published="2024-01-12"), delivery("c", source="")
+    articles = typed(spark, *odd, *map(delivery, "adefghi"))
     joined = join_dimension_keys(articles, source_dimension(articles, articles), date_dimension(articles))
     columns = ("link", "source_id", "date_key")
     assert values(joined, *columns) == values(derive_dimension_keys(articles), *columns)

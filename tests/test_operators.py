@@ -1,13 +1,15 @@
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedlake.operators import joins
 from feedlake.operators.bloom import build_bloom_filter, certainly_absent
 from feedlake.operators.components import connected_components
 from feedlake.operators.incremental import above_high_water_mark, not_yet_stored, upsert
-from feedlake.operators.joins import join_null_safe
+from feedlake.operators.joins import join_null_safe, join_salted
 from feedlake.operators.ordered import collapse_runs, with_previous, with_total_below
 from feedlake.operators.word_lookup import WordLookup
 from tests.support import assert_same_rows, frame, values
@@ -58,7 +60,8 @@ def test_totals_below_are_carried_across_blocks(spark, sequence):
     assert_same_rows(with_total_below(rows, ["key"], F.floor(F.col("time") / 50), "time", "time"), expected)
 
 
-def test_components_follow_chains_of_any_length(spark):
+def test_components_follow_chains_of_any_length_and_hubs_of_any_degree(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     chain, star = list(range(60)), list(range(100, 130))
     random.Random(5).shuffle(chain)
     edges = [*zip(chain, chain[1:]), *((100, node) for node in star[1:]), (200, 201), (201, 200), (300, 300)]
@@ -90,6 +93,28 @@ def test_null_matches_null_in_a_null_safe_join(spark):
     assert values(join_null_safe(left, right, ["key"], "left_anti"), "key") == ["", "a"]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_row_even_with_more_hot_keys_than_are_broadcast(spark, sequence, how, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
+    rows = frame(spark, sequence + sequence[:50], "key string, time int, state int")
+    table = frame(spark, [("hot", 1), ("hot", 2), (None, 3), ("rare-7", 4), ("unused", 5)], "key string, value int")
+    for null_safe, plain in [(False, rows.join(table, "key", how)), (True, join_null_safe(rows, table, ["key"], how))]:
+        salted = join_salted(rows, table, ["key"], ["time"], how, null_safe=null_safe)
+        assert salted.columns == plain.columns and Counter(salted.collect()) == Counter(plain.collect())
+
+
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, table = session.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key"), session.range(30_000)
+    joined = join_salted(rows, table.toDF("key"), ["key"], ["id"])
+    tasks = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(tasks) == 30_000 and max(tasks) < 5_000
+
+
 def test_load_modes(spark):
     stored = frame(spark, [("b", "old"), ("c", "old"), (None, "old")], "key string, value string")
     batch = frame(spark, [("a", "new"), ("c", "new"), ("d", "new"), (None, "new")], "key string, value string")
