@@ -8,12 +8,13 @@ same, so give them a stored table.
 
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.operators.joins import join_salted
 from feedlake.session import default_settings, materialize, scratch_path
 from feedlake.sources.files import Folder
 
@@ -75,6 +76,21 @@ def broadcast_if_few(keys: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> Dat
     return F.broadcast(keys) if keys.count() <= max_keys else keys
 
 
+def join_keys(
+    rows: DataFrame,
+    keys: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+    max_keys: int | None = None,
+) -> DataFrame:
+    """Join stored rows of a few numbers each: by broadcast if their count allows it, and else by ``join_salted``."""
+    if keys.count() <= (MAX_BROADCAST_KEYS if max_keys is None else max_keys):
+        return rows.join(F.broadcast(keys), key, how)
+    return join_salted(rows, keys, [key], [spread_by], how, counts)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Materialize rows with as little memory and disk as will do."""
     with default_settings(rows.sparkSession, STORE_SETTINGS):

@@ -6,7 +6,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.corpus import MAX_BROADCAST_KEYS, broadcast_if_few, lower_ascii, text_or_empty
+from feedlake.llm.corpus import MAX_BROADCAST_KEYS, join_keys, lower_ascii, text_or_empty
+from feedlake.operators.joins import join_salted
 from feedlake.session import materialize
 
 MARKS = ("keep_id", "group_size", "kept")
@@ -26,8 +27,8 @@ def mark_duplicates(
     applies to A to Z alone.
 
     Hashes are counted first, and a row whose hash is unique is done. The others are grouped by hash and bytes, so a
-    collision never merges different texts. Each task folds its copies before the shuffle, and the join back to a
-    huge group is one that adaptive execution can split.
+    collision never merges different texts. Each task folds its copies before the shuffle, and the joins back to a
+    large group are salted by its size.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
@@ -35,13 +36,16 @@ def mark_duplicates(
     hashed = docs.drop(*MARKS).select(F.struct("*").alias("row"), content_hash(content).alias("hash"))
     # A short form of the hash is enough to pick the suspects: a false one merely ends up in a group of its own.
     hashed = hashed.withColumn("short_hash", F.xxhash64("hash"))
-    repeated = hashed.groupBy("hash").count().where("count > 1").select(F.xxhash64("hash").alias("short_hash"))
-    repeated = broadcast_if_few(materialize(repeated), max_broadcast_keys)
+    repeated = hashed.groupBy("hash").count().where("count > 1")
+    repeated = materialize(repeated.select(F.xxhash64("hash").alias("short_hash"), "count"))
+    unique, suspects = (
+        join_keys(hashed, repeated, "short_hash", "row.doc_id", how, counts=repeated, max_keys=max_broadcast_keys)
+        for how in ("left_anti", "left_semi")
+    )
 
-    unique = hashed.join(repeated, "short_hash", "left_anti").select(
+    unique = unique.select(
         "row", F.col("row.doc_id").alias("keep_id"), F.lit(1).alias("group_size"), F.lit(True).alias("kept")
     )
-    suspects = hashed.join(repeated, "short_hash", "left_semi")
     suspects = materialize(suspects.select("row", "hash", F.monotonically_increasing_id().alias("row_number")))
     suspects = suspects.withColumn("text", F.col("row.text")).withColumn("text", content)
     return unique.unionByName(_compare_bytes(suspects, keep)).select("row.*", *MARKS)
@@ -66,7 +70,9 @@ def _compare_bytes(suspects: DataFrame, keep: str) -> DataFrame:
         "row_number",
     )
     groups = suspects.groupBy("hash", "text").agg(F.count("*").alias("group_size"), F.min(precedence).alias("winner"))
-    return suspects.join(materialize(groups), ["hash", "text"]).select(
+    groups = materialize(groups)
+    sizes = groups.withColumnRenamed("group_size", "count")
+    return join_salted(suspects, groups, ["hash", "text"], ["row_number"], counts=sizes).select(
         "row",
         F.col("winner.doc_id").alias("keep_id"),
         "group_size",

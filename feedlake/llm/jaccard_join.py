@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.corpus import DOCUMENT_KEY, broadcast_if_few, store, text_or_empty
+from feedlake.llm.corpus import DOCUMENT_KEY, broadcast_if_few, join_keys, store, text_or_empty
 from feedlake.llm.overlap_bounds import CROWD, within_reach
 from feedlake.llm.segment_index import SegmentIndex, build_index
 from feedlake.llm.segments import Similarity
 from feedlake.operators.components import connected_components
-from feedlake.operators.joins import join_null_safe
+from feedlake.operators.joins import join_null_safe, join_salted
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +36,14 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     index = build_index(docs, similarity)
     classes = store(index.documents.groupBy("digest").agg(F.min("doc_id").alias("class_id")))
-    candidates = index.probes.join(_as_other(index.entries), "list").where(_is_probed_for(similarity))
+    candidates = join_salted(index.probes, _as_other(index.entries), ["list"], ["node"])
+    candidates = candidates.where(_is_probed_for(similarity))
     links = _verify(candidates.select("node", "other").distinct(), index.nodes, similarity)
     names = index.nodes.join(classes, "digest").select("node", "class_id")
     named = links.join(names.toDF("node", "first"), "node").join(names.toDF("other", "second"), "other")
     ends = F.least("first", "second").alias("class_a"), F.greatest("first", "second").alias("class_b")
-    return named.select(*ends, "shared", "united"), index.documents.join(classes, "digest").select("doc_id", "class_id")
+    membership = join_salted(index.documents, classes, ["digest"], ["doc_id"])
+    return named.select(*ends, "shared", "united"), membership.select("doc_id", "class_id")
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -75,11 +77,12 @@ def _group_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     linked = index.nodes.select("node", "digest").join(_components(index, similarity), "node")
     # A text without links is a group with its copies. A number has 8 bytes and a digest 32, so they cannot clash.
     group = F.coalesce(F.unhex(F.hex("component")), "digest").alias("group")
-    members = index.documents.join(store(linked), "digest", "left").select(*DOCUMENT_KEY, "n_shingles", group)
-    members = store(members)
+    members = join_salted(index.documents, store(linked), ["digest"], ["doc_id"], "left")
+    members = store(members.select(*DOCUMENT_KEY, "n_shingles", group))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("anonymous"), *DOCUMENT_KEY)).alias("first")
     groups = members.where("n_shingles > 0").groupBy("group").agg(first, F.count("*").alias("group_size"))
-    return members.join(store(groups.where("group_size > 1")), "group", "left")
+    groups = store(groups.where("group_size > 1"))
+    return join_salted(members, groups, ["group"], ["doc_id"], "left", groups.withColumnRenamed("group_size", "count"))
 
 
 def _components(index: SegmentIndex, similarity: Similarity) -> DataFrame:
@@ -119,7 +122,7 @@ def _pivot_pairs(sides: DataFrame, seed: int) -> DataFrame:
     """Pair each node with the pivot of most of its lists. A list's pivot is its most typical entry, or one by lot."""
     lot = F.col("typicality") + F.xxhash64("node", F.lit(seed)) / 2.0**90
     pivots = sides.where("not is_probe").groupBy("list").agg(*(F.max_by(name, lot) for name in ("node", "component")))
-    met = sides.join(broadcast_if_few(store(pivots.toDF("list", "other", "other_component"))), "list")
+    met = join_keys(sides, store(pivots.toDF("list", "other", "other_component")), "list", "node")
     votes = met.where("component != other_component").groupBy("node", "component", "other", "other_component").count()
     best = votes.groupBy("node", "component").agg(F.max(F.struct("count", "other", "other_component")).alias("best"))
     return best.select("node", "component", "best.other", "best.other_component")
@@ -133,7 +136,7 @@ def _still_open(sides: DataFrame) -> tuple[DataFrame, int]:
     meetings = F.sum("probes") * F.sum("entries") - F.sum(F.col("probes") * F.col("entries"))
     lists = parts.groupBy("list").agg(meetings.alias("meetings"), (F.sum("entries") > CROWD).alias("is_crowded"))
     lists = store(lists.where("meetings > 0"))
-    sides = store(sides.drop("is_crowded").join(broadcast_if_few(lists.drop("meetings")), "list"))
+    sides = store(join_keys(sides.drop("is_crowded"), lists.drop("meetings"), "list", "node"))
     return sides, int(lists.agg(F.sum("meetings")).first()[0] or 0)
 
 
@@ -141,8 +144,8 @@ def _remaining_candidates(sides: DataFrame, similarity: Similarity) -> DataFrame
     """Every candidate between components. By going through a list's components, a probe never meets its own."""
     others = _as_other(sides.where("not is_probe").drop("is_probe"))
     bounds = F.min("other_size").alias("least_size"), F.max("other_reach").alias("greatest_reach")
-    foreign = sides.where("is_probe").join(store(others.groupBy("list", "other_component").agg(*bounds)), "list")
-    foreign = foreign.where("component != other_component")
+    parts = store(others.groupBy("list", "other_component").agg(*bounds))
+    foreign = join_salted(sides.where("is_probe"), parts, ["list"], ["node"]).where("component != other_component")
     foreign = foreign.where("least_size <= least(size, reach) and size <= greatest_reach")
     pairs = foreign.join(others, ["list", "other_component"]).where("other_size <= reach and size <= other_reach")
     return pairs.where(_is_probed_for(similarity)).select("node", "other")
@@ -150,7 +153,8 @@ def _remaining_candidates(sides: DataFrame, similarity: Similarity) -> DataFrame
 
 def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
     edges = store(links.select(F.col("component").alias("a"), F.col("other_component").alias("b")))
-    merged = components.join(connected_components(edges).toDF("component", "merged"), "component", "left")
+    renamed = connected_components(edges).toDF("component", "merged")
+    merged = join_salted(components, renamed, ["component"], ["node"], "left")
     return store(merged.select("node", F.coalesce("merged", "component").alias("component")))
 
 
@@ -182,8 +186,9 @@ def _verify(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
             sizes = {"shared": pa.array(shared, pa.int64()), "united": pa.array(united, pa.int64())}
             yield pa.record_batch({name: batch[name] for name in columns} | sizes)
 
-    texts = nodes.select("node", F.col("text").cast("binary"))
-    # The pivot's text is joined last, when its partners carry theirs: a hot pivot is then large enough to be split.
-    with_texts = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
+    pairs, texts = store(pairs), nodes.select("node", F.col("text").cast("binary"))
+    # A whole group of near copies may have one pivot.
+    others, partners = texts.toDF("other", "other_text"), pairs.groupBy("other").count()
+    with_texts = join_salted(pairs.join(texts, "node"), others, ["other"], ["node"], counts=partners)
     schema = ", ".join(f"{name} long" for name in [*columns, "shared", "united"])
     return with_texts.mapInArrow(compare, schema).where(100 * F.col("shared") >= similarity.percent * F.col("united"))

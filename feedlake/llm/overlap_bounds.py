@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.batches import row_numbers, text_slices
-from feedlake.llm.corpus import broadcast_if_few, store
+from feedlake.llm.corpus import broadcast_if_few, join_keys, store
 from feedlake.llm.segments import Similarity
 
 # A list with more entries is crowded, and a shingle in more nodes is frequent.
@@ -31,11 +31,12 @@ def within_reach(sides: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     members = store(sides.groupBy("node", "component", "size").agg(in_a_crowd))
     shingles = _shingles(nodes.select("node", "text").join(broadcast_if_few(members), "node"), similarity)
     spread = shingles.groupBy("shingle").agg(
-        (F.min("component") != F.max("component")).alias("is_spread"), (F.count("*") > CROWD).alias("is_frequent")
+        (F.min("component") != F.max("component")).alias("is_spread"), F.count("*").alias("count")
     )
     # Only a shingle that occurs in several components can be shared across them.
-    spread = broadcast_if_few(store(spread.where("is_spread")))
-    shingles = store(shingles.join(spread, "shingle").select("node", "shingle", "is_frequent"))
+    spread = store(spread.where("is_spread").select("shingle", "count"))
+    shingles = join_keys(shingles, spread, "shingle", "node", counts=spread)
+    shingles = store(shingles.select("node", "shingle", (F.col("count") > CROWD).alias("is_frequent")))
     counts = shingles.groupBy("node").agg(F.count("*").alias("spread"), F.count_if("is_frequent").alias("frequent"))
     members = broadcast_if_few(store(counts.join(broadcast_if_few(members), "node")))
 

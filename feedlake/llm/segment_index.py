@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.batches import gathered, list_array, mix, offsets_of, row_numbers, text_slices
-from feedlake.llm.corpus import broadcast_if_few, keyed_texts, shuffle_partitions, store
+from feedlake.llm.corpus import broadcast_if_few, join_keys, keyed_texts, shuffle_partitions, store
 from feedlake.llm.segments import Similarity, allocate_units
+from feedlake.operators.joins import join_salted
 
 # About how many signatures a task sorts at once.
 BUCKET_SIGNATURES = 1 << 20
@@ -45,22 +46,24 @@ class SegmentIndex(NamedTuple):
 def build_index(docs: DataFrame, similarity: Similarity) -> SegmentIndex:
     texts, digest = keyed_texts(docs), F.unhex(F.sha2("text", 256)).alias("digest")
     documents = store(_measure(texts.select("*", digest), similarity))
-    suspects = broadcast_if_few(store(_suspects(texts, documents, similarity)))
-    distinct = texts.join(suspects, "text_key", "left_semi").select("text").distinct()
+    suspects, copies = store(_suspects(texts, documents, similarity)), documents.groupBy("text_key").count()
+    distinct = join_keys(texts, suspects, "text_key", "doc_id", "left_semi", copies).select("text").distinct()
     nodes = store(distinct.select(F.monotonically_increasing_id().alias("node"), digest, "text"))
 
     signatures, at_home, is_deletion = _signatures(nodes, similarity), ~F.col("is_guest"), F.col("is_deletion")
     lengths = signatures.groupBy("signature").agg(
+        F.count("*").alias("count"),
         F.count_if(at_home & ~is_deletion).alias("subsets"),
         F.count_if(at_home & is_deletion).alias("deletions"),
         ((F.count("*") > 1) & F.bool_or(at_home) & F.bool_or(~is_deletion)).alias("can_match"),
     )
-    postings = store(signatures.join(store(lengths.where("can_match").drop("can_match")), "signature"))
+    lengths = store(lengths.where("can_match").drop("can_match"))
+    postings = store(join_salted(signatures, lengths.drop("count"), ["signature"], ["node"], counts=lengths))
     # A signature has a list of the subsets that have it, and its complement one of the deletions that do.
     in_list = F.when(is_deletion, F.bitwise_not("signature")).otherwise(F.col("signature")).alias("list")
     probes = store(_cheapest_probes(postings, similarity))
     entries = postings.where(at_home).select(in_list, "node", "size")
-    entries = store(entries.join(probes, "list", "left_semi"))
+    entries = store(join_salted(entries, probes.select("list").distinct(), ["list"], ["node"], "left_semi"))
     typicality = postings.where(at_home & ~is_deletion).groupBy("node").agg(F.expr("sum(1 - 1 / subsets) typicality"))
     landmarks = postings.where(~is_deletion & (F.col("segment") < LANDMARK_SEGMENTS))
     landmarks = landmarks.select(in_list, "node", F.col("is_guest").alias("is_probe"))

@@ -31,7 +31,7 @@ from feedlake.llm.vocabulary import (
     rare_word_positions,
     with_word_values,
 )
-from feedlake.operators.joins import join_null_safe
+from feedlake.operators.joins import join_null_safe, join_salted
 
 MARKER = "▁"
 SLICE_WORDS = 200_000
@@ -87,7 +87,8 @@ def encode_pieces(
     counts = count_words(texts, PieceModel.split)
     with stored_briefly(with_word_values(counts, "ids", "binary", lambda new: model.value.pack_words(new))) as table:
         common = broadcast_common_words(table, max_common_words)
-        uses = rare_word_positions(texts, PieceModel.split, common).join(table, "word")
+        uses = rare_word_positions(texts, PieceModel.split, common)
+        uses = join_salted(uses, table, ["word"], [*DOCUMENT_KEY, "position"], counts=table)
         with stored_briefly(uses.select(*DOCUMENT_KEY, "position", "ids")) as uses:
             in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
             rare = store(uses.groupBy(*DOCUMENT_KEY).agg(in_order.alias("rare_ids")))

@@ -2,7 +2,7 @@
 
 Word frequencies are so skewed that a plain join would send a tenth of the corpus to a handful of tasks. The join
 therefore has two parts. A bounded number of the most frequent words is broadcast and looked up in the task that
-reads a text. All other words, of which none is frequent, are joined by a shuffle.
+reads a text. All other words are joined by a shuffle, salted for those that are frequent but too long to broadcast.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from feedlake.llm.batches import Words, hash_words, list_array, row_numbers, text_slices
 from feedlake.llm.corpus import DOCUMENT_KEY, store
 from feedlake.llm.sharing import share
+from feedlake.operators.joins import join_salted
 
 MAX_COMMON_WORDS = 1 << 20
 MAX_COMMON_WORD_BYTES = 32
@@ -114,7 +115,7 @@ def with_rare_word_sums(documents: DataFrame, table: DataFrame, values: dict[str
     The values are expressions of the table's columns, which are null for a word that it lacks.
     """
     documents = store(documents.withColumn("row", F.monotonically_increasing_id()))
-    uses = documents.select("row", F.inline("rare_words")).join(table, "word", "left")
+    uses = join_salted(documents.select("row", F.inline("rare_words")), table, ["word"], ["row"], "left", counts=table)
     sums = uses.groupBy("row").agg(*(F.sum(F.col("frequency") * value).alias(name) for name, value in values.items()))
     return documents.drop("rare_words").join(sums, "row", "left").fillna(0, list(values)).drop("row")
 

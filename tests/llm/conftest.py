@@ -11,6 +11,13 @@ from feedlake.llm.queries import BYTE_BPE, PIECE_MODEL
 from tests.llm.samples import ODD_TEXTS
 
 
+@pytest.fixture
+def salted(monkeypatch) -> None:
+    """Makes a few rows take the way of many: tables of keys are shuffled, and any key of a few rows is a hot one."""
+    monkeypatch.setattr("feedlake.llm.corpus.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("feedlake.operators.joins.ROWS_PER_SALT", 3)
+
+
 @pytest.fixture(scope="session")
 def corpus(tiny_tables) -> list[dict]:
     """The sample documents and the odd texts, in ascending order of their ids."""

@@ -29,7 +29,7 @@ def test_the_corpus_is_grouped_as_its_sql_says(spark, corpus_dir, capsys):
     ],
     ids=["plain", "shuffled", "colliding"],
 )
-def test_one_row_of_each_text_is_kept(spark, keep, ignore_case, options):
+def test_one_row_of_each_text_is_kept(spark, salted, keep, ignore_case, options):
     groups, expected = defaultdict(list), []
     for doc_id, text in ROWS:
         groups[(text or "").translate(LOWER if ignore_case else {})].append(doc_id)

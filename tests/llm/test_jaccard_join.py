@@ -97,7 +97,7 @@ def test_the_corpus_is_grouped_as_its_sql_says(spark, corpus_dir):
     assert_same_rows(jaccard_groups(spark, corpus_dir), run_statement(JACCARD_GROUPS_SQL, corpus_dir))
 
 
-def test_chains_families_and_odd_rows_are_grouped_as_by_comparing_all_pairs(spark):
+def test_chains_families_and_odd_rows_are_grouped_as_by_comparing_all_pairs(spark, salted):
     words = prose(400, 99).split()
     chain = [" ".join(words[start : start + 60]) for start in range(0, 200, 7)]
     rows = [*enumerate(edited_texts(2) + chain), *odd_rows(), (None, "LEAST")]

@@ -71,7 +71,7 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_documents(spark,
 
 
 @pytest.mark.parametrize("max_common_words", [0, 1000])
-def test_before_training_every_token_of_odd_rows_has_its_smoothed_share(spark, max_common_words):
+def test_before_training_every_token_of_odd_rows_has_its_smoothed_share(spark, salted, max_common_words):
     training = odd_rows()[5:]
     model = train_language_model(documents(spark, training), max_units=50, epochs=0, max_common_words=max_common_words)
     scored = score_documents(documents(spark, odd_rows()), model).toArrow()

@@ -28,7 +28,7 @@ def test_the_corpus_is_counted_as_by_the_library(spark, corpus, corpus_dir, piec
 
 @pytest.mark.parametrize("max_common_words", [0, 1000])
 def test_odd_rows_get_the_same_ids_and_counts_whichever_words_are_broadcast(
-    spark, piece_model_path, pieces, max_common_words
+    spark, salted, piece_model_path, pieces, max_common_words
 ):
     docs, expected = documents(spark, odd_rows()), [(doc_id, pieces.encode(text or "")) for doc_id, text in odd_rows()]
     assert bag(encode_pieces(docs, piece_model_path, max_common_words)) == bag(expected)
