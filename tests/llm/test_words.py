@@ -63,10 +63,12 @@ def test_a_hash_depends_on_every_byte_and_on_nothing_around_the_word():
     assert hash_words(pa.array(words[::-1])).tolist() == hashes.tolist()[::-1]
 
 
-def test_words_whose_hashes_collide_are_never_confused(monkeypatch):
-    monkeypatch.setattr(vocabulary, "hash_words", lambda words: np.zeros(len(words), np.uint64))
-    common = vocabulary.CommonWords(pa.table({"word": [b"second", b"first"], "count": [2, 9]}))
-    assert common.find(pa.array([b"first", b"second", b"third"])).tolist() == [0, vocabulary.RARE, vocabulary.RARE]
+def test_words_whose_hashes_collide_are_never_confused():
+    # Made up for the test, by inverting the hash.
+    twin = bytes.fromhex("36a42f6804740633")
+    assert len(set(vocabulary.hash_words(pa.array([b"first", twin])))) == 1
+    common = vocabulary.CommonWords(pa.table({"word": [twin, b"first"], "count": [2, 9]}))
+    assert common.find(pa.array([b"first", twin, b"third"])).tolist() == [0, vocabulary.RARE, vocabulary.RARE]
 
 
 def test_slices_hold_every_row_and_exceed_their_size_only_for_one_long_text():
