@@ -13,6 +13,7 @@ from feedlake.functions.text import strip_tags
 from feedlake.functions.timestamps import utc_clock
 from feedlake.operators.joins import join_null_safe
 from feedlake.operators.ranking import first_per_group
+from feedlake.operators.screens import KeyScreen
 from feedlake.session import materialize
 
 # Deliveries of a link rank by these columns, null lowest. All but the first only make ties deterministic.
@@ -79,6 +80,15 @@ def latest_articles(staging: DataFrame) -> DataFrame:
     return articles.selectExpr(f"* EXCEPT ({times})", f"inline(array(struct({times})))")
 
 
+def latest_typed_articles(deliveries: DataFrame) -> DataFrame:
+    """One article per link of some typed deliveries. Those of a link that came just once are not shuffled.
+
+    For that the deliveries are scanned three times, once for their links alone.
+    """
+    repeated = KeyScreen.of_repeated(deliveries, ["link"])
+    return as_articles(repeated.rejected(deliveries).union(latest_deliveries(repeated.admitted(deliveries))))
+
+
 def latest_fields(staging: DataFrame, fields: Sequence[str]) -> DataFrame:
     """A few short fields of each link's winning delivery, without shuffling the entries.
 

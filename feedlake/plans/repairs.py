@@ -1,14 +1,15 @@
 """Undoes the drift of the load rules: superseded events, unrefreshed edits and frozen days."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake import datasets, schemas
 from feedlake.functions.labels import total_of
 from feedlake.functions.text import content_digest
-from feedlake.models.deliveries import split_faulty, with_entry_fields
-from feedlake.models.facts import enrich
+from feedlake.models.deliveries import latest_typed_articles, split_faulty, type_deliveries
+from feedlake.models.facts import as_events, derive_dimension_keys, enrich
+from feedlake.operators.screens import KeyScreen, key_hash
 from feedlake.plans.cycle import DAILY_FACTS, QualityError
 from feedlake.plans.hourly import hourly_cycle_rerun
 from feedlake.plans.warehouse import Warehouse
@@ -20,6 +21,7 @@ from feedlake.sources.table import Table
 CHANGES = ("inserted", "updated", "deleted", "unchanged")
 REPORT = {"stage": "string", **{f"{name}_count": "bigint" for name in (*CHANGES, "row", "article")}}
 SCORE_TOLERANCE = 1e-9
+DIGEST_BYTES = 16
 
 
 def repair_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,7 +43,7 @@ def repair_facts(warehouse: Warehouse, staging: DataFrame, scorer: LexiconScorer
     """
     read, report = warehouse.read, []
     goals = {
-        "build_events": lambda: datasets.events_of(split_faulty(with_entry_fields(staging)).usable),
+        "build_events": lambda: _rebuilt_events(staging),
         "build_enriched": lambda: enrich(read("build_events")),
         "score_sentiment": lambda: scorer.score(read("build_enriched")),
     }
@@ -62,16 +64,24 @@ def repair_facts(warehouse: Warehouse, staging: DataFrame, scorer: LexiconScorer
 def synchronise(table: Table, goal: DataFrame, rewrite: bool = False) -> dict[str, int]:
     """Make a table hold the goal's rows by writing the difference, and count the keys of each of the ``CHANGES``.
 
-    Rows are compared by digests, so no text is shuffled to find that it is unchanged.
+    Rows are compared by digests, so no text is shuffled to find that it is unchanged. Unless the table is to be
+    rewritten, the goal is scanned twice, and only its rows that may differ are written out and compared key by key.
     """
-    goal = materialize(schemas.conform(goal, table.schema))
+    stored, goal, identical = table.read(), schemas.conform(goal, table.schema), 0
+    if not rewrite:
+        differing = _differing_keys(stored, goal, table)
+        identical = differing.rejected(stored).count()
+        stored, goal = differing.admitted(stored), differing.admitted(goal)
+    goal = materialize(goal)
     was, now = F.col("stored"), F.col("goal")
     closeness = F.zip_with(was.scores, now.scores, lambda a, b: a.eqNullSafe(b) | (F.abs(a - b) <= SCORE_TOLERANCE))
     is_same = (was.digest == now.digest) & F.forall(closeness, lambda is_close: is_close)
     change = F.when(was.isNull(), "inserted").when(now.isNull(), "deleted").when(is_same, "unchanged")
-    compared = _outline(table.read(), table, "stored").join(_outline(goal, table, "goal"), table.key, "full")
+    compared = _outline(stored, table, "stored").join(_outline(goal, table, "goal"), table.key, "full")
     compared = materialize(compared.select(*table.key, change.otherwise("updated").alias("change")))
     counts = dict(compared.groupBy("change").count().collect())
+    if identical:
+        counts["unchanged"] = counts.get("unchanged", 0) + identical
     if counts.keys() - {"unchanged"} and rewrite:
         table.replace(goal.sortWithinPartitions(*table.key))
     elif counts.keys() - {"unchanged"}:
@@ -81,13 +91,31 @@ def synchronise(table: Table, goal: DataFrame, rewrite: bool = False) -> dict[st
     return counts
 
 
+def _rebuilt_events(staging: DataFrame) -> DataFrame:
+    """The events of the usable deliveries, written out so that comparing them does not parse staging again."""
+    articles = latest_typed_articles(split_faulty(type_deliveries(staging)).usable)
+    return materialize(schemas.conform(as_events(derive_dimension_keys(articles)), schemas.EVENTS))
+
+
+def _differing_keys(stored: DataFrame, goal: DataFrame, table: Table) -> KeyScreen:
+    """A screen for every key but those that have one stored row and one goal row, equal in all columns."""
+    has_key = F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in table.key))
+    digest = F.when(has_key, _digest(table.schema)).alias("digest")
+    was, now = (rows.select(key_hash(table.key), digest, F.lit(n).alias("n")) for n, rows in enumerate([stored, goal]))
+    is_pair = F.expr("count(*) = 2 AND sum(n) = 1 AND count(digest) = 2 AND min(digest) = max(digest)")
+    # Keys hardly repeat within a task, so combining before the shuffle would only widen the rows.
+    keys = was.union(now).repartition("key_hash").groupBy("key_hash").agg(is_pair.alias("is_pair"))
+    return KeyScreen(materialize(keys.where("NOT is_pair").select("key_hash")), goal.select(*table.key).schema)
+
+
 def _outline(rows: DataFrame, table: Table, name: str) -> DataFrame:
     """The key, and under the name a row's ``scores`` and the ``digest`` of its other columns."""
     scores = [column for column, kind in table.schema.items() if kind == "double"]
-    others = [
-        (F.unix_micros(column) if kind == "timestamp" else F.col(column)).cast("string")
-        for column, kind in table.schema.items()
-        if column not in scores
-    ]
-    outline = F.struct(content_digest(*others).alias("digest"), F.array(*scores, F.lit(0.0)).alias("scores"))
+    others = {column: kind for column, kind in table.schema.items() if column not in scores}
+    outline = F.struct(_digest(others).alias("digest"), F.array(*scores, F.lit(0.0)).alias("scores"))
     return rows.select(*table.key, outline.alias(name))
+
+
+def _digest(columns: schemas.Schema) -> Column:
+    values = (F.unix_micros(column) if kind == "timestamp" else F.col(column) for column, kind in columns.items())
+    return F.substring(content_digest(*(value.cast("string") for value in values)), 1, DIGEST_BYTES)

@@ -27,6 +27,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Tables are mostly text and hexadecimal keys, which Spark's default codec leaves nearly twice as large.
+PARQUET_CODEC = "zstd"
+
 _scratch_folders: dict[tuple[str, str], Folder] = {}
 
 
@@ -94,7 +97,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     of the rows, so that it broadcasts them only if they really are small.
     """
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

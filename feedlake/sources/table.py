@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from feedlake.operators.incremental import upsert
 from feedlake.operators.joins import join_null_safe
 from feedlake.schemas import Schema, conform, ddl, no_rows, no_rows_sql
+from feedlake.session import PARQUET_CODEC
 from feedlake.sources.files import Folder
 from feedlake.sources.inputs import stream_reader
 
@@ -207,7 +208,7 @@ class Table:
         elif newest.step is not None and step <= newest.step:
             return
         pending = f"_pending-{uuid.uuid4().hex}"
-        rows.write.parquet(self.folder.child(pending))
+        rows.write.parquet(self.folder.child(pending), compression=PARQUET_CODEC)
         name = f"{newest.version + 1:08d}-{kind}" + ("" if step is None else f"-{step}")
         self.folder.rename(pending, name)
         self._written.add(name)
