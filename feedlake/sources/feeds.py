@@ -4,6 +4,7 @@ Spark's XML functions either fail on a broken document or cannot tell an empty e
 one, so each document goes through Python's XML parser, in Arrow batches on the executors.
 """
 
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -17,6 +18,10 @@ from feedlake.sources.inputs import read_for_parsing
 UNKNOWN_SOURCE = "Unknown"
 ASCII_WHITE_SPACE = " \t\n\r\f\v"
 
+# Parsed entries take many times the room of their documents, so they leave Python after this much text or rows.
+SLICE_CHARACTERS = 2**19
+SLICE_ROWS = 1024
+
 # The element that holds each field of an entry.
 RSS_ELEMENTS = {"title": "title", "summary": "description", "link": "link", "published": "pubDate"}
 ATOM_ELEMENTS = {"title": "title", "summary": "summary", "published": "published"}
@@ -32,9 +37,11 @@ def feed_entries(polls: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With ``keep_empty``, a poll without entries has one row, without a position.
     """
-    entries = F.arrow_udf(_entries_of_batch, f"array<{ENTRY_TYPE}>")("body")
-    numbered = (F.posexplode_outer if keep_empty else F.posexplode)(entries).alias("index", "entry")
-    return polls.select("poll_id", "feed_url", "polled_at", numbered).select(
+    documents = polls.select("poll_id", "feed_url", "polled_at", "body")
+    schema = documents.drop("body").withColumn("entries", F.lit(None).cast(f"array<{ENTRY_TYPE}>")).schema
+    parsed = documents.mapInArrow(_with_entries, schema)
+    numbered = (F.posexplode_outer if keep_empty else F.posexplode)("entries").alias("index", "entry")
+    return parsed.select("poll_id", "feed_url", "polled_at", numbered).select(
         "poll_id", (F.col("index") + 1).alias("position"), "feed_url", "polled_at", "entry.*"
     )
 
@@ -44,13 +51,25 @@ def is_feed_document(body: Column | str) -> Column:
     return F.arrow_udf(_feeds_in_batch, "boolean")(body)
 
 
-def _entries_of_batch(bodies: pa.Array) -> pa.Array:
-    entry = pa.struct([(field, pa.string()) for field in ENTRY_FIELDS])
-    return pa.array([_entries(body) for body in bodies.to_pylist()], pa.list_(entry))
+def _with_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The polls with ``entries`` in place of ``body``, in slices whose size does not depend on that of a batch."""
+    entries_type = pa.list_(pa.struct([(field, pa.string()) for field in ENTRY_FIELDS]))
+    for batch in batches:
+        polls, entries, characters = batch.drop_columns(["body"]), [], 0
+        for end, body in enumerate(_texts(batch["body"]), start=1):
+            entries.append(_entries(body))
+            characters += len(body or "")
+            if characters >= SLICE_CHARACTERS or len(entries) == SLICE_ROWS or end == len(batch):
+                yield polls[end - len(entries) : end].append_column("entries", pa.array(entries, entries_type))
+                entries, characters = [], 0
 
 
 def _feeds_in_batch(bodies: pa.Array) -> pa.Array:
-    return pa.array([_root_name(_parse(body)) in ("rss", "feed") for body in bodies.to_pylist()], pa.bool_())
+    return pa.array([_root_name(_parse(body)) in ("rss", "feed") for body in _texts(bodies)], pa.bool_())
+
+
+def _texts(bodies: pa.Array) -> Iterator[str | None]:
+    return (body.as_py() for body in bodies)
 
 
 def _parse(body: str | None) -> ElementTree.Element | None:

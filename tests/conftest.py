@@ -7,6 +7,7 @@ import pytest
 
 from feedlake.schemas import INPUTS
 from feedlake.session import build_session
+from feedlake.sources import feeds
 from tests.odd_rows import ODD_ROWS
 from tests.support import add_file
 
@@ -82,3 +83,17 @@ def data_dir(tmp_path) -> str:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def parsed_slices(spark, monkeypatch):
+    """Counts the slices in which the executors' Python hands back the entries of feed documents."""
+    slices, parse = spark.sparkContext.accumulator(0), feeds._with_entries
+
+    def counted(batches):
+        for parsed in parse(batches):
+            slices.add(1)
+            yield parsed
+
+    monkeypatch.setattr(feeds, "_with_entries", counted)
+    return slices

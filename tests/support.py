@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedlake.schemas import INPUTS, ddl
+from feedlake.sources.feeds import SLICE_CHARACTERS
 from feedlake.sources.files import Folder
 from feedlake.specifications import specification
 
@@ -50,6 +51,12 @@ def poll(poll_id: int, polled: str, *links: str | None) -> tuple:
     return poll_id, "https://daily.example/feed", utc(polled), 200, f"<rss><channel>{items}</channel></rss>"
 
 
+def long_poll(poll_id: int, polled: str, *links: str | None) -> tuple:
+    """Like ``poll``, padded so that the document fills a whole slice of the parser."""
+    *fetch, body = poll(poll_id, polled, *links)
+    return *fetch, body + " " * SLICE_CHARACTERS
+
+
 def parsed_json(text: str | None, kind: type) -> dict | list | None:
     """The value of a JSON text if it is of the given kind."""
     try:
