@@ -18,6 +18,7 @@ from tests.support import (
     assert_same_rows,
     delivery,
     input_rows,
+    long_poll,
     message,
     parsed_json,
     poll,
@@ -102,6 +103,14 @@ def test_lost_links_are_resent_once_and_unrecorded_ones_remembered(spark, data_d
     assert values(spark.read.parquet(str(max(Path(output_dir, "lost_links").glob("0*")))), "link") == ["lost"]
 
 
+def test_the_latest_entry_is_resent_whichever_slice_it_was_parsed_in(spark, data_dir, output_dir, parsed_slices):
+    add_file(data_dir, "seen_links", [("always",), ("7",)])
+    add_file(data_dir, "feed_polls", [long_poll(n, f"2024-01-01 00:{n:02d}", "always", str(n)) for n in range(40)])
+    found = values(reconcile_ledger(spark, data_dir, output_dir), "link", "status", "poll_id", "position")
+    assert found == [("7", "resent", 7, 2), ("always", "resent", 39, 1)]
+    assert parsed_slices.value == 40
+
+
 def test_a_repair_that_dies_is_finished_and_leaves_what_a_rebuild_would(spark, data_dir, output_dir):
     first = [delivery("edited", title="good"), delivery("moved", published="2024-01-09"), delivery("untouched")]
     second = [delivery("edited", "2024-03-05", title="bad"), delivery("moved", "2024-03-05", published="2024-01-08")]
