@@ -10,7 +10,17 @@ from feedlake.quality.transport_audits import feed_outages, poll_yield
 from feedlake.schemas import ENTRY_FIELDS
 from feedlake.sources.feeds import extract_feed_entries, feed_entries
 from tests import by_hand
-from tests.support import add_file, assert_same_rows, frame, input_rows, poll, stopped_before_commit, utc, values
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    frame,
+    input_rows,
+    long_poll,
+    poll,
+    stopped_before_commit,
+    utc,
+    values,
+)
 
 
 def entries_of(spark, *bodies) -> list[tuple]:
@@ -76,6 +86,13 @@ def test_a_poll_is_idle_without_new_links_and_overrun_with_only_new_ones(spark,
     assert values(poll_yield(spark, data_dir), *columns) == [(5, 5, 2, 1)]
 
 
+def test_the_yield_of_a_feed_counts_the_polls_of_every_slice(spark, data_dir, parsed_slices):
+    add_file(data_dir, "feed_polls", [long_poll(n, f"2024-01-01 00:{n:02d}", str(n // 2)) for n in range(40)])
+    columns = ("poll_count", "link_count", "idle_polls", "overrun_polls")
+    assert values(poll_yield(spark, data_dir), *columns) == [(40, 20, 20, 19)]
+    assert parsed_slices.value == 40
+
+
 def test_the_producer_sends_new_links_once(spark, tables, output_dir):
     columns = ["poll_id", "position", "polled_at", *ENTRY_FIELDS]
     sent = produce_feed_messages(spark, tables, output_dir).where("msg_id IS NOT NULL")
