@@ -59,6 +59,17 @@ def type_deliveries(staging: DataFrame) -> DataFrame:
     )
 
 
+def with_tied_entries_only(deliveries: DataFrame, staging: DataFrame) -> DataFrame:
+    """The typed deliveries of some staged rows, with a null ``rss_entry`` wherever it cannot decide their rank.
+
+    The raw entry repeats all the typed fields, and counts only between deliveries of one link, load time and id.
+    """
+    leading = DELIVERY_RANK[:2]
+    rivals = with_link(KeyScreen.of_repeated(staging, leading).admitted(staging))
+    flagged = KeyScreen.of_repeated(rivals, ["link", *leading]).flagged(deliveries, "_may_tie")
+    return flagged.withColumn("rss_entry", F.when(F.col("_may_tie"), F.col("rss_entry"))).drop("_may_tie")
+
+
 def as_articles(deliveries: DataFrame) -> DataFrame:
     """Give typed deliveries, already one per link, their key and a summary without HTML tags."""
     return deliveries.withColumns({"clean_id": link_key("link"), "summary": strip_tags("summary_html")})

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.joins import join_null_safe
+from feedlake.operators.screens import KeyScreen
 from feedlake.session import materialize
 
 
@@ -22,11 +23,14 @@ def not_yet_stored(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> D
 def few_unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose non-null key is not in ``other``, where these are few and the rows are wide.
 
-    A plain anti join would shuffle every row with its texts. Here only keys are shuffled, and the unmatched
-    ones are written out, so that Spark can broadcast them if they prove few. The rows are scanned twice.
+    A plain anti join would shuffle every row with its texts. Here a screen of the other keys rejects nearly all of
+    the unmatched rows. Those that it admits are found by shuffling keys alone, and fetched in a further scan.
     """
-    unmatched = materialize(not_yet_stored(other, rows.select(*key), key))
-    return rows.join(unmatched, list(key), "left_semi")
+    known = KeyScreen.of(other, key)
+    missed = materialize(not_yet_stored(other, known.admitted(rows.select(*key)), key))
+    fetched = KeyScreen.of(missed, key).admitted(rows).join(missed, list(key), "left_semi")
+    has_key = " AND ".join(f"`{column}` IS NOT NULL" for column in key)
+    return fetched.unionByName(known.rejected(rows).where(has_key))
 
 
 def above_high_water_mark(stored: DataFrame, batch: DataFrame, column: str, floor: object) -> DataFrame:

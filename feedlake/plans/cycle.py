@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.timestamps import publication_date
 from feedlake.models import rollups
-from feedlake.models.deliveries import latest_articles, split_faulty, type_deliveries
+from feedlake.models.deliveries import latest_typed_articles, split_faulty, type_deliveries, with_tied_entries_only
 from feedlake.models.dimensions import date_dimension, source_dimension
 from feedlake.models.facts import as_events, enrich, join_dimension_keys
 from feedlake.operators.incremental import not_yet_stored
@@ -171,10 +171,10 @@ class Cycle:
             case "quarantine_deliveries":
                 return split_faulty(type_deliveries(due(staging))).faulty
             case "build_base":
-                deliveries = type_deliveries(due(staging))
+                deliveries = with_tied_entries_only(type_deliveries(due(staging)), due(staging))
                 return split_faulty(deliveries).usable if self.quarantine else deliveries
             case "build_clean":
-                return latest_articles(due(read("build_base")))
+                return latest_typed_articles(due(read("build_base")))
             case "build_source_dim":
                 return source_dimension(read("build_clean"), staging)
             case "build_date_dim":

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlake import schemas
 from feedlake.models.views import SOURCE_NAME_ROLLUP_VIEW, SOURCE_SENTIMENT_VIEW
 from feedlake.plans.runs import Span
-from feedlake.quality.checks import checks_on, run_checks
+from feedlake.quality.checks import UNIQUE, checks_on, run_checks
 from feedlake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -70,7 +70,9 @@ class Warehouse:
         def checked_rows(table: str) -> DataFrame:
             return span.of(self.read(table)) if span and table == name else self.read(table)
 
-        results = run_checks(checks_on(name), checked_rows).drop("example").collect()
+        results = run_checks(checks_on(name), checked_rows, by_hash=True).drop("example").collect()
+        if any(result.failures and result.check_name == UNIQUE for result in results):
+            results = run_checks(checks_on(name), checked_rows).drop("example").collect()
         failed = []
         for result in results:
             outcome = f"{result.check_name}({result.column_name}): {result.failures} failures"

@@ -65,12 +65,15 @@ def checks_on(table: str | None, checks: Iterable[Check] = WAREHOUSE_CHECKS) ->
     return [check for check in checks if table in (None, check.table)]
 
 
-def run_checks(checks: Sequence[Check], read: Callable[[str], DataFrame]) -> DataFrame:
+def run_checks(checks: Sequence[Check], read: Callable[[str], DataFrame], by_hash: bool = False) -> DataFrame:
     """One row per check with its ``failures``, the table's ``row_count`` and an ``example``, the least bad value.
 
     However many checks there are, each table is scanned once and there is no join: the checked values and
     those of their parents are counted in one aggregate. Tasks count before they shuffle, so a value that
     fills much of a table costs no more than a rare one.
+
+    With ``by_hash``, uniqueness is checked on eight bytes per value. A pass is then just as certain, but a failure
+    must be confirmed on the values.
     """
     if not checks:
         raise ValueError("there are no checks to run")
@@ -79,7 +82,7 @@ def run_checks(checks: Sequence[Check], read: Callable[[str], DataFrame]) -> Dat
         return F.expr(f"array({', '.join(repr(getattr(check, field)) for check in checks)})[check_no]")
 
     return (
-        _checked_values(checks, read)
+        _checked_values(checks, read, by_hash)
         .groupBy("check_no", "value")
         .agg(F.sum("copies").alias("copies"), F.bool_or("in_parent").alias("in_parent"))
         .withColumn("kind", of_check("kind"))
@@ -97,11 +100,13 @@ def run_checks(checks: Sequence[Check], read: Callable[[str], DataFrame]) -> Dat
     )
 
 
-def _checked_values(checks: Sequence[Check], read: Callable[[str], DataFrame]) -> DataFrame:
+def _checked_values(checks: Sequence[Check], read: Callable[[str], DataFrame], by_hash: bool) -> DataFrame:
     """One row of ``check_no``, ``value``, ``copies`` and ``in_parent`` for each check and each row that it reads."""
     cells = defaultdict(list)
     for number, check in enumerate(checks):
         value = f"if({check.column} IS NULL, NULL, '')" if check.kind == NOT_NULL else f"string({check.column})"
+        if by_hash and check.kind == UNIQUE:
+            value = f"if({check.column} IS NULL, NULL, string(unhex(hex(xxhash64({value})))))"
         cells[check.table].append(f"{number}, {value}, 1, false")
         if check.parent:
             cells[check.parent].append(f"{number}, {value}, 0, true")
