@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedlake.operators.incremental import upsert
 from feedlake.operators.joins import join_null_safe
+from feedlake.operators.screens import KeyScreen
 from feedlake.schemas import Schema, conform, ddl, no_rows, no_rows_sql
 from feedlake.session import PARQUET_CODEC
 from feedlake.sources.files import Folder
@@ -32,6 +33,8 @@ REMOVAL_FLAG = {"_removed": "boolean"}
 FOLD_AT = 24
 # Patches add work to every read. Once they hold this share of the bytes, a fold rewrites the table instead.
 MAX_PATCH_SHARE = 0.1
+# Up to this size, joining all rows to their patches costs less than a second scan to leave out the untouched ones.
+MAX_UNSCREENED_BYTES = 2**20
 
 
 class Commit(NamedTuple):
@@ -170,16 +173,27 @@ class Table:
         return commits
 
     def _patched(self, commits: list[Commit]) -> DataFrame:
-        """The rows and removals of some commits that no later patch among them overrides."""
+        """The rows and removals of some commits that no later patch among them overrides.
+
+        Only rows that are older than a patch and may have one of its keys are joined; the others are just scanned.
+        """
         parts = {
             commit: self._scan([commit], self.schema | REMOVAL_FLAG).withColumn("_version", F.lit(commit.version))
             for commit in commits
         }
+        last_patch = max(commit.version for commit in commits if commit.kind == PATCH)
+        older = [commit for commit in commits if commit.version < last_patch]
+        current = [rows for commit, rows in parts.items() if commit not in older]
         patches = reduce(DataFrame.union, (rows for commit, rows in parts.items() if commit.kind == PATCH))
+        doubtful = reduce(DataFrame.union, (parts[commit] for commit in older), patches.limit(0))
+        if self._bytes(older) > MAX_UNSCREENED_BYTES:
+            screen = KeyScreen.of(patches, self.key)
+            current.append(screen.rejected(doubtful))
+            doubtful = screen.admitted(doubtful)
         patched = patches.groupBy(*self.key).agg(F.max("_version").alias("_patched_in"))
         outdated = F.col("_version") < F.col("_patched_in")
-        current = join_null_safe(reduce(DataFrame.union, parts.values()), patched, self.key, "left_anti", outdated)
-        return current.drop("_version")
+        current.append(join_null_safe(doubtful, patched, self.key, "left_anti", outdated))
+        return reduce(DataFrame.union, current).drop("_version")
 
     def _fold(self) -> None:
         while len(live := self._live_commits()) >= FOLD_AT:

@@ -65,6 +65,17 @@ def test_patches_replace_remove_and_restore_keys_and_are_folded_in(table, rows,
     assert (len(table.superseded_folders()), table.last_step()) == (4, 4)
 
 
+def test_a_read_joins_only_the_older_rows_that_a_patch_may_override(spark, table, rows):
+    table.replace(spark.range(200_000).selectExpr("string(id) AS key", "xxhash64(id) AS value").union(rows((None, 1))))
+    table.patch(rows(("1", 0), ("2", 5), (None, 2)), removed=F.col("value") == 0)
+    table.patch(rows(("2", 6), ("new", 7)))
+    with mock.patch.object(table_module, "join_null_safe", wraps=table_module.join_null_safe) as join:
+        current = table.read()
+    assert values(join.call_args.args[0], "key") == [None, None, "1", "1", "2", "2"]
+    assert values(current.where("value BETWEEN 0 AND 7"), "key", "value") == [(None, 2), ("2", 6), ("new", 7)]
+    assert current.count() == 200_001
+
+
 def test_appends_are_folded_in_tiers_and_can_still_be_followed(table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "FOLD_AT", 2)
     for step in range(7):
