@@ -11,8 +11,8 @@ from feedlake.operators.incremental import few_unmatched
 from feedlake.operators.joins import join_null_safe, join_salted
 from feedlake.operators.ordered import with_total_below
 from feedlake.schemas import ENTRY_FIELDS, INPUTS
-from feedlake.session import materialize, output_folder
-from feedlake.sources.feeds import feed_entries
+from feedlake.session import output_folder
+from feedlake.sources.feeds import feed_entries, materialize_parsed
 from feedlake.sources.inputs import read_for_parsing, read_input, stream_input
 from feedlake.sources.table import Table
 from feedlake.streaming.runner import run_streams
@@ -79,7 +79,7 @@ class Producer:
         version = self.outbox.version()
         if self.handled.version() > 0:
             polls = few_unmatched(polls, self.handled.read(), ["poll_id"])
-        entries = materialize(feed_entries(polls, keep_empty=True))
+        entries = materialize_parsed(feed_entries(polls, keep_empty=True))
         new_entries = first_sightings(entries.where("position IS NOT NULL"), self.ledger.read())
         self._send(new_entries.dropDuplicates(["poll_id", "position"]), is_resent=False)
         self._update_ledger()

@@ -12,7 +12,7 @@ from feedlake.plans.load_rules import insert_new
 from feedlake.plans.producer import Producer
 from feedlake.schemas import INPUTS
 from feedlake.session import default_settings, materialize, output_folder
-from feedlake.sources.feeds import extract_feed_entries
+from feedlake.sources.feeds import extract_feed_entries, materialize_parsed
 from feedlake.sources.inputs import read_input, read_staging
 from feedlake.sources.landing import messages_of, parse_files
 from feedlake.sources.table import Table
@@ -33,7 +33,7 @@ def reconcile_ledger(spark: SparkSession, data_dir: str, output_dir: str | None
     links = locate_links(spark, data_dir)
     missing = materialize(links.where("place IS NULL").select("link"))
     listed = extract_feed_entries(spark, data_dir).join(missing, "link", "left_semi")
-    latest = materialize(first_per_group(listed, ["link"], [F.desc("polled_at"), F.desc("poll_id"), "position"]))
+    latest = materialize_parsed(first_per_group(listed, ["link"], [F.desc("polled_at"), F.desc("poll_id"), "position"]))
 
     producer.resend(latest)
     insert_new(producer.ledger, links.where("NOT in_ledger"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.json_text import ENTRY_TYPE
 from feedlake.schemas import ENTRY_FIELDS
+from feedlake.session import default_settings, materialize
 from feedlake.sources.inputs import read_for_parsing
 
 UNKNOWN_SOURCE = "Unknown"
@@ -22,6 +23,9 @@ ASCII_WHITE_SPACE = " \t\n\r\f\v"
 SLICE_CHARACTERS = 2**19
 SLICE_ROWS = 1024
 
+# By default the batch of documents that Spark hands a worker grows with the task's input, up to 64 MB.
+PARSER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+
 # The element that holds each field of an entry.
 RSS_ELEMENTS = {"title": "title", "summary": "description", "link": "link", "published": "pubDate"}
 ATOM_ELEMENTS = {"title": "title", "summary": "summary", "published": "published"}
@@ -51,6 +55,15 @@ def is_feed_document(body: Column | str) -> Column:
     return F.arrow_udf(_feeds_in_batch, "boolean")(body)
 
 
+def materialize_parsed(rows: DataFrame) -> DataFrame:
+    """Materialize rows that are derived from feed documents, handing the parser about a megabyte of them at a time.
+
+    Spark reads the size of a batch when a plan runs, so the functions that only build the plan cannot set it.
+    """
+    with default_settings(rows.sparkSession, PARSER_SETTINGS):
+        return materialize(rows)
+
+
 def _with_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The polls with ``entries`` in place of ``body``, in slices whose size does not depend on that of a batch."""
     entries_type = pa.list_(pa.struct([(field, pa.string()) for field in ENTRY_FIELDS]))
