@@ -14,7 +14,7 @@ from feedlake.operators.bloom import BLOOM_FILTER, build_bloom_filter, certainly
 from feedlake.operators.filters import where_computed
 from feedlake.scoring.classifier import Classifier, predict
 from feedlake.session import materialize, output_folder
-from feedlake.sources.feeds import extract_feed_entries
+from feedlake.sources.feeds import extract_feed_entries, materialize_parsed
 from feedlake.sources.inputs import read_input, read_staging
 from feedlake.sources.table import Table
 
@@ -109,7 +109,7 @@ def approx_unseen_links(spark: SparkSession, data_dir: str, output_dir: str | No
         .groupBy("link")
         .agg(F.min("polled_at").alias("first_polled_at"), F.count("*").alias("entry_count"))
     )
-    return certainly_absent(candidates, "link", summary.read())
+    return certainly_absent(materialize_parsed(candidates), "link", summary.read())
 
 
 def sampled_sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from feedlake.functions.timestamps import MINUTE, floor_time, micros_between, wh
 from feedlake.operators.ordered import collapse_runs, with_previous
 from feedlake.operators.ranking import first_per_group
 from feedlake.session import materialize
-from feedlake.sources.feeds import extract_feed_entries, is_feed_document
+from feedlake.sources.feeds import extract_feed_entries, is_feed_document, materialize_parsed
 from feedlake.sources.inputs import read_for_parsing, read_staging
 
 
@@ -18,7 +18,7 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     is_good = F.col("http_status").eqNullSafe(200) & is_feed_document("body")
     polls = read_for_parsing(spark, data_dir, "feed_polls").withColumn("is_good", is_good)
     runs = collapse_runs(
-        materialize(polls.select("feed_url", "polled_at", "poll_id", "is_good")),
+        materialize_parsed(polls.select("feed_url", "polled_at", "poll_id", "is_good")),
         keys=["feed_url"],
         order=["polled_at", "poll_id"],
         state=F.col("is_good"),
@@ -68,7 +68,7 @@ def poll_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     than the feed's first, has only such links, so entries may have come and gone unseen since the poll before.
     """
     entries = extract_feed_entries(spark, data_dir).where("link IS NOT NULL")
-    listed = materialize(entries.select("feed_url", "link", "polled_at", "poll_id").distinct())
+    listed = materialize_parsed(entries.select("feed_url", "link", "polled_at", "poll_id").distinct())
     first_listed = first_per_group(listed, ["feed_url", "link"], ["polled_at", "poll_id"])
     polls = (
         listed.withColumn("is_new", F.lit(False))

@@ -3,8 +3,10 @@
 import pytest
 from pyspark.accumulators import AddingAccumulatorParam
 
+from feedlake.analytics.estimates import approx_unseen_links
 from feedlake.plans.producer import produce_feed_messages, stream_feed_polls
 from feedlake.plans.reconciliation import reconcile_ledger
+from feedlake.quality.transport_audits import feed_outages, poll_yield
 from feedlake.sources import feeds
 from tests.support import add_file, long_poll, values
 
@@ -24,13 +26,14 @@ def poll_count(spark, data_dir) -> int:
 def batch_bytes(spark, monkeypatch):
     """Collects the size of each batch of feed documents that reaches the executors' Python."""
     sizes = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
-    parse = feeds._with_entries
+    parse, recognise = feeds._with_entries, feeds._feeds_in_batch
 
     def measured(batch):
         sizes.add([batch.nbytes])
         return batch
 
     monkeypatch.setattr(feeds, "_with_entries", lambda batches: parse(map(measured, batches)))
+    monkeypatch.setattr(feeds, "_feeds_in_batch", lambda bodies: recognise(measured(bodies)))
     return sizes
 
 
@@ -47,3 +50,27 @@ def test_the_producer_parses_small_batches(spark, data_dir, output_dir, poll_cou
     add_file(data_dir, "seen_links", [("always",)])
     assert values(job(spark, data_dir, output_dir), "poll_id") == list(range(poll_count))
     assert max(batch_bytes.value) < SMALL_BATCH_BYTES
+
+
+def test_the_yield_of_a_feed_is_counted_from_small_batches(spark, data_dir, poll_count, batch_bytes):
+    columns = ("poll_count", "link_count", "idle_polls", "overrun_polls")
+    assert values(poll_yield(spark, data_dir), *columns) == [(poll_count, poll_count + 1, 0, 0)]
+    assert max(batch_bytes.value) < SMALL_BATCH_BYTES
+
+
+def test_outages_are_found_in_small_batches(spark, data_dir, poll_count, batch_bytes):
+    add_file(data_dir, "feed_polls", [long_poll(poll_count, "2024-01-02", "<unclosed>")])
+    assert values(feed_outages(spark, data_dir), "first_poll_id", "failed_polls") == [(poll_count, 1)]
+    assert max(batch_bytes.value) < SMALL_BATCH_BYTES
+
+
+def test_unseen_links_are_found_in_small_batches(spark, data_dir, output_dir, poll_count, batch_bytes):
+    found = values(approx_unseen_links(spark, data_dir, output_dir), "link", "entry_count")
+    assert dict(found) == {"always": poll_count} | {str(n): 1 for n in range(poll_count)}
+    assert max(batch_bytes.value) < SMALL_BATCH_BYTES
+
+
+def test_a_document_larger_than_a_batch_is_parsed_whole(spark, data_dir, batch_bytes):
+    add_file(data_dir, "feed_polls", [long_poll(0, "2024-01-01", *(f"{n:01000d}" for n in range(3000)))])
+    assert values(poll_yield(spark, data_dir), "poll_count", "link_count") == [(1, 3000)]
+    assert max(batch_bytes.value) > SMALL_BATCH_BYTES
